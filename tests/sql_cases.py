@@ -1,0 +1,172 @@
+"""Each query that has a fixed result, beside the SQL that states it."""
+
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+
+from smeltline.plans.events import queries as events
+from smeltline.plans.events import sql as events_sql
+from smeltline.plans.events import steps as events_steps
+from smeltline.plans.menu import queries as menu
+from smeltline.plans.menu import sql as menu_sql
+from smeltline.plans.menu import steps as menu_steps
+from smeltline.plans.orders import queries as orders
+from smeltline.plans.orders import sql as orders_sql
+from smeltline.plans.orders import steps as orders_steps
+from smeltline.plans.population import queries as population
+from smeltline.plans.population import sql as population_sql
+from smeltline.plans.population import steps as population_steps
+from smeltline.plans.sales import queries as sales
+from smeltline.plans.sales import sql as sales_sql
+
+
+class Case(NamedTuple):
+    query: Callable[[SparkSession, str], DataFrame]
+    sql: str
+    # Columns such as load times, which the SQL leaves out and which only have to be filled.
+    open_columns: Sequence[str] = ()
+
+
+CASES = [
+    Case(population.population_bronze_load, population_sql.LANDED_CENSUS),
+    Case(population.countries_bronze_load, population_sql.LANDED_DIRECTORY),
+    Case(population.bronze_load_counts, population_sql.BRONZE_LOAD_COUNTS),
+    Case(population.population_silver, population_sql.SILVER),
+    Case(population.population_gold, population_sql.GOLD),
+    Case(population.population_files_to_gold, population_sql.GOLD_FROM_FILES),
+    Case(population.report_kpis, population_sql.KPIS_PER_SELECTION),
+    Case(population.report_counters, population_sql.COUNTERS),
+    Case(population.report_country_detail, population_sql.COUNTRY_DETAIL),
+    Case(population.report_by_continent, population_sql.BY_CONTINENT),
+    Case(population.report_countries_per_continent, population_sql.COUNTRIES_PER_CONTINENT),
+    Case(population.report_population_by_continent, population_sql.POPULATION_BY_CONTINENT),
+    Case(population.report_top_countries, population_sql.TOP_COUNTRIES_PER_SELECTION),
+    Case(population.report_filter_options, population_sql.FILTER_OPTIONS),
+    Case(population.report_population_by_country, population_sql.POPULATION_BY_COUNTRY),
+    Case(population.report_dashboard_refresh, population_sql.DASHBOARD),
+    Case(population.report_facet_counts, population_sql.FACET_COUNTS),
+    Case(population.population_row_counts, population_sql.STAGE_ROW_COUNTS),
+    Case(population.population_code_conflicts, population_sql.CODE_CONFLICTS),
+    Case(population.population_region_rollup, population_sql.REGION_ROLLUP),
+    Case(population.population_trend, population_sql.CENSUS_TREND),
+    Case(population.population_by_currency, population_sql.CURRENCY_USE),
+    Case(population.territory_identity_groups, population_sql.IDENTITY_GROUPS),
+    Case(population_steps.landed_census_records, population_sql.LANDED_CENSUS),
+    Case(population_steps.landed_directory_records, population_sql.LANDED_DIRECTORY_WITH_COUNTS),
+    Case(population_steps.census_by_table_name, population_sql.RAW_CENSUS),
+    Case(population_steps.census_cleaned_in_place, population_sql.CLEAN_CENSUS),
+    Case(population_steps.current_census_columns, population_sql.CURRENT_CENSUS_COLUMNS),
+    Case(population_steps.census_with_reporting_names, population_sql.CENSUS_WITH_REPORTING_NAMES),
+    Case(population_steps.trimmed_census, population_sql.TRIMMED_CENSUS),
+    Case(population_steps.census_without_repeats, population_sql.CENSUS_WITHOUT_REPEATS),
+    Case(population_steps.keyed_census, population_sql.KEYED_CENSUS),
+    Case(population_steps.shrinking_territories, population_sql.SHRINKING_TERRITORIES),
+    Case(population_steps.territories_of_continent, population_sql.TERRITORIES_OF_CONTINENT),
+    Case(population_steps.main_currencies, population_sql.MAIN_CURRENCIES),
+    Case(population_steps.raw_census_with_regions, population_sql.RAW_CENSUS_WITH_REGIONS),
+    Case(population_steps.territories_with_region_totals, population_sql.TERRITORIES_WITH_REGION_TOTALS),
+    Case(population_steps.raw_row_counts, population_sql.RAW_ROW_COUNTS),
+    Case(population_steps.continent_totals, population_sql.CONTINENT_TOTALS),
+    Case(population_steps.totals_carried_by_gold, population_sql.BY_CONTINENT),
+    Case(population_steps.world_totals, population_sql.WORLD_TOTALS),
+    Case(population_steps.most_populous_per_region, population_sql.MOST_POPULOUS_PER_REGION),
+    Case(population_steps.distinct_names_per_continent, population_sql.DISTINCT_NAMES_PER_CONTINENT),
+    Case(population_steps.growing_territories_per_selection, population_sql.GROWING_PER_SELECTION),
+    Case(population_steps.census_ranked_afresh, population_sql.CENSUS_RANKED_AFRESH),
+    Case(population_steps.raw_continent_options, population_sql.RAW_FILTER_OPTIONS),
+    Case(population_steps.ten_most_populous, population_sql.TEN_MOST_POPULOUS),
+    Case(population_steps.continent_choices, population_sql.CONTINENT_CHOICES),
+    Case(population_steps.directory_coverage, population_sql.DIRECTORY_COVERAGE),
+    Case(menu.menu_bronze_snapshot, menu_sql.LANDED_ITEMS, ["_ingestion_timestamp"]),
+    Case(menu.menu_silver_history, menu_sql.MERGED_HISTORY),
+    Case(menu.menu_files_to_history, menu_sql.HISTORY_FROM_FILES),
+    Case(menu.stream_menu_history, menu_sql.HISTORY_LOAD_BY_LOAD),
+    Case(menu.menu_name_corrections, menu_sql.NAME_CORRECTIONS),
+    Case(menu.menu_pending_changes, menu_sql.PENDING_CHANGES),
+    Case(menu.menu_current_upsert, menu_sql.UPSERTED_MENU),
+    Case(menu.menu_history_backfill, menu_sql.BACKFILLED_HISTORY),
+    Case(menu.menu_snapshot_changes, menu_sql.CHANGE_FEED),
+    Case(menu.menu_history_audit, menu_sql.HISTORY_FAULTS),
+    Case(menu.menu_history_repair, menu_sql.REPAIRED_HISTORY),
+    Case(menu.menu_point_in_time, menu_sql.MENU_AT_MONTH_STARTS),
+    Case(menu_steps.snapshot_at_given_time, menu_sql.SNAPSHOT_AT_MERGE_TIME),
+    Case(menu_steps.landed_items_with_files, menu_sql.LANDED_ITEMS_WITH_FILES),
+    Case(menu_steps.menu_with_load_time, menu_sql.MENU_WITH_LOAD_TIME),
+    Case(menu_steps.latest_menu_rows, menu_sql.LATEST_ROWS),
+    Case(menu_steps.latest_price_ranges, menu_sql.LATEST_PRICE_RANGES),
+    Case(menu_steps.unmerged_menu_rows, menu_sql.UNMERGED_ROWS),
+    Case(menu_steps.history_after_closing, menu_sql.HISTORY_AFTER_CLOSING),
+    Case(menu_steps.history_after_renaming, menu_sql.HISTORY_AFTER_RENAMING),
+    Case(menu_steps.history_after_merging, menu_sql.MERGED_HISTORY),
+    Case(menu_steps.history_in_order, menu_sql.STORED_HISTORY),
+    Case(menu_steps.lookup_menu_replaced, menu_sql.LATEST_MENU),
+    Case(menu_steps.lookup_menu_widened, menu_sql.CURRENT_VERSIONS_IN_MENU_COLUMNS),
+    Case(menu_steps.lookup_menu_with_new_items, menu_sql.MENU_WITH_NEW_ITEMS),
+    Case(menu_steps.lookup_menu_in_new_namespace, menu_sql.LOOKUP_MENU),
+    Case(menu_steps.first_history, menu_sql.FIRST_HISTORY),
+    Case(orders.orders_batch_export, orders_sql.EXPORTED_LINES, ["created_at"]),
+    Case(orders.orders_file_bronze, orders_sql.BRONZE_LINES, ["_ingest_timestamp"]),
+    Case(orders.orders_export_and_ingest, orders_sql.EXPORTED_FILE_SUMMARY),
+    Case(orders.orders_file_restart, orders_sql.FILES_PER_RUN),
+    Case(orders.orders_schema_evolution, orders_sql.COLUMN_ARRIVALS),
+    Case(orders.stream_progress_metrics, orders_sql.RECORDS_PER_RUN, ["batch_count", "duration_ms"]),
+    Case(orders.order_files_infer_types, orders_sql.LAYOUT_TYPES),
+    Case(orders.orders_silver_from_files, orders_sql.SILVER_LINES),
+    Case(orders.stream_daily_totals_from_files, orders_sql.DAILY_TOTALS),
+    Case(orders.orders_bronze_compaction, orders_sql.DATE_LAYOUT),
+    Case(orders.landing_file_audit, orders_sql.FILE_AUDIT),
+    Case(orders.order_files_reconcile, orders_sql.FILE_DISAGREEMENTS),
+    Case(orders_steps.lines_with_chunks, orders_sql.LINES_WITH_CHUNKS),
+    Case(orders_steps.export_manifest, orders_sql.EXPORT_MANIFEST),
+    Case(orders_steps.weekly_files, orders_sql.LINES_IN_WEEKLY_FILES),
+    Case(orders_steps.weekly_files_without_schema, orders_sql.ALL_LINES),
+    Case(orders_steps.tagged_lines, orders_sql.TAGGED_LINES),
+    Case(orders_steps.rekeyed_lines, orders_sql.REKEYED_LINES),
+    Case(orders_steps.landed_lines_typed, orders_sql.LANDED_LINES),
+    Case(orders_steps.discovered_files, orders_sql.LINES_PER_FILE),
+    Case(orders_steps.inferred_columns, orders_sql.INFERRED_COLUMNS),
+    Case(sales.orders_priced_as_of, sales_sql.PRICED_LINES),
+    Case(sales.daily_category_revenue, sales_sql.CATEGORY_REVENUE),
+    Case(sales.order_totals, sales_sql.ORDER_TOTALS),
+    Case(sales.top_items_per_category, sales_sql.TOP_ITEMS_PER_CATEGORY),
+    Case(sales.weekday_hour_demand, sales_sql.WEEKDAY_HOUR_DEMAND),
+    Case(sales.price_change_impact, sales_sql.PRICE_CHANGE_IMPACT),
+    Case(sales.item_pair_lift, sales_sql.PAIR_LIFT),
+    Case(sales.frequent_item_sets, sales_sql.FREQUENT_ITEM_SETS),
+    Case(events.orders_publish_enriched, events_sql.ENRICHED_LINES, ["payload"]),
+    Case(events.orders_publish_keyed, events_sql.KEYED_MESSAGES),
+    Case(events.orders_events_typed, events_sql.TYPED_EVENTS, ["_ingest_timestamp"]),
+    Case(events.orders_events_raw, events_sql.RAW_EVENTS, ["_ingestion_timestamp"]),
+    Case(events.orders_publish_and_consume, events_sql.EVENTS_PER_ITEM),
+    Case(events.orders_events_restart, events_sql.MESSAGES_PER_RUN),
+    Case(events.stream_trigger_modes, events_sql.MESSAGES_PER_TRIGGER),
+    Case(events.order_events_silver, events_sql.SILVER_EVENTS),
+    Case(events.order_events_quarantine, events_sql.REJECTED_MESSAGES),
+    Case(events.payload_field_drift, events_sql.FIELD_DRIFT),
+    Case(events.topic_offset_audit, events_sql.OFFSET_GAPS),
+    Case(events.order_events_reconcile, events_sql.EVENT_DISAGREEMENTS),
+    Case(events.event_price_check, events_sql.PRICE_DISAGREEMENTS),
+    Case(events.discount_code_usage, events_sql.DISCOUNT_USAGE),
+    Case(events.stream_event_dedup, events_sql.EVENTS_WITHOUT_RETRIES),
+    Case(events.stream_menu_enrichment, events_sql.EVENTS_WITH_MENU_DETAILS),
+    Case(events.stream_hourly_revenue, events_sql.HOURLY_REVENUE),
+    Case(events.stream_order_sessions, events_sql.ORDER_SESSIONS),
+    Case(events.stream_topic_match, events_sql.TOPIC_MATCHES),
+    Case(events.stream_item_totals_upsert, events_sql.ITEM_TOTALS),
+    Case(events_steps.lines_with_menu_details, events_sql.LINES_WITH_MENU_DETAILS),
+    Case(events_steps.order_times_as_text, events_sql.ORDER_TIMES_AS_TEXT),
+    Case(events_steps.slim_payloads, events_sql.SLIM_PAYLOADS),
+    Case(events_steps.discounted_payloads, events_sql.DISCOUNTED_PAYLOADS),
+    Case(events_steps.published_messages, events_sql.SLIM_PAYLOADS),
+    Case(events_steps.subscribed_messages, events_sql.SLIM_PAYLOADS),
+    Case(events_steps.messages_as_text, events_sql.MESSAGES_AS_TEXT),
+    Case(events_steps.parsed_enriched_payloads, events_sql.PARSED_ENRICHED_PAYLOADS),
+    Case(events_steps.capture_in_folder, events_sql.RAW_EVENTS),
+    Case(events_steps.capture_registered_later, events_sql.RAW_EVENTS),
+    Case(events_steps.capture_in_prepared_table, events_sql.RAW_EVENTS),
+    Case(events_steps.capture_resumed, events_sql.RAW_EVENTS),
+    Case(events_steps.capture_of_backlog, events_sql.RAW_EVENTS),
+    Case(events_steps.capture_in_one_batch, events_sql.RAW_EVENTS),
+    Case(events_steps.capture_until_stopped, events_sql.RAW_EVENTS),
+]
