@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from smeltline.functions.names import quoted
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_BLANK = r"[\x00-\x20]"
 _NOT_BLANK = r"[^\x00-\x20]"
 _COMMA_AND_FIELD = r',(?:"((?:[^"]++|"")*+)"(?=,|\z)|([^,]*+))'
 
-_WRITE_OPTIONS = {
+WRITE_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -27,7 +28,8 @@ def is_filled_line(column: str) -> Column:
 
 def without_carriage_return(column: str) -> Column:
     """A line that was cut at LF, less the CR of a CRLF ending."""
-    return F.expr(rf"trim(TRAILING '\r' FROM {quoted(column)})")
+    line = quoted(column)
+    return F.expr(rf"if(endswith({line}, '\r'), trim(TRAILING '\r' FROM {line}), {line})")
 
 
 def _without_byte_order_mark(column: str) -> str:
@@ -41,10 +43,17 @@ def filled_lines(column: str) -> Column:
     return F.expr(rf"filter(split({body}, '\n'), line -> line RLIKE r'{_NOT_BLANK}')")
 
 
-def first_filled_line(column: str) -> Column:
-    """The first of :func:`filled_lines`, or null."""
+def header_of(column: str) -> Column:
+    """The first of :func:`filled_lines` without its line ending, or null."""
     line = rf"(?md)^[\x00-\x09\x0b-\x20]*+{_NOT_BLANK}.*"
-    return F.expr(f"regexp_substr({_without_byte_order_mark(column)}, r'{line}')")
+    first = f"regexp_substr({_without_byte_order_mark(column)}, r'{line}')"
+    return F.expr(rf"trim(TRAILING '\r' FROM {first})")
+
+
+def has_records(column: str) -> Column:
+    """Whether a whole file's text has a second non-blank line. The rest is not looked at."""
+    two_lines = rf"\A{_BLANK}*+[^\n]*+\n{_BLANK}*+{_NOT_BLANK}"
+    return F.expr(f"{_without_byte_order_mark(column)} RLIKE r'{two_lines}'")
 
 
 def split_fields(column: str) -> Column:
@@ -60,4 +69,4 @@ def split_fields(column: str) -> Column:
 
 def format_record(fields: Sequence[Column | str]) -> Column:
     """One CSV record. Text keeps its padding, and times their microseconds."""
-    return F.to_csv(F.struct(*fields), _WRITE_OPTIONS)
+    return F.to_csv(F.struct(*fields), WRITE_OPTIONS)

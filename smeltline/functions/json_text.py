@@ -1,10 +1,19 @@
 """Strict JSON: whole documents only, and values that keep their JSON type."""
 
+import json
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, FractionalType, IntegralType, StringType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    FractionalType,
+    IntegralType,
+    StringType,
+    StructType,
+)
 
 from smeltline.functions.names import quoted
 
@@ -16,6 +25,48 @@ _STRICT = {
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 _NUMBER_TOKEN = r"(-?[0-9][0-9.eE+-]*+)"
 
+# Per kind of field: its values that need no parser, and the variant types that count as one.
+# A string keeps its opening quote, which tells an empty string from an absent one.
+_FIELD_KINDS = {
+    IntegralType: (r"(-?(?:0|[1-9][0-9]{0,17}+))", "'BIGINT'"),
+    FractionalType: (
+        r"(-?(?:0|[1-9][0-9]{0,17}+)(?:\.[0-9]{1,18}+)?)",
+        "'BIGINT', 'DECIMAL', 'DOUBLE'",
+    ),
+    StringType: (r'("[^"\\\x00-\x1f]*+)"', "'STRING'"),
+    BooleanType: ("(true|false)", "'BOOLEAN'"),
+}
+
+
+def _field_kind(data_type: DataType) -> tuple[str, str]:
+    for kind, description in _FIELD_KINDS.items():
+        if isinstance(data_type, kind):
+            return description
+    raise TypeError(f"A field must be a number, text or boolean, not {data_type.simpleString()}.")
+
+
+def split_plain_object(text: Column, schema: StructType) -> Column:
+    """Cut a plain JSON object into ``{`` and one token per field. Other text gives empty tokens.
+
+    An object is plain if it has only fields of ``schema``, in that order, each null or of its
+    type, and no escapes. A sender's usual messages are, and one pattern reads them several times
+    faster than a parser.
+    """
+    members = "".join(
+        rf"(?:{re.escape(json.dumps(field.name))}: ?(?:{_field_kind(field.dataType)[0]}|null)"
+        r'(?:, ?(?=")|(?=\})))?'
+        for field in schema
+    )
+    tokens = "\n".join(f"${group}" for group in range(1, len(schema) + 2))
+    return F.split(F.regexp_replace(text, rf"\A(?:(\{{){members}\}}\z|(?s:.*))", tokens), "\n")
+
+
+def plain_token_as(tokens: str, index: int, data_type: DataType) -> Column:
+    """The value of the field at ``index`` of a :func:`split_plain_object`; null if it has none."""
+    token = f"{quoted(tokens)}[{index + 1}]"
+    value = f"substr({token}, 2)" if isinstance(data_type, StringType) else token
+    return F.expr(f"if({token} = '', NULL, try_cast({value} AS {data_type.simpleString()}))")
+
 
 def parse_document(text: Column, data_type: str) -> Column:
     """Parse JSON text as ``data_type``. Unpack the result with :func:`document_value`.
@@ -39,23 +90,17 @@ def document_value(column: str) -> Column:
 
 def variant_as(column: str, data_type: DataType) -> Column:
     """A variant's value if JSON wrote it as that type, else null: ``"7"`` and 7.0 are not 7."""
-    value = quoted(column)
-    kind = f"schema_of_variant({value})"
-    if isinstance(data_type, IntegralType):
-        fits = f"{kind} = 'BIGINT'"
-    elif isinstance(data_type, FractionalType):
-        fits = f"substring_index({kind}, '(', 1) IN ('BIGINT', 'DECIMAL', 'DOUBLE')"
-    elif isinstance(data_type, StringType | BooleanType):
-        fits = f"{kind} = '{data_type.simpleString().upper()}'"
-    else:
-        fits = "true"
-    return F.expr(f"CASE WHEN {fits} THEN try_cast({value} AS {data_type.simpleString()}) END")
-
-
-def field_as_written(text: Column, name: str) -> Column:
-    """A top-level field as text. A number keeps its spelling, so 7.50 is not shortened to 7.5."""
+    value, (_, fitting) = quoted(column), _field_kind(data_type)
+    return F.expr(f"""CASE
+        WHEN substring_index(schema_of_variant({value}), '(', 1) IN ({fitting})
+        THEN try_cast({value} AS {data_type.simpleString()})
+    END""")
+
+
+def fields_as_written(text: Column, names: Sequence[str]) -> Column:
+    """Top-level fields as text. A number keeps its spelling, so 7.50 is not shortened to 7.5."""
     numbers_quoted = F.regexp_replace(text, f"{_STRING_TOKEN}|{_NUMBER_TOKEN}", '"$1$2"')
-    return F.from_json(numbers_quoted, f"{quoted(name)} string")[name]
+    return F.from_json(numbers_quoted, ", ".join(f"{quoted(name)} string" for name in names))
 
 
 def mark_strings(text: Column) -> Column:

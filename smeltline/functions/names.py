@@ -1,4 +1,4 @@
-"""Names that are safe in SQL text and in stored tables."""
+"""Names that are safe in SQL text, in path patterns and in stored tables."""
 
 import itertools
 import re
@@ -20,6 +20,11 @@ def string_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def glob_literal(path: str) -> str:
+    """The path as a pattern that matches only itself. Spark's readers take paths as patterns."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def storable_name(name: str, taken: Iterable[str]) -> str:
     """A column name close to ``name`` that any catalog accepts and that is not yet taken.
 

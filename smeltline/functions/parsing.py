@@ -10,12 +10,12 @@ from pyspark.sql.types import DataType, FractionalType, IntegralType, TimestampT
 
 from smeltline.functions.names import quoted
 
-_INTEGER = r"[+-]?[0-9]++"
-_DECIMAL = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
-_DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_CLOCK = r"[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]++)?"
-_ZONE = r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)"
-_RFC_3339_OFFSET = r"[+-](?:[01][0-9]|2[0-3]):[0-5][0-9]"
+_INTEGER = r"[+-]?\d++"
+_DECIMAL = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?"
+_DATE = r"\d\d\d\d-\d\d-\d\d"
+_CLOCK = r"\d\d:\d\d:\d\d(?:\.\d++)?"
+_ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+_RFC_3339 = rf"{_DATE}[Tt]{_CLOCK}(?:[Zz]|[+-](?:[01]\d|2[0-3]):[0-5]\d)"
 
 # One bit per inferable type, in order of preference.
 _TYPE_BITS = {"bigint": 1, "double": 2, "timestamp": 4}
@@ -25,12 +25,16 @@ def _matches(text: str, pattern: str) -> str:
     return rf"{text} RLIKE r'\A{pattern}\z'"
 
 
+def _as_instant(text: str, with_zone: str) -> str:
+    """Cast a time. Looking up a zone is most of the cost, and a UTC session can do without."""
+    in_utc = "current_timezone() IN ('UTC', 'Etc/UTC')"
+    return f"try_cast(if({in_utc}, replace({text}, '+00:00'), {with_zone}) AS timestamp)"
+
+
 def _timestamp(text: str, separators: str) -> str:
     local_time = f"{_DATE}[{separators}]{_CLOCK}"
-    return f"""try_cast(CASE
-        WHEN {_matches(text, local_time)} THEN concat({text}, 'Z')
-        WHEN {_matches(text, local_time + _ZONE)} THEN {text}
-    END AS timestamp)"""
+    with_zone = f"if({_matches(text, local_time)}, concat({text}, 'Z'), {text})"
+    return f"if({_matches(text, f'{local_time}{_ZONE}?')}, {_as_instant(text, with_zone)}, NULL)"
 
 
 def parse_text(column: str, data_type: DataType, zero_fractions: bool = False) -> Column:
@@ -52,16 +56,13 @@ def parse_text(column: str, data_type: DataType, zero_fractions: bool = False) -
 
 def parse_rfc3339(column: str) -> Column:
     """The instant that RFC 3339 text names, or null for any other text or an impossible time."""
-    text, local_time = quoted(column), f"{_DATE}[Tt]{_CLOCK}"
-    # The offset is subtracted by hand because the JVM refuses those beyond 18 hours.
-    return F.expr(f"""CASE
-        WHEN {_matches(text, local_time + _RFC_3339_OFFSET)} THEN
-            try_cast(concat(upper(left({text}, length({text}) - 6)), 'Z') AS timestamp)
-            - make_dt_interval(
-                0,
-                int(substr({text}, -6, 3)),
-                int(concat(substr({text}, -6, 1), right({text}, 2))))
-        WHEN {_matches(text, local_time + "[Zz]")} THEN try_cast(upper({text}) AS timestamp)
+    text = quoted(column)
+    # The cast refuses a small t or z, and offsets beyond 18 hours, which are subtracted by hand.
+    return F.expr(f"""CASE WHEN {_matches(text, _RFC_3339)} THEN coalesce(
+        {_as_instant(text, text)},
+        try_cast(translate({text}, 'tz', 'TZ') AS timestamp),
+        try_cast(regexp_replace(translate({text}, 't', 'T'), '[+-]..:..$', 'Z') AS timestamp)
+            - try_cast(right({text}, 6) AS INTERVAL HOUR TO MINUTE))
     END""")
 
 

@@ -15,41 +15,41 @@ from smeltline.functions import csv_text
 from smeltline.functions.names import quoted, storable_name
 from smeltline.functions.parsing import inferred_type, parse_text
 from smeltline.operators.columns import select_once
-from smeltline.operators.partitioning import spread
+from smeltline.operators.partitioning import cores, spread
 from smeltline.schemas import STRING, columns
 
 LINES_PER_BLOCK = 5_000
+# A file beyond this size is long: its lines are shared between tasks.
+LONG_FILE_BYTES = 8 * 1024 * 1024
 MAX_COLUMNS = 2_000
 
 
-def split_files(files: DataFrame) -> DataFrame:
-    """Replace each file's ``content`` by its ``header`` and blocks of record ``lines``.
+def with_header(files: DataFrame) -> DataFrame:
+    """Add ``header``, the first non-blank line of each file's ``content``; null if it has none."""
+    return select_once(files, [csv_text.header_of("content").alias("header")], keep=files.columns)
 
-    The header is the first non-blank line. A long file gives several rows, so that tasks can
-    share it. A file without records gives one row without lines.
-    """
+
+def line_blocks(files: DataFrame) -> DataFrame:
+    """Replace each file's ``content`` by blocks of record ``lines``: at least one, maybe empty."""
     others = [quoted(name) for name in files.columns if name != "content"]
     starts = f"sequence(2, greatest(size(_lines), 2), {LINES_PER_BLOCK})"
-    blocks = (
-        files.withColumn("_lines", csv_text.filled_lines("content"))
-        .selectExpr(
-            *others,
-            "get(_lines, 0) AS header",
-            f"explode(transform({starts}, i -> slice(_lines, i, {LINES_PER_BLOCK}))) AS lines",
-        )
-        .withColumn("header", csv_text.without_carriage_return("header"))
+    return files.withColumn("_lines", csv_text.filled_lines("content")).selectExpr(
+        *others, f"explode(transform({starts}, i -> slice(_lines, i, {LINES_PER_BLOCK}))) AS lines"
     )
-    return spread(blocks)
 
 
-def file_headers(files: DataFrame) -> DataFrame:
-    """The ``header`` of each file that has one, without splitting the rest of its ``content``."""
-    first_lines = files.select(csv_text.first_filled_line("content").alias("header")).dropna()
-    return first_lines.withColumn("header", csv_text.without_carriage_return("header"))
+def split_files(files: DataFrame, long_file_bytes: int = LONG_FILE_BYTES) -> DataFrame:
+    """Replace each file's ``content`` by its ``header`` and blocks of record ``lines``.
+
+    The blocks of long files are dealt out over the cluster. Short files stay where they are read.
+    """
+    is_long = F.octet_length("content") > long_file_bytes
+    short, long = (line_blocks(with_header(files.where(kind))) for kind in (~is_long, is_long))
+    return spread(short).union(long.repartition(cores(files.sparkSession)))
 
 
 def explode_lines(blocks: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """One row per ``line`` of :func:`split_files`; with ``keep_empty``, a null one for no lines."""
+    """One row per ``line`` of each block; with ``keep_empty``, a null one for an empty block."""
     explode = F.explode_outer if keep_empty else F.explode
     return (
         blocks.withColumn("line", explode("lines"))
@@ -77,9 +77,8 @@ def add_header_fields(
 def header_positions(names: Sequence[str]) -> Column:
     """Where each of the names stands in ``header``, from 0; -1 if it is not there."""
     fields = csv_text.split_fields("header")
-    return F.transform(F.lit(list(names)), lambda name: F.array_position(fields, name) - 1).cast(
-        "array<int>"
-    )
+    positions = F.transform(F.lit(list(names)), lambda name: F.array_position(fields, name) - 1)
+    return positions.cast("array<int>")
 
 
 def bind_fields(

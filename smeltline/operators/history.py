@@ -17,7 +17,7 @@ from smeltline.functions.names import quoted, quoted_list
 from smeltline.functions.times import instant
 from smeltline.operators.aggregates import latest_per_key, union_all
 from smeltline.operators.joins import enrich, missing_from
-from smeltline.operators.ordering import Ordering
+from smeltline.operators.ordering import Ordering, following, previous
 
 
 @dataclass(frozen=True)
@@ -161,14 +161,14 @@ def collapse_into_versions(
     in_time = Ordering.of(keyed, dimension.keys, ["valid_from"])
     neighbour = f"struct({quoted_list(dimension.tracked)}, valid_from)"
     rows = latest_per_key(keyed, [*dimension.keys, "valid_from"], precedence)
-    rows = in_time.with_next(in_time.with_previous(rows, "_before", neighbour), "_after", neighbour)
+    rows = in_time.scan(rows, {"_before": previous(neighbour), "_after": following(neighbour)})
 
     run_start = "struct(valid_from, _before IS NULL AS is_first)"
     rows = rows.selectExpr(
         "*", f"if({_agrees_with('_before', dimension.tracked)}, NULL, {run_start}) AS _start"
     )
     return (
-        in_time.with_previous(rows, "_earlier_start", "_start")
+        in_time.scan(rows, {"_earlier_start": previous("_start")})
         .where(f"NOT {_agrees_with('_after', dimension.tracked)}")
         .selectExpr(
             *map(quoted, dimension.keys),

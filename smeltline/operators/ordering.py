@@ -1,4 +1,4 @@
-"""Ordered computations (previous row, running total, rank) that no single task has to hold.
+"""Ordered computations (previous row, next row, running total) that no single task has to hold.
 
 A window function sorts all rows of a key in one task, and all rows of the table if there is no
 key. Here a sample finds the keys that are too large for that and cuts each into consecutive
@@ -6,21 +6,55 @@ slices. The window runs per slice, and a one-row summary of each slice is carrie
 neighbours. The sample only balances the work: any cuts give the same, exact result.
 """
 
-import itertools
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltline.functions.names import quoted, quoted_list
+from smeltline.operators.columns import select_once
+from smeltline.scratch import materialize
 
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 20_000
 SAMPLE_ROWS_PER_SLICE = 20
+# A key with fewer rows than this is not worth cutting.
+MIN_SLICE_ROWS = 25_000
 
 _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_EARLIER_ROWS = "({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+
+
+@dataclass(frozen=True)
+class Scan:
+    """A window function of the SQL expression ``value``, in three SQL templates.
+
+    ``over_rows`` is the function itself. ``per_slice`` reduces a slice to the one value that can
+    stand in for its rows, and ``combine`` joins the results within a slice and across slices.
+    """
+
+    value: str
+    over_rows: str
+    per_slice: str
+    combine: str = "coalesce({within}, {across})"
+
+
+def previous(value: str) -> Scan:
+    """The nearest non-null ``value`` among the key's earlier rows."""
+    over_rows = f"last({{value}}, true) OVER {_EARLIER_ROWS}"
+    return Scan(value, over_rows, "max_by({value}, {position})")
+
+
+def following(value: str) -> Scan:
+    """The nearest non-null ``value`` among the key's later rows."""
+    return Scan(value, "lead({value}) IGNORE NULLS OVER ({window})", "min_by({value}, {position})")
+
+
+def total_before(value: str) -> Scan:
+    """The sum of ``value`` over the key's earlier rows; 0 if there are none."""
+    over_rows = f"coalesce(sum({{value}}) OVER {_EARLIER_ROWS}, 0)"
+    return Scan(value, over_rows, "sum({value})", "{within} + coalesce({across}, 0)")
 
 
 @dataclass(frozen=True)
@@ -43,9 +77,13 @@ class Ordering:
         a stored table and not from a costly result derived from it.
         """
         partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        step = SAMPLE_ROWS_PER_SLICE
-        sample_size = step * min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
-        sample = df.sample(min(1.0, sample_size / max(df.count(), 1)), seed=0)
+        rows, step = df.count(), SAMPLE_ROWS_PER_SLICE
+        slices = min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
+        slice_rows = max(rows / slices, MIN_SLICE_ROWS if keys else 0, step)
+        if rows <= slice_rows:
+            return cls(tuple(keys), tuple(order), F.array(), 0)
+
+        sample = df.sample(step / slice_rows, seed=0)
         fills_a_slice = " AND ".join(
             [f"i > 0 AND i % {step} = 0"]
             + [f"point.{quoted(key)} <=> get(points, i - {step}).{quoted(key)}" for key in keys]
@@ -57,52 +95,59 @@ class Ordering:
         cuts = F.from_json(F.lit(text), found.schema["cuts"].dataType, _JSON_OPTIONS)
         return cls(tuple(keys), tuple(order), F.sort_array(cuts), count)
 
-    def with_previous(self, df: DataFrame, name: str, value: str) -> DataFrame:
-        """Add the nearest non-null ``value``, a SQL expression, among the key's earlier rows."""
-        return self._scan(
-            df,
-            name,
-            value,
-            over_rows=f"last({{}}, true) OVER ({{}} {_EARLIER_ROWS})",
-            per_slice=f"max_by({value}, {self._position_if_filled(value)})",
-            combine="coalesce({0}, {1})",
-        )
+    def scan(self, df: DataFrame, scans: Mapping[str, Scan], is_stored: bool = False) -> DataFrame:
+        """Add one column per scan. Without a large key, this is a plain window.
 
-    def with_next(self, df: DataFrame, name: str, value: str) -> DataFrame:
-        """Add the nearest non-null ``value``, a SQL expression, among the key's later rows."""
-        return self._scan(
-            df,
-            name,
-            value,
-            over_rows="lead({}) IGNORE NULLS OVER ({})",
-            per_slice=f"min_by({value}, {self._position_if_filled(value)})",
-            combine="coalesce({0}, {1})",
-        )
+        Otherwise the rows are read twice, so they are stored first unless they already are.
+        """
+        if not self.cut_count:
+            return df.withColumns(_over_rows(scans, self.keys, self.order))
 
-    def with_total_before(self, df: DataFrame, name: str, value: str) -> DataFrame:
-        """Add the sum of ``value``, a SQL expression, over the key's earlier rows; 0 if none."""
-        return self._scan(
-            df,
-            name,
-            value,
-            over_rows=f"coalesce(sum({{}}) OVER ({{}} {_EARLIER_ROWS}), 0)",
-            per_slice=f"sum({value})",
-            combine="{0} + coalesce({1}, 0)",
+        sliced = self.with_slice(df) if is_stored else materialize(self.with_slice(df))
+        slice_keys = (*self.keys, "_slice")
+        combined = {
+            name: F.expr(scan.combine.format(within=quoted(name), across=f"_carry.{quoted(name)}"))
+            for name, scan in scans.items()
+        }
+        in_slice = F.expr(f"struct({quoted_list(slice_keys)}) = _slice_id")
+        return (
+            sliced.withColumns(_over_rows(scans, slice_keys, self.order))
+            .join(F.broadcast(self._carried(sliced, scans)), in_slice, "left")
+            .withColumns(combined)
+            .drop("_slice", "_slice_id", "_carry")
         )
 
     def with_slice(self, df: DataFrame) -> DataFrame:
-        """Add ``_slice``: the number of cuts at or before the row, found by binary search."""
-        point = F.struct(*map(quoted, self.keys + self.order))
-        strides = [2**power for power in reversed(range(self.cut_count.bit_length() or 1))]
+        """Add ``_slice``: the number of cuts at or before the row.
 
-        def advance(passed: Column, stride: Column) -> Column:
-            cut = F.get(self.cuts, passed + stride - 1)
-            return F.when(cut <= point, passed + stride).otherwise(passed)
-
-        return df.withColumn("_slice", F.aggregate(_array_of(strides), F.lit(0), advance))
-
-    def _position_if_filled(self, value: str) -> str:
-        return f"if(({value}) IS NULL, NULL, struct({quoted_list(self.order)}))"
+        This is a binary search with one projection per step, which unlike a loop is compiled.
+        """
+        point, passed = F.struct(*map(quoted, self.keys + self.order)), F.col("_passed")
+        searching = select_once(df, [point.alias("_point"), F.lit(0).alias("_passed")], df.columns)
+        for power in reversed(range(self.cut_count.bit_length())):
+            further = passed + 2**power
+            is_past = F.get(self.cuts, further - 1) <= F.col("_point")
+            searching = searching.withColumn("_passed", F.when(is_past, further).otherwise(passed))
+        return select_once(searching, [passed.alias("_slice")], df.columns)
+
+    def _carried(self, sliced: DataFrame, scans: Mapping[str, Scan]) -> DataFrame:
+        """What each slice of a large key takes over from the others: at most two rows per cut."""
+
+        def summary(name: str, scan: Scan) -> Column:
+            position = f"if(({scan.value}) IS NULL, NULL, struct({quoted_list(self.order)}))"
+            return F.expr(scan.per_slice.format(value=scan.value, position=position)).alias(name)
+
+        of_summaries = {name: replace(scan, value=quoted(name)) for name, scan in scans.items()}
+        return (
+            sliced.where(self._key_is_sliced())
+            .groupBy(*map(quoted, self.keys), "_slice")
+            .agg(*(summary(name, scan) for name, scan in scans.items()))
+            .withColumns(_over_rows(of_summaries, self.keys, ["_slice"]))
+            .selectExpr(
+                f"struct({quoted_list([*self.keys, '_slice'])}) AS _slice_id",
+                f"struct({quoted_list(scans)}) AS _carry",
+            )
+        )
 
     def _key_is_sliced(self) -> Column:
         """Whether the row's key is that of a cut at either end of its slice."""
@@ -116,111 +161,13 @@ class Ordering:
         lower, upper = F.get(self.cuts, F.col("_slice") - 1), F.get(self.cuts, "_slice")
         return shares_key(lower) | shares_key(upper)
 
-    def _scan(
-        self, df: DataFrame, name: str, value: str, over_rows: str, per_slice: str, combine: str
-    ) -> DataFrame:
-        """Run the window function ``over_rows`` within slices, and again across their summaries."""
-        if not self.cut_count:
-            whole_key = over_rows.format(value, _window(self.keys, self.order))
-            return df.withColumn(name, F.expr(whole_key))
-
-        sliced = self.with_slice(df)
-        slice_keys = (*self.keys, "_slice")
-        slice_id = f"struct({quoted_list(slice_keys)})"
-        across = over_rows.format("_summary", _window(self.keys, ["_slice"]))
-        # At most two rows per slice, whatever the size of the data.
-        carried = (
-            sliced.where(self._key_is_sliced())
-            .groupBy(*map(quoted, slice_keys))
-            .agg(F.expr(f"{per_slice} AS _summary"))
-            .selectExpr(f"{slice_id} AS _slice_id", f"{across} AS _carried")
-        )
-        within = over_rows.format(value, _window(slice_keys, self.order))
-        return (
-            sliced.withColumn("_within", F.expr(within))
-            .join(F.broadcast(carried), F.expr(f"{slice_id} = _slice_id"), "left")
-            .withColumn(name, F.expr(combine.format("_within", "_carried")))
-            .drop("_slice", "_slice_id", "_within", "_carried")
-        )
 
-
-def _window(keys: Sequence[str], order: Sequence[str]) -> str:
+def _over_rows(
+    scans: Mapping[str, Scan], keys: Sequence[str], order: Sequence[str]
+) -> dict[str, Column]:
     partition = f"PARTITION BY {quoted_list(keys)} " if keys else ""
-    return f"{partition}ORDER BY {quoted_list(order)}"
-
-
-def _array_of(numbers: Sequence[int]) -> Column:
-    return F.expr(f"array({', '.join(map(str, numbers))})")
-
-
-def _rows_before_slice(ordering: Ordering, df: DataFrame) -> tuple[Column, int]:
-    """The number of rows in the slices before a row's own, and the number in all slices."""
-    sizes = dict(ordering.with_slice(df).groupBy("_slice").count().collect())
-    slices = range(ordering.cut_count + 1)
-    starts = list(itertools.accumulate((sizes.get(index, 0) for index in slices), initial=0))
-    return F.get(_array_of(starts), "_slice").cast("bigint"), starts[-1]
-
-
-def nulls_last(*values: Column) -> Column:
-    """A sort key that is ascending in each of the values, with nulls last."""
-    parts = [part for value in values for part in (value.isNull(), value)]
-    return F.struct(*(part.alias(f"part_{index}") for index, part in enumerate(parts)))
-
-
-def with_rank(df: DataFrame, sort_key: Column, name: str) -> DataFrame:
-    """Add 1 plus the number of rows of the whole frame with a smaller ``sort_key``.
-
-    ``df`` is read several times, so it should be a stored table.
-    """
-    keyed = df.withColumn("_sort_key", sort_key)
-    ordering = Ordering.of(keyed, [], ["_sort_key"])
-    before, _ = _rows_before_slice(ordering, keyed)
-    rank = before + F.expr("rank() OVER (PARTITION BY _slice ORDER BY _sort_key)")
-    return ordering.with_slice(keyed).withColumn(name, rank).drop("_slice", "_sort_key")
-
-
-def assign_chunks(df: DataFrame, chunks: int) -> DataFrame:
-    """Sort by all columns, nulls last, and cut the rows into consecutive chunks of even size.
-
-    Adds ``chunk``, counted from 0. The first ``rows mod chunks`` chunks are one row longer.
-    Copies of a row travel as one counted row until they reach their chunks, so they may fill
-    many chunks without overloading a task.
-    """
-    if chunks < 1:
-        raise ValueError(f"chunks must be positive, not {chunks}")
-    columns = [quoted(name) for name in df.columns]
-    sort_key = nulls_last(*map(F.col, columns))
-    keyed = df.withColumn("_sort_key", sort_key)
-    ordering = Ordering.of(keyed, [], ["_sort_key"])
-    before, total = _rows_before_slice(ordering, keyed)
-    size, longer = divmod(total, chunks)
-
-    def chunk_at(index: str) -> str:
-        return f"greatest(({index}) div {size + 1}, ({index} - {longer}) div {max(size, 1)})"
-
-    def start_of(chunk: str) -> str:
-        return f"({chunk}) * {size} + least({chunk}, {longer})"
-
-    counted = df.groupBy(*columns).agg(F.expr("count(*) AS _copies"))
-    end = before + F.expr("sum(_copies) OVER (PARTITION BY _slice ORDER BY _sort_key)")
-    shares = (
-        ordering.with_slice(counted.withColumn("_sort_key", sort_key))
-        .withColumn("_end", end)
-        .selectExpr(*columns, "_end - _copies AS _start", "_end")
-        .selectExpr("*", f"explode(sequence({chunk_at('_start')}, {chunk_at('_end - 1')})) chunk")
-        .selectExpr(
-            *columns,
-            "int(chunk) AS chunk",
-            f"least(_end, {start_of('chunk + 1')}) - greatest(_start, {start_of('chunk')}) _copies",
-        )
-    )
-    return _repeat_rows(shares.repartition("chunk"), "_copies")
-
-
-def _repeat_rows(df: DataFrame, count: str, block: int = 10_000) -> DataFrame:
-    """Each row ``count`` times, made in blocks so that no array is as long as the count."""
-    return (
-        df.selectExpr("*", f"explode(sequence({count}, 1, -{block})) AS _left")
-        .selectExpr("*", f"explode(sequence(1, least(_left, {block}))) AS _copy")
-        .drop(count, "_left", "_copy")
-    )
+    window = f"{partition}ORDER BY {quoted_list(order)}"
+    return {
+        name: F.expr(scan.over_rows.format(value=scan.value, window=window))
+        for name, scan in scans.items()
+    }

@@ -3,7 +3,12 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+
+def cores(spark: SparkSession) -> int:
+    """How many tasks the cluster runs at once."""
+    return spark.sparkContext.defaultParallelism
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -12,10 +17,10 @@ def spread(df: DataFrame) -> DataFrame:
     Compressed text takes far longer to parse than its size suggests. A large input already has
     enough partitions and is not shuffled, and neither is a stream.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or 2 * df.rdd.getNumPartitions() > cores:
+    wanted = cores(df.sparkSession)
+    if df.isStreaming or 2 * df.rdd.getNumPartitions() > wanted:
         return df
-    return df.repartition(cores)
+    return df.repartition(wanted)
 
 
 @contextmanager

@@ -7,6 +7,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from smeltline.functions import json_text
 from smeltline.functions.names import quoted
 from smeltline.operators.columns import select_once
+from smeltline.schemas import DOUBLE
 
 
 def _utf8_text(column: str) -> Column:
@@ -22,24 +23,35 @@ def parse_json(
     are null. A field that is absent or of another JSON type is null on its own, except that with
     ``lenient_text`` a text field takes any value as it was written.
     """
-    as_variants = ", ".join(f"{quoted(name)}: variant" for name in schema.names)
     text = _utf8_text(column)
-    document = json_text.parse_document(text, f"struct<{as_variants}>")
+    as_variants = ", ".join(f"{quoted(name)}: variant" for name in schema.names)
+    lenient = [f.name for f in schema if lenient_text and isinstance(f.dataType, StringType)]
+    # Only the payloads that are not plain reach the parser.
+    irregular = F.when(F.expr("_tokens[0] = ''"), text)
+    parsed = {"_document": json_text.parse_document(irregular, f"struct<{as_variants}>")}
+    if lenient:
+        parsed["_written"] = json_text.fields_as_written(irregular, lenient)
     variants = (
-        df.withColumn("_document", document)
+        df.withColumn("_tokens", json_text.split_plain_object(text, schema))
+        .withColumns(parsed)
         .withColumn("_object", json_text.document_value("_document"))
-        .selectExpr(*map(quoted, df.columns), "_object IS NOT NULL AS is_object", "_object.*")
+        .select("*", "_object.*")
     )
 
-    def typed(field: StructField) -> Column:
-        value = json_text.variant_as(field.name, field.dataType)
-        if lenient_text and isinstance(field.dataType, StringType):
-            name = quoted(field.name)
-            is_filled = F.expr(f"{name} IS NOT NULL AND NOT is_variant_null({name})")
-            value = F.coalesce(value, F.when(is_filled, json_text.field_as_written(text, field.name)))
-        return value.alias(field.name)
+    def typed(index: int, field: StructField) -> Column:
+        readings = [
+            json_text.plain_token_as("_tokens", index, field.dataType),
+            json_text.variant_as(field.name, field.dataType),
+        ]
+        if field.name in lenient:
+            is_number = json_text.variant_as(field.name, DOUBLE).isNotNull()
+            other = F.col(quoted(field.name)).try_cast("string")
+            readings.append(F.when(is_number, F.col("_written")[field.name]).otherwise(other))
+        return F.coalesce(*readings).alias(field.name)
 
-    return select_once(variants, [F.col("is_object"), *map(typed, schema)], keep=df.columns)
+    is_object = F.expr("_tokens[0] <=> '{' OR _object IS NOT NULL AS is_object")
+    fields = [typed(index, field) for index, field in enumerate(schema)]
+    return select_once(variants, [is_object, *fields], keep=df.columns)
 
 
 def explode_json_fields(df: DataFrame, column: str) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from smeltline.functions.names import quoted, quoted_list
 from smeltline.functions.times import time_cell
 from smeltline.operators.joins import enrich
-from smeltline.operators.ordering import Ordering
+from smeltline.operators.ordering import Ordering, previous
+from smeltline.operators.partitioning import cores
 from smeltline.scratch import materialize
 
 MAX_SHORT_HISTORY = 128
@@ -21,7 +22,7 @@ _TICK_ORIGIN = 2 ** (_TICK_BITS - 1)
 def join_within(
     left: DataFrame, right: DataFrame, keys: Sequence[str], times: tuple[str, str], seconds: int
 ) -> DataFrame:
-    """Left-join rows with equal keys whose ``times``, one column a side, are ``seconds`` apart or less.
+    """Left-join on equal keys and on ``times``, one column a side, at most ``seconds`` apart.
 
     Time is part of the join key, in cells twice that long, so only close rows are compared.
     """
@@ -40,7 +41,9 @@ def join_within(
     ).drop("_cell")
 
 
-def with_session_start(df: DataFrame, keys: Sequence[str], time: str, gap_seconds: int) -> DataFrame:
+def with_session_start(
+    df: DataFrame, keys: Sequence[str], time: str, gap_seconds: int
+) -> DataFrame:
     """Add ``session_start``. A row more than ``gap_seconds`` after its key's last starts a session.
 
     Rows in one cell of that length always share a session. So only the cells are put in order,
@@ -116,7 +119,7 @@ def _join_by_range(facts: DataFrame, spans: DataFrame, key: str, at: str) -> Dat
 
 def _merge_by_time(facts: DataFrame, spans: DataFrame, key: str, at: str) -> DataFrame:
     """Sort facts among the changes of version, and give each fact the change before it."""
-    changes = _winners_at_bounds(spans, key).selectExpr(
+    changes = _winners_at_bounds(spans.distinct(), key).selectExpr(
         quoted(key), f"since AS {quoted(at)}", "false AS _is_fact", "struct(version) AS _change"
     )
     timeline = materialize(
@@ -124,7 +127,7 @@ def _merge_by_time(facts: DataFrame, spans: DataFrame, key: str, at: str) -> Dat
     )
     return (
         Ordering.of(timeline, [key], [at, "_is_fact"])
-        .with_previous(timeline, "_last_change", "_change")
+        .scan(timeline, {"_last_change": previous("_change")}, is_stored=True)
         .where("_is_fact")
         .select(*map(quoted, facts.columns), "_last_change.version")
     )
@@ -138,8 +141,10 @@ def _winners_at_bounds(spans: DataFrame, key: str) -> DataFrame:
     are found by an equi-join on blocks, however much they overlap.
     """
     each_level = f"explode(sequence(0, {_TICK_BITS - 1})) AS level"
+    tasks = cores(spans.sparkSession)
     best_in_block = (
-        spans.selectExpr(
+        spans.repartition(tasks)
+        .selectExpr(
             quoted(key),
             "version",
             f"unix_micros(version.valid_from) + {_TICK_ORIGIN} AS start_tick",
@@ -162,11 +167,13 @@ def _winners_at_bounds(spans: DataFrame, key: str) -> DataFrame:
         spans.selectExpr(quoted(key), "explode(array(version.valid_from, valid_to)) AS since")
         .where("since IS NOT NULL")
         .distinct()
+        .repartition(tasks, key, "since")
         .selectExpr("*", each_level)
         .selectExpr("*", f"shiftright(unix_micros(since) + {_TICK_ORIGIN}, level) AS block")
     )
     return (
         enrich(blocks_of_bounds, best_in_block.hint("merge"), [key, "level", "block"])
+        .where("version IS NOT NULL OR level = 0")
         .groupBy(key, "since")
         .agg(F.expr("max(version) AS version"))
     )

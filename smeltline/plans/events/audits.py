@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from smeltline.functions.times import utc_date, week_start
 from smeltline.operators.aggregates import with_group_totals
 from smeltline.operators.joins import enrich
-from smeltline.operators.ordering import Ordering
+from smeltline.operators.ordering import Ordering, previous
 from smeltline.operators.partitioning import spread
 from smeltline.operators.payloads import explode_json_fields
-from smeltline.plans.events.silver import EVENT_KEY, POSITION, events
+from smeltline.plans.events.silver import EVENT_KEY, POSITION, enriched_events, slim_events
 from smeltline.plans.sales.facts import BY_ITEM, with_menu_version
 from smeltline.scratch import materialize
 
@@ -48,13 +48,11 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
         F.expr("max(offset) AS last"),
     )
     inner_gaps = "transform(split(trim(BOTH '0' FROM bin(bits)), '1+'), zeros -> length(zeros))"
+    outer_gap = "coalesce(first - before - 1, 0)"
     partitions = (
         Ordering.of(offsets, log, ["word"])
-        .with_previous(words, "before", "last")
-        .selectExpr(
-            "*",
-            f"array_remove(concat({inner_gaps}, array(coalesce(first - before - 1, 0))), 0) AS gaps",
-        )
+        .scan(words, {"before": previous("last")})
+        .selectExpr("*", f"array_remove(concat({inner_gaps}, array({outer_gap})), 0) AS gaps")
         .groupBy(*log)
         .agg(
             F.expr("sum(messages) AS message_count"),
@@ -73,7 +71,7 @@ def delivery_delays(messages: DataFrame) -> DataFrame:
     """Per topic partition, quantiles of the microseconds from an event to its arrival."""
     quantiles = {"p50_us": 0.5, "p95_us": 0.95, "p99_us": 0.99}
     return (
-        events(messages)
+        slim_events(messages)
         .withColumn("delay", F.expr("unix_micros(msg_ts) - unix_micros(event_ts)"))
         .groupBy("topic", "partition_no")
         .agg(
@@ -85,7 +83,7 @@ def delivery_delays(messages: DataFrame) -> DataFrame:
             "topic",
             "partition_no",
             "event_count",
-            *(f"least(at[{index}], max_delay_us) AS {name}" for index, name in enumerate(quantiles)),
+            *(f"least(at[{i}], max_delay_us) AS {name}" for i, name in enumerate(quantiles)),
             "max_delay_us",
         )
     )
@@ -96,7 +94,7 @@ def reconcile_events(orders: DataFrame, messages: DataFrame) -> DataFrame:
     lines = orders.where("item_id IS NOT NULL").selectExpr(
         "order_id", "item_id", "ordered_at AS event_ts", "order_details_id", "true AS is_line"
     )
-    published = events(messages).selectExpr(*EVENT_KEY, "false AS is_line")
+    published = slim_events(messages).selectExpr(*EVENT_KEY, "false AS is_line")
     return (
         lines.unionByName(published, allowMissingColumns=True)
         .distinct()
@@ -116,7 +114,7 @@ def reconcile_events(orders: DataFrame, messages: DataFrame) -> DataFrame:
 def price_disagreements(messages: DataFrame, history: DataFrame) -> DataFrame:
     """The enriched events whose price is not the one that the history has for their time."""
     return (
-        with_menu_version(events(messages, "price"), history, "event_ts")
+        with_menu_version(enriched_events(messages), history, "event_ts")
         .selectExpr(
             *POSITION,
             "item_id",
@@ -135,7 +133,7 @@ def price_disagreements(messages: DataFrame, history: DataFrame) -> DataFrame:
 
 def discount_usage(messages: DataFrame, menu: DataFrame) -> DataFrame:
     """Per UTC week and discount code, or none: events, orders, list value and share of the week."""
-    distinct = events(messages, "discount_code").select(*EVENT_KEY, "discount_code").distinct()
+    distinct = slim_events(messages).select(*EVENT_KEY, "discount_code").distinct()
     weekly = (
         enrich(distinct, menu.select("menu_item_id", "price"), BY_ITEM)
         .groupBy(week_start(utc_date("event_ts")).alias("week_start"), "discount_code")

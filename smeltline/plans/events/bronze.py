@@ -10,9 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from smeltline.operators.columns import with_ingest_time
 from smeltline.operators.payloads import parse_json
-from smeltline.plans.events.publish import enriched_messages
+from smeltline.plans.events.publish import ENRICHED_EVENT, enriched_messages
 from smeltline.plans.setup import RAW_EVENTS_TABLE
-from smeltline.schemas import BIGINT, DOUBLE, STRING, columns
 from smeltline.sources import tables
 from smeltline.sources.topics import Topic
 from smeltline.streaming import runner
@@ -20,10 +19,6 @@ from smeltline.streaming.batch_tables import BatchTable
 
 TYPED_EVENTS_TABLE = "brz_event_orders"
 
-ENRICHED_EVENT = columns(
-    order_id=BIGINT, item_id=BIGINT, item_name=STRING, price=DOUBLE, event_timestamp=STRING
-)
-
 # A payload as text. Only bytes that are not UTF-8 change, into replacement characters.
 PAYLOAD_TEXT = "make_valid_utf8(string(value))"
 
@@ -67,7 +62,7 @@ def capture_raw_by_batch(
     ``after_write`` gets each batch's id. If it raises, the next run replays that batch.
     """
     rows = raw_events(messages)
-    target = BatchTable.named(messages.sparkSession, table, rows.schema)
+    target = BatchTable.named(messages.sparkSession, table, rows.schema, checkpoint)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         target.write(batch, batch_id)

@@ -16,7 +16,7 @@ from smeltline.functions.times import utc_hour_start
 from smeltline.operators.joins import enrich, found_in, missing_from, upsert
 from smeltline.operators.partitioning import cached
 from smeltline.operators.temporal import join_within, with_session_start
-from smeltline.plans.events.silver import EVENT_KEY, POSITION, events
+from smeltline.plans.events.silver import EVENT_KEY, POSITION, enriched_events, slim_events
 from smeltline.plans.sales.facts import BY_ITEM
 from smeltline.schemas import BIGINT, TIMESTAMP, columns
 from smeltline.sources import tables
@@ -43,7 +43,8 @@ def enrich_events(
     messages: DataFrame, menu: DataFrame, table: str, checkpoint: str, trigger: str = AVAILABLE_NOW
 ) -> StreamingQuery:
     """Append each slim event with its item's name, category and price."""
-    enriched = enrich(events(messages), menu.withColumn("on_menu", F.lit(True)), BY_ITEM).selectExpr(
+    items = menu.withColumn("on_menu", F.lit(True))
+    enriched = enrich(slim_events(messages), items, BY_ITEM).selectExpr(
         *POSITION, *EVENT_KEY, "item_name", "category", "price", "on_menu IS NOT NULL AS on_menu"
     )
     return write_stream(enriched, checkpoint, trigger, table=table)
@@ -53,8 +54,8 @@ def drop_retries(
     messages: DataFrame, table: str, checkpoint: str, trigger: str = AVAILABLE_NOW
 ) -> StreamingQuery:
     """Append each enriched event once, however long after it a retry arrives."""
-    priced = events(messages, "price").select(*EVENT_KEY, "price")
-    target = BatchTable.named(messages.sparkSession, table, priced.schema)
+    priced = enriched_events(messages).select(*EVENT_KEY, "price")
+    target = BatchTable.named(messages.sparkSession, table, priced.schema, checkpoint)
 
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
@@ -83,7 +84,7 @@ def maintain_hourly_revenue(
 ) -> StreamingQuery:
     """Keep events and revenue per hour of event time. Late events are counted on their own."""
     totals = (
-        events(messages, "price")
+        enriched_events(messages)
         .withColumn("is_late", F.expr(f"msg_ts > event_ts + {LATE_AFTER}"))
         .groupBy(utc_hour_start("event_ts").alias("window_start"))
         .agg(
@@ -100,7 +101,7 @@ def maintain_item_totals(
 ) -> StreamingQuery:
     """Keep each item's event counts, first and last event time, and latest order."""
     totals = (
-        events(messages, "discount_code")
+        slim_events(messages)
         .groupBy("item_id")
         .agg(
             F.expr("count(*) AS event_count"),
@@ -126,7 +127,7 @@ def maintain_popular_items(
     """
     # Twice as many as could have that share, since the sketch may overestimate.
     candidates = int(2 / min_share)
-    sketch = events(messages).selectExpr(
+    sketch = slim_events(messages).selectExpr(
         f"approx_top_k(item_id, {candidates}, {TRACKED_ITEMS}) AS top", "count(*) AS total_events"
     )
     popular = (
@@ -158,9 +159,9 @@ def maintain_sessions(
     messages: DataFrame, table: str, checkpoint: str, trigger: str = AVAILABLE_NOW
 ) -> StreamingQuery:
     """Keep every order's sessions. A late event can extend a session or join two into one."""
-    spark, stream = messages.sparkSession, events(messages).select(*EVENT_KEY)
-    seen = BatchTable.named(spark, f"{table}_events", stream.schema)
-    target = RevisedTable.named(spark, table, _SESSION, ["order_id"])
+    spark, stream = messages.sparkSession, slim_events(messages).select(*EVENT_KEY)
+    seen = BatchTable.named(spark, f"{table}_events", stream.schema, checkpoint)
+    target = RevisedTable.named(spark, table, _SESSION, ["order_id"], checkpoint)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         new = seen.write(batch, batch_id)
@@ -180,12 +181,12 @@ def maintain_topic_matches(
     """
     spark, line = slim.sparkSession, ["order_id", "item_id"]
     stream = (
-        events(slim)
+        slim_events(slim)
         .selectExpr(*EVENT_KEY, "true AS is_slim")
-        .unionByName(events(enriched).selectExpr(*EVENT_KEY, "false AS is_slim"))
+        .unionByName(enriched_events(enriched).selectExpr(*EVENT_KEY, "false AS is_slim"))
     )
-    seen = BatchTable.named(spark, f"{table}_events", stream.schema)
-    target = RevisedTable.named(spark, table, _MATCH, EVENT_KEY)
+    seen = BatchTable.named(spark, f"{table}_events", stream.schema, checkpoint)
+    target = RevisedTable.named(spark, table, _MATCH, EVENT_KEY, checkpoint)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         new = seen.write(batch, batch_id)

@@ -11,6 +11,13 @@ from smeltline.operators.columns import offset_ids
 from smeltline.operators.joins import enrich
 from smeltline.operators.sampling import sample_n
 from smeltline.plans.orders.export import scenario_named
+from smeltline.schemas import BIGINT, DOUBLE, STRING, columns
+
+# The two payloads, with their fields in the order in which they are sent.
+SLIM_EVENT = columns(order_id=BIGINT, item_id=BIGINT, event_timestamp=STRING, discount_code=STRING)
+ENRICHED_EVENT = columns(
+    order_id=BIGINT, item_id=BIGINT, item_name=STRING, price=DOUBLE, event_timestamp=STRING
+)
 
 
 def _send_time(sent_at: datetime | None) -> Column:

@@ -1,6 +1,5 @@
 """The message jobs and audits, run over a folder of datasets. Folders stand in for topics."""
 
-import os
 from collections.abc import Callable
 from datetime import UTC, datetime
 from functools import partial
@@ -10,22 +9,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from smeltline.operators.aggregates import union_all
+from smeltline.operators.payloads import parse_json
 from smeltline.plans.events import audits, bronze, live, publish, silver
 from smeltline.plans.orders.export import SCENARIOS
 from smeltline.plans.setup import RAW_EVENTS_TABLE
-from smeltline.schemas import BIGINT, STRING, columns
 from smeltline.scratch import Workspace, scratch_folder
 from smeltline.sources import datasets
 from smeltline.sources.datasets import load, load_all
 from smeltline.sources.tables import overwrite_table, read_table
-from smeltline.sources.topics import FolderTopic, KafkaTopic, from_archive
+from smeltline.sources.topics import FolderTopic, Topic, from_archive
 from smeltline.streaming import replay, runner
 from smeltline.streaming.batch_tables import BATCH
 
 SEND_TIME = datetime(2025, 4, 14, 12, 0, 0, 250_000, tzinfo=UTC)
 
-_SLIM_EVENT = columns(order_id=BIGINT, item_id=BIGINT, event_timestamp=STRING, discount_code=STRING)
-
 
 def message_log(spark: SparkSession, data_dir: str, name: str = "order_messages") -> DataFrame:
     """An archived topic's messages."""
@@ -42,15 +39,9 @@ def _publish_and_read(messages: DataFrame, schema: StructType) -> DataFrame:
     spark = messages.sparkSession
     topic = FolderTopic(scratch_folder(spark))
     topic.publish(messages)
-    return (
-        topic.read(spark)
-        .selectExpr("string(key) AS msg_key", "string(value) AS payload")
-        .select(
-            "*",
-            F.inline(F.array(F.from_json("payload", schema))),
-            F.expr("size(json_object_keys(payload)) AS field_count"),
-        )
-    )
+    held = topic.read(spark).selectExpr("string(key) AS msg_key", "string(value) AS payload")
+    field_count = F.size(F.json_object_keys("payload"))
+    return parse_json(held, "payload", schema).withColumn("field_count", field_count)
 
 
 def _follow(spark: SparkSession, data_dir: str, job: Callable, *topics: str) -> DataFrame:
@@ -71,8 +62,9 @@ def orders_publish_enriched(
 ) -> DataFrame:
     """Order lines as enriched messages, read back from the topic."""
     orders, menu = load_all(spark, data_dir, "order_details", "menu_items")
-    sent = _publish_and_read(publish.enriched_messages(orders, menu, sent_at), bronze.ENRICHED_EVENT)
-    return sent.select(*bronze.ENRICHED_EVENT.names, "payload")
+    messages = publish.enriched_messages(orders, menu, sent_at)
+    sent = _publish_and_read(messages, publish.ENRICHED_EVENT)
+    return sent.select(*publish.ENRICHED_EVENT.names, "payload")
 
 
 def orders_publish_keyed(
@@ -80,7 +72,7 @@ def orders_publish_keyed(
 ) -> DataFrame:
     """Order lines as slim keyed messages, read back from the topic."""
     messages = publish.keyed_messages(load(spark, data_dir, "order_details"), sent_at=sent_at)
-    return _publish_and_read(messages, _SLIM_EVENT).select(
+    return _publish_and_read(messages, publish.SLIM_EVENT).select(
         "msg_key", "order_id", "item_id", "event_timestamp", "field_count", "payload"
     )
 
@@ -91,7 +83,8 @@ def orders_publish_extracts(spark: SparkSession, data_dir: str, seed: int = 0) -
 
     def sent(scenario: str) -> DataFrame:
         messages = publish.extract_messages(orders, scenario, seed)
-        return _publish_and_read(messages, _SLIM_EVENT).withColumn("scenario", F.lit(scenario))
+        held = _publish_and_read(messages, publish.SLIM_EVENT)
+        return held.withColumn("scenario", F.lit(scenario))
 
     return union_all(map(sent, SCENARIOS)).selectExpr(
         "scenario",
@@ -176,19 +169,17 @@ def stream_trigger_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def transport_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def transport_check(spark: SparkSession, data_dir: str, topic: Topic | None = None) -> DataFrame:
     """Publish the slim messages, subscribe from the start, and count what got through.
 
-    This uses the broker that the environment names (see `KafkaTopic.from_environment`), and a
-    folder if it names none. ``transport`` says which it was.
+    To try a broker and its credentials, pass an empty ``KafkaTopic`` that nothing else consumes.
     """
     work, sent = Workspace.create(spark), message_log(spark, data_dir).select("key", "value")
-    broker = KafkaTopic.from_environment(os.environ)
-    topic = broker or FolderTopic(work.path("topic"))
+    topic, table = topic or FolderTopic(work.path("topic")), work.table("received")
     topic.publish(sent)
-    runner.write_stream(topic.subscribe(spark), work.path("checkpoint"), table=work.table("received"))
-    outcome = audits.compare_delivery(sent, read_table(spark, work.table("received")))
-    return outcome.select(F.lit("kafka" if broker else "folder").alias("transport"), "*")
+    runner.write_stream(topic.subscribe(spark), work.path("checkpoint"), table=table)
+    outcome = audits.compare_delivery(sent, read_table(spark, table))
+    return outcome.select(F.lit(type(topic).__name__).alias("transport"), "*")
 
 
 def order_events_silver(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,13 +8,14 @@ import logging
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from smeltline.functions.parsing import parse_rfc3339
 from smeltline.operators.columns import select_once
 from smeltline.operators.partitioning import spread
 from smeltline.operators.payloads import parse_json
 from smeltline.plans.events.bronze import PAYLOAD_TEXT
-from smeltline.schemas import BIGINT, DOUBLE, STRING, columns, subset
+from smeltline.plans.events.publish import ENRICHED_EVENT, SLIM_EVENT
 from smeltline.sources import tables
 
 logger = logging.getLogger(__name__)
@@ -25,8 +26,6 @@ QUARANTINE_TABLE = "slv_order_events_quarantine"
 EVENT_KEY = ["order_id", "item_id", "event_ts"]
 POSITION = ["topic", "partition_no", "msg_offset"]
 
-_REQUIRED = columns(order_id=BIGINT, item_id=BIGINT, event_timestamp=STRING)
-_OPTIONAL = columns(price=DOUBLE, discount_code=STRING)
 _FAULT = """CASE
     WHEN coalesce(length(value), 0) = 0 THEN 'no_value'
     WHEN NOT is_object THEN 'not_object'
@@ -37,29 +36,37 @@ END"""
 _IS_EVENT = " AND ".join(f"{name} IS NOT NULL" for name in EVENT_KEY)
 
 
-def _parse(messages: DataFrame, *optional: str) -> DataFrame:
+def _parse(messages: DataFrame, payload: StructType) -> DataFrame:
     logged = messages.selectExpr(
         "value", "topic", "partition AS partition_no", "offset AS msg_offset", "timestamp AS msg_ts"
     )
-    fields = parse_json(spread(logged), "value", columns(_REQUIRED, subset(_OPTIONAL, *optional)))
-    if "discount_code" in optional:
-        fields = fields.withColumn("discount_code", F.expr("nullif(discount_code, '')"))
+    fields = parse_json(spread(logged), "value", payload)
     event_ts = parse_rfc3339("event_timestamp").alias("event_ts")
     return select_once(fields, [event_ts], keep=fields.columns).drop("event_timestamp")
 
 
-def events(messages: DataFrame, *optional: str) -> DataFrame:
-    """The messages that are events, batch or stream, with their position and ``msg_ts``.
+def _events(messages: DataFrame, payload: StructType) -> DataFrame:
+    return _parse(messages, payload).where(_IS_EVENT).drop("value", "is_object")
 
-    ``optional`` may name ``price`` and ``discount_code``, which are null unless well typed.
+
+def slim_events(messages: DataFrame) -> DataFrame:
+    """The slim messages that are events, batch or stream, with their position and ``msg_ts``.
+
+    ``discount_code`` is null unless the payload has some text there.
     """
-    return _parse(messages, *optional).where(_IS_EVENT).drop("value", "is_object")
+    code = F.expr("nullif(discount_code, '')")
+    return _events(messages, SLIM_EVENT).withColumn("discount_code", code)
+
+
+def enriched_events(messages: DataFrame) -> DataFrame:
+    """Like :func:`slim_events`, with ``item_name`` and ``price`` where they are well typed."""
+    return _events(messages, ENRICHED_EVENT)
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
     """The messages that are no event, with the first ``reason`` why and their payload."""
     return (
-        _parse(messages)
+        _parse(messages, SLIM_EVENT)
         .where(f"NOT ({_IS_EVENT})")
         .selectExpr(*POSITION, f"{_FAULT} AS reason", f"{PAYLOAD_TEXT} AS raw_json")
     )
@@ -71,7 +78,7 @@ def build_silver_events(messages: DataFrame, table: str) -> tuple[DataFrame, int
     Each event has the details of its first message, and counts its ``copies``.
     """
     distinct = (
-        events(messages, "discount_code")
+        slim_events(messages)
         .groupBy(*EVENT_KEY)
         .agg(
             F.min(F.struct("msg_ts", *POSITION, "discount_code")).alias("first"),

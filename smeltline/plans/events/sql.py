@@ -23,7 +23,8 @@ def _messages(archive: str) -> str:
             AS TIMESTAMPTZ) AS event_ts
     FROM (
         SELECT *, try(decode(msg_value)) AS raw_json,
-            if(if(json_valid(raw_json), json_type(raw_json), NULL) = 'OBJECT', raw_json, NULL) AS doc
+            if(if(json_valid(raw_json), json_type(raw_json), NULL) = 'OBJECT', raw_json, NULL)
+                AS doc
         FROM {archive}))"""
 
 

@@ -13,14 +13,19 @@ from smeltline.plans.events.queries import SEND_TIME, message_log, message_strea
 from smeltline.plans.orders.export import SCENARIOS
 from smeltline.plans.sales.facts import BY_ITEM
 from smeltline.plans.setup import RAW_EVENTS_TABLE, create_layers
-from smeltline.scratch import Workspace
+from smeltline.scratch import Workspace, scratch_folder
 from smeltline.sources import tables
 from smeltline.sources.datasets import load, load_all
 from smeltline.sources.topics import FolderTopic
 from smeltline.streaming import runner
 from smeltline.streaming.replay import replay
 
-_AS_TEXT = ["make_valid_utf8(string(key)) AS msg_key", f"{bronze.PAYLOAD_TEXT} AS payload"]
+
+def as_text(messages: DataFrame, *keep: str) -> DataFrame:
+    """The ``keep`` columns, and each message's key and value decoded from UTF-8."""
+    return messages.selectExpr(
+        *keep, "make_valid_utf8(string(key)) AS msg_key", f"{bronze.PAYLOAD_TEXT} AS payload"
+    )
 
 
 def lines_with_menu_details(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,45 +43,37 @@ def order_times_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def slim_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key and JSON text of each line's slim message."""
     orders = load(spark, data_dir, "order_details")
-    return publish.keyed_messages(orders, sent_at=SEND_TIME).selectExpr(*_AS_TEXT)
+    return as_text(publish.keyed_messages(orders, sent_at=SEND_TIME))
 
 
 def discounted_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's slim message with a shifted order id and a discount code."""
     orders, kind = load(spark, data_dir, "order_details"), SCENARIOS["schema_change"]
     messages = publish.keyed_messages(orders, kind.id_offset, kind.discount_code, SEND_TIME)
-    return messages.selectExpr(*_AS_TEXT)
+    return as_text(messages)
 
 
-def _published_topic(spark: SparkSession, data_dir: str, work: Workspace) -> FolderTopic:
-    topic = FolderTopic(work.path("topic"))
+def topic_of_all_lines(spark: SparkSession, data_dir: str) -> FolderTopic:
+    """A new topic to which every line has been published as a slim message."""
+    topic = FolderTopic(scratch_folder(spark))
     topic.publish(publish.keyed_messages(load(spark, data_dir, "order_details"), sent_at=SEND_TIME))
     return topic
 
 
 def published_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a topic holds after all lines are published to it."""
-    topic = _published_topic(spark, data_dir, Workspace.create(spark))
-    return topic.read(spark).selectExpr(*_AS_TEXT)
-
-
-def subscribed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a subscriber from the earliest message on receives of the published lines."""
-    work = Workspace.create(spark)
-    received = _published_topic(spark, data_dir, work).subscribe(spark).selectExpr(*_AS_TEXT)
-    runner.write_stream(received, work.path("checkpoint"), table=work.table("received"))
-    return tables.read_table(spark, work.table("received"))
+    return as_text(topic_of_all_lines(spark, data_dir).read(spark))
 
 
 def messages_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged slim messages with their keys and values decoded from UTF-8."""
-    return message_log(spark, data_dir).selectExpr("topic", "partition", "offset", *_AS_TEXT)
+    return as_text(message_log(spark, data_dir), "topic", "partition", "offset")
 
 
 def parsed_enriched_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields of each logged enriched message, and whether it was a JSON object at all."""
     logged = message_log(spark, data_dir, "priced_messages").select("partition", "offset", "value")
-    return parse_json(logged, "value", bronze.ENRICHED_EVENT).drop("value")
+    return parse_json(logged, "value", publish.ENRICHED_EVENT).drop("value")
 
 
 def _capture_in_folder(spark: SparkSession, data_dir: str, work: Workspace) -> str:

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltline.operators.joins import enrich, missing_from
-from smeltline.operators.ordering import Ordering
+from smeltline.operators.ordering import Ordering, previous
 from smeltline.plans.menu.layers import MENU, latest_updates, updates_per_load
 
 
 def unmerged_updates(bronze: DataFrame, history: DataFrame) -> DataFrame:
     """The latest bronze rows that no current version matches in item and price."""
-    return missing_from(latest_updates(bronze), history.where("is_current"), MENU.keys + MENU.tracked)
+    current = history.where("is_current")
+    return missing_from(latest_updates(bronze), current, MENU.keys + MENU.tracked)
 
 
 def pending_changes(bronze: DataFrame, history: DataFrame) -> DataFrame:
@@ -74,9 +75,8 @@ def history_faults(history: DataFrame) -> DataFrame:
         F.expr("count_if(is_current) AS current_rows"),
         F.expr("count_if(price IS NULL) AS null_prices"),
     )
-    periods = Ordering.of(rows, MENU.keys, period).with_previous(
-        periods, "before", "struct(is_open, valid_to)"
-    )
+    in_time = Ordering.of(rows, MENU.keys, period)
+    periods = in_time.scan(periods, {"before": previous("struct(is_open, valid_to)")})
     # The first row of a period follows the period before it; each further one follows its twin.
     gaps = "count_if(before.valid_to < valid_from) + sum(if(valid_to < valid_from, copies - 1, 0))"
     overlaps = (

@@ -12,6 +12,7 @@ from smeltline.operators.columns import with_ingest_time
 from smeltline.plans.setup import MENU_TABLE, create_layers
 from smeltline.schemas import TIMESTAMP, columns
 from smeltline.scratch import materialize
+from smeltline.session import many_small_files
 from smeltline.sources import readers, tables
 from smeltline.sources.datasets import MENU_ITEM, MENU_VERSION
 from smeltline.streaming import runner
@@ -30,10 +31,11 @@ def load_menu_files(
     spark: SparkSession, landing: str, table: str, loaded_at: datetime | None = None
 ) -> DataFrame:
     """Replace the rows of the bronze table with the landed files, and return it."""
-    rows = readers.read_csv(spark, landing, MENU_ITEM)
-    rows = readers.with_file_lineage(rows, landing, path_column="_source_file")
-    rows = with_ingest_time(rows, "_ingestion_timestamp", loaded_at)
-    return tables.overwrite_table(rows, table, schema="merge")
+    with many_small_files(spark):
+        rows = readers.read_csv(spark, landing, MENU_ITEM)
+        rows = readers.with_file_lineage(rows, landing, path_column="_source_file")
+        rows = with_ingest_time(rows, "_ingestion_timestamp", loaded_at)
+        return tables.overwrite_table(rows, table, schema="merge")
 
 
 def latest_updates(bronze: DataFrame) -> DataFrame:
@@ -108,7 +110,8 @@ def follow_menu_loads(
         new = batch if merged_through is None else batch.where(load_time > merged_through)
         ((latest,),) = new.agg(F.max(load_time)).collect()
         if latest is not None:
-            merged = history.merge_versions(read_history(spark, table), versions_of_loads(new), MENU)
+            stored = read_history(spark, table)
+            merged = history.merge_versions(stored, versions_of_loads(new), MENU)
             tables.overwrite_table(merged, table, stamp=latest)
 
     return runner.for_each_batch(loads, merge, checkpoint, trigger)

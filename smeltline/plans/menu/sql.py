@@ -119,7 +119,8 @@ SELECT menu_item_id, item_name, price, _ingestion_timestamp AS ingestion_timesta
         AS reason,
     rows_to_close
 FROM (
-    SELECT *, (SELECT count(*) FROM menu_versions h WHERE h.menu_item_id = u.menu_item_id) AS stored,
+    SELECT *,
+        (SELECT count(*) FROM menu_versions h WHERE h.menu_item_id = u.menu_item_id) AS stored,
         (SELECT count(*) FROM menu_versions h WHERE {_IS_CURRENT_OF}) AS rows_to_close
     FROM ({UNMERGED_ROWS}) u)
 """
@@ -166,7 +167,8 @@ REPAIRED_HISTORY = _price_runs("""
     SELECT * FROM menu_versions WHERE menu_item_id IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY menu_item_id, valid_from
-        ORDER BY price DESC NULLS LAST, item_name DESC NULLS LAST, valid_to DESC NULLS FIRST) = 1""")
+        ORDER BY price DESC NULLS LAST, item_name DESC NULLS LAST, valid_to DESC NULLS FIRST
+    ) = 1""")
 
 CHANGE_FEED = f"""
 WITH loads AS ({_NUMBERED_LOADS}),

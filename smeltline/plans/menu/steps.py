@@ -65,8 +65,8 @@ def unmerged_menu_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_after_closing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history with repriced versions closed and unseen items added, but no successors."""
-    updates = latest_menu_rows(spark, data_dir)
-    return history.close_or_insert(stored_versions(spark, data_dir), updates, layers.MENU, MERGE_TIME)
+    stored, updates = stored_versions(spark, data_dir), latest_menu_rows(spark, data_dir)
+    return history.close_or_insert(stored, updates, layers.MENU, MERGE_TIME)
 
 
 def history_after_renaming(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +103,8 @@ def lookup_menu_with_new_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lookup table after the loaded items that it lacks are appended."""
     table = _stored_lookup_menu(spark, data_dir, Workspace.create(spark))
     latest = latest_menu_rows(spark, data_dir).select(*MENU_ITEM.names)
-    tables.append_table(missing_from(latest, tables.read_table(spark, table), layers.MENU.keys), table)
+    new_items = missing_from(latest, tables.read_table(spark, table), layers.MENU.keys)
+    tables.append_table(new_items, table)
     return tables.read_table(spark, table)
 
 

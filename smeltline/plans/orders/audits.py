@@ -1,6 +1,6 @@
 """Checks on landed order files: their shape, their repeats, and their match with the source."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltline.functions.csv_text import split_fields
@@ -19,15 +19,13 @@ def audit_files(files: DataFrame) -> DataFrame:
     Contents are compared by SHA-256 digest, and the first to land is the original.
     """
     blocks = csv_records.split_files(files.select("file_path", "content"))
+    is_ragged = F.array_size(split_fields("line")) != F.col("width")
     shapes = (
         csv_records.explode_lines(
             blocks.withColumn("width", F.size(split_fields("header"))), keep_empty=True
         )
         .groupBy("file_path", "header")
-        .agg(
-            F.count("line").alias("record_count"),
-            F.count_if(F.array_size(split_fields("line")) != F.col("width")).alias("ragged_records"),
-        )
+        .agg(F.count("line").alias("record_count"), F.count_if(is_ragged).alias("ragged_records"))
     )
     originals = with_group_totals(
         files.selectExpr("file_path", "landed_at", "sha2(content, 256) AS digest"),
@@ -64,20 +62,19 @@ def reconcile_files(orders: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def column_arrivals(ingested_files: DataFrame) -> DataFrame:
-    """Per header name: the first run that brought it, and the records with and without it.
-
-    ``ingested_files`` has each file's ``header``, ``record_count`` and ``run_no``.
-    """
-    filled = ingested_files.where("record_count > 0")
-    all_records = filled.agg(F.sum("record_count")).scalar()
+def column_arrivals(bronze: DataFrame, run_no: Column) -> DataFrame:
+    """Per header name: the first run that stored it, and the bronze rows with and without it."""
+    all_rows = bronze.agg(F.count("*")).scalar()
+    names = F.array_distinct(split_fields("_source_header"))
     return (
-        filled.withColumn("column_name", F.explode(F.array_distinct(split_fields("header"))))
+        bronze.groupBy("_source_path", "_source_header", run_no.alias("run_no"))
+        .agg(F.expr("count(*) AS records"))
+        .withColumn("column_name", F.explode(names))
         .groupBy("column_name")
         .agg(
             F.expr("min(run_no) AS first_run"),
             F.expr("count(*) AS file_count"),
-            F.expr("sum(record_count) AS rows_with_column"),
+            F.expr("sum(records) AS rows_with_column"),
         )
-        .withColumn("rows_without_column", all_records - F.col("rows_with_column"))
+        .withColumn("rows_without_column", all_rows - F.col("rows_with_column"))
     )

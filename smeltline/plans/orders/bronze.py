@@ -17,7 +17,7 @@ KNOWN_COLUMNS = columns(EXPORTED_LINE, discount_code=STRING)
 def order_ingestion(
     spark: SparkSession, landing: str, namespace: str, checkpoint: str, folder: str | None = None
 ) -> CsvIngestion:
-    """The ingestion of ``landing`` into ``bronze_orders``, stored in its namespace or ``folder``."""
+    """The ingestion of ``landing`` into ``bronze_orders``, kept in its namespace or ``folder``."""
     tables.ensure_schema(spark, namespace)
     table = f"{namespace}.{BRONZE_TABLE}"
     folder = folder or tables.default_folder(spark, table)

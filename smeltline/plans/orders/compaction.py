@@ -8,6 +8,7 @@ from smeltline.functions.names import quoted
 from smeltline.functions.times import utc_date
 from smeltline.operators import csv_records
 from smeltline.operators.joins import enrich
+from smeltline.operators.partitioning import cores
 from smeltline.plans.orders.bronze import KNOWN_COLUMNS
 from smeltline.schemas import STRING, subset
 from smeltline.scratch import materialize_and_measure
@@ -18,7 +19,7 @@ ROWS_PER_FILE = 2_000_000
 
 def _all_columns(files: DataFrame) -> StructType:
     """The known columns and, as text, any other that some header names."""
-    names = csv_records.header_names(csv_records.file_headers(files))
+    names = csv_records.header_names(csv_records.with_header(files))
     others = {name: STRING for name in names if name not in KNOWN_COLUMNS.names}
     reserved = [*files.columns, "order_date", "_date_rows"]
     return csv_records.add_header_fields(KNOWN_COLUMNS, others, reserved)
@@ -39,9 +40,10 @@ def compact_by_date(files: DataFrame, table: str, rows_per_file: int = ROWS_PER_
     file_number = F.pmod(
         F.xxhash64(*map(quoted, lines.columns)), F.ceil(F.col("_date_rows") / rows_per_file)
     )
+    writers = max(cores(files.sparkSession), expected // rows_per_file)
     laid_out = (
         enrich(lines, sizes, ["order_date"], match_nulls=True)
-        .repartition("order_date", file_number)
+        .repartition(writers, "order_date", file_number)
         .drop("_date_rows")
     )
     stored = tables.overwrite_table(laid_out, table, partition_by=["order_date"])

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltline.operators.columns import offset_ids, with_constants
-from smeltline.operators.ordering import assign_chunks
+from smeltline.operators.ranking import assign_chunks
 from smeltline.operators.sampling import sample_n
 from smeltline.schemas import INT, STRING, TIMESTAMP, columns
 from smeltline.sources import filesystem, landing, readers
@@ -82,7 +82,8 @@ def export_batches(
     written = landing.write_csv_files(tagged, folder, "chunk", path_of_chunk(files_per_batch))
     if is_rerun:
         current = spark.range(written).toDF("chunk").select(path_of_chunk(files_per_batch))
-        exported = readers.list_files(spark, folder).where(F.col("file_path").rlike(_chunk_pattern()))
+        is_chunk = F.col("file_path").rlike(_chunk_pattern())
+        exported = readers.list_files(spark, folder).where(is_chunk)
         header = landing.header_line(tagged.drop("chunk").columns)
         landing.land_files(with_constants(exported.subtract(current), content=header), folder)
     logger.info("Exported %d order lines in %d files", total, written)

@@ -3,7 +3,7 @@
 import dataclasses
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltline.operators import csv_records
@@ -50,8 +50,8 @@ def ingest_in_stages(
     return ingestion, replay.drill(files, "landed_at", deliver, ingestion.run, interrupt)
 
 
-def _with_run_no(rows: DataFrame, runs: list[IngestRun]) -> DataFrame:
-    return rows.withColumn("run_no", replay.run_of_batch(BATCH, [run.query for run in runs]))
+def _run_no(runs: list[IngestRun]) -> Column:
+    return replay.run_of_batch(BATCH, [run.query for run in runs])
 
 
 def orders_batch_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,8 +113,8 @@ def orders_file_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recovery drill: each file's rows and run after four runs, one idle and one interrupted."""
     ingestion, runs = ingest_in_stages(spark, data_dir, interrupt=True)
     return (
-        _with_run_no(read_table(spark, ingestion.table), runs)
-        .groupBy(F.col("_source_path").alias("file_path"), "run_no")
+        read_table(spark, ingestion.table)
+        .groupBy(F.col("_source_path").alias("file_path"), _run_no(runs).alias("run_no"))
         .agg(F.expr("count(*) AS row_count"))
     )
 
@@ -122,7 +122,7 @@ def orders_file_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each column first came, over four runs of the ingestion."""
     ingestion, runs = ingest_in_stages(spark, data_dir)
-    return audits.column_arrivals(_with_run_no(ingestion.files(), runs))
+    return audits.column_arrivals(read_table(spark, ingestion.table), _run_no(runs))
 
 
 def stream_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

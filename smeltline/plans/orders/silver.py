@@ -14,6 +14,7 @@ from smeltline.operators.columns import conform
 from smeltline.operators.csv_records import parse_files
 from smeltline.operators.joins import enrich
 from smeltline.operators.partitioning import cached
+from smeltline.plans.sales.facts import BY_ITEM
 from smeltline.schemas import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP, columns
 from smeltline.sources import tables
 from smeltline.sources.datasets import ORDER_LINE
@@ -26,6 +27,9 @@ DAILY_TOTALS_TABLE = "gld_daily_order_totals"
 
 LINE_FIELDS = columns(ORDER_LINE, discount_code=STRING)
 LANDED_LINE = columns(LINE_FIELDS, file_path=STRING, landed_at=TIMESTAMP)
+DAILY_TOTAL = columns(order_date=DATE, line_count=BIGINT, list_value=DOUBLE)
+_COUNTED_LINE = columns(LANDED_LINE, price=DOUBLE, copies=BIGINT)
+_LINES_AT_PRICE = columns(order_date=DATE, price=DOUBLE, lines=BIGINT)
 
 _ID = "order_details_id"
 _REQUIRED = (_ID, "order_id", "item_id")
@@ -75,10 +79,10 @@ def build_silver_lines(
     """
     spark = lines.sparkSession
     silver = RevisedTable.named(
-        spark, f"{namespace}.{SILVER_TABLE}", columns(LANDED_LINE, copies=BIGINT), [_ID]
+        spark, f"{namespace}.{SILVER_TABLE}", columns(LANDED_LINE, copies=BIGINT), [_ID], checkpoint
     )
     quarantine = BatchTable.named(
-        spark, f"{namespace}.{QUARANTINE_TABLE}", columns(LANDED_LINE, reason=STRING)
+        spark, f"{namespace}.{QUARANTINE_TABLE}", columns(LANDED_LINE, reason=STRING), checkpoint
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -102,26 +106,26 @@ def maintain_daily_totals(
     state is a count of lines per day and price, so taking back leaves no floating-point residue.
     """
     spark, counts_table = lines.sparkSession, f"{table}_by_price"
-    counted = RevisedTable.named(
-        spark, f"{table}_lines", columns(LANDED_LINE, price=DOUBLE, copies=BIGINT), [_ID]
-    )
-    tables.ensure_table(spark, counts_table, columns(order_date=DATE, price=DOUBLE, lines=BIGINT))
-    tables.ensure_table(spark, table, columns(order_date=DATE, line_count=BIGINT, list_value=DOUBLE))
+    counted = RevisedTable.named(spark, f"{table}_lines", _COUNTED_LINE, [_ID], checkpoint)
+    tables.ensure_table(spark, counts_table, _LINES_AT_PRICE)
+    tables.ensure_table(spark, table, DAILY_TOTAL)
     prices = menu.select("menu_item_id", "price")
 
     def weighted(rows: DataFrame, weight: int) -> DataFrame:
         day = utc_date("ordered_at").alias("order_date")
         return rows.select(day, "price", F.lit(weight).alias("lines"))
 
+    def recount(batch: DataFrame, batch_id: int) -> DataFrame:
+        before, now = _keep_newest(counted, enrich(batch, prices, BY_ITEM), batch_id)
+        shares = [tables.read_table(spark, counts_table), weighted(before, -1), weighted(now, 1)]
+        summed = union_all(shares).groupBy("order_date", "price").agg(F.expr("sum(lines) AS lines"))
+        return summed.where("lines > 0")
+
     def update(batch: DataFrame, batch_id: int) -> None:
-        counts = tables.read_table(spark, counts_table)
         if tables.table_stamp(spark, counts_table) != batch_id:
             with cached(batch):
-                priced = enrich(batch, prices, {"item_id": "menu_item_id"})
-                before, now = _keep_newest(counted, priced, batch_id)
-                changed = union_all([counts, weighted(before, -1), weighted(now, 1)])
-                summed = changed.groupBy("order_date", "price").agg(F.expr("sum(lines) AS lines"))
-                counts = tables.overwrite_table(summed.where("lines > 0"), counts_table, stamp=batch_id)
+                tables.overwrite_table(recount(batch, batch_id), counts_table, stamp=batch_id)
+        counts = tables.read_table(spark, counts_table)
         totals = counts.groupBy("order_date").agg(
             F.expr("sum(lines) AS line_count"),
             F.expr("coalesce(sum(lines * price), 0) AS list_value"),

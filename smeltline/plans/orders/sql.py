@@ -33,7 +33,8 @@ newest AS (
 
 def run_of(arrival: str) -> str:
     """The run of a recovery drill that first sees what arrived at a time."""
-    return f"CASE WHEN {arrival} < '2025-02-15' THEN 1 WHEN {arrival} < '2025-03-15' THEN 3 ELSE 4 END"
+    return f"""CASE WHEN {arrival} < '2025-02-15' THEN 1
+        WHEN {arrival} < '2025-03-15' THEN 3 ELSE 4 END"""
 
 
 LANDED_LINES = f"{_LINES} SELECT order_details_id, order_id, ordered_at, item_id FROM lines"
@@ -157,15 +158,16 @@ LINES_PER_FILE = f"""{_LINES}
 SELECT file_path, len(lines) AS line_count FROM headers WHERE header IS NOT NULL
 """
 
-ALL_LINES = "SELECT * FROM order_details"
-REKEYED_LINES = "SELECT * REPLACE (order_details_id + 100000 AS order_details_id) FROM order_details"
+REKEYED_LINES = """
+SELECT * REPLACE (order_details_id + 100000 AS order_details_id) FROM order_details
+"""
 
 TAGGED_LINES = """
 SELECT *, 'order_details' AS source_file, 'PROMO10' AS discount_code FROM order_details
 """
 
 LINES_IN_WEEKLY_FILES = """
-SELECT *, concat('week_', coalesce(date_trunc('week', ordered_at)::DATE::VARCHAR, 'unknown'),
-    '/order_details.csv') AS file_path
+SELECT *,
+    'batch=' || coalesce(date_trunc('week', ordered_at)::DATE::VARCHAR, 'unknown') AS batch_folder
 FROM order_details
 """

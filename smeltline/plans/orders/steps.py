@@ -8,7 +8,7 @@ from smeltline.functions.names import quoted
 from smeltline.functions.times import utc_date, week_start
 from smeltline.operators.columns import cast_columns, offset_ids, with_constants
 from smeltline.operators.csv_records import parse_files, source_names
-from smeltline.operators.ordering import assign_chunks
+from smeltline.operators.ranking import assign_chunks
 from smeltline.operators.sampling import sample_n
 from smeltline.plans.orders import export
 from smeltline.plans.orders.queries import ingest_at_once, ingest_in_stages
@@ -16,7 +16,7 @@ from smeltline.schemas import STRING, columns, types_of
 from smeltline.scratch import Workspace, scratch_folder
 from smeltline.sources import readers, tables
 from smeltline.sources.datasets import ORDER_LINE, land, load
-from smeltline.sources.landing import write_csv_files
+from smeltline.sources.landing import write_csv_batches
 from smeltline.streaming import runner
 from smeltline.streaming.csv_ingest import CsvIngestion
 
@@ -37,23 +37,13 @@ def export_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_file.agg(F.expr("count(*) AS row_count"))
 
 
-def _write_weekly_files(spark: SparkSession, data_dir: str) -> str:
-    folder = scratch_folder(spark)
-    weekly = _orders(spark, data_dir).withColumn("week", week_start(utc_date("ordered_at")))
-    path = F.expr(f"concat('week_', coalesce(string(week), 'unknown'), '/{export.EXTRACT_FILE}')")
-    write_csv_files(weekly, folder, "week", path)
-    return folder
-
-
 def weekly_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order lines as read back from one CSV file per week, with their file."""
-    folder = _write_weekly_files(spark, data_dir)
-    return readers.with_file_lineage(readers.read_csv(spark, folder, ORDER_LINE), folder, "file_path")
-
-
-def weekly_files_without_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekly files as a reader sees them who is told neither names nor types."""
-    return readers.read_csv(spark, _write_weekly_files(spark, data_dir))
+    """The order lines as read back from one folder of CSV files per week, with that folder."""
+    folder = scratch_folder(spark)
+    week = F.coalesce(week_start(utc_date("ordered_at")).cast("string"), F.lit("unknown"))
+    write_csv_batches(_orders(spark, data_dir), folder, week)
+    batch_folder = F.substring_index(readers.relative_path(spark, folder), "/", 1)
+    return readers.read_csv(spark, folder, ORDER_LINE).withColumn("batch_folder", batch_folder)
 
 
 def tagged_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from smeltline.operators.columns import trim_strings, with_first_field
 from smeltline.operators.joins import broadcast_if_small, enrich
 from smeltline.schemas import STRING, columns
+from smeltline.session import many_small_files
 from smeltline.sources import readers, tables
 from smeltline.sources.datasets import CENSUS_ROW, CURRENCIES
 
@@ -43,7 +44,9 @@ def _replace(rows: DataFrame, namespace: str, table: str) -> DataFrame:
 
 def load_census(spark: SparkSession, folder: str, namespace: str) -> int:
     """Replace the raw census table with the CSV files in ``folder``; return its row count."""
-    count = _replace(readers.read_csv(spark, folder, CENSUS_ROW), namespace, CENSUS_TABLE).count()
+    with many_small_files(spark):
+        table = _replace(readers.read_csv(spark, folder, CENSUS_ROW), namespace, CENSUS_TABLE)
+    count = table.count()
     logger.info("%s: loaded %d rows", CENSUS_TABLE, count)
     return count
 
@@ -53,8 +56,10 @@ def load_directory(spark: SparkSession, folder: str, namespace: str) -> int:
 
     Files that are not one JSON array are listed in a table of their own.
     """
-    records, rejected = readers.read_json_arrays(spark, folder, RESPONSE_FIELDS)
-    if skipped := _replace(rejected, namespace, REJECTED_FILES_TABLE).count():
+    with many_small_files(spark):
+        records, rejected = readers.read_json_arrays(spark, folder, RESPONSE_FIELDS)
+        skipped = _replace(rejected, namespace, REJECTED_FILES_TABLE).count()
+    if skipped:
         logger.warning("%d files are not a JSON array; see %s", skipped, REJECTED_FILES_TABLE)
     count = _replace(records, namespace, DIRECTORY_TABLE).count()
     logger.info("%s: loaded %d rows", DIRECTORY_TABLE, count)
@@ -116,7 +121,8 @@ def continent_totals() -> list[Column]:
 def gold(territories: DataFrame) -> DataFrame:
     """Silver rows with their continent's totals, which are null without a continent."""
     totals = broadcast_if_small(territories.groupBy("continent").agg(*continent_totals()))
-    return enrich(territories, totals, ["continent"]).selectExpr("continent", "* EXCEPT (continent)")
+    with_totals = enrich(territories, totals, ["continent"])
+    return with_totals.selectExpr("continent", "* EXCEPT (continent)")
 
 
 def build_silver(census: DataFrame, records: DataFrame, namespace: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from smeltline.operators.aggregates import arg_max, top_k_per_group
 from smeltline.operators.columns import filter_optional
-from smeltline.operators.ordering import nulls_last, with_rank
+from smeltline.operators.ranking import nulls_last, with_rank
 from smeltline.plans.population.layers import continent_totals
 
 ALL = "All"

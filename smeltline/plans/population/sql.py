@@ -18,7 +18,8 @@ FROM records
 """
 
 _JSON_ARRAYS = """
-SELECT file_path, body FROM (SELECT file_path, ltrim(content, chr(65279)) AS body FROM country_files)
+SELECT file_path, body
+FROM (SELECT file_path, ltrim(content, chr(65279)) AS body FROM country_files)
 WHERE if(json_valid(body), json_type(body), NULL) = 'ARRAY'
 """
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from smeltline.operators.aggregates import arg_max, row_counts, with_group_totals
 from smeltline.operators.columns import trim_strings, with_first_field
 from smeltline.operators.joins import enrich
-from smeltline.operators.ordering import nulls_last, with_rank
+from smeltline.operators.ranking import nulls_last, with_rank
 from smeltline.plans.population import layers, reports
 from smeltline.plans.population.queries import population_gold, raw_inputs, territories
 from smeltline.scratch import Workspace

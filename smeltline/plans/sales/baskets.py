@@ -68,9 +68,10 @@ def recommend(orders: DataFrame, k: int = 5) -> DataFrame:
         F.explode(F.lit([row.item for row in best_sellers]).cast("array<bigint>")).alias("item_b"),
         F.lit(0).alias("shared"),
     )
+    both_ways = "stack(2, item_a, item_b, item_b, item_a) AS (item_a, item_b)"
     candidates = (
         itemsets.frequent_pairs(members, MIN_SHARED_ORDERS)
-        .selectExpr("stack(2, item_a, item_b, item_b, item_a) AS (item_a, item_b)", "baskets shared")
+        .selectExpr(both_ways, "baskets AS shared")
         .unionByName(fallbacks.where("item_a != item_b"))
         .groupBy("item_a", "item_b")
         .agg(F.expr("max(shared) AS shared"))
@@ -93,7 +94,8 @@ def hit_rate(suggestions: DataFrame, later_orders: DataFrame) -> float | None:
     """
     members = found_in(basket_members(later_orders), suggestions, {"item": "item_id"})
     suggested = enrich(members, suggestions, {"item": "item_id"}, "inner")
-    hits = enrich(suggested, members, {"basket": "basket", "suggested_item_id": "item"}, "left_semi")
+    in_same_basket = {"basket": "basket", "suggested_item_id": "item"}
+    hits = enrich(suggested, members, in_same_basket, "left_semi")
     ((rate,),) = (
         members.groupBy("basket")
         .agg(F.expr("count(*) * (count(*) - 1) AS pairs"))

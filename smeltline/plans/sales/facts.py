@@ -11,11 +11,12 @@ FACT_TABLE = "gld_order_lines"
 REVENUE_TABLE = "gld_daily_category_revenue"
 
 BY_ITEM = {"item_id": "menu_item_id"}
+IS_TIMED = "item_id IS NOT NULL AND ordered_at IS NOT NULL"
 
 
 def timed_lines(orders: DataFrame) -> DataFrame:
     """The distinct order lines that have an item and a time."""
-    return orders.where("item_id IS NOT NULL AND ordered_at IS NOT NULL").distinct()
+    return orders.where(IS_TIMED).distinct()
 
 
 def with_menu_version(rows: DataFrame, history: DataFrame, at: str) -> DataFrame:
@@ -31,18 +32,20 @@ def priced_lines(orders: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def category_revenue(orders: DataFrame, history: DataFrame, menu: DataFrame) -> DataFrame:
-    """Lines, orders and revenue per UTC date and category, with the revenue of the last 7 days."""
-    priced = with_menu_version(timed_lines(orders), history, "ordered_at")
+def category_revenue(priced: DataFrame, menu: DataFrame) -> DataFrame:
+    """Lines, orders and revenue per UTC date and category, with the revenue of the last 7 days.
+
+    ``priced`` is the fact table. Its lines without an item or a time are left out.
+    """
     last_week = "PARTITION BY category ORDER BY order_date RANGE 6 PRECEDING"
     return (
-        enrich(priced, menu.select("menu_item_id", "category"), BY_ITEM)
+        enrich(priced.where(IS_TIMED), menu.select("menu_item_id", "category"), BY_ITEM)
         .groupBy(utc_date("ordered_at").alias("order_date"), "category")
         .agg(
             F.expr("count(*) AS line_count"),
             F.expr("count(DISTINCT order_id) AS order_count"),
-            F.expr("count_if(version.price IS NULL) AS unpriced_lines"),
-            F.expr("coalesce(sum(version.price), 0) AS revenue"),
+            F.expr("count_if(price IS NULL) AS unpriced_lines"),
+            F.expr("coalesce(sum(price), 0) AS revenue"),
         )
         .selectExpr("*", f"sum(revenue) OVER ({last_week}) AS revenue_7d")
     )

@@ -22,9 +22,9 @@ def orders_priced_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored gold table of daily revenue per category."""
-    inputs = load_all(spark, data_dir, "order_details", "menu_versions", "menu_items")
-    table = Workspace.create(spark).table(facts.REVENUE_TABLE)
-    return overwrite_table(facts.category_revenue(*inputs), table)
+    lines = facts.priced_lines(*load_all(spark, data_dir, "order_details", "menu_versions"))
+    revenue = facts.category_revenue(lines, load(spark, data_dir, "menu_items"))
+    return overwrite_table(revenue, Workspace.create(spark).table(facts.REVENUE_TABLE))
 
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from smeltline.functions.times import utc_date, utc_hour, week_start
 from smeltline.operators.aggregates import top_k_per_group
 from smeltline.operators.joins import enrich
-from smeltline.operators.ordering import Ordering
-from smeltline.plans.sales.facts import BY_ITEM, timed_lines
-from smeltline.scratch import materialize
+from smeltline.operators.ordering import Ordering, previous, total_before
+from smeltline.plans.sales.facts import BY_ITEM, IS_TIMED, timed_lines
 
 # 2 ** 15 registers: about 16 kB per sketch, and a standard error of 0.6%.
 SKETCH_PRECISION = 15
@@ -81,7 +80,7 @@ def price_changes(history: DataFrame) -> DataFrame:
     prices = priced.groupBy("menu_item_id", "changed_at").agg(F.expr("max(price) AS new_price"))
     return (
         Ordering.of(priced, ["menu_item_id"], ["changed_at"])
-        .with_previous(prices, "old_price", "new_price")
+        .scan(prices, {"old_price": previous("new_price")})
         .where("old_price != new_price")
         .select("menu_item_id", "changed_at", "old_price", "new_price")
     )
@@ -95,7 +94,7 @@ def price_change_impact(history: DataFrame, orders: DataFrame, days: int = 14) -
     """
     reach = days * _MICROSECONDS_PER_DAY
     on_timeline = ["item_id AS menu_item_id", "unix_micros(ordered_at) AS at", "1 AS lines"]
-    raw = orders.where("item_id IS NOT NULL AND ordered_at IS NOT NULL").selectExpr(*on_timeline)
+    raw = orders.where(IS_TIMED).selectExpr(*on_timeline)
     marks = (
         price_changes(history)
         .selectExpr("*", "explode(array(-1, 0, 1)) AS side")
@@ -107,7 +106,7 @@ def price_change_impact(history: DataFrame, orders: DataFrame, days: int = 14) -
     observed = (changed_at - reach >= first) & (changed_at + reach <= last)
     return (
         Ordering.of(raw, ["menu_item_id"], ["at", "lines"])
-        .with_total_before(timeline, "so_far", "lines")
+        .scan(timeline, {"so_far": total_before("lines")})
         .where("side IS NOT NULL")
         .groupBy("menu_item_id", "changed_at", "old_price", "new_price")
         .agg(

@@ -24,7 +24,9 @@ BRONZE_TABLES = {
 }
 
 
-def create_layers(spark: SparkSession, bronze: str, silver: str, storage: str | None = None) -> None:
+def create_layers(
+    spark: SparkSession, bronze: str, silver: str, storage: str | None = None
+) -> None:
     """Create the two namespaces, under ``storage`` if given, and the empty bronze tables.
 
     Whatever exists is left as it is, so this is safe to run before every job.

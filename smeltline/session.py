@@ -1,7 +1,7 @@
 """Spark session settings."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -38,3 +38,15 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for key in unset:
             spark.conf.unset(key)
+
+
+def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Default settings for a block that lists and scans a landing folder."""
+    # Spark would otherwise start a task to list each folder, and one to read every 32 files.
+    listing_tasks = spark.sparkContext.defaultParallelism
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
+        "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.files.maxPartitionBytes": "64m",
+    }
+    return default_settings(spark, settings)

@@ -80,15 +80,14 @@ def write_lines(
         with target.create(path) as stream:
             stream.write(header.encode())
             for _, text in pieces:
-                stream.write(text.encode())
+                stream.write(text)
         count += 1
     yield _file_count(count)
 
 
-def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, str]]:
+def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
     for batch in batches:
         runs = pc.run_end_encode(batch["file_path"])
-        lines = batch["line"].to_numpy(zero_copy_only=False)
-        bounds = itertools.pairwise([0, *runs.run_ends.to_pylist()])
-        for path, (start, end) in zip(runs.values.to_pylist(), bounds):
-            yield path, "".join(lines[start:end])
+        lines = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["line"])
+        texts = pc.binary_join(lines, pa.scalar("", batch["line"].type))
+        yield from zip(runs.values.to_pylist(), (text.as_buffer() for text in texts))

@@ -1,4 +1,4 @@
-"""Putting files of given names into a landing folder. The executors do the writing."""
+"""Putting files into a landing folder. The executors do the writing."""
 
 import csv
 import io
@@ -9,7 +9,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltline.functions.csv_text import format_record
+from smeltline.functions.csv_text import WRITE_OPTIONS, format_record
 from smeltline.functions.names import quoted
 from smeltline.sources import file_tasks, filesystem
 from smeltline.sources.readers import list_files
@@ -49,17 +49,27 @@ def write_csv_files(df: DataFrame, folder: str, file_key: str, file_path: Column
     """Write one headed CSV file per value of the column ``file_key``; return the file count.
 
     ``file_path`` computes the file's relative path from that value. The file holds the other
-    columns, and replaces any file of its name. Rows are streamed, so a file need not fit memory.
+    columns, and replaces any file of its name. Rows are streamed, so a file need not fit memory,
+    but one task writes it: for groups of uneven size, use :func:`write_csv_batches`.
     """
     target = filesystem.qualify(df.sparkSession, folder)
     filesystem.make_folder(df.sparkSession, target)
     names = [name for name in df.columns if name != file_key]
     fields = [quoted(name) for name in names]
+    line = F.concat(format_record(fields), F.lit("\n"))
     lines = (
         df.repartition(file_key)
         .sortWithinPartitions(file_key, *map(F.asc_nulls_last, fields))
-        .select(
-            file_path.alias("file_path"), F.concat(format_record(fields), F.lit("\n")).alias("line")
-        )
+        .select(file_path.alias("file_path"), line.alias("line"))
     )
     return _run(partial(file_tasks.write_lines, target, header_line(names)), lines)
+
+
+def write_csv_batches(df: DataFrame, folder: str, batch: Column) -> None:
+    """Add headed CSV files to the subfolders ``batch=<value>``, under names that Spark chooses.
+
+    A large batch is split over as many files, and tasks, as its size calls for.
+    """
+    batched = df.withColumn("batch", batch).hint("rebalance", "batch")
+    writer = batched.write.partitionBy("batch").options(header=True, **WRITE_OPTIONS)
+    writer.csv(folder, mode="append")

@@ -30,7 +30,8 @@ def with_file_lineage(
 ) -> DataFrame:
     """Add to rows just read from ``folder`` their file's relative path and, if asked, its name."""
     df = df.withColumn(path_column, relative_path(df.sparkSession, folder))
-    return df.withColumn(name_column, F.substring_index(path_column, "/", -1)) if name_column else df
+    name = F.substring_index(path_column, "/", -1)
+    return df.withColumn(name_column, name) if name_column else df
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,8 +65,8 @@ def read_json_arrays(
     cut-off download or an error page. Those give no rows at all. The schema comes from all
     objects, except that the ``expected`` fields are always there, with their declared types.
     """
-    documents = _nested(spark).text(folder, wholetext=True)
-    text = F.ltrim("value", F.lit("\N{BYTE ORDER MARK}"))
+    documents = _nested(spark).format("binaryFile").load(folder)
+    text = F.ltrim(F.col("content").cast("string"), F.lit("\N{BYTE ORDER MARK}"))
     staging = f"{scratch_folder(spark)}/lines"
     # An array cannot be split between tasks, so its objects are first rewritten one to a line.
     (

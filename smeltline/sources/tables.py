@@ -3,7 +3,8 @@
 Parquet has no transactions, and Spark refuses to overwrite a table that it is reading. So each
 table has two folders in its namespace, ``<table>.a`` and ``<table>.b``. An overwrite fills the
 one not in use and then points the catalog at it. The new rows may derive from the old, and a
-write that fails leaves the table as it was. A table has one writer at a time.
+write that fails leaves the table as it was. No folder but these two is ever overwritten. A table
+has one writer at a time.
 """
 
 import json
@@ -11,7 +12,7 @@ from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from smeltline.functions.names import quoted, quoted_list, string_literal
 from smeltline.operators.columns import conform
@@ -43,9 +44,17 @@ def ensure_schema(spark: SparkSession, namespace: str, location: str | None = No
 
 
 def ensure_table(spark: SparkSession, name: str, schema: StructType) -> None:
-    """Create an empty table if it is missing. An existing one keeps its rows and columns."""
-    if not table_exists(spark, name):
-        _create_table(spark, name, default_folder(spark, name) + _SIDES[0], schema)
+    """Create an empty table if it is missing.
+
+    An existing one keeps its rows and columns, even if only its files are left of it.
+    """
+    if table_exists(spark, name):
+        return
+    namespace_folder, table = default_folder(spark, name).rsplit("/", 1)
+    if stored := _stored_tables(spark, namespace_folder).get(table):
+        _create_table(spark, name, stored, None)
+    else:
+        _create_table(spark, name, f"{namespace_folder}/{table}{_SIDES[0]}", schema)
 
 
 def register_table(
@@ -102,7 +111,8 @@ def overwrite_table(
     if details and schema == "merge":
         df = conform(df, StructType(old_schema.fields + _added_fields(old_schema, df.schema)))
 
-    folder = _spare_folder(details["location"] if details else default_folder(spark, name))
+    first_in_use = details and details["location"].endswith(_SIDES[0])
+    folder = default_folder(spark, name) + _SIDES[1 if first_in_use else 0]
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.parquet(folder, partitionBy=list(partition_by) or None)
     if stamp is not None:
@@ -161,13 +171,6 @@ def _describe(spark: SparkSession, name: str) -> dict:
     return json.loads(row[0])
 
 
-def _spare_folder(in_use: str) -> str:
-    first, second = _SIDES
-    if in_use.endswith(first):
-        return in_use.removesuffix(first) + second
-    return in_use.removesuffix(second) + first
-
-
 def _stored_tables(spark: SparkSession, namespace_folder: str) -> dict[str, str]:
     """Each table found in a namespace's folder, with the side that was last written in full."""
     written = [
@@ -180,7 +183,7 @@ def _stored_tables(spark: SparkSession, namespace_folder: str) -> dict[str, str]
     return {table: folder for _, table, folder in sorted(written)}
 
 
-def _added_fields(old: StructType, new: StructType) -> list:
+def _added_fields(old: StructType, new: StructType) -> list[StructField]:
     known = {name.lower() for name in old.names}
     return [field for field in new.toNullable() if field.name.lower() not in known]
 

@@ -93,7 +93,8 @@ class KafkaTopic:
         )
 
     def publish(self, messages: DataFrame) -> None:
-        messages.select("key", "value").write.save(format="kafka", mode="append", **self.write_options())
+        writer = messages.select("key", "value").write
+        writer.save(format="kafka", mode="append", **self.write_options())
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         return spark.readStream.load(format="kafka", **self.read_options())

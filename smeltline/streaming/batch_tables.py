@@ -16,6 +16,7 @@ from smeltline.operators.columns import no_rows
 from smeltline.operators.joins import found_in
 from smeltline.schemas import BIGINT, columns
 from smeltline.sources import tables
+from smeltline.streaming.runner import check_target_is_new
 
 BATCH = "_batch"
 
@@ -33,9 +34,12 @@ class BatchTable:
     name: str | None = None
 
     @classmethod
-    def named(cls, spark: SparkSession, name: str, schema: StructType) -> "BatchTable":
-        """The table of that name, stored in its namespace and created if missing."""
+    def named(
+        cls, spark: SparkSession, name: str, schema: StructType, checkpoint: str
+    ) -> "BatchTable":
+        """The table that the stream with this checkpoint fills, created in its namespace."""
         table = cls(spark, tables.default_folder(spark, name), schema, name)
+        check_target_is_new(spark, checkpoint, table.folder)
         table.register()
         return table
 
@@ -76,10 +80,16 @@ class RevisedTable:
 
     @classmethod
     def named(
-        cls, spark: SparkSession, name: str, schema: StructType, keys: Sequence[str]
+        cls,
+        spark: SparkSession,
+        name: str,
+        schema: StructType,
+        keys: Sequence[str],
+        checkpoint: str,
     ) -> "RevisedTable":
-        """The table of that name, created if missing."""
-        table = cls(name, tuple(keys), BatchTable.named(spark, f"{name}_revisions", schema))
+        """The table that the stream with this checkpoint keeps, created if missing."""
+        revisions = BatchTable.named(spark, f"{name}_revisions", schema, checkpoint)
+        table = cls(name, tuple(keys), revisions)
         if not tables.table_exists(spark, name):
             spark.sql(f"""
                 CREATE VIEW {tables.identifier(name)} AS

@@ -1,8 +1,8 @@
 """Incremental ingestion of CSV files whose headers change over time.
 
-The checkpoint remembers which files were read. Files are read as lines, so a long one is shared
-between tasks, and every line is bound to the header of its own file. A column that no file had
-before is typed, remembered and added to the table, without stopping the stream.
+The checkpoint remembers which files were read, and every line is bound to the header of its own
+file. A column that no file had before is typed, remembered and added to the table, without
+stopping the stream. No record is shuffled on its way from the file to the table.
 """
 
 import json
@@ -16,14 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DataType, StructType
 
-from smeltline.functions import csv_text
 from smeltline.operators import csv_records
 from smeltline.operators.columns import with_ingest_time
-from smeltline.operators.joins import enrich
-from smeltline.schemas import BIGINT, STRING, TIMESTAMP, columns
+from smeltline.schemas import STRING, TIMESTAMP, columns
 from smeltline.sources import filesystem
-from smeltline.sources.readers import relative_path
-from smeltline.streaming import runner
+from smeltline.streaming import csv_files, runner
 from smeltline.streaming.batch_tables import BATCH, BatchTable
 
 logger = logging.getLogger(__name__)
@@ -32,16 +29,16 @@ LINEAGE = columns(
     _ingest_timestamp=TIMESTAMP,
     _source_file=STRING,
     _source_path=STRING,
+    _source_header=STRING,
     _landed_at=TIMESTAMP,
     _damaged_record=STRING,
 )
-_INGESTED_FILE = columns(
-    uri=STRING,
-    file_path=STRING,
-    header=STRING,
-    header_place=columns(block=BIGINT, row=BIGINT),
-    record_count=BIGINT,
-)
+_FROM_FILE = {
+    "file_name": "_source_file",
+    "file_path": "_source_path",
+    "header": "_source_header",
+    "landed_at": "_landed_at",
+}
 
 
 @dataclass(frozen=True)
@@ -73,6 +70,7 @@ class CsvIngestion:
     checkpoint: str
     declared: Mapping[str, DataType] = field(default_factory=dict)
     max_files_per_batch: int = 100_000
+    long_file_bytes: int = csv_records.LONG_FILE_BYTES
 
     def run(
         self,
@@ -87,105 +85,62 @@ class CsvIngestion:
         runner.check_trigger(trigger)
         runner.check_target_is_new(self.spark, self.checkpoint, self.folder)
         self._target(self.schema()).register()
-        filesystem.make_folder(self.spark, self._files.folder)
-        lines = runner.stream_folder(
-            self.spark,
-            self.landing,
-            columns(value=STRING),
-            "text",
-            lineSep="\n",
-            maxFilesPerTrigger=self.max_files_per_batch,
-        ).selectExpr(
-            "value AS line",
-            "_metadata.file_path AS uri",
-            "_metadata.file_block_start AS block",
-            "_metadata.file_modification_time AS _landed_at",
+        files = csv_files.stream_files(
+            self.spark, self.landing, self.max_files_per_batch, self.long_file_bytes
         )
         records: dict[int, int] = {}
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            records[batch_id] = self._ingest(batch, batch_id)
+            with csv_files.open_batch(batch, self.landing) as opened:
+                records[batch_id] = self._ingest(opened, batch_id)
             logger.info("%s: batch %d stored %d records", self.table, batch_id, records[batch_id])
             if after_write:
                 after_write(batch_id)
 
-        query = runner.for_each_batch(lines, handle, self.checkpoint, trigger)
+        query = runner.for_each_batch(files, handle, self.checkpoint, trigger)
         return IngestRun(self.spark, query, records)
 
     def schema(self) -> StructType:
-        """The remembered columns. Each field's metadata has the ``header`` name it is read from."""
-        versions = [name for name in filesystem.list_names(self.spark, self._schemas) if name.isdigit()]
+        """The remembered columns. A field's metadata has the ``header`` name it is read from."""
+        versions = list(filter(str.isdigit, filesystem.list_names(self.spark, self._schemas)))
         if not versions:
             return StructType()
         text = filesystem.read_text(self.spark, f"{self._schemas}/{max(versions, key=int)}")
         return StructType.fromJson(json.loads(text))
 
-    def files(self) -> DataFrame:
-        """Each ingested file that has a header, with its number of records and its batch."""
-        return self._files.read().select("file_path", "header", "record_count", BATCH)
-
     @property
     def _schemas(self) -> str:
         return f"{self.checkpoint}/schemas"
 
-    @property
-    def _files(self) -> BatchTable:
-        return BatchTable(self.spark, f"{self.checkpoint}/files", _INGESTED_FILE)
-
     def _target(self, schema: StructType) -> BatchTable:
         return BatchTable(self.spark, self.folder, columns(LINEAGE, schema), self.table)
 
-    def _ingest(self, batch: DataFrame, batch_id: int) -> int:
-        # A batch has fixed splits that are read in order, so a line has the same place every time.
-        lines = batch.where(csv_text.is_filled_line("line")).withColumns(
-            {
-                "line": csv_text.without_carriage_return("line"),
-                "place": F.expr("struct(block, monotonically_increasing_id() AS row)"),
-            }
-        )
-        total = Observation()
-        files = self._files.write(
-            self._find_headers(lines).observe(total, F.expr("sum(record_count) AS records")), batch_id
-        ).where("record_count > 0")
-        record_count = total.get["records"] or 0
-        if not record_count:
+    def _ingest(self, batch: csv_files.FileBatch, batch_id: int) -> int:
+        names = csv_records.header_names(batch.headers)
+        if not names:
             return 0
-
-        schema = self._evolve_schema(lines, files)
+        schema = self._evolve_schema(batch, names)
+        records = batch.records(csv_records.source_names(schema)).withColumnsRenamed(_FROM_FILE)
         rows = csv_records.bind_fields(
-            _with_positions(lines, files, csv_records.source_names(schema)),
-            schema,
-            keep=["_source_file", "_source_path", "_landed_at"],
-            damaged="_damaged_record",
+            records, schema, keep=list(_FROM_FILE.values()), damaged="_damaged_record"
         )
         rows = with_ingest_time(rows, "_ingest_timestamp", datetime.now(UTC))
-        self._target(schema).write(rows, batch_id)
-        return record_count
-
-    def _find_headers(self, lines: DataFrame) -> DataFrame:
-        return (
-            lines.groupBy("uri")
-            .agg(
-                F.expr("min_by(line, place) AS header"),
-                F.expr("min(place) AS header_place"),
-                F.expr("count(*) - 1 AS record_count"),
-            )
-            .withColumn("file_path", relative_path(self.spark, self.landing, "uri"))
-        )
+        stored = Observation()
+        self._target(schema).write(rows.observe(stored, F.expr("count(*) AS records")), batch_id)
+        return stored.get["records"]
 
-    def _evolve_schema(self, lines: DataFrame, files: DataFrame) -> StructType:
-        """Add the batch's unseen columns, and remember them before any row is written with them."""
+    def _evolve_schema(self, batch: csv_files.FileBatch, names: list[str]) -> StructType:
+        """Add the unseen names as columns, and remember them before any row has them."""
         schema = self.schema()
         known = csv_records.source_names(schema)
-        unseen = [name for name in csv_records.header_names(files) if name not in known]
+        unseen = [name for name in names if name not in known]
         if not unseen:
             return schema
 
         types = dict(self.declared)
         if undeclared := [name for name in unseen if name not in types]:
-            having = files.where(F.array_max(csv_records.header_positions(undeclared)) >= 0)
-            records = _with_positions(lines, having, undeclared)
-            types.update(zip(undeclared, csv_records.infer_types(records, len(undeclared))))
+            inferred = csv_records.infer_types(batch.records(undeclared), len(undeclared))
+            types.update(zip(undeclared, inferred))
         schema = csv_records.add_header_fields(
             schema, {name: types[name] for name in unseen}, reserved=[*LINEAGE.names, BATCH]
         )
@@ -193,15 +148,3 @@ class CsvIngestion:
         self._target(schema).register()
         logger.info("%s: new columns %s", self.table, unseen)
         return schema
-
-
-def _with_positions(lines: DataFrame, files: DataFrame, names: list[str]) -> DataFrame:
-    """The record lines of ``files``, each with the positions of ``names`` in its file's header."""
-    layouts = files.select(
-        "uri",
-        "header_place",
-        F.expr("substring_index(file_path, '/', -1) AS _source_file"),
-        F.expr("file_path AS _source_path"),
-        csv_records.header_positions(names).alias("positions"),
-    )
-    return enrich(lines, layouts, ["uri"], "inner", condition="place != header_place")

@@ -10,7 +10,7 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.types import StructType
 
 from smeltline.operators.columns import conform
-from smeltline.session import default_settings
+from smeltline.session import default_settings, many_small_files
 from smeltline.sources import filesystem, tables
 
 AVAILABLE_NOW = "availableNow"
@@ -38,7 +38,8 @@ def stream_folder(
     filesystem.make_folder(spark, folder)
     limit = {} if "maxFilesPerTrigger" in options else {"maxBytesPerTrigger": MAX_BYTES_PER_BATCH}
     reader = spark.readStream.options(recursiveFileLookup=True, **(limit | options))
-    return reader.load(folder, file_format, schema)
+    with many_small_files(spark):
+        return reader.load(folder, file_format, schema)
 
 
 def check_trigger(trigger: str) -> None:
@@ -116,15 +117,10 @@ def for_each_batch(
 def _run(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: str
 ) -> StreamingQuery:
-    cores = str(spark.sparkContext.defaultParallelism)
-    settings = {
-        # Spark would otherwise start one task per new file just to look up its size.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
-        "spark.sql.streaming.numRecentProgressUpdates": str(REPORTED_BATCHES),
-    }
+    reports = {"spark.sql.streaming.numRecentProgressUpdates": str(REPORTED_BATCHES)}
     keeps_running = trigger == PROCESSING_TIME
     writer = writer.trigger(**{trigger: TRIGGER_INTERVAL if keeps_running else True})
-    with default_settings(spark, settings):
+    with many_small_files(spark), default_settings(spark, reports):
         query = writer.start(checkpointLocation=checkpoint)
         if not keeps_running:
             query.awaitTermination()
@@ -152,8 +148,8 @@ def batch_progress(
 ) -> DataFrame:
     """One row per batch that a query ran: ``batch_id``, ``input_rows`` and ``durations_ms``.
 
-    Spark counts a row each time a sink scans it. A sink that scans twice passes its own
-    ``input_rows`` per batch id.
+    Spark counts the source's rows, once per scan. A job that scans twice, or whose source's rows
+    are whole files, passes its own ``input_rows`` per batch id.
     """
     reports = [
         {
