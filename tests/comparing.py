@@ -1,11 +1,12 @@
 """Comparing Spark results with expected rows, whatever their order."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
 from smeltline.sources.datasets import SCHEMAS
@@ -17,10 +18,16 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection.execute("SET TimeZone = 'UTC'")
     for name in SCHEMAS:
         path = Path(data_dir, f"{name}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(name)
     return connection
 
 
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    with connect(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def rows_of(df: DataFrame) -> list[tuple]:
     """A result as plain tuples. Timestamps carry their zone."""
     return list(zip(*(column.to_pylist() for column in df.toArrow().columns)))
@@ -63,3 +70,9 @@ def assert_matches_sql(
         assert_same_rows(fixed, expected.fetchall())
     for name in open_columns:
         assert result.where(result[name].isNull()).isEmpty()
+
+
+def for_each_query(*cases: tuple) -> Callable:
+    """Run a test for each query, its SQL and any columns, such as load times, left out of it."""
+    parameters = [pytest.param(query, sql, rest, id=query.__name__) for query, sql, *rest in cases]
+    return pytest.mark.parametrize(("query", "sql", "open_columns"), parameters)
