@@ -1,9 +1,8 @@
-"""Exact counts of the items that occur together in baskets.
+"""Exact counts of the items that occur together in baskets."""
 
-Everything here takes ``members``: a stored frame of distinct, non-null ``(basket, item)`` rows.
-"""
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from smeltline.operators.aggregates import top_k_per_group, union_all
@@ -15,13 +14,38 @@ BLOCK_SIZE = 48
 MAX_DEFERRED_BASKETS = 32
 
 
-def frequent_items(members: DataFrame, min_baskets: int) -> DataFrame:
-    """Each ``item`` that is in at least ``min_baskets``, with its number of ``baskets``."""
-    counts = members.groupBy("item").agg(F.expr("count(*) AS baskets"))
-    return counts.where(F.col("baskets") >= min_baskets)
+@dataclass(frozen=True)
+class Baskets:
+    """Stored baskets, with the counts that every search in them starts from.
+
+    ``members`` has the distinct ``(basket, item)`` rows, ``items`` each item's number of
+    ``baskets``, and ``large`` the ``size`` of each basket of more than ``block_size`` items.
+    """
+
+    members: DataFrame
+    items: DataFrame
+    large: DataFrame
+    count: int
+    block_size: int
+
+    @classmethod
+    def of(cls, members: DataFrame, block_size: int = BLOCK_SIZE) -> "Baskets":
+        """Store and count distinct, non-null ``(basket, item)`` rows."""
+        members, seen = materialize(members), Observation()
+        items = materialize(members.groupBy("item").agg(F.expr("count(*) AS baskets")))
+        large = materialize(
+            members.groupBy("basket")
+            .agg(F.expr("count(*) AS size"))
+            .observe(seen, F.expr("count(*) AS baskets"))
+            .where(F.col("size") > block_size)
+        )
+        return cls(members, items, large, seen.get["baskets"], block_size)
+
+    def frequent_items(self, min_baskets: int) -> DataFrame:
+        return self.items.where(F.col("baskets") >= min_baskets)
 
 
-def frequent_pairs(members: DataFrame, min_baskets: int, block_size: int = BLOCK_SIZE) -> DataFrame:
+def frequent_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
     """Each pair ``item_a < item_b`` in at least ``min_baskets``, with its number of ``baskets``.
 
     Large baskets are not expanded into all their pairs. Items too rare to be in a frequent pair
@@ -30,10 +54,8 @@ def frequent_pairs(members: DataFrame, min_baskets: int, block_size: int = BLOCK
     deferred (the prefix filter of Chaudhuri et al., 2006). Only the pairs found that way are
     looked up in the deferred baskets, which completes their counts.
     """
-    kept = enrich(members, frequent_items(members, min_baskets), ["item"], "left_semi")
-    sizes = members.groupBy("basket").agg(F.expr("count(*) AS size"))
-    large_baskets = materialize(sizes.where(F.col("size") > block_size))
-    sized = enrich(kept, large_baskets, ["basket"])
+    kept = enrich(baskets.members, baskets.frequent_items(min_baskets), ["item"], "left_semi")
+    sized = enrich(kept, baskets.large, ["basket"])
     in_large = materialize(sized.where("size IS NOT NULL"))
     deferred = top_k_per_group(
         in_large,
@@ -42,7 +64,8 @@ def frequent_pairs(members: DataFrame, min_baskets: int, block_size: int = BLOCK
         min(min_baskets - 1, MAX_DEFERRED_BASKETS),
     ).select("basket", "item")
 
-    met = _count_pairs(enrich(sized, deferred, ["basket", "item"], "left_anti"), block_size)
+    paired_up = enrich(sized, deferred, ["basket", "item"], "left_anti")
+    met = _count_pairs(paired_up, baskets.block_size)
     for side in ("a", "b"):
         lists = deferred.groupBy("item").agg(F.expr(f"collect_list(basket) AS deferred_{side}"))
         met = enrich(met, lists, {f"item_{side}": "item"})
@@ -99,7 +122,7 @@ def with_item_counts(pairs: DataFrame, items: DataFrame) -> DataFrame:
     return pairs
 
 
-def frequent_sets(members: DataFrame, min_baskets: int, block_size: int = BLOCK_SIZE) -> DataFrame:
+def frequent_sets(baskets: Baskets, min_baskets: int) -> DataFrame:
     """Each set of ``items``, sorted, in at least ``min_baskets``, with its number of ``baskets``.
 
     Sets grow from their rarest item by one item per pass. A candidate carries the ``tail`` of
@@ -107,13 +130,13 @@ def frequent_sets(members: DataFrame, min_baskets: int, block_size: int = BLOCK_
     row. Tails hold only items of frequent pairs, whose number follows from the support threshold
     and not from the size of the data.
     """
-    items = materialize(frequent_items(members, min_baskets))
-    pairs = materialize(with_item_counts(frequent_pairs(members, min_baskets, block_size), items))
+    items = baskets.frequent_items(min_baskets)
+    pairs = materialize(with_item_counts(frequent_pairs(baskets, min_baskets), items))
     found = [
         items.selectExpr("array(item) AS items", "baskets"),
         pairs.selectExpr("array(item_a, item_b) AS items", "baskets"),
     ]
-    candidates = _extend(_pairs_with_tails(members, pairs))
+    candidates = _extend(_pairs_with_tails(baskets.members, pairs))
     while True:
         candidates, longest_tail = materialize_and_measure(candidates, F.max(F.size("tail")))
         frequent = (

@@ -79,7 +79,7 @@ class Ordering:
         partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         rows, step = df.count(), SAMPLE_ROWS_PER_SLICE
         slices = min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
-        slice_rows = max(rows / slices, MIN_SLICE_ROWS if keys else 0, step)
+        slice_rows = max(rows / slices, MIN_SLICE_ROWS, step)
         if rows <= slice_rows:
             return cls(tuple(keys), tuple(order), F.array(), 0)
 

@@ -6,7 +6,7 @@ tells where each one starts.
 
 import itertools
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltline.functions.names import quoted
@@ -27,16 +27,24 @@ def nulls_last(*values: Column) -> Column:
     return F.struct(*(part.alias(f"part_{index}") for index, part in enumerate(parts)))
 
 
-def with_rank(df: DataFrame, sort_key: Column, name: str) -> DataFrame:
-    """Add 1 plus the number of rows of the whole frame with a smaller ``sort_key``.
+def with_rank(df: DataFrame, sort_key: Column, name: str, share_ties: bool = True) -> DataFrame:
+    """Sort the whole frame by ``sort_key``, and number the rows from 1 in the column ``name``.
 
-    ``df`` is read several times, so it should be a stored table.
+    Rows that tie share the number of the first of them, unless ``share_ties`` is off. ``df`` is
+    read several times, so it should be a stored table.
     """
     keyed = df.withColumn("_sort_key", sort_key)
     ordering = Ordering.of(keyed, [], ["_sort_key"])
     before, _ = _rows_before_slice(ordering, keyed)
-    rank = before + F.expr("rank() OVER (PARTITION BY _slice ORDER BY _sort_key)")
-    return ordering.with_slice(keyed).withColumn(name, rank).drop("_slice", "_sort_key")
+    within = Window.partitionBy("_slice").orderBy("_sort_key")
+    # One shuffle by ranges of slices serves both the window and the final order.
+    return (
+        ordering.with_slice(keyed)
+        .repartitionByRange("_slice")
+        .withColumn(name, before + (F.rank() if share_ties else F.row_number()).over(within))
+        .orderBy("_slice", "_sort_key")
+        .drop("_slice", "_sort_key")
+    )
 
 
 def assign_chunks(df: DataFrame, chunks: int) -> DataFrame:

@@ -1,41 +1,51 @@
 """Repeatable random draws of an exact size."""
 
+import random
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from smeltline.functions.names import quoted, quoted_list
+from smeltline.operators.joins import enrich
 
-from smeltline.functions.names import quoted
+BUCKETS = 2**16
+MAX_DRAWN_ROWS = 1_000_000
 
 
 def sample_n(df: DataFrame, n: int, seed: int) -> DataFrame:
     """Draw ``n`` rows uniformly and without replacement; all rows if there are fewer.
 
     The draw depends on the seed and the rows' values, not on their order or partitioning. Every
-    copy of a repeated row is a candidate of its own. Meant for extracts that fit one task.
+    copy of a repeated row is a candidate of its own.
 
-    Each candidate gets an exponential waiting time, and the ``n`` shortest win. The first of
-    ``c`` copies waits ``1 / c`` as long as a single row, the next a further ``1 / (c - 1)``, and
-    so on, so a row's copies need not be listed beyond the first ``n``.
+    Think of the rows as sorted by hash bucket and then by value. One scan counts the buckets, and
+    ``n`` positions are drawn. A second scan passes on only the buckets that hold a position.
     """
+    if not 0 <= n <= MAX_DRAWN_ROWS:
+        raise ValueError(f"n must be between 0 and {MAX_DRAWN_ROWS}, not {n}")
     columns = [quoted(name) for name in df.columns]
-    # A hash skips nulls, so their places are hashed as well.
-    identity = ", ".join(f"{column}, {column} IS NULL" for column in columns)
-
-    def wait_for(copy: str) -> str:
-        bits = f"shiftrightunsigned(xxhash64(bigint({seed:d}), bigint({copy}), {identity}), 11)"
-        return f"-ln(({bits} + 1) / pow(2, 53)) / (_copies - {copy} + 1)"
-
-    contenders = (
-        df.groupBy(*columns)
-        .agg({"*": "count"})
-        .toDF(*df.columns, "_copies")
-        .selectExpr("*", f"{wait_for('1')} AS _wait")
-        .orderBy("_wait", *columns)
-        .limit(n)
-    )
-    waited = f"sum({wait_for('_copy')}) OVER (PARTITION BY {', '.join(columns)} ORDER BY _copy)"
-    return (
-        contenders.selectExpr("*", f"explode(sequence(1, least(_copies, {n:d}))) AS _copy")
-        .selectExpr(*columns, f"{waited} AS _wait")
-        .orderBy("_wait", *columns)
-        .limit(n)
-        .drop("_wait")
+    bucketed = df.withColumn("_bucket", F.pmod(F.xxhash64(*columns), F.lit(BUCKETS)))
+    sizes = bucketed.groupBy("_bucket").count().toArrow().sort_by("_bucket")
+    picks = F.broadcast(df.sparkSession.createDataFrame(_draw_places(sizes, n, seed)))
+
+    in_bucket = f"PARTITION BY _bucket ORDER BY {quoted_list(df.columns)}"
+    runs = (
+        enrich(bucketed, picks, ["_bucket"], "left_semi")
+        .groupBy("_bucket", *columns)
+        .agg(F.expr("count(*) AS _copies"))
+        .selectExpr("*", f"sum(_copies) OVER ({in_bucket}) AS _end")
     )
+    is_picked = "_end - _copies <= _place AND _place < _end"
+    return enrich(runs, picks, ["_bucket"], "inner", condition=is_picked).select(*columns)
+
+
+def _draw_places(sizes: pa.Table, n: int, seed: int) -> pa.Table:
+    """The ``_bucket`` of each of ``n`` random positions, and its ``_place`` in it."""
+    starts = np.concatenate([[0], np.cumsum(sizes["count"].to_numpy())])
+    total = int(starts[-1])
+    positions = np.array(random.Random(seed).sample(range(total), min(n, total)), np.int64)
+    holders = np.searchsorted(starts, positions, side="right") - 1
+    buckets = sizes["_bucket"].to_numpy()[holders]
+    return pa.table({"_bucket": buckets, "_place": positions - starts[holders]})

@@ -152,20 +152,14 @@ def discount_usage(messages: DataFrame, menu: DataFrame) -> DataFrame:
 def compare_delivery(sent: DataFrame, received: DataFrame) -> DataFrame:
     """One row: the messages sent and received, and those that only one side has.
 
-    Messages compare by the digests of their key and value, and each copy counts.
+    Messages compare by a 64-bit digest of their key and value, and each copy counts.
     """
-
-    def digests(messages: DataFrame, is_sent: bool) -> DataFrame:
-        return messages.select(
-            F.sha2("key", 256).alias("key"),
-            F.sha2("value", 256).alias("value"),
-            F.lit(is_sent).alias("is_sent"),
-        )
-
+    # A hash skips nulls, so their places are hashed as well.
+    digest = "xxhash64(key, key IS NULL, value, value IS NULL) AS digest"
     return (
-        digests(sent, True)
-        .unionByName(digests(received, False))
-        .groupBy("key", "value")
+        sent.selectExpr(digest, "true AS is_sent")
+        .unionByName(received.selectExpr(digest, "false AS is_sent"))
+        .groupBy("digest")
         .agg(F.expr("count_if(is_sent) AS sent"), F.expr("count_if(NOT is_sent) AS received"))
         .selectExpr(
             "sum(sent) AS sent_messages",

@@ -52,7 +52,6 @@ def _follow(spark: SparkSession, data_dir: str, job: Callable, *topics: str) ->
         partial(job, table=table, checkpoint=work.path("checkpoint")),
         [message_log(spark, data_dir, name) for name in topics],
         arrival="timestamp",
-        inbox=work.path("inbox"),
     )
     return read_table(spark, table).drop(BATCH)
 

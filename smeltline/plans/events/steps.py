@@ -108,7 +108,7 @@ def capture_resumed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw messages after a capture that stopped halfway and resumed from its checkpoint."""
     work = Workspace.create(spark)
     job = partial(bronze.capture_raw, namespace=work.namespace, checkpoint=work.path("checkpoint"))
-    replay(job, [message_log(spark, data_dir)], arrival="timestamp", inbox=work.path("inbox"))
+    replay(job, [message_log(spark, data_dir)], arrival="timestamp")
     return tables.read_table(spark, work.table(RAW_EVENTS_TABLE)).drop("_ingestion_timestamp")
 
 

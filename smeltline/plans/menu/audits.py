@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltline.operators.joins import enrich, missing_from
-from smeltline.operators.ordering import Ordering, previous
+from smeltline.operators.ordering import Ordering, following, previous
 from smeltline.plans.menu.layers import MENU, latest_updates, updates_per_load
+from smeltline.scratch import materialize
 
 
 def unmerged_updates(bronze: DataFrame, history: DataFrame) -> DataFrame:
@@ -33,11 +34,10 @@ def pending_changes(bronze: DataFrame, history: DataFrame) -> DataFrame:
 
 def change_feed(bronze: DataFrame) -> DataFrame:
     """The items that each full load added, changed or removed, compared with the load before."""
-    # One row per load, however large the menu is.
+    loads = materialize(bronze.selectExpr("_ingestion_timestamp AS loaded_at").distinct())
     successors = (
-        bronze.selectExpr("_ingestion_timestamp AS loaded_at")
-        .distinct()
-        .selectExpr("loaded_at", "lead(loaded_at) OVER (ORDER BY loaded_at) AS next_loaded_at")
+        Ordering.of(loads, [], ["loaded_at"])
+        .scan(loads, {"next_loaded_at": following("loaded_at")}, is_stored=True)
         .where("next_loaded_at IS NOT NULL")
     )
     items = updates_per_load(bronze).selectExpr(

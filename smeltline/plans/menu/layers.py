@@ -110,8 +110,8 @@ def follow_menu_loads(
         new = batch if merged_through is None else batch.where(load_time > merged_through)
         ((latest,),) = new.agg(F.max(load_time)).collect()
         if latest is not None:
-            stored = read_history(spark, table)
-            merged = history.merge_versions(stored, versions_of_loads(new), MENU)
+            versions = materialize(versions_of_loads(new))
+            merged = history.merge_versions(read_history(spark, table), versions, MENU)
             tables.overwrite_table(merged, table, stamp=latest)
 
     return runner.for_each_batch(loads, merge, checkpoint, trigger)

@@ -8,7 +8,7 @@ from smeltline.operators import history
 from smeltline.plans.menu import audits, categories, layers
 from smeltline.plans.setup import MENU_TABLE
 from smeltline.scratch import Workspace
-from smeltline.sources.datasets import land, load
+from smeltline.sources.datasets import landed, load
 from smeltline.sources.tables import overwrite_table, read_table
 from smeltline.streaming.replay import replay
 
@@ -39,7 +39,8 @@ def copy_history(spark: SparkSession, data_dir: str, work: Workspace) -> str:
 def menu_bronze_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze menu table, loaded from the landed CSV files."""
     table = Workspace.create(spark).table(MENU_TABLE)
-    return layers.load_menu_files(spark, land(spark, data_dir, "menu_files"), table)
+    with landed(spark, data_dir, "menu_files") as landing:
+        return layers.load_menu_files(spark, landing, table)
 
 
 def menu_silver_history(
@@ -56,8 +57,8 @@ def menu_files_to_history(
     """The price history after the whole menu job has run on the landed files."""
     bronze, silver = Workspace.create(spark), Workspace.create(spark)
     copy_history(spark, data_dir, silver)
-    landing = land(spark, data_dir, "menu_files")
-    return layers.run_menu_job(spark, landing, bronze.namespace, silver.namespace, merged_at)
+    with landed(spark, data_dir, "menu_files") as landing:
+        return layers.run_menu_job(spark, landing, bronze.namespace, silver.namespace, merged_at)
 
 
 def stream_menu_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +69,6 @@ def stream_menu_history(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda loads: layers.follow_menu_loads(loads, table, work.path("checkpoint")),
         [menu_loads(spark, data_dir)],
         arrival="_ingestion_timestamp",
-        inbox=work.path("inbox"),
     )
     return read_table(spark, table)
 

@@ -77,7 +77,7 @@ def export_batches(
     tagged = with_constants(
         assign_chunks(orders, file_count).withColumn("batch_id", batch_of_chunk(files_per_batch)),
         source_file=source_name,
-        created_at=datetime.now(UTC),
+        created_at=datetime.now(UTC).isoformat(" ", "microseconds"),
     )
     written = landing.write_csv_files(tagged, folder, "chunk", path_of_chunk(files_per_batch))
     if is_rerun:

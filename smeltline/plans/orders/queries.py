@@ -11,33 +11,36 @@ from smeltline.operators.aggregates import union_all
 from smeltline.operators.columns import conform
 from smeltline.plans.orders import audits, bronze, compaction, export, silver
 from smeltline.schemas import columns, subset
-from smeltline.scratch import Workspace, scratch_folder
+from smeltline.scratch import Workspace, passing_folder, scratch_folder
 from smeltline.sources import readers
-from smeltline.sources.datasets import load, stream
+from smeltline.sources.datasets import landed, load, stream
 from smeltline.sources.landing import land_files
 from smeltline.sources.tables import read_table
 from smeltline.streaming import replay
 from smeltline.streaming.batch_tables import BATCH
 from smeltline.streaming.csv_ingest import LINEAGE, CsvIngestion, IngestRun
+from smeltline.streaming.runner import AVAILABLE_NOW
 
 _BRONZE_LINE = columns(
     bronze.KNOWN_COLUMNS, subset(LINEAGE, "_ingest_timestamp", "_source_file", "_source_path")
 )
 
 
-def _scratch_ingestion(spark: SparkSession) -> CsvIngestion:
-    """An order ingestion with an empty landing folder, in a workspace of its own."""
+def _scratch_ingestion(spark: SparkSession, landing: str) -> CsvIngestion:
+    """The ingestion of a landing folder into a workspace of its own."""
     work = Workspace.create(spark)
-    return bronze.order_ingestion(
-        spark, work.path("landing"), work.namespace, work.path("checkpoint")
-    )
+    return bronze.order_ingestion(spark, landing, work.namespace, work.path("checkpoint"))
 
 
-def ingest_at_once(spark: SparkSession, data_dir: str, **settings) -> CsvIngestion:
+def ingest_at_once(
+    spark: SparkSession, data_dir: str, trigger: str = AVAILABLE_NOW, **settings
+) -> CsvIngestion:
     """Land all order files and ingest them in one run, with any ``settings`` changed."""
-    ingestion = dataclasses.replace(_scratch_ingestion(spark), **settings)
-    land_files(load(spark, data_dir, "order_files"), ingestion.landing)
-    ingestion.run()
+    with landed(spark, data_dir, "order_files") as landing:
+        ingestion = dataclasses.replace(_scratch_ingestion(spark, landing), **settings)
+        query = ingestion.run(trigger).query
+        query.processAllAvailable()
+        query.stop()
     return ingestion
 
 
@@ -45,9 +48,10 @@ def ingest_in_stages(
     spark: SparkSession, data_dir: str, interrupt: bool = False
 ) -> tuple[CsvIngestion, list[IngestRun]]:
     """Land the order files as they once arrived, and run the ingestion after each delivery."""
-    files, ingestion = load(spark, data_dir, "order_files"), _scratch_ingestion(spark)
-    deliver = partial(land_files, folder=ingestion.landing)
-    return ingestion, replay.drill(files, "landed_at", deliver, ingestion.run, interrupt)
+    files = load(spark, data_dir, "order_files")
+    with passing_folder(spark) as landing:
+        ingestion, deliver = _scratch_ingestion(spark, landing), partial(land_files, folder=landing)
+        return ingestion, replay.drill(files, "landed_at", deliver, ingestion.run, interrupt)
 
 
 def _run_no(runs: list[IngestRun]) -> Column:
@@ -62,21 +66,20 @@ def orders_batch_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return readers.with_file_lineage(lines, folder, path_column="file_path")
 
 
-def orders_file_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_file_bronze(
+    spark: SparkSession, data_dir: str, trigger: str = AVAILABLE_NOW
+) -> DataFrame:
     """The bronze order table after all landed files have been ingested."""
-    return conform(read_table(spark, ingest_at_once(spark, data_dir).table), _BRONZE_LINE)
+    return conform(read_table(spark, ingest_at_once(spark, data_dir, trigger).table), _BRONZE_LINE)
 
 
 def orders_export_and_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source file, what the bronze table holds after the whole batch job."""
-    work = Workspace.create(spark)
-    table = bronze.run_order_batch_job(
-        load(spark, data_dir, "order_details"),
-        work.path("staging"),
-        work.path("landing"),
-        work.namespace,
-        work.path("checkpoint"),
-    )
+    work, orders = Workspace.create(spark), load(spark, data_dir, "order_details")
+    with passing_folder(spark) as staging, passing_folder(spark) as landing:
+        table = bronze.run_order_batch_job(
+            orders, staging, landing, work.namespace, work.path("checkpoint")
+        )
     return (
         conform(table, _BRONZE_LINE)
         .groupBy("_source_file", "batch_id")
@@ -91,12 +94,13 @@ def orders_export_and_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_extract_and_ingest(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """The bronze rows after each scenario's extract has been landed and ingested in turn."""
-    orders, ingestion = load(spark, data_dir, "order_details"), _scratch_ingestion(spark)
-    scenario = F.lit(None)
-    for name in export.SCENARIOS:
-        path = export.land_extract(orders, ingestion.landing, name, seed)
-        ingestion.run()
-        scenario = F.when(F.col("_source_path") == path, name).otherwise(scenario)
+    orders, scenario = load(spark, data_dir, "order_details"), F.lit(None)
+    with passing_folder(spark) as landing:
+        ingestion = _scratch_ingestion(spark, landing)
+        for name in export.SCENARIOS:
+            path = export.land_extract(orders, landing, name, seed)
+            ingestion.run()
+            scenario = F.when(F.col("_source_path") == path, name).otherwise(scenario)
     fields = silver.LINE_FIELDS.names
     return (
         conform(read_table(spark, ingestion.table), _BRONZE_LINE)
@@ -162,7 +166,6 @@ def stream_daily_totals_from_files(spark: SparkSession, data_dir: str) -> DataFr
         ),
         [load(spark, data_dir, "order_files")],
         arrival="landed_at",
-        inbox=work.path("inbox"),
     )
     return read_table(spark, table)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from smeltline.operators.aggregates import row_counts
 from smeltline.plans.population import analysis, audits, layers, reports, segments
 from smeltline.scratch import Workspace, materialize
-from smeltline.sources.datasets import land, load
+from smeltline.sources.datasets import landed, load
 from smeltline.sources.tables import read_table
 
 
@@ -23,22 +23,26 @@ def territories(spark: SparkSession, data_dir: str) -> DataFrame:
 def population_bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw census table, loaded from the landed CSV files."""
     work = Workspace.create(spark)
-    layers.load_census(spark, land(spark, data_dir, "population_files"), work.namespace)
+    with landed(spark, data_dir, "population_files") as census:
+        layers.load_census(spark, census, work.namespace)
     return read_table(spark, work.table(layers.CENSUS_TABLE))
 
 
 def countries_bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw country table, loaded from the landed JSON responses."""
     work = Workspace.create(spark)
-    layers.load_directory(spark, land(spark, data_dir, "country_files"), work.namespace)
+    with landed(spark, data_dir, "country_files") as directory:
+        layers.load_directory(spark, directory, work.namespace)
     return layers.directory_records(read_table(spark, work.table(layers.DIRECTORY_TABLE)))
 
 
 def bronze_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row count of each bronze table after loading both deliveries."""
     work = Workspace.create(spark)
-    layers.load_census(spark, land(spark, data_dir, "population_files"), work.namespace)
-    layers.load_directory(spark, land(spark, data_dir, "country_files"), work.namespace)
+    with landed(spark, data_dir, "population_files") as census:
+        layers.load_census(spark, census, work.namespace)
+    with landed(spark, data_dir, "country_files") as directory:
+        layers.load_directory(spark, directory, work.namespace)
     names = (layers.CENSUS_TABLE, layers.DIRECTORY_TABLE, layers.REJECTED_FILES_TABLE)
     return row_counts("table_name", **{name: read_table(spark, work.table(name)) for name in names})
 
@@ -57,12 +61,12 @@ def population_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def population_files_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold table after the whole job has run on the landed files."""
-    return layers.run_population_job(
-        spark,
-        land(spark, data_dir, "population_files"),
-        land(spark, data_dir, "country_files"),
-        Workspace.create(spark).namespace,
-    )
+    namespace = Workspace.create(spark).namespace
+    with (
+        landed(spark, data_dir, "population_files") as census,
+        landed(spark, data_dir, "country_files") as directory,
+    ):
+        return layers.run_population_job(spark, census, directory, namespace)
 
 
 def report_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from smeltline.operators.aggregates import arg_max, top_k_per_group
 from smeltline.operators.columns import filter_optional
 from smeltline.operators.ranking import nulls_last, with_rank
 from smeltline.plans.population.layers import continent_totals
+from smeltline.scratch import materialize
 
 ALL = "All"
 
@@ -74,8 +75,7 @@ def country_detail(territories: DataFrame, continent_filter: str = ALL) -> DataF
     """All territories of a stored table, most populous first. Ties share a ``position``."""
     listed = select_continent(territories, continent_filter).select(*_LISTED, "density_km2")
     largest_first = nulls_last(-F.col("population_2022").cast("bigint"))
-    ranked = with_rank(listed, largest_first, "position")
-    return ranked.select("position", *listed.columns).orderBy("position")
+    return with_rank(listed, largest_first, "position").select("position", *listed.columns)
 
 
 def _most_populous_first() -> list[Column]:
@@ -131,9 +131,11 @@ def continent_choices(territories: DataFrame) -> DataFrame:
 
 
 def filter_options(territories: DataFrame) -> DataFrame:
-    """The drop-down list: ``'All'`` first, then the continents. Only that short list is sorted."""
-    position = f"row_number() OVER (ORDER BY continent != '{ALL}', continent) AS position"
-    return continent_choices(territories).selectExpr(position, "continent").orderBy("position")
+    """The drop-down list: ``'All'`` first, then the continents, numbered by ``position``."""
+    choices = materialize(continent_choices(territories))
+    pinned_first = F.struct(F.col("continent") != ALL, "continent")
+    numbered = with_rank(choices, pinned_first, "position", share_ties=False)
+    return numbered.selectExpr("int(position) AS position", "continent")
 
 
 def facet_counts(territories: DataFrame, other_filter: Column) -> DataFrame:

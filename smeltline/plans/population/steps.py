@@ -160,7 +160,7 @@ def census_ranked_afresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw census, most populous first, with its true rank beside the publisher's."""
     listed = _census(spark, data_dir).select("source_rank", "cca3", "population_2022")
     largest_first = nulls_last(-F.col("population_2022").cast("bigint"))
-    return with_rank(listed, largest_first, "true_rank").orderBy("true_rank")
+    return with_rank(listed, largest_first, "true_rank")
 
 
 def ten_most_populous(spark: SparkSession, data_dir: str) -> DataFrame:

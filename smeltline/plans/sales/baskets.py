@@ -1,6 +1,7 @@
 """What is ordered together. An order's basket is the set of its items; all count in full."""
 
 import logging
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,6 @@ from pyspark.sql import functions as F
 from smeltline.operators import itemsets
 from smeltline.operators.aggregates import top_k_per_group
 from smeltline.operators.joins import enrich, found_in
-from smeltline.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -23,34 +23,29 @@ def basket_members(orders: DataFrame) -> DataFrame:
     return with_item.selectExpr("order_id AS basket", "item_id AS item").distinct()
 
 
-def _stored_members(orders: DataFrame) -> tuple[DataFrame, int]:
-    members = materialize(basket_members(orders))
-    return members, members.select("basket").distinct().count()
-
-
 def pair_lift(orders: DataFrame, min_orders: int = 5) -> DataFrame:
     """Pairs in at least ``min_orders`` baskets, and how many times more often than by chance."""
-    members, total = _stored_members(orders)
-    return itemsets.with_item_counts(
-        itemsets.frequent_pairs(members, min_orders), itemsets.frequent_items(members, min_orders)
-    ).selectExpr(
+    baskets = itemsets.Baskets.of(basket_members(orders))
+    pairs = itemsets.frequent_pairs(baskets, min_orders)
+    return itemsets.with_item_counts(pairs, baskets.frequent_items(min_orders)).selectExpr(
         "item_a",
         "item_b",
         "baskets AS pair_orders",
         "baskets_a AS orders_a",
         "baskets_b AS orders_b",
-        f"double(baskets) * {total} / (double(baskets_a) * baskets_b) AS lift",
+        f"double(baskets) * {baskets.count} / (double(baskets_a) * baskets_b) AS lift",
     )
 
 
 def frequent_item_sets(orders: DataFrame, min_orders: int = 20, one_in: int = 10_000) -> DataFrame:
     """Sets of any size in at least ``min_orders`` baskets, and in at least one in ``one_in``."""
-    members, total = _stored_members(orders)
-    return itemsets.frequent_sets(members, max(min_orders, -(-total // one_in))).selectExpr(
+    baskets = itemsets.Baskets.of(basket_members(orders))
+    threshold = max(min_orders, math.ceil(baskets.count / one_in))
+    return itemsets.frequent_sets(baskets, threshold).selectExpr(
         "array_join(CAST(items AS array<string>), ',') AS item_set",
         "size(items) AS set_size",
         "baskets AS order_count",
-        f"baskets / {total} AS support",
+        f"baskets / {baskets.count} AS support",
     )
 
 
@@ -60,8 +55,8 @@ def recommend(orders: DataFrame, k: int = 5) -> DataFrame:
     The likelihood is the number of shared orders plus a prior from the other item's popularity,
     so an item with little history gets the best sellers.
     """
-    members, total = _stored_members(orders)
-    items = materialize(itemsets.frequent_items(members, 1))
+    baskets = itemsets.Baskets.of(basket_members(orders))
+    items = baskets.items
     best_sellers = items.orderBy(F.desc("baskets"), "item").take(k + 1)
     fallbacks = items.select(
         F.col("item").alias("item_a"),
@@ -70,13 +65,13 @@ def recommend(orders: DataFrame, k: int = 5) -> DataFrame:
     )
     both_ways = "stack(2, item_a, item_b, item_b, item_a) AS (item_a, item_b)"
     candidates = (
-        itemsets.frequent_pairs(members, MIN_SHARED_ORDERS)
+        itemsets.frequent_pairs(baskets, MIN_SHARED_ORDERS)
         .selectExpr(both_ways, "baskets AS shared")
         .unionByName(fallbacks.where("item_a != item_b"))
         .groupBy("item_a", "item_b")
         .agg(F.expr("max(shared) AS shared"))
     )
-    score = F.expr(f"shared + {POPULARITY_WEIGHT} * baskets_b / {total}")
+    score = F.expr(f"shared + {POPULARITY_WEIGHT} * baskets_b / {baskets.count}")
     return top_k_per_group(
         itemsets.with_item_counts(candidates, items), ["item_a"], [score.desc(), F.asc("item_b")], k
     ).selectExpr(

@@ -47,6 +47,7 @@ def forecast_demand(demand: DataFrame, first_day: date, days: int = 14) -> DataF
     recent_total = float((lines * 2 ** (day / SHARE_HALF_LIFE_DAYS)).sum()) or 1.0
     usual_lines = F.col("trained") * F.lit(weekday_shares)[F.col("ahead") % 7]
     weekday_lift = (F.col("on_weekday") + WEEKDAY_PRIOR_LINES) / (usual_lines + WEEKDAY_PRIOR_LINES)
+    predicted = expected_total * F.col("recent") / recent_total * weekday_lift
 
     same_weekday = "pmod(day - ahead, 7) = 0"
     in_baseline = f"day BETWEEN -{7 * BASELINE_WEEKS} AND -1 AND {same_weekday}"
@@ -68,7 +69,7 @@ def forecast_demand(demand: DataFrame, first_day: date, days: int = 14) -> DataF
             F.date_add(F.lit(first_day), "ahead").alias("forecast_date"),
             "actual_lines",
             "baseline_lines",
-            (expected_total * F.col("recent") / recent_total * weekday_lift).alias("predicted_lines"),
+            predicted.alias("predicted_lines"),
         )
     )
 

@@ -1,11 +1,12 @@
 """Scratch space in the cluster's shared folder, ``spark.checkpoint.dir``.
 
 Intermediate results are written there instead of to executor disks, so that losing an executor
-loses nothing. Each folder is new, and is removed when the application that made it ends.
+loses nothing. Each folder is new, and is removed by the time its application ends.
 """
 
 import tempfile
 import uuid
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from typing import Any
 
@@ -14,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from smeltline.sources import filesystem
 from smeltline.sources.tables import ensure_schema
 
+_PREFIX = "smeltline-"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all machines can reach. Only a local session may leave it unset."""
@@ -23,13 +26,18 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="smeltline-"))
+    context.setCheckpointDir(tempfile.mkdtemp(prefix=_PREFIX))
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new, empty folder that lasts as long as the application."""
-    return filesystem.make_temporary_folder(spark, shared_folder(spark), prefix="smeltline-")
+    return filesystem.make_temporary_folder(spark, shared_folder(spark), _PREFIX)
+
+
+def passing_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new, empty folder that lasts for a block, for files that are only on their way."""
+    return filesystem.temporary_folder(spark, shared_folder(spark), _PREFIX)
 
 
 def materialize(df: DataFrame) -> DataFrame:

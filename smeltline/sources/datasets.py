@@ -1,10 +1,13 @@
 """The source datasets: one Parquet file or folder each, ``<data_dir>/<name>.parquet``."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType
 
 from smeltline.schemas import BIGINT, BINARY, BOOLEAN, DOUBLE, INT, STRING, TIMESTAMP, columns
-from smeltline.scratch import scratch_folder
+from smeltline.scratch import passing_folder, scratch_folder
 from smeltline.sources.landing import land_files
 
 CENSUS_YEARS = (2022, 2020, 2015, 2010, 2000, 1990, 1980, 1970)
@@ -85,3 +88,11 @@ def land(spark: SparkSession, data_dir: str, name: str) -> str:
     folder = scratch_folder(spark)
     land_files(load(spark, data_dir, name), folder)
     return folder
+
+
+@contextmanager
+def landed(spark: SparkSession, data_dir: str, name: str) -> Iterator[str]:
+    """Like :func:`land`, for a block that stores what it needs of the files."""
+    with passing_folder(spark) as folder:
+        land_files(load(spark, data_dir, name), folder)
+        yield folder

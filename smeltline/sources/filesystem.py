@@ -1,6 +1,8 @@
 """Folder listings and small bookkeeping files, on any file system that Spark can read."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -51,6 +53,17 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return folder
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Like :func:`make_temporary_folder`, but removed as soon as the block ends."""
+    folder = make_temporary_folder(spark, parent, prefix)
+    try:
+        yield folder
+    finally:
+        filesystem, hadoop_path = _resolve(spark, folder)
+        filesystem.delete(hadoop_path, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small UTF-8 file; ``None`` if there is no such file."""
     filesystem, hadoop_path = _resolve(spark, path)

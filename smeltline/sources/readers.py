@@ -20,9 +20,11 @@ def _nested(spark: SparkSession) -> DataFrameReader:
 
 def relative_path(spark: SparkSession, folder: str, uri: str = "_metadata.file_path") -> Column:
     """The path below ``folder`` of the file that the column ``uri`` names."""
-    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    encoded = F.replace(uri, F.lit(":///"), F.lit(":/"))
+    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    path = F.when(F.col(uri).contains("%"), decoded).otherwise(encoded)
     prefix = filesystem.qualify(spark, folder).rstrip("/") + "/"
-    return F.substr(F.regexp_replace(decoded, "^([^/]*:)///", "$1/"), F.lit(len(prefix) + 1))
+    return F.substr(path, F.lit(len(prefix) + 1))
 
 
 def with_file_lineage(

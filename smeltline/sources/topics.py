@@ -59,8 +59,8 @@ class PlainLogin:
 class KafkaTopic:
     """A topic on a Kafka-compatible broker. Needs Spark's ``spark-sql-kafka-0-10`` package.
 
-    ``options`` go to the connector as they are, for instance ``maxOffsetsPerTrigger``. Publishing
-    is at least once: a retried task sends its messages again, and the silver jobs drop the copies.
+    ``options`` go to the connector as they are, for instance ``kafka.compression.type``.
+    Publishing is at least once: a retried task sends its messages again, and silver drops them.
     """
 
     servers: str
@@ -68,6 +68,7 @@ class KafkaTopic:
     login: PlainLogin | None = None
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_messages_per_task: int = 1_000_000
+    max_messages_per_batch: int = 2_000_000_000
 
     @classmethod
     def from_environment(cls, environment: Mapping[str, str]) -> "KafkaTopic | None":
@@ -97,7 +98,8 @@ class KafkaTopic:
         writer.save(format="kafka", mode="append", **self.write_options())
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        return spark.readStream.load(format="kafka", **self.read_options())
+        limit = {"maxOffsetsPerTrigger": str(self.max_messages_per_batch)}
+        return spark.readStream.load(format="kafka", **(limit | self.read_options()))
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.load(format="kafka", **self.read_options())

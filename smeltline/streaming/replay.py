@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from smeltline.scratch import passing_folder
 from smeltline.streaming.runner import finished_batches, stream_folder
 
 # A drill's four runs see what arrived before each of these times, and at last everything.
@@ -35,27 +36,25 @@ def deliveries(archive: DataFrame, arrival: str, cutoffs: Sequence[datetime]) ->
 
 
 def replay(
-    job: Callable[..., object],
-    archives: Sequence[DataFrame],
-    arrival: str,
-    inbox: str,
-    runs: int = 2,
+    job: Callable[..., object], archives: Sequence[DataFrame], arrival: str, runs: int = 2
 ) -> None:
     """Feed archives to a streaming job in order of arrival, over equal spans of time.
 
-    After each delivery to the folder ``inbox``, ``job`` is called with one stream per archive.
-    It takes what is new and stops, so each call after the first resumes from its checkpoint.
+    After each delivery, ``job`` is called with one stream per archive. It takes what is new and
+    stops, so each call after the first resumes from its checkpoint.
     """
     spark, seconds = archives[0].sparkSession, F.unix_seconds(arrival)
     ((first, last),) = archives[0].agg(F.min(seconds), F.max(seconds)).fillna(0).collect()
     cutoffs = [
         datetime.fromtimestamp(first + (last - first) * run // runs, UTC) for run in range(1, runs)
     ]
-    inboxes = {f"{inbox}/{index}": archive for index, archive in enumerate(archives)}
-    for run in range(runs):
-        for folder, archive in inboxes.items():
-            deliveries(archive, arrival, cutoffs)[run].write.parquet(folder, mode="append")
-        job(*(stream_folder(spark, folder, archive.schema) for folder, archive in inboxes.items()))
+    with passing_folder(spark) as folder:
+        inboxes = {f"{folder}/{index}": archive for index, archive in enumerate(archives)}
+        streams = [stream_folder(spark, inbox, rows.schema) for inbox, rows in inboxes.items()]
+        for run in range(runs):
+            for inbox, archive in inboxes.items():
+                deliveries(archive, arrival, cutoffs)[run].write.parquet(inbox, mode="append")
+            job(*streams)
 
 
 def drill(

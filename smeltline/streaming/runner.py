@@ -20,6 +20,8 @@ TRIGGERS = (AVAILABLE_NOW, ONCE, PROCESSING_TIME)
 
 TRIGGER_INTERVAL = "10 seconds"
 MAX_BYTES_PER_BATCH = 256 * 1024**3
+# By default Spark skips a file that was last changed a week before the newest one it has seen.
+MAX_FILE_AGE = "36500d"
 REPORTED_BATCHES = 10_000
 
 _PROGRESS = pa.schema(
@@ -37,9 +39,9 @@ def stream_folder(
     """A stream that reads each file under ``folder`` once, in batches of bounded size."""
     filesystem.make_folder(spark, folder)
     limit = {} if "maxFilesPerTrigger" in options else {"maxBytesPerTrigger": MAX_BYTES_PER_BATCH}
-    reader = spark.readStream.options(recursiveFileLookup=True, **(limit | options))
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=MAX_FILE_AGE, **limit)
     with many_small_files(spark):
-        return reader.load(folder, file_format, schema)
+        return reader.load(folder, file_format, schema, **options)
 
 
 def check_trigger(trigger: str) -> None:

@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from smeltline.operators.itemsets import frequent_pairs, frequent_sets
+from smeltline.operators.itemsets import Baskets, frequent_pairs, frequent_sets
 from tests.comparing import assert_same_rows
 
 MEMBER = "basket bigint, item bigint"
@@ -31,15 +31,15 @@ def count_sets(baskets, sizes):
 @pytest.mark.parametrize(("min_baskets", "block_size"), [(1, 4), (3, 4), (5, 2), (5, 48)])
 def test_pair_counts_are_exact(baskets, members, min_baskets, block_size):
     expected = [(*pair, n) for pair, n in count_sets(baskets, [2]).items() if n >= min_baskets]
-    assert_same_rows(frequent_pairs(members, min_baskets, block_size), expected)
+    assert_same_rows(frequent_pairs(Baskets.of(members, block_size), min_baskets), expected)
 
 
 def test_sets_of_every_size_are_found(baskets, members):
     counts = count_sets(baskets, range(1, 13))
     expected = [(list(items), n) for items, n in counts.items() if n >= 4]
     assert max(len(items) for items, _ in expected) >= 5
-    assert_same_rows(frequent_sets(members, 4, block_size=4), expected)
+    assert_same_rows(frequent_sets(Baskets.of(members, block_size=4), 4), expected)
 
 
 def test_no_baskets_give_no_sets(frame):
-    assert_same_rows(frequent_sets(frame(MEMBER, []), 2), [])
+    assert_same_rows(frequent_sets(Baskets.of(frame(MEMBER, [])), 2), [])

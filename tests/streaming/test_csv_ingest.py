@@ -1,4 +1,5 @@
 import gzip
+import os
 from dataclasses import replace
 
 import pytest
@@ -83,6 +84,15 @@ def test_every_batch_is_reported_and_an_idle_run_has_none(ingestion):
     assert stored(ingestion, "id").count() == 3
 
 
+def test_a_file_that_was_last_changed_long_ago_is_still_ingested(ingestion):
+    write_files(ingestion.landing, {"new.csv": "id\n1\n"})
+    ingestion.run()
+    write_files(ingestion.landing, {"restored.csv": "id\n2\n"})
+    os.utime(f"{ingestion.landing}/restored.csv", (1_000_000_000, 1_000_000_000))
+    ingestion.run()
+    assert_same_rows(stored(ingestion, "id"), [(1,), (2,)])
+
+
 def test_a_new_checkpoint_may_not_write_over_stored_batches(ingestion, work):
     write_files(ingestion.landing, {"a.csv": "id\n1\n"})
     ingestion.run()

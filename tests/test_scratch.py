@@ -1,8 +1,9 @@
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
-from smeltline.scratch import materialize, shared_folder
+from smeltline.scratch import materialize, passing_folder, shared_folder
 from smeltline.session import default_settings
 
 
@@ -11,6 +12,14 @@ def test_results_are_kept_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_passing_folder_alone_is_removed_after_its_block(spark):
+    kept = materialize(spark.range(3))
+    with passing_folder(spark) as folder:
+        Path(folder, "landed.csv").write_text("id")
+    assert not Path(folder).exists()
+    assert kept.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     session = Mock()
     session.conf.get.return_value = None
