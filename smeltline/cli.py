@@ -38,6 +38,7 @@ _OPTIONS = {
     "orders": dict(required=True, help="order lines: a .parquet path, or headed CSV"),
     "menu": dict(required=True, help="lookup menu: a .parquet path, or headed CSV"),
     "scenario": dict(choices=list(export.SCENARIOS), default="reload"),
+    "lines": dict(type=int, help="publish this many random lines instead of all"),
     "seed": dict(type=int, default=0, help="another seed draws other lines"),
     "id-offset": dict(type=int, default=0, help="added to each order id"),
     "discount-code": dict(help="added to each message"),
@@ -82,6 +83,11 @@ def _read(spark: SparkSession, path: str) -> DataFrame:
     return cast_columns(rows, known, zero_fractions=True)
 
 
+def _lines_to_publish(spark: SparkSession, args: Arguments) -> DataFrame:
+    orders = _read(spark, args.orders)
+    return orders if args.lines is None else publish.draw_lines(orders, args.lines, args.seed)
+
+
 def _topic(args: Arguments) -> Topic:
     if args.topic_folder:
         return FolderTopic(args.topic_folder)
@@ -148,17 +154,17 @@ def build_sales(spark: SparkSession, args: Arguments) -> DataFrame:
     return _lakehouse(spark, args).build_sales()
 
 
-@_command("orders", "menu", "topic-folder")
+@_command("orders", "menu", "lines", "seed", "topic-folder")
 def publish_enriched(spark: SparkSession, args: Arguments) -> None:
-    """Publish all order lines with the menu's names and prices."""
-    orders, menu = _read(spark, args.orders), _read(spark, args.menu)
+    """Publish order lines with the menu's names and prices."""
+    orders, menu = _lines_to_publish(spark, args), _read(spark, args.menu)
     _topic(args).publish(publish.enriched_messages(orders, menu))
 
 
-@_command("orders", "id-offset", "discount-code", "topic-folder")
+@_command("orders", "id-offset", "discount-code", "lines", "seed", "topic-folder")
 def publish_keyed(spark: SparkSession, args: Arguments) -> None:
-    """Publish all order lines as slim messages, keyed by order."""
-    orders = _read(spark, args.orders)
+    """Publish order lines as slim messages, keyed by order."""
+    orders = _lines_to_publish(spark, args)
     _topic(args).publish(publish.keyed_messages(orders, args.id_offset, args.discount_code))
 
 

@@ -62,11 +62,6 @@ def missing_from(source: DataFrame, target: DataFrame, on: JoinKeys) -> DataFram
     return enrich(source, _distinct_keys(target, on), on, "left_anti", match_nulls=True)
 
 
-def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``target`` with the rows of each key in ``updates`` replaced or added."""
-    return missing_from(target, updates, keys).unionByName(updates)
-
-
 def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Compute ``df`` and mark it for broadcast if it measures at most ``max_bytes``.
 

@@ -62,12 +62,14 @@ class Ordering:
     """Rows grouped by ``keys`` and sorted by ``order``, ascending with nulls first.
 
     Rows that tie in ``order`` come in no particular order, so they should be interchangeable.
+    They always share a slice, and ``has_large_tie`` tells whether some would fill one.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     cuts: Column
-    cut_count: int
+    cut_count: int = 0
+    has_large_tie: bool = False
 
     @classmethod
     def of(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Ordering":
@@ -81,7 +83,7 @@ class Ordering:
         slices = min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
         slice_rows = max(rows / slices, MIN_SLICE_ROWS, step)
         if rows <= slice_rows:
-            return cls(tuple(keys), tuple(order), F.array(), 0)
+            return cls(tuple(keys), tuple(order), F.array())
 
         sample = df.sample(step / slice_rows, seed=0)
         fills_a_slice = " AND ".join(
@@ -90,10 +92,13 @@ class Ordering:
         )
         found = sample.selectExpr(
             f"sort_array(collect_list(struct({quoted_list([*keys, *order])}))) AS points"
-        ).selectExpr(f"filter(points, (point, i) -> {fills_a_slice}) AS cuts")
-        text, count = found.select(F.to_json("cuts", _JSON_OPTIONS), F.size("cuts")).first()
+        ).selectExpr("points", f"filter(points, (point, i) -> {fills_a_slice}) AS cuts")
+        ties = F.expr(f"filter(points, (point, i) -> point <=> get(points, i - {step}))")
+        text, count, has_large_tie = found.select(
+            F.to_json("cuts", _JSON_OPTIONS), F.size("cuts"), F.size(ties) > 0
+        ).first()
         cuts = F.from_json(F.lit(text), found.schema["cuts"].dataType, _JSON_OPTIONS)
-        return cls(tuple(keys), tuple(order), F.sort_array(cuts), count)
+        return cls(tuple(keys), tuple(order), F.sort_array(cuts), count, has_large_tie)
 
     def scan(self, df: DataFrame, scans: Mapping[str, Scan], is_stored: bool = False) -> DataFrame:
         """Add one column per scan. Without a large key, this is a plain window.

@@ -51,8 +51,8 @@ def assign_chunks(df: DataFrame, chunks: int) -> DataFrame:
     """Sort by all columns, nulls last, and cut the rows into consecutive chunks of even size.
 
     Adds ``chunk``, counted from 0. The first ``rows mod chunks`` chunks are one row longer.
-    Copies of a row travel as one counted row until they reach their chunks, so they may fill
-    many chunks without overloading a task.
+    If some row has very many copies, copies travel as one counted row until they reach their
+    chunks, so they may fill many chunks without overloading a task.
     """
     if chunks < 1:
         raise ValueError(f"chunks must be positive, not {chunks}")
@@ -69,7 +69,10 @@ def assign_chunks(df: DataFrame, chunks: int) -> DataFrame:
     def start_of(chunk: str) -> str:
         return f"({chunk}) * {size} + least({chunk}, {longer})"
 
-    counted = df.groupBy(*columns).agg(F.expr("count(*) AS _copies"))
+    if ordering.has_large_tie:
+        counted = df.groupBy(*columns).agg(F.expr("count(*) AS _copies"))
+    else:
+        counted = df.withColumn("_copies", F.lit(1))
     in_order = ", ".join(f"{column} NULLS LAST" for column in columns)
     so_far = f"PARTITION BY _slice ORDER BY {in_order} ROWS UNBOUNDED PRECEDING"
     end = before + F.expr(f"sum(_copies) OVER ({so_far})")

@@ -41,24 +41,19 @@ def join_within(
     ).drop("_cell")
 
 
-def with_session_start(
-    df: DataFrame, keys: Sequence[str], time: str, gap_seconds: int
-) -> DataFrame:
+def with_session_start(df: DataFrame, in_time: Ordering, gap_seconds: int) -> DataFrame:
     """Add ``session_start``. A row more than ``gap_seconds`` after its key's last starts a session.
 
-    Rows in one cell of that length always share a session. So only the cells are put in order,
-    and a key has no more of those than fit the time span, however many rows it has.
+    ``in_time`` orders each key's rows by their time first, and leaves no two of them tied.
     """
-    in_cells = df.withColumn("_cell", time_cell(time, gap_seconds))
-    in_order = f"PARTITION BY {quoted_list(keys)} ORDER BY _cell"
-    pause = f"unix_micros(_first) - lag(unix_micros(_last)) OVER ({in_order})"
-    starts = (
-        in_cells.groupBy(*keys, "_cell")
-        .agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
-        .selectExpr("*", f"if({pause} <= {gap_seconds * 1_000_000}, NULL, _first) AS _start")
-        .selectExpr(*map(quoted, keys), "_cell", f"max(_start) OVER ({in_order}) AS session_start")
+    time = quoted(in_time.order[0])
+    continues = f"unix_micros({time}) - unix_micros(_before) <= {gap_seconds * 1_000_000}"
+    marked = in_time.scan(df, {"_before": previous(time)}).withColumn(
+        "_start", F.expr(f"if({continues}, NULL, {time})")
+    )
+    return in_time.scan(marked, {"_earlier_start": previous("_start")}).selectExpr(
+        *map(quoted, df.columns), "coalesce(_start, _earlier_start) AS session_start"
     )
-    return enrich(in_cells, starts, [*keys, "_cell"], match_nulls=True).drop("_cell")
 
 
 def join_as_of(

@@ -1,26 +1,25 @@
 """Tables that follow the order stream.
 
-Events can arrive days late and all of them count, so nothing here has a watermark. Aggregates
-keep their state in Spark's state store. Jobs that must remember every event keep it in a table
-instead, and each batch reads back only the orders that it touches. No result depends on how the
-messages fall into batches, and every job resumes from its checkpoint.
+Events can arrive days late and all of them count, so nothing here has a watermark. State that
+stays small is kept in Spark's state store. State that grows with the menu or the orders is kept
+in tables instead, and a batch reads back only the orders that it touches. No exact result depends
+on how the messages fall into batches, and every job resumes from its checkpoint.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from smeltline.functions.times import utc_hour_start
-from smeltline.operators.joins import enrich, found_in, missing_from, upsert
+from smeltline.operators.joins import enrich, found_in, missing_from
+from smeltline.operators.ordering import Ordering
 from smeltline.operators.partitioning import cached
 from smeltline.operators.temporal import join_within, with_session_start
 from smeltline.plans.events.silver import EVENT_KEY, POSITION, enriched_events, slim_events
 from smeltline.plans.sales.facts import BY_ITEM
 from smeltline.schemas import BIGINT, TIMESTAMP, columns
 from smeltline.sources import tables
-from smeltline.streaming.batch_tables import BatchTable, RevisedTable, id_range
+from smeltline.streaming.batch_tables import BatchTable, FoldedTable, RevisedTable, id_range
 from smeltline.streaming.runner import AVAILABLE_NOW, for_each_batch, write_stream
 
 LATE_AFTER = "INTERVAL 2 HOURS"
@@ -66,17 +65,15 @@ def drop_retries(
 
 
 def _maintain_aggregate(
-    totals: DataFrame, keys: Sequence[str], table: str, checkpoint: str, trigger: str
+    totals: DataFrame, table: str, checkpoint: str, trigger: str
 ) -> StreamingQuery:
-    """Upsert the groups that each batch changed. They come as totals, so a replay is harmless."""
+    """Store the whole of a small aggregate after each batch, so that a replay is harmless."""
     tables.ensure_table(totals.sparkSession, table, totals.schema)
 
-    def store(changed: DataFrame, batch_id: int) -> None:
-        with cached(changed):
-            stored = tables.read_table(changed.sparkSession, table)
-            tables.overwrite_table(upsert(stored, changed, keys), table)
+    def store(current: DataFrame, batch_id: int) -> None:
+        tables.overwrite_table(current, table)
 
-    return for_each_batch(totals, store, checkpoint, trigger, output_mode="update")
+    return for_each_batch(totals, store, checkpoint, trigger, output_mode="complete")
 
 
 def maintain_hourly_revenue(
@@ -93,25 +90,43 @@ def maintain_hourly_revenue(
             F.expr("count_if(is_late) AS late_events"),
         )
     )
-    return _maintain_aggregate(totals, ["window_start"], table, checkpoint, trigger)
+    return _maintain_aggregate(totals, table, checkpoint, trigger)
 
 
 def maintain_item_totals(
     messages: DataFrame, table: str, checkpoint: str, trigger: str = AVAILABLE_NOW
 ) -> StreamingQuery:
-    """Keep each item's event counts, first and last event time, and latest order."""
-    totals = (
-        slim_events(messages)
-        .groupBy("item_id")
-        .agg(
-            F.expr("count(*) AS event_count"),
-            F.expr("count(discount_code) AS discounted_events"),
-            F.expr("min(event_ts) AS first_event_ts"),
-            F.expr("max(event_ts) AS last_event_ts"),
-            F.expr("max(struct(event_ts, order_id)).order_id AS last_order_id"),
-        )
+    """Keep each item's event counts, first and last event time, and latest order.
+
+    An event is the total of itself, so one grouping folds a batch into the stored totals.
+    """
+    single_totals = slim_events(messages).selectExpr(
+        "item_id",
+        "1L AS event_count",
+        "if(discount_code IS NULL, 0L, 1L) AS discounted_events",
+        "event_ts AS first_event_ts",
+        "event_ts AS last_event_ts",
+        "order_id AS last_order_id",
     )
-    return _maintain_aggregate(totals, ["item_id"], table, checkpoint, trigger)
+    totals = FoldedTable.named(messages.sparkSession, table, single_totals.schema, checkpoint)
+
+    def combined(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        return (
+            stored.unionByName(batch)
+            .groupBy("item_id")
+            .agg(
+                F.expr("sum(event_count) AS event_count"),
+                F.expr("sum(discounted_events) AS discounted_events"),
+                F.expr("min(first_event_ts) AS first_event_ts"),
+                F.expr("max(struct(last_event_ts, last_order_id)) AS last"),
+            )
+            .selectExpr("* EXCEPT (last)", "last.*")
+        )
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        totals.fold(lambda stored: combined(stored, batch), batch_id)
+
+    return for_each_batch(single_totals, upsert, checkpoint, trigger)
 
 
 def maintain_popular_items(
@@ -130,22 +145,15 @@ def maintain_popular_items(
     sketch = slim_events(messages).selectExpr(
         f"approx_top_k(item_id, {candidates}, {TRACKED_ITEMS}) AS top", "count(*) AS total_events"
     )
-    popular = (
-        sketch.selectExpr("inline(top) AS (item_id, approx_events)", "total_events")
-        .where(F.col("approx_events") >= min_share * F.col("total_events"))
-    )
-    tables.ensure_table(messages.sparkSession, table, popular.schema)
-
-    def store(items: DataFrame, batch_id: int) -> None:
-        tables.overwrite_table(items, table)
-
-    return for_each_batch(popular, store, checkpoint, trigger, output_mode="complete")
+    counts = sketch.selectExpr("inline(top) AS (item_id, approx_events)", "total_events")
+    popular = counts.where(F.col("approx_events") >= min_share * F.col("total_events"))
+    return _maintain_aggregate(popular, table, checkpoint, trigger)
 
 
-def sessions(distinct_events: DataFrame) -> DataFrame:
+def _sessions(events: DataFrame, in_time: Ordering) -> DataFrame:
     """Each order's sessions: runs of events with no more than thirty minutes between two."""
     return (
-        with_session_start(distinct_events, ["order_id"], "event_ts", SESSION_GAP_SECONDS)
+        with_session_start(events.distinct(), in_time, SESSION_GAP_SECONDS)
         .groupBy("order_id", "session_start")
         .agg(
             F.expr("max(event_ts) AS session_end"),
@@ -167,7 +175,8 @@ def maintain_sessions(
         new = seen.write(batch, batch_id)
         earlier = seen.read(before=batch_id).where(id_range(new, "order_id")).select(*EVENT_KEY)
         touched = new.unionByName(found_in(earlier, new, ["order_id"]))
-        target.upsert(sessions(touched.distinct()), batch_id)
+        in_time = Ordering.of(new.unionByName(earlier), ["order_id"], ["event_ts", "item_id"])
+        target.upsert(_sessions(touched, in_time), batch_id)
 
     return for_each_batch(stream, revise, checkpoint, trigger)
 

@@ -54,10 +54,15 @@ def keyed_messages(
     )
 
 
+def draw_lines(orders: DataFrame, n: int, seed: int = 0) -> DataFrame:
+    """A random ``n`` of the lines that can be published."""
+    return sample_n(_with_item(orders), n, seed)
+
+
 def extract_messages(
     orders: DataFrame, scenario: str, seed: int = 0, sent_at: datetime | None = None
 ) -> DataFrame:
     """Slim messages for a scenario's random lines, with its shift and its discount code."""
     kind = scenario_named(scenario)
-    drawn = sample_n(_with_item(orders), kind.rows, seed + kind.id_offset)
+    drawn = draw_lines(orders, kind.rows, seed + kind.id_offset)
     return keyed_messages(drawn, kind.id_offset, kind.discount_code, sent_at)

@@ -50,7 +50,7 @@ def _follow(spark: SparkSession, data_dir: str, job: Callable, *topics: str) ->
     table = work.table("live")
     replay.replay(
         partial(job, table=table, checkpoint=work.path("checkpoint")),
-        [message_log(spark, data_dir, name) for name in topics],
+        [message_log(spark, data_dir, name).drop("key") for name in topics],
         arrival="timestamp",
     )
     return read_table(spark, table).drop(BATCH)
@@ -59,7 +59,11 @@ def _follow(spark: SparkSession, data_dir: str, job: Callable, *topics: str) ->
 def orders_publish_enriched(
     spark: SparkSession, data_dir: str, sent_at: datetime = SEND_TIME
 ) -> DataFrame:
-    """Order lines as enriched messages, read back from the topic."""
+    """Order lines as enriched messages, read back from the topic.
+
+    A message carries the item's name and price, so consumers need no menu. Its five fields are
+    always there, as JSON nulls where the menu does not know them.
+    """
     orders, menu = load_all(spark, data_dir, "order_details", "menu_items")
     messages = publish.enriched_messages(orders, menu, sent_at)
     sent = _publish_and_read(messages, publish.ENRICHED_EVENT)
@@ -69,7 +73,10 @@ def orders_publish_enriched(
 def orders_publish_keyed(
     spark: SparkSession, data_dir: str, sent_at: datetime = SEND_TIME
 ) -> DataFrame:
-    """Order lines as slim keyed messages, read back from the topic."""
+    """Order lines as slim keyed messages, read back from the topic.
+
+    The key is the order id, so a broker keeps the lines of an order in one partition.
+    """
     messages = publish.keyed_messages(load(spark, data_dir, "order_details"), sent_at=sent_at)
     return _publish_and_read(messages, publish.SLIM_EVENT).select(
         "msg_key", "order_id", "item_id", "event_timestamp", "field_count", "payload"
@@ -77,7 +84,11 @@ def orders_publish_keyed(
 
 
 def orders_publish_extracts(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Each scenario's extract as keyed messages, read back from the topic."""
+    """Each scenario's extract as keyed messages, read back from the topic.
+
+    This tries consumers with real lines under shifted order ids: first as they know them, then with
+    an added ``discount_code``.
+    """
     orders = load(spark, data_dir, "order_details")
 
     def sent(scenario: str) -> DataFrame:
@@ -97,7 +108,11 @@ def orders_publish_extracts(spark: SparkSession, data_dir: str, seed: int = 0) -
 
 
 def orders_events_typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed bronze table after all enriched messages have been captured."""
+    """The typed bronze table after all enriched messages have been captured.
+
+    One row per message. A field of the wrong JSON type is null, a broken message is a row of nulls,
+    and fields beyond the five known ones are dropped.
+    """
     work = Workspace.create(spark)
     messages = message_stream(spark, data_dir, "priced_messages")
     bronze.capture_typed(messages, work.namespace, work.path("checkpoint"))
@@ -107,7 +122,11 @@ def orders_events_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_events_raw(
     spark: SparkSession, data_dir: str, trigger: str = runner.AVAILABLE_NOW
 ) -> DataFrame:
-    """The raw bronze table after all slim messages have been captured."""
+    """The raw bronze table after all slim messages have been captured.
+
+    Payloads are stored as text with their place in the log, so that broken messages and fields
+    added later can still be examined.
+    """
     work = Workspace.create(spark)
     messages = message_stream(spark, data_dir)
     query = bronze.capture_raw(messages, work.namespace, work.path("checkpoint"), trigger)
@@ -117,7 +136,11 @@ def orders_events_raw(
 
 
 def orders_publish_and_consume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per item, what the typed bronze table holds after the whole event job."""
+    """Per item, what the typed bronze table holds after the whole event job.
+
+    The job publishes every line that has an item and consumes the topic again. Names and prices
+    come back as the menu has them.
+    """
     work = Workspace.create(spark)
     table = bronze.run_event_job(
         *load_all(spark, data_dir, "order_details", "menu_items"),
@@ -131,7 +154,11 @@ def orders_publish_and_consume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_events_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recovery drill: what each of four capture runs stored, one idle and one interrupted."""
+    """Recovery drill: what each of four capture runs stored, one idle and one interrupted.
+
+    The third run fails after writing a batch and is started again. The counts still add up to the
+    number of messages.
+    """
     work = Workspace.create(spark)
     topic, table = FolderTopic(work.path("topic")), work.table(RAW_EVENTS_TABLE)
     capture = partial(
@@ -156,7 +183,10 @@ def orders_events_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_trigger_modes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the same capture stores under each trigger."""
+    """What the same capture stores under each trigger.
+
+    A trigger decides when batches run, not what they store, so the three sets of figures agree.
+    """
     captured = union_all(
         orders_events_raw(spark, data_dir, trigger).withColumn("trigger_type", F.lit(trigger))
         for trigger in runner.TRIGGERS
@@ -182,83 +212,136 @@ def transport_check(spark: SparkSession, data_dir: str, topic: Topic | None = No
 
 
 def order_events_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored silver table of distinct order events."""
+    """The stored silver table of distinct order events.
+
+    A sender's retries collapse into one row, which counts them in ``copies`` and has the discount
+    code and log position of the first to arrive.
+    """
     table = Workspace.create(spark).table(silver.SILVER_TABLE)
     stored, _ = silver.build_silver_events(message_log(spark, data_dir), table)
     return stored
 
 
 def order_events_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored table of messages that cannot become an event."""
+    """The stored table of messages that cannot become an event.
+
+    ``reason`` is the first of ``no_value``, ``not_object``, ``bad_order_id``, ``bad_item_id`` and
+    ``bad_timestamp`` that applies.
+    """
     rejected = silver.rejected_messages(message_log(spark, data_dir))
     return overwrite_table(rejected, Workspace.create(spark).table(silver.QUARANTINE_TABLE))
 
 
 def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and types that payloads carry, and since when."""
+    """The fields and types that payloads carry, and since when.
+
+    A new field, or a known one in a new JSON type, is the first sign that a sender has changed.
+    """
     return audits.field_drift(message_log(spark, data_dir))
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing offsets and uneven partitions in the message log."""
+    """Missing offsets and uneven partitions in the message log.
+
+    A gap between a partition's first and last offset means messages that were never captured.
+    """
     return audits.offset_gaps(message_log(spark, data_dir))
 
 
 def approx_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Median and tail delay of events per topic partition."""
+    """Median and tail delay of events per topic partition.
+
+    The delay runs from an event's own time to its arrival at the broker, in microseconds. The
+    quantiles come from a sketch; the count and the maximum are exact.
+    """
     return audits.delivery_delays(message_log(spark, data_dir))
 
 
 def order_events_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lost and surplus events of each published order."""
+    """Lost and surplus events of each published order.
+
+    Distinct lines and distinct events are compared item by item, so a lost event is not hidden by a
+    surplus one for another item.
+    """
     orders = load(spark, data_dir, "order_details")
     return audits.reconcile_events(orders, message_log(spark, data_dir))
 
 
 def event_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enriched events whose price disagrees with the price history."""
+    """Enriched events whose price disagrees with the price history.
+
+    Senders price from a lookup menu that may be stale. ``status`` is ``no_version``, ``no_price``,
+    or ``mismatch`` for a difference of more than half a cent.
+    """
     return audits.price_disagreements(
         message_log(spark, data_dir, "priced_messages"), load(spark, data_dir, "menu_versions")
     )
 
 
 def discount_code_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly use of each discount code."""
+    """Weekly use of each discount code.
+
+    Events without a code form a group of their own, so the shares of a week add up to 1. The list
+    value is before any discount.
+    """
     return audits.discount_usage(message_log(spark, data_dir), load(spark, data_dir, "menu_items"))
 
 
 def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The enriched events without sender retries."""
+    """The enriched events without sender retries.
+
+    A retry has the order, item, instant and price of an earlier event, and may come days after it.
+    """
     return _follow(spark, data_dir, live.drop_retries, "priced_messages")
 
 
 def stream_menu_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The slim events with their menu details."""
+    """The slim events with their menu details.
+
+    An event for an item that the menu lacks is kept, with ``on_menu`` false.
+    """
     job = partial(live.enrich_events, menu=load(spark, data_dir, "menu_items"))
     return _follow(spark, data_dir, job, "order_messages")
 
 
 def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events, revenue and late events per hour."""
+    """Events, revenue and late events per hour.
+
+    An event that reaches the broker more than two hours after it happened adds no revenue, but is
+    counted, so that it is clear how much an hour's figure leaves out.
+    """
     return _follow(spark, data_dir, live.maintain_hourly_revenue, "priced_messages")
 
 
 def stream_order_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sessions of each order."""
+    """The sessions of each order.
+
+    A table that orders again after more than thirty quiet minutes starts a new session.
+    """
     return _follow(spark, data_dir, live.maintain_sessions, "order_messages")
 
 
 def stream_topic_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Slim events paired with their enriched counterparts."""
+    """Slim events paired with their enriched counterparts.
+
+    Partners have the same order and item and lie at most five seconds apart. A slim event that the
+    other topic never confirmed has a null ``priced_ts``.
+    """
     topics = ("order_messages", "priced_messages")
     return _follow(spark, data_dir, live.maintain_topic_matches, *topics)
 
 
 def stream_item_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running totals per item."""
+    """Running totals per item.
+
+    Every event counts, retries too. First and last refer to event time, not to arrival.
+    """
     return _follow(spark, data_dir, live.maintain_item_totals, "order_messages")
 
 
 def approx_popular_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The items that dominate the order stream."""
+    """The items that dominate the order stream.
+
+    These are the items with about 0.4% of all events or more, counted in memory of a fixed size.
+    """
     return _follow(spark, data_dir, live.maintain_popular_items, "order_messages")

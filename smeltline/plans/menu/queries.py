@@ -37,7 +37,11 @@ def copy_history(spark: SparkSession, data_dir: str, work: Workspace) -> str:
 
 
 def menu_bronze_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bronze menu table, loaded from the landed CSV files."""
+    """The bronze menu table, loaded from the landed CSV files.
+
+    Fields are id, name, category and price, by position. An id or price that is not a plain number
+    becomes null. Every row names its file, and all share one load time.
+    """
     table = Workspace.create(spark).table(MENU_TABLE)
     with landed(spark, data_dir, "menu_files") as landing:
         return layers.load_menu_files(spark, landing, table)
@@ -46,7 +50,11 @@ def menu_bronze_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def menu_silver_history(
     spark: SparkSession, data_dir: str, merged_at: datetime = MERGE_TIME
 ) -> DataFrame:
-    """The price history after merging each item's latest loaded row."""
+    """The price history after merging each item's latest loaded row.
+
+    A new price closes the current version and opens the next at ``merged_at``. A new name is a
+    correction, and is written over the current version. Items missing from the loads stay on sale.
+    """
     table = copy_history(spark, data_dir, Workspace.create(spark))
     return layers.merge_into_history(menu_loads(spark, data_dir), table, merged_at)
 
@@ -54,7 +62,10 @@ def menu_silver_history(
 def menu_files_to_history(
     spark: SparkSession, data_dir: str, merged_at: datetime = MERGE_TIME
 ) -> DataFrame:
-    """The price history after the whole menu job has run on the landed files."""
+    """The price history after the whole menu job has run on the landed files.
+
+    If the delivery lists an item twice, the file with the greater path wins, then the higher price.
+    """
     bronze, silver = Workspace.create(spark), Workspace.create(spark)
     copy_history(spark, data_dir, silver)
     with landed(spark, data_dir, "menu_files") as landing:
@@ -62,7 +73,10 @@ def menu_files_to_history(
 
 
 def stream_menu_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price history after every load has been merged as it arrived."""
+    """The price history after every load has been merged as it arrived.
+
+    Unlike a merge of only the latest rows, this keeps a price that held for just one load.
+    """
     work = Workspace.create(spark)
     table = copy_history(spark, data_dir, work)
     replay(
@@ -74,18 +88,28 @@ def stream_menu_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def menu_name_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price history with the latest names on its current rows."""
+    """The price history with the latest names on its current rows.
+
+    No version is opened or closed, even if the price has changed. ``renamed`` marks the changes.
+    """
     table = copy_history(spark, data_dir, Workspace.create(spark))
     return layers.correct_names(menu_loads(spark, data_dir), table).drop("_processed_timestamp")
 
 
 def menu_pending_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The versions that the next merge would open."""
+    """The versions that the next merge would open.
+
+    A dry run that writes nothing. The ``reason`` is ``new``, ``returning`` or ``repriced``.
+    """
     return audits.pending_changes(menu_loads(spark, data_dir), stored_versions(spark, data_dir))
 
 
 def menu_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lookup menu with the latest loaded rows laid over it."""
+    """The lookup menu with the latest loaded rows laid over it.
+
+    Senders need only today's values, so no history is kept. ``action`` is ``inserted``,
+    ``updated``, ``unchanged``, or ``kept`` for an item that no load mentions.
+    """
     return layers.upsert_lookup_menu(
         load(spark, data_dir, "menu_items"),
         menu_loads(spark, data_dir),
@@ -94,7 +118,10 @@ def menu_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def menu_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A price history rebuilt from the stored loads alone."""
+    """A price history rebuilt from the stored loads alone.
+
+    For when the history is lost or distrusted: each run of loads at one price becomes a version.
+    """
     table = Workspace.create(spark).table(layers.HISTORY_TABLE)
     return layers.rebuild_history(menu_loads(spark, data_dir), table).select(
         "menu_item_id", "valid_from", "item_name", "price", "valid_to", "is_current"
@@ -102,17 +129,28 @@ def menu_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def menu_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Items added, changed and removed from load to load."""
+    """Items added, changed and removed from load to load.
+
+    Consumers can apply this feed instead of reading every full load. All items of the first load
+    count as added.
+    """
     return audits.change_feed(menu_loads(spark, data_dir))
 
 
 def menu_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Items whose stored history is damaged."""
+    """Items whose stored history is damaged.
+
+    A sound item has one current version, a price on each, and versions that follow one another
+    without a gap or an overlap. Only the others are listed, with a count of each fault.
+    """
     return audits.history_faults(stored_versions(spark, data_dir))
 
 
 def menu_history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price history, stored again without gaps, overlaps or repeats."""
+    """The price history, stored again without gaps, overlaps or repeats.
+
+    Each version lasts until the next one starts, and neighbours at the same price become one.
+    """
     repaired = history.repair_history(stored_versions(spark, data_dir), layers.MENU)
     return overwrite_table(repaired, Workspace.create(spark).table("slv_menu_items_repaired"))
 
@@ -120,11 +158,18 @@ def menu_history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 def menu_point_in_time(
     spark: SparkSession, data_dir: str, instants: tuple[datetime, ...] = MONTH_STARTS
 ) -> DataFrame:
-    """The menu as it stood at each of the instants."""
+    """The menu as it stood at each of the instants.
+
+    Where versions overlap, the one that started last counts, and ``covering_rows`` exceeds 1.
+    """
     return history.versions_at(stored_versions(spark, data_dir), layers.MENU, instants)
 
 
 def menu_category_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggested categories for held-out items and for items that lack one."""
+    """Suggested categories for held-out items and for items that lack one.
+
+    The model learns from the words of a name and a price band. Items whose id is a multiple of five
+    are held out, and the accuracy on them goes to the log.
+    """
     predictions, _ = categories.predict_categories(load(spark, data_dir, "menu_items"))
     return predictions

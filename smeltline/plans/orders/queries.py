@@ -59,7 +59,11 @@ def _run_no(runs: list[IngestRun]) -> Column:
 
 
 def orders_batch_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order line as read back from the exported files, with its file."""
+    """Every order line as read back from the exported files, with its file.
+
+    The sorted lines fill 1,000 files of even size, 100 to a batch folder, so that consumers get
+    work in equal pieces. Each record is tagged with its batch, its source and the export time.
+    """
     folder = scratch_folder(spark)
     export.export_batches(load(spark, data_dir, "order_details"), folder)
     lines = readers.read_csv(spark, folder, export.EXPORTED_LINE)
@@ -69,12 +73,20 @@ def orders_batch_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_file_bronze(
     spark: SparkSession, data_dir: str, trigger: str = AVAILABLE_NOW
 ) -> DataFrame:
-    """The bronze order table after all landed files have been ingested."""
+    """The bronze order table after all landed files have been ingested.
+
+    One row per record, with the file that it came from. Fields are found by their header name, so
+    files may reorder, omit or add columns. Nothing is deduplicated at this layer.
+    """
     return conform(read_table(spark, ingest_at_once(spark, data_dir, trigger).table), _BRONZE_LINE)
 
 
 def orders_export_and_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per source file, what the bronze table holds after the whole batch job."""
+    """Per source file, what the bronze table holds after the whole batch job.
+
+    The job exports the lines, lands the files and ingests them. Row counts and id ranges show that
+    every file arrived whole.
+    """
     work, orders = Workspace.create(spark), load(spark, data_dir, "order_details")
     with passing_folder(spark) as staging, passing_folder(spark) as landing:
         table = bronze.run_order_batch_job(
@@ -93,7 +105,11 @@ def orders_export_and_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_extract_and_ingest(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """The bronze rows after each scenario's extract has been landed and ingested in turn."""
+    """The bronze rows after each scenario's extract has been landed and ingested in turn.
+
+    This tries the ingestion with real lines under shifted ids: first in a known layout, then with a
+    ``discount_code`` column that the table has to gain.
+    """
     orders, scenario = load(spark, data_dir, "order_details"), F.lit(None)
     with passing_folder(spark) as landing:
         ingestion = _scratch_ingestion(spark, landing)
@@ -114,7 +130,11 @@ def orders_extract_and_ingest(spark: SparkSession, data_dir: str, seed: int = 0)
 
 
 def orders_file_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recovery drill: each file's rows and run after four runs, one idle and one interrupted."""
+    """Recovery drill: each file's rows and run after four runs, one idle and one interrupted.
+
+    The third run fails after writing a batch and is started again. A count above the file's number
+    of records would mean that the replay doubled rows.
+    """
     ingestion, runs = ingest_in_stages(spark, data_dir, interrupt=True)
     return (
         read_table(spark, ingestion.table)
@@ -124,13 +144,19 @@ def orders_file_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each column first came, over four runs of the ingestion."""
+    """When each column first came, over four runs of the ingestion.
+
+    It tells a column that a file left empty from one that the file did not have: both read null.
+    """
     ingestion, runs = ingest_in_stages(spark, data_dir)
     return audits.column_arrivals(read_table(spark, ingestion.table), _run_no(runs))
 
 
 def stream_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records, batches and time of each of four runs of the ingestion."""
+    """Records, batches and time of each of four runs of the ingestion.
+
+    The figures are those that the runs report about themselves, so the idle run shows zeros.
+    """
     _, runs = ingest_in_stages(spark, data_dir)
     return union_all(
         run.progress().selectExpr(
@@ -144,12 +170,20 @@ def stream_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_files_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Column names and types of each file layout, from all values."""
+    """Column names and types of each file layout, from all values.
+
+    Files with the same header share a layout. Nothing is sampled, so a single ``n/a`` makes a
+    column text, which is what whoever declares a schema for these files needs to know.
+    """
     return csv_records.describe_layouts(load(spark, data_dir, "order_files"))
 
 
 def orders_silver_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver table: the newest valid version of each landed line."""
+    """The silver table: the newest valid version of each landed line.
+
+    Later files correct earlier ones, so the version that landed last wins. A line that lacks its
+    own id, its order or its item goes to the quarantine table instead.
+    """
     work = Workspace.create(spark)
     lines = silver.lines_of_archive(stream(spark, data_dir, "order_files"))
     silver.build_silver_lines(lines, work.namespace, work.path("checkpoint"))
@@ -157,7 +191,11 @@ def orders_silver_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_totals_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily lines and list value, kept right while late files and corrections arrive."""
+    """Daily lines and list value, kept right while late files and corrections arrive.
+
+    Only the newest version of a line counts. If a correction changes its date, its share moves to
+    the other day.
+    """
     work, menu = Workspace.create(spark), load(spark, data_dir, "menu_items")
     table = work.table(silver.DAILY_TOTALS_TABLE)
     replay.replay(
@@ -171,19 +209,31 @@ def stream_daily_totals_from_files(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def orders_bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and files per date after all order files are compacted into one table."""
+    """Rows and files per date after all order files are compacted into one table.
+
+    Queries by date then open one file instead of thousands. No line is dropped, and those without a
+    time are kept under a null date.
+    """
     table = Workspace.create(spark).table("bronze_orders_by_date")
     files = load(spark, data_dir, "order_files")
     return compaction.date_layout(compaction.compact_by_date(files, table))
 
 
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order file's layout, size, damage and original."""
+    """Every order file's layout, size, damage and original.
+
+    A ragged record has more or fewer fields than its header. ``duplicate_of`` names the first file
+    that landed with the same content.
+    """
     return audits.audit_files(load(spark, data_dir, "order_files"))
 
 
 def order_files_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Line ids on which the source table and the landed files disagree."""
+    """Line ids on which the source table and the landed files disagree.
+
+    ``status`` is ``missing`` or ``unexpected`` if one side lacks the id, ``changed`` if its order
+    or item differs, and ``miscounted`` if only the number of copies does.
+    """
     return audits.reconcile_files(
         load(spark, data_dir, "order_details"), load(spark, data_dir, "order_files")
     )

@@ -16,10 +16,11 @@ from smeltline.operators.joins import enrich
 from smeltline.operators.partitioning import cached
 from smeltline.plans.sales.facts import BY_ITEM
 from smeltline.schemas import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP, columns
+from smeltline.scratch import materialize
 from smeltline.sources import tables
 from smeltline.sources.datasets import ORDER_LINE
 from smeltline.streaming import runner
-from smeltline.streaming.batch_tables import BatchTable, RevisedTable, id_range
+from smeltline.streaming.batch_tables import BatchTable, FoldedTable, RevisedTable, id_range
 
 SILVER_TABLE = "slv_order_lines"
 QUARANTINE_TABLE = "slv_order_lines_quarantine"
@@ -54,20 +55,21 @@ def _with_reason(lines: DataFrame) -> DataFrame:
     return lines.withColumn("reason", F.expr(f"CASE {checks} END"))
 
 
-def _keep_newest(
-    table: RevisedTable, lines: DataFrame, batch_id: int
-) -> tuple[DataFrame, DataFrame]:
-    """Upsert each id's newest line; return the rows that these ids had before and have now."""
-    before = table.lookup(lines, id_range(lines, _ID), before=batch_id)
+def _stored_versions(table: RevisedTable, lines: DataFrame, batch_id: int) -> DataFrame:
+    """The rows that the ids of a batch's lines had before that batch."""
+    return table.lookup(lines, id_range(lines, _ID), before=batch_id)
+
+
+def _newest(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each id's newest line, new or stored, with the number of its ``copies`` so far."""
     carried = [name for name in lines.columns if name not in (_ID, *_PRECEDENCE)]
-    newest = (
+    return (
         lines.withColumn("copies", F.lit(1))
-        .unionByName(before)
+        .unionByName(stored)
         .groupBy(_ID)
         .agg(F.max(F.struct(*_PRECEDENCE, *carried)).alias("line"), F.sum("copies").alias("copies"))
         .select(_ID, "line.*", "copies")
     )
-    return before, table.upsert(newest, batch_id)
 
 
 def build_silver_lines(
@@ -88,7 +90,8 @@ def build_silver_lines(
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             quarantine.write(batch.where("reason IS NOT NULL"), batch_id)
-            _keep_newest(silver, batch.where("reason IS NULL").drop("reason"), batch_id)
+            valid = batch.where("reason IS NULL").drop("reason")
+            silver.upsert(_newest(valid, _stored_versions(silver, valid, batch_id)), batch_id)
 
     return runner.for_each_batch(_with_reason(lines), store, checkpoint, trigger)
 
@@ -105,9 +108,9 @@ def maintain_daily_totals(
     A corrected line takes back what its earlier version added, on whichever day. The running
     state is a count of lines per day and price, so taking back leaves no floating-point residue.
     """
-    spark, counts_table = lines.sparkSession, f"{table}_by_price"
+    spark = lines.sparkSession
     counted = RevisedTable.named(spark, f"{table}_lines", _COUNTED_LINE, [_ID], checkpoint)
-    tables.ensure_table(spark, counts_table, _LINES_AT_PRICE)
+    by_price = FoldedTable.named(spark, f"{table}_by_price", _LINES_AT_PRICE, checkpoint)
     tables.ensure_table(spark, table, DAILY_TOTAL)
     prices = menu.select("menu_item_id", "price")
 
@@ -115,17 +118,16 @@ def maintain_daily_totals(
         day = utc_date("ordered_at").alias("order_date")
         return rows.select(day, "price", F.lit(weight).alias("lines"))
 
-    def recount(batch: DataFrame, batch_id: int) -> DataFrame:
-        before, now = _keep_newest(counted, enrich(batch, prices, BY_ITEM), batch_id)
-        shares = [tables.read_table(spark, counts_table), weighted(before, -1), weighted(now, 1)]
+    def recount(counts: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
+        before = materialize(_stored_versions(counted, batch, batch_id))
+        now = counted.upsert(_newest(enrich(batch, prices, BY_ITEM), before), batch_id)
+        shares = [counts, weighted(before, -1), weighted(now, 1)]
         summed = union_all(shares).groupBy("order_date", "price").agg(F.expr("sum(lines) AS lines"))
         return summed.where("lines > 0")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        if tables.table_stamp(spark, counts_table) != batch_id:
-            with cached(batch):
-                tables.overwrite_table(recount(batch, batch_id), counts_table, stamp=batch_id)
-        counts = tables.read_table(spark, counts_table)
+        with cached(batch):
+            counts = by_price.fold(lambda stored: recount(stored, batch, batch_id), batch_id)
         totals = counts.groupBy("order_date").agg(
             F.expr("sum(lines) AS line_count"),
             F.expr("coalesce(sum(lines * price), 0) AS list_value"),

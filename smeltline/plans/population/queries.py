@@ -21,7 +21,11 @@ def territories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def population_bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw census table, loaded from the landed CSV files."""
+    """The raw census table, loaded from the landed CSV files.
+
+    Publishers word their headers as they like, so fields are taken by position. A figure that is
+    not a number of its type becomes null; the record itself is always kept.
+    """
     work = Workspace.create(spark)
     with landed(spark, data_dir, "population_files") as census:
         layers.load_census(spark, census, work.namespace)
@@ -29,7 +33,11 @@ def population_bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def countries_bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw country table, loaded from the landed JSON responses."""
+    """The raw country table, loaded from the landed JSON responses.
+
+    Each object of a response is a row. A cut-off download or an error page contributes nothing, and
+    is named in the table of rejected files.
+    """
     work = Workspace.create(spark)
     with landed(spark, data_dir, "country_files") as directory:
         layers.load_directory(spark, directory, work.namespace)
@@ -48,19 +56,30 @@ def bronze_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def population_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored silver table."""
+    """The stored silver table.
+
+    Census rows are trimmed, deduplicated and required to have a code and a name. Capital, main
+    currency and region come from the directory, and are null where it does not know the code.
+    """
     return layers.build_silver(*raw_inputs(spark, data_dir), Workspace.create(spark).namespace)
 
 
 def population_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored gold table: every territory with its continent's totals."""
+    """The stored gold table: every territory with its continent's totals.
+
+    Carrying the totals on each row lets the dashboard filter without aggregating again. They count
+    rows, so a territory that the directory lists in two ways counts twice.
+    """
     work = Workspace.create(spark)
     layers.build_silver(*raw_inputs(spark, data_dir), work.namespace)
     return layers.build_gold(spark, work.namespace)
 
 
 def population_files_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gold table after the whole job has run on the landed files."""
+    """The gold table after the whole job has run on the landed files.
+
+    Each of the four tables is replaced, so running the job again gives the same rows.
+    """
     namespace = Workspace.create(spark).namespace
     with (
         landed(spark, data_dir, "population_files") as census,
@@ -70,7 +89,11 @@ def population_files_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headline figures for the world and for each continent."""
+    """Headline figures for the world and for each continent.
+
+    One row per selection: total population, most populous territory, mean density and number of
+    distinct names. ``continent`` is the last of the selection's continents in sort order.
+    """
     return reports.kpis_per_selection(territories(spark, data_dir))
 
 
@@ -80,12 +103,18 @@ def report_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_country_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All territories, most populous first."""
+    """All territories, most populous first.
+
+    Territories of equal population share a ``position``, and those without a figure come last.
+    """
     return reports.country_detail(materialize(territories(spark, data_dir)))
 
 
 def report_by_continent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Population and number of countries per continent."""
+    """Population and number of countries per continent.
+
+    Territories without a continent show up as one row of nulls, as they have no totals in gold.
+    """
     return reports.by_continent(territories(spark, data_dir))
 
 
@@ -100,17 +129,26 @@ def report_population_by_continent(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def report_top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most populous territories of the world and of each continent."""
+    """The ten most populous territories of the world and of each continent.
+
+    Ties are broken by name, continent, capital and region, so the list is the same every time.
+    """
     return reports.top_countries_per_selection(territories(spark, data_dir))
 
 
 def report_filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's continent choices."""
+    """The dashboard's continent choices.
+
+    ``'All'`` has position 1, and the continents of the cleaned census follow in sort order.
+    """
     return reports.filter_options(layers.clean_census(load(spark, data_dir, "population_rows")))
 
 
 def report_population_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's map."""
+    """The dashboard's map.
+
+    The map looks territories up by name, so there is one row per name and namesakes add up.
+    """
     return reports.population_by_country(territories(spark, data_dir))
 
 
@@ -119,7 +157,11 @@ def report_dashboard_refresh(
     data_dir: str,
     selections: tuple[str, ...] = (reports.ALL, "Borlune", "Nowhere"),
 ) -> DataFrame:
-    """Counters, pie and bar chart for each of the selections."""
+    """Counters, pie and bar chart for each of the selections.
+
+    A selection that matches no territory still gets its four counters, so that a widget is cleared
+    instead of left stale.
+    """
     return reports.dashboard(territories(spark, data_dir), selections)
 
 
@@ -128,40 +170,69 @@ def report_facet_counts(
     data_dir: str,
     other_filter: str = "population_2022 >= 1000000 AND currency_code IS NOT NULL",
 ) -> DataFrame:
-    """Per continent choice, the territories that meet another filter."""
+    """Per continent choice, the territories that meet another filter.
+
+    The dashboard shows these beside its choices, so that nobody picks one that would be empty.
+    """
     return reports.facet_counts(territories(spark, data_dir), F.expr(other_filter))
 
 
 def population_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows at each stage from the raw data to silver."""
+    """Rows at each stage from the raw data to silver.
+
+    It shows how many rows deduplication and missing keys remove, how many territories the directory
+    lacks, and how many rows its repeated codes add.
+    """
     return audits.stage_row_counts(*raw_inputs(spark, data_dir))
 
 
 def population_code_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Codes that inflate the reported population."""
+    """Codes that inflate the reported population.
+
+    A code gets several silver rows if the census or the directory describes it in several ways.
+    ``excess_population`` is what those rows add beyond the largest of them.
+    """
     return audits.code_conflicts(*raw_inputs(spark, data_dir))
 
 
 def population_region_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Population, area and density by region, continent and world."""
+    """Population, area and density by region, continent and world.
+
+    Unlike the dashboard's mean, this density is people over area, so large territories weigh more.
+    """
     return analysis.region_rollup(territories(spark, data_dir))
 
 
 def population_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each continent across the census years."""
+    """Each continent across the census years.
+
+    One row per continent and year, with its share of the world and its average yearly growth factor
+    since the census before.
+    """
     return analysis.census_trend(load(spark, data_dir, "population_rows"))
 
 
 def population_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Territories and people per currency."""
+    """Territories and people per currency.
+
+    Every currency in a directory list counts, not just the first. ``main_count`` tells for how many
+    territories it is the first.
+    """
     return analysis.currency_use(*raw_inputs(spark, data_dir))
 
 
 def territory_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listings grouped by chains of shared codes or names."""
+    """Listings grouped by chains of shared codes or names.
+
+    A territory that was renamed and later recoded has listings with nothing in common but the one
+    between them. Each group is named after its smallest code.
+    """
     return audits.identity_groups(load(spark, data_dir, "population_rows"))
 
 
 def territory_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four segments of territories by size, density and growth."""
+    """Four segments of territories by size, density and growth.
+
+    One row per code that has positive figures for all three. Segment 1 has the most territories.
+    """
     return segments.segment_territories(load(spark, data_dir, "population_rows"))

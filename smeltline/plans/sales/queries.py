@@ -15,59 +15,94 @@ HOLD_OUT_FROM = datetime(2025, 3, 24, tzinfo=UTC)
 
 
 def orders_priced_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored fact table: each line with the name and price of its time."""
+    """The stored fact table: each line with the name and price of its time.
+
+    Every distinct line has exactly one row, even where versions overlap. Name and price are null if
+    no version covers the line's time.
+    """
     lines = facts.priced_lines(*load_all(spark, data_dir, "order_details", "menu_versions"))
     return overwrite_table(lines, Workspace.create(spark).table(facts.FACT_TABLE))
 
 
 def daily_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored gold table of daily revenue per category."""
+    """The stored gold table of daily revenue per category.
+
+    Lines count at the price that was valid when they were ordered. ``unpriced_lines`` tells how
+    many had none and are missing from the revenue.
+    """
     lines = facts.priced_lines(*load_all(spark, data_dir, "order_details", "menu_versions"))
     revenue = facts.category_revenue(lines, load(spark, data_dir, "menu_items"))
     return overwrite_table(revenue, Workspace.create(spark).table(facts.REVENUE_TABLE))
 
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size and value of every order."""
+    """Size and value of every order.
+
+    The value is at the lookup menu's prices, and is null if none of the order's lines has one.
+    """
     return reports.order_totals(*load_all(spark, data_dir, "order_details", "menu_items"))
 
 
 def top_items_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most ordered items of each category."""
+    """The ten most ordered items of each category.
+
+    Ties go to the smaller id. An item's share is of all lines in its category, not of the top ten.
+    """
     return reports.top_items_per_category(*load_all(spark, data_dir, "order_details", "menu_items"))
 
 
 def weekday_hour_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Demand by weekday and hour, for planning shifts."""
+    """Demand by weekday and hour, for planning shifts.
+
+    All 168 hours of the week are listed, the empty ones too. The median order size is exact.
+    """
     return reports.weekday_hour_demand(load(spark, data_dir, "order_details"))
 
 
 def price_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Demand in the two weeks before and after each price change."""
+    """Demand in the two weeks before and after each price change.
+
+    Unless ``fully_observed``, the four weeks reach beyond the orders on record and the two counts
+    cannot be compared.
+    """
     return reports.price_change_impact(*load_all(spark, data_dir, "menu_versions", "order_details"))
 
 
 def approx_distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct orders and items per period, from stored daily sketches."""
+    """Estimated distinct orders and items per period, from stored daily sketches.
+
+    Distinct counts do not add up, but sketches do: weeks and the overall figure need no second pass
+    over the lines.
+    """
     sketches = reports.daily_sketches(load(spark, data_dir, "order_details"))
     table = Workspace.create(spark).table("gld_daily_order_sketches")
     return reports.distinct_estimates(overwrite_table(sketches, table))
 
 
 def item_pair_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Items that are ordered together more often than by chance."""
+    """Items that are ordered together more often than by chance.
+
+    One row per pair that shares five orders or more. A ``lift`` of 1 is what independent items
+    would have.
+    """
     return baskets.pair_lift(load(spark, data_dir, "order_details"))
 
 
 def frequent_item_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sets of items that are often ordered together: candidates for set meals."""
+    """Sets of items that are often ordered together: candidates for set meals.
+
+    A set of any size is listed if it is in at least 20 orders and in at least one in 10,000.
+    """
     return baskets.frequent_item_sets(load(spark, data_dir, "order_details"))
 
 
 def item_recommendations(
     spark: SparkSession, data_dir: str, hold_out_from: datetime = HOLD_OUT_FROM
 ) -> DataFrame:
-    """Five suggestions per item. Their hit rate on the held-out orders goes to the log."""
+    """Five suggestions per item. Their hit rate on the held-out orders goes to the log.
+
+    They are the items most likely to be in the same order, learnt from the earlier orders only.
+    """
     orders = load(spark, data_dir, "order_details")
     is_training = F.col("ordered_at") < F.lit(hold_out_from)
     suggestions = materialize(baskets.recommend(orders.where(is_training)))
@@ -78,6 +113,10 @@ def item_recommendations(
 def demand_forecast(
     spark: SparkSession, data_dir: str, hold_out_from: datetime = HOLD_OUT_FROM
 ) -> DataFrame:
-    """Two held-out weeks of demand per category: forecast, baseline and actual."""
+    """Two held-out weeks of demand per category: forecast, baseline and actual.
+
+    The baseline is the mean of the same weekday over the four weeks before, which is the figure
+    that a forecast has to beat.
+    """
     demand = forecast.daily_demand(*load_all(spark, data_dir, "order_details", "menu_items"))
     return forecast.forecast_demand(demand, hold_out_from.date())

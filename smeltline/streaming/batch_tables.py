@@ -1,10 +1,6 @@
-"""Tables that a micro-batch can write more than once without doubling a row.
+"""Tables that a micro-batch can write more than once without doubling a row."""
 
-Each batch owns one partition and overwrites it when it is replayed. A batch therefore writes in
-proportion to its own size, however large the table has grown.
-"""
-
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,7 +21,9 @@ BATCH = "_batch"
 class BatchTable:
     """An append-only table in ``folder``, partitioned by micro-batch.
 
-    With a ``name``, it is kept registered in the catalog and gains the columns of a grown schema.
+    Each batch owns one partition and overwrites it when it is replayed, so it writes in proportion
+    to its own size, however large the table has grown. With a ``name``, the table is kept
+    registered in the catalog and gains the columns of a grown schema.
     """
 
     spark: SparkSession
@@ -112,6 +110,30 @@ class RevisedTable:
         return revisions.selectExpr("*", self._age).where("_age = 1").drop("_age", BATCH)
 
 
+@dataclass(frozen=True)
+class FoldedTable:
+    """A table of running totals that each batch rewrites, stamped with that batch's id."""
+
+    spark: SparkSession
+    name: str
+
+    @classmethod
+    def named(
+        cls, spark: SparkSession, name: str, schema: StructType, checkpoint: str
+    ) -> "FoldedTable":
+        """The table that the stream with this checkpoint keeps, created if missing."""
+        tables.ensure_table(spark, name, schema)
+        check_target_is_new(spark, checkpoint, tables.table_folder(spark, name))
+        return cls(spark, name)
+
+    def fold(self, update: Callable[[DataFrame], DataFrame], batch_id: int) -> DataFrame:
+        """Replace the rows by ``update(rows)``, unless this batch already has; return them."""
+        stored = tables.read_table(self.spark, self.name)
+        if tables.table_stamp(self.spark, self.name) == batch_id:
+            return stored
+        return tables.overwrite_table(update(stored), self.name, stamp=batch_id)
+
+
 def id_range(df: DataFrame, column: str) -> Column:
     """A predicate for the range of ids in ``df``.
 

@@ -101,18 +101,7 @@ def for_each_batch(
     After a crash the last batch is handed over again, so ``handle`` must be safe to repeat.
     """
     check_trigger(trigger)
-
-    def handle_adaptively(rows: DataFrame, batch_id: int) -> None:
-        # Stateful streams switch adaptive execution off, but the sink's joins rely on it.
-        settings = rows.sparkSession.conf
-        before = settings.get("spark.sql.adaptive.enabled")
-        settings.set("spark.sql.adaptive.enabled", "true")
-        try:
-            handle(rows, batch_id)
-        finally:
-            settings.set("spark.sql.adaptive.enabled", before)
-
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_adaptively)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
     return _run(stream.sparkSession, writer, checkpoint, trigger)
 
 

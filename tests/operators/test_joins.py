@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from smeltline.operators.aggregates import arg_max, latest_per_key, with_group_totals
-from smeltline.operators.joins import broadcast_if_small, enrich, missing_from, upsert
+from smeltline.operators.joins import broadcast_if_small, enrich, missing_from
 from tests.building import plan_of
 from tests.comparing import assert_same_rows
 
@@ -18,12 +18,6 @@ def test_null_keys_match_only_when_asked(frame):
     assert_same_rows(missing_from(left, right, {"key": "id"}), [(2,)])
 
 
-def test_upsert_replaces_all_rows_of_a_key(frame):
-    target = frame(SCHEMA, [(1, 1), (1, 2), (2, 3), (None, 4)])
-    updates = [(1, 5), (3, 6), (None, 7)]
-    assert_same_rows(upsert(target, frame(SCHEMA, updates), ["key"]), [(2, 3), *updates])
-
-
 @pytest.mark.parametrize(("max_bytes", "is_broadcast"), [(1_000, True), (10, False)])
 def test_only_a_measured_small_side_is_broadcast(frame, configure, max_bytes, is_broadcast):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})

@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from smeltline.operators.ordering import Ordering
 from smeltline.operators.temporal import join_as_of, join_within, with_session_start
 from tests.building import at
 from tests.comparing import assert_same_rows
@@ -60,11 +61,11 @@ def test_close_rows_are_paired_once(frame, moments):
     assert_same_rows(joined, [(*row, t) for row in left for t in partners(*row) or [None]])
 
 
-def test_a_pause_starts_a_session(frame, moments):
-    expected, open_sessions = [], {}
-    for key, when in sorted(moments, key=lambda row: row[1]):
+def test_a_pause_starts_a_session(frame, moments, small_slices):
+    distinct, expected, open_sessions = dict.fromkeys(moments), [], {}
+    for key, when in sorted(distinct, key=lambda row: row[1]):
         start, last = open_sessions.get(key, (when, when))
         open_sessions[key] = (when if (when - last).total_seconds() > 5 else start, when)
         expected.append((key, when, open_sessions[key][0]))
-    found = with_session_start(frame("key int, at timestamp", moments), ["key"], "at", 5)
-    assert_same_rows(found, expected)
+    df = frame("key int, at timestamp", distinct)
+    assert_same_rows(with_session_start(df, Ordering.of(df, ["key"], ["at"]), 5), expected)

@@ -4,6 +4,8 @@ import pytest
 
 from smeltline import cli
 from smeltline.lakehouse import Lakehouse
+from smeltline.plans.events.bronze import typed_events
+from smeltline.sources.topics import FolderTopic
 from tests.building import at, write_files
 from tests.comparing import assert_same_rows
 
@@ -78,6 +80,14 @@ def test_from_published_lines_to_silver_events(run, tmp_path):
     )
 
 
+def test_a_sample_of_enriched_lines_is_published(spark, run, tmp_path):
+    orders, topic = write_files(tmp_path / "orders", {"all.csv": ORDERS}), str(tmp_path / "topic")
+    menu = write_files(tmp_path / "menu", {"menu.csv": f"{MENU_HEADER}7,Tea,Drinks,2"})
+    run("publish-enriched", stored=False, orders=orders, menu=menu, lines=1, topic_folder=topic)
+    received = typed_events(FolderTopic(topic).read(spark))
+    assert_same_rows(received.select("item_id", "item_name", "price"), [(7, "Tea", 2.0)])
+
+
 def test_a_topic_must_be_named(run, monkeypatch):
     monkeypatch.delenv("SMELTLINE_KAFKA_SERVERS", raising=False)
     with pytest.raises(SystemExit, match="--topic-folder"):
