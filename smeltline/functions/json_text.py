@@ -25,7 +25,7 @@ _STRICT = {
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 _NUMBER_TOKEN = r"(-?[0-9][0-9.eE+-]*+)"
 
-# Per kind of field: its values that need no parser, and the variant types that count as one.
+# Per kind of field: the pattern of its plain values, and the variant types that count.
 # A string keeps its opening quote, which tells an empty string from an absent one.
 _FIELD_KINDS = {
     IntegralType: (r"(-?(?:0|[1-9][0-9]{0,17}+))", "'BIGINT'"),
@@ -33,7 +33,7 @@ _FIELD_KINDS = {
         r"(-?(?:0|[1-9][0-9]{0,17}+)(?:\.[0-9]{1,18}+)?)",
         "'BIGINT', 'DECIMAL', 'DOUBLE'",
     ),
-    StringType: (r'("[^"\\\x00-\x1f]*+)"', "'STRING'"),
+    StringType: (r'("(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+)"', "'STRING'"),
     BooleanType: ("(true|false)", "'BOOLEAN'"),
 }
 
@@ -49,8 +49,7 @@ def split_plain_object(text: Column, schema: StructType) -> Column:
     """Cut a plain JSON object into ``{`` and one token per field. Other text gives empty tokens.
 
     An object is plain if it has only fields of ``schema``, in that order, each null or of its
-    type, and no escapes. A sender's usual messages are, and one pattern reads them several times
-    faster than a parser.
+    type. A sender's usual messages are, and one pattern reads them faster than a parser does.
     """
     members = "".join(
         rf"(?:{re.escape(json.dumps(field.name))}: ?(?:{_field_kind(field.dataType)[0]}|null)"
@@ -64,8 +63,12 @@ def split_plain_object(text: Column, schema: StructType) -> Column:
 def plain_token_as(tokens: str, index: int, data_type: DataType) -> Column:
     """The value of the field at ``index`` of a :func:`split_plain_object`; null if it has none."""
     token = f"{quoted(tokens)}[{index + 1}]"
-    value = f"substr({token}, 2)" if isinstance(data_type, StringType) else token
-    return F.expr(f"if({token} = '', NULL, try_cast({value} AS {data_type.simpleString()}))")
+    if isinstance(data_type, StringType):
+        unescaped = f"""string(try_parse_json(concat({token}, '"')))"""
+        value = rf"if(contains({token}, '\\'), {unescaped}, substr({token}, 2))"
+    else:
+        value = f"try_cast({token} AS {data_type.simpleString()})"
+    return F.expr(f"if({token} = '', NULL, {value})")
 
 
 def parse_document(text: Column, data_type: str) -> Column:

@@ -98,18 +98,15 @@ def _count_pairs(sized: DataFrame, block_size: int) -> DataFrame:
             "pmod(xxhash64(item), blocks) AS own",
             "explode(sequence(0, blocks - 1)) AS other",
         )
-        .selectExpr("*", "least(own, other) AS low", "greatest(own, other) AS high")
-        .groupBy("basket", "low", "high")
-        .agg(
-            F.expr("collect_list(if(own = low, item, NULL)) AS low_items"),
-            F.expr("collect_list(if(own = high, item, NULL)) AS high_items"),
-        )
+        .selectExpr("basket", "item", "own", "least(own, other) low", "greatest(own, other) high")
+    )
+    first, second = (
+        tiles.withColumnsRenamed({"item": f"item_{side}", "own": f"block_{side}"}) for side in "ab"
     )
     return (
-        tiles.selectExpr("low < high AS across", "high_items", "explode(low_items) AS x")
-        .selectExpr("across", "x", "explode(high_items) AS y")
-        .where("across OR x < y")
-        .groupBy(F.expr("least(x, y) AS item_a"), F.expr("greatest(x, y) AS item_b"))
+        first.join(second.hint("merge"), ["basket", "low", "high"])
+        .where("item_a < item_b AND (low = high OR block_a != block_b)")
+        .groupBy("item_a", "item_b")
         .agg(F.expr("count(*) AS met"))
     )
 

@@ -11,6 +11,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from smeltline.functions.names import quoted, quoted_list
 from smeltline.operators.columns import select_once
@@ -67,8 +68,9 @@ class Ordering:
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    cuts: Column
-    cut_count: int = 0
+    # The first point of each slice but the first, as JSON of the type ``point_type``.
+    cuts: tuple[str, ...] = ()
+    point_type: StructType | None = None
     has_large_tie: bool = False
 
     @classmethod
@@ -83,29 +85,18 @@ class Ordering:
         slices = min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
         slice_rows = max(rows / slices, MIN_SLICE_ROWS, step)
         if rows <= slice_rows:
-            return cls(tuple(keys), tuple(order), F.array())
+            return cls(tuple(keys), tuple(order))
 
-        sample = df.sample(step / slice_rows, seed=0)
-        fills_a_slice = " AND ".join(
-            [f"i > 0 AND i % {step} = 0"]
-            + [f"point.{quoted(key)} <=> get(points, i - {step}).{quoted(key)}" for key in keys]
-        )
-        found = sample.selectExpr(
-            f"sort_array(collect_list(struct({quoted_list([*keys, *order])}))) AS points"
-        ).selectExpr("points", f"filter(points, (point, i) -> {fills_a_slice}) AS cuts")
-        ties = F.expr(f"filter(points, (point, i) -> point <=> get(points, i - {step}))")
-        text, count, has_large_tie = found.select(
-            F.to_json("cuts", _JSON_OPTIONS), F.size("cuts"), F.size(ties) > 0
-        ).first()
-        cuts = F.from_json(F.lit(text), found.schema["cuts"].dataType, _JSON_OPTIONS)
-        return cls(tuple(keys), tuple(order), F.sort_array(cuts), count, has_large_tie)
+        sample = df.sample(step / slice_rows, seed=0).select(*map(quoted, [*keys, *order]))
+        cuts, has_large_tie = _choose_cuts(sample, keys, step)
+        return cls(tuple(keys), tuple(order), tuple(cuts), sample.schema, has_large_tie)
 
     def scan(self, df: DataFrame, scans: Mapping[str, Scan], is_stored: bool = False) -> DataFrame:
         """Add one column per scan. Without a large key, this is a plain window.
 
         Otherwise the rows are read twice, so they are stored first unless they already are.
         """
-        if not self.cut_count:
+        if not self.cuts:
             return df.withColumns(_over_rows(scans, self.keys, self.order))
 
         sliced = self.with_slice(df) if is_stored else materialize(self.with_slice(df))
@@ -127,13 +118,16 @@ class Ordering:
 
         This is a binary search with one projection per step, which unlike a loop is compiled.
         """
-        point, passed = F.struct(*map(quoted, self.keys + self.order)), F.col("_passed")
-        searching = select_once(df, [point.alias("_point"), F.lit(0).alias("_passed")], df.columns)
-        for power in reversed(range(self.cut_count.bit_length())):
-            further = passed + 2**power
-            is_past = F.get(self.cuts, further - 1) <= F.col("_point")
-            searching = searching.withColumn("_passed", F.when(is_past, further).otherwise(passed))
-        return select_once(searching, [passed.alias("_slice")], df.columns)
+        point, node = F.struct(*map(quoted, self.keys + self.order)), F.col("_node")
+        searching = select_once(df, [point.alias("_point"), F.lit(0).alias("_node")], df.columns)
+        for height in reversed(range(len(self.cuts).bit_length())):
+            pivots = self._as_points(self.cuts[2**height - 1 :: 2 ** (height + 1)])
+            goes_right = F.when(F.get(pivots, node) <= F.col("_point"), 1).otherwise(0)
+            searching = searching.withColumn("_node", 2 * node + goes_right)
+        return select_once(searching, [node.alias("_slice")], df.columns)
+
+    def _as_points(self, cuts: Sequence[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(self.point_type), _JSON_OPTIONS)
 
     def _carried(self, sliced: DataFrame, scans: Mapping[str, Scan]) -> DataFrame:
         """What each slice of a large key takes over from the others: at most two rows per cut."""
@@ -163,8 +157,23 @@ class Ordering:
             cut_key = F.struct(*(cut[key].alias(key) for key in self.keys))
             return cut_key == F.struct(*map(quoted, self.keys))
 
-        lower, upper = F.get(self.cuts, F.col("_slice") - 1), F.get(self.cuts, "_slice")
-        return shares_key(lower) | shares_key(upper)
+        cuts = self._as_points(self.cuts)
+        return shares_key(F.get(cuts, F.col("_slice") - 1)) | shares_key(F.get(cuts, "_slice"))
+
+
+def _choose_cuts(sample: DataFrame, keys: Sequence[str], step: int) -> tuple[list[str], bool]:
+    """Every ``step``-th point of a large key, in order, and whether any point fills a step."""
+    # The points are sorted as they will be read back, in case JSON cannot hold one exactly.
+    point = F.from_json(F.to_json(F.struct("*"), _JSON_OPTIONS), sample.schema, _JSON_OPTIONS)
+    step_before = f"get(points, i - {step})"
+    is_cut = " AND ".join(
+        [f"i > 0 AND i % {step} = 0"]
+        + [f"point.{quoted(key)} <=> {step_before}.{quoted(key)}" for key in keys]
+    )
+    cuts = F.expr(f"filter(points, (point, i) -> {is_cut})")
+    has_tie = F.expr(f"size(filter(points, (point, i) -> point <=> {step_before})) > 0")
+    points = sample.select(F.sort_array(F.collect_list(point)).alias("points"))
+    return points.select(F.transform(cuts, lambda c: F.to_json(c, _JSON_OPTIONS)), has_tie).first()
 
 
 def _over_rows(

@@ -16,7 +16,7 @@ from smeltline.operators.ordering import Ordering
 def _rows_before_slice(ordering: Ordering, df: DataFrame) -> tuple[Column, int]:
     """The number of rows in the slices before a row's own, and the number in all slices."""
     sizes = dict(ordering.with_slice(df).groupBy("_slice").count().collect())
-    slices = range(ordering.cut_count + 1)
+    slices = range(len(ordering.cuts) + 1)
     starts = list(itertools.accumulate((sizes.get(index, 0) for index in slices), initial=0))
     return F.expr(f"bigint(array({', '.join(map(str, starts))})[_slice])"), starts[-1]
 

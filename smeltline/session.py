@@ -47,6 +47,6 @@ def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
     settings = {
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
         "spark.sql.files.openCostInBytes": "256k",
-        "spark.sql.files.maxPartitionBytes": "64m",
+        "spark.sql.files.maxPartitionBytes": "32m",
     }
     return default_settings(spark, settings)

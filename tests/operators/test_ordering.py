@@ -35,7 +35,7 @@ def test_scans_agree_with_python(request, frame, rows, is_cut):
         request.getfixturevalue("small_slices")
     df = frame(SCHEMA, rows)
     ordering = Ordering.of(df, ["key"], ["at"])
-    assert bool(ordering.cut_count) == is_cut
+    assert bool(ordering.cuts) == is_cut
     scans = {"before": previous("value"), "after": following("value"), "sum": total_before("value")}
     assert_same_rows(ordering.scan(df, scans), scanned_by_python(rows))
 

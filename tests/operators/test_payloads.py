@@ -11,11 +11,12 @@ from tests.comparing import assert_same_rows
 SCHEMA = columns(id=BIGINT, name=STRING, price=DOUBLE, paid=BOOLEAN)
 USUAL = {
     "id": ["7", "0", "-12", str(2**63 - 1)],
-    "name": ['"Tea"', '""', '" é$1 "', '"a\\"b\\n"', '"{"'],
+    "name": ['"Tea"', '""', '" é$1 "', '"a\\"b\\n"', '"{"', json.dumps("é🍜/\\")],
     "price": ["7.50", "3", "1e2", "0.1"],
     "paid": ["true", "false"],
 }
-UNUSUAL = ["null", '"7"', "7.0", str(2**63), "[1]", '{"id": 1}', "007", "NaN", "'a'", '"\t"', "1."]
+MISTYPED = ["null", '"7"', "7.0", str(2**63), "[1]", '{"id": 1}']
+MALFORMED = ["007", "1.", "NaN", "'a'", '"\t"', r'"\x"', r'"\u12"']
 
 
 def made_up_payload(chance: random.Random) -> str:
@@ -25,7 +26,7 @@ def made_up_payload(chance: random.Random) -> str:
         chance.shuffle(names)
     members = [
         f'"{name}":{chance.choice(["", " ", " ", "  "])}'
-        + chance.choice(UNUSUAL if chance.random() < 0.15 else USUAL[name])
+        + chance.choice(MISTYPED + MALFORMED if chance.random() < 0.15 else USUAL[name])
         for name in names
     ]
     text = "{" + chance.choice([",", ", "]).join(members) + "}"
