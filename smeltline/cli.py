@@ -44,6 +44,7 @@ _OPTIONS = {
     "discount-code": dict(help="added to each message"),
     "trigger": dict(choices=TRIGGERS, default=AVAILABLE_NOW),
     "topic-folder": dict(help="a folder to use instead of the broker in SMELTLINE_KAFKA_*"),
+    "statement": dict(required=True, help="such as: SELECT * FROM silver.slv_menu_items"),
     "query": dict(required=True, help="a name that list-queries shows"),
     "data": dict(required=True, help="folder of Parquet datasets"),
 }
@@ -98,7 +99,7 @@ def _topic(args: Arguments) -> Topic:
 
 @_command(*_STORED)
 def setup(spark: SparkSession, args: Arguments) -> None:
-    """Create the namespaces and the empty bronze tables."""
+    """Create the namespaces and the empty tables that the jobs fill."""
     _lakehouse(spark, args)
 
 
@@ -193,6 +194,13 @@ def refine_events(spark: SparkSession, args: Arguments) -> DataFrame:
     return _lakehouse(spark, args).refine_events()
 
 
+@_command(*_STORED, "statement")
+def sql(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Run Spark SQL over the stored tables."""
+    _lakehouse(spark, args)
+    return spark.sql(args.statement)
+
+
 @_command("query", "data")
 def run(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run one report, audit or job over a folder of datasets, in scratch space."""

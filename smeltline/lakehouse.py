@@ -19,7 +19,7 @@ from smeltline.schemas import columns
 from smeltline.sources import filesystem, tables
 from smeltline.sources.datasets import ORDER_LINE
 from smeltline.sources.topics import Topic
-from smeltline.streaming.csv_ingest import LINEAGE, IngestRun
+from smeltline.streaming.csv_ingest import LINEAGE, CsvIngestion, IngestRun
 from smeltline.streaming.runner import AVAILABLE_NOW, stream_folder
 
 
@@ -41,6 +41,8 @@ class Lakehouse:
         setup.create_layers(spark, house.bronze, house.silver, house.storage)
         for namespace in (house.gold, house.population):
             tables.ensure_schema(spark, namespace, f"{house.storage}/{namespace}")
+        house._order_ingestion(landing="").register()
+        order_silver.silver_tables(spark, house.silver, house.checkpoint(order_silver.SILVER_TABLE))
         return house
 
     @property
@@ -81,9 +83,11 @@ class Lakehouse:
 
     def ingest_orders(self, landing: str, trigger: str = AVAILABLE_NOW) -> IngestRun:
         """Append the order files that are new in ``landing`` to the bronze table."""
+        return self._order_ingestion(landing).run(trigger)
+
+    def _order_ingestion(self, landing: str) -> CsvIngestion:
         checkpoint = self.checkpoint(order_bronze.BRONZE_TABLE)
-        ingestion = order_bronze.order_ingestion(self.spark, landing, self.bronze, checkpoint)
-        return ingestion.run(trigger)
+        return order_bronze.order_ingestion(self.spark, landing, self.bronze, checkpoint)
 
     def refine_orders(self) -> DataFrame:
         """Upsert the newly ingested lines into the silver table, which is returned.

@@ -18,9 +18,8 @@ from smeltline.operators.temporal import join_within, with_session_start
 from smeltline.plans.events.silver import EVENT_KEY, POSITION, enriched_events, slim_events
 from smeltline.plans.sales.facts import BY_ITEM
 from smeltline.schemas import BIGINT, TIMESTAMP, columns
-from smeltline.sources import tables
 from smeltline.streaming.batch_tables import BatchTable, FoldedTable, RevisedTable, id_range
-from smeltline.streaming.runner import AVAILABLE_NOW, for_each_batch, write_stream
+from smeltline.streaming.runner import AVAILABLE_NOW, for_each_batch, write_aggregate, write_stream
 
 LATE_AFTER = "INTERVAL 2 HOURS"
 SESSION_GAP_SECONDS = 30 * 60
@@ -64,18 +63,6 @@ def drop_retries(
     return for_each_batch(priced, append_unseen, checkpoint, trigger)
 
 
-def _maintain_aggregate(
-    totals: DataFrame, table: str, checkpoint: str, trigger: str
-) -> StreamingQuery:
-    """Store the whole of a small aggregate after each batch, so that a replay is harmless."""
-    tables.ensure_table(totals.sparkSession, table, totals.schema)
-
-    def store(current: DataFrame, batch_id: int) -> None:
-        tables.overwrite_table(current, table)
-
-    return for_each_batch(totals, store, checkpoint, trigger, output_mode="complete")
-
-
 def maintain_hourly_revenue(
     messages: DataFrame, table: str, checkpoint: str, trigger: str = AVAILABLE_NOW
 ) -> StreamingQuery:
@@ -90,7 +77,7 @@ def maintain_hourly_revenue(
             F.expr("count_if(is_late) AS late_events"),
         )
     )
-    return _maintain_aggregate(totals, table, checkpoint, trigger)
+    return write_aggregate(totals, table, checkpoint, trigger)
 
 
 def maintain_item_totals(
@@ -147,7 +134,7 @@ def maintain_popular_items(
     )
     counts = sketch.selectExpr("inline(top) AS (item_id, approx_events)", "total_events")
     popular = counts.where(F.col("approx_events") >= min_share * F.col("total_events"))
-    return _maintain_aggregate(popular, table, checkpoint, trigger)
+    return write_aggregate(popular, table, checkpoint, trigger)
 
 
 def _sessions(events: DataFrame, in_time: Ordering) -> DataFrame:

@@ -103,9 +103,9 @@ def follow_menu_loads(
     Loads must arrive whole and in order. A batch takes one merge however many loads it holds.
     The table is stamped with its latest load, and loads up to that one are not merged again.
     """
+    spark, load_time = loads.sparkSession, F.unix_micros("_ingestion_timestamp")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark, load_time = batch.sparkSession, F.unix_micros("_ingestion_timestamp")
         merged_through = tables.table_stamp(spark, table)
         new = batch if merged_through is None else batch.where(load_time > merged_through)
         ((latest,),) = new.agg(F.max(load_time)).collect()

@@ -4,7 +4,7 @@ The jobs take a stream of lines with their ``file_path`` and ``landed_at``, as m
 :func:`lines_of_archive` or :func:`lines_of_bronze`.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -72,6 +72,17 @@ def _newest(lines: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def silver_tables(
+    spark: SparkSession, namespace: str, checkpoint: str
+) -> tuple[RevisedTable, BatchTable]:
+    """The tables of kept and of rejected lines, created if missing."""
+    kept, rejected = columns(LANDED_LINE, copies=BIGINT), columns(LANDED_LINE, reason=STRING)
+    return (
+        RevisedTable.named(spark, f"{namespace}.{SILVER_TABLE}", kept, [_ID], checkpoint),
+        BatchTable.named(spark, f"{namespace}.{QUARANTINE_TABLE}", rejected, checkpoint),
+    )
+
+
 def build_silver_lines(
     lines: DataFrame, namespace: str, checkpoint: str, trigger: str = runner.AVAILABLE_NOW
 ) -> StreamingQuery:
@@ -79,13 +90,7 @@ def build_silver_lines(
 
     ``copies`` counts the versions seen. Neither table depends on the order of the files.
     """
-    spark = lines.sparkSession
-    silver = RevisedTable.named(
-        spark, f"{namespace}.{SILVER_TABLE}", columns(LANDED_LINE, copies=BIGINT), [_ID], checkpoint
-    )
-    quarantine = BatchTable.named(
-        spark, f"{namespace}.{QUARANTINE_TABLE}", columns(LANDED_LINE, reason=STRING), checkpoint
-    )
+    silver, quarantine = silver_tables(lines.sparkSession, namespace, checkpoint)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):

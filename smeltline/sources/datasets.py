@@ -9,6 +9,7 @@ from pyspark.sql.types import ArrayType
 from smeltline.schemas import BIGINT, BINARY, BOOLEAN, DOUBLE, INT, STRING, TIMESTAMP, columns
 from smeltline.scratch import passing_folder, scratch_folder
 from smeltline.sources.landing import land_files
+from smeltline.streaming.runner import MAX_BYTES_PER_BATCH
 
 CENSUS_YEARS = (2022, 2020, 2015, 2010, 2000, 1990, 1980, 1970)
 
@@ -79,8 +80,9 @@ def load_all(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]
 
 def stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a dataset as a stream, from its first file on."""
+    reader = spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
     # The file source takes a single file only when it is named by a pattern.
-    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def land(spark: SparkSession, data_dir: str, name: str) -> str:

@@ -11,6 +11,7 @@ import json
 from collections.abc import Sequence
 from typing import Literal
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
@@ -40,7 +41,7 @@ def ensure_schema(spark: SparkSession, namespace: str, location: str | None = No
     at_location = f" LOCATION {string_literal(location)}" if location else ""
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {identifier(namespace)}{at_location}")
     for table, folder in _stored_tables(spark, _namespace_folder(spark, namespace)).items():
-        register_table(spark, f"{namespace}.{table}", folder)
+        _register_stored(spark, f"{namespace}.{table}", folder)
 
 
 def ensure_table(spark: SparkSession, name: str, schema: StructType) -> None:
@@ -52,9 +53,8 @@ def ensure_table(spark: SparkSession, name: str, schema: StructType) -> None:
         return
     namespace_folder, table = default_folder(spark, name).rsplit("/", 1)
     if stored := _stored_tables(spark, namespace_folder).get(table):
-        _create_table(spark, name, stored, None)
-    else:
-        _create_table(spark, name, f"{namespace_folder}/{table}{_SIDES[0]}", schema)
+        _register_stored(spark, name, stored)
+    _create_table(spark, name, stored or f"{namespace_folder}/{table}{_SIDES[0]}", schema)
 
 
 def register_table(
@@ -183,6 +183,15 @@ def _stored_tables(spark: SparkSession, namespace_folder: str) -> dict[str, str]
     return {table: folder for _, table, folder in sorted(written)}
 
 
+def _register_stored(spark: SparkSession, name: str, folder: str) -> None:
+    """Register a table from its files. One that has none is left for its job to create."""
+    try:
+        _create_table(spark, name, folder, schema=None)
+    except AnalysisException:
+        if any(not entry.startswith("_") for entry in filesystem.list_names(spark, folder)):
+            raise
+
+
 def _added_fields(old: StructType, new: StructType) -> list[StructField]:
     known = {name.lower() for name in old.names}
     return [field for field in new.toNullable() if field.name.lower() not in known]

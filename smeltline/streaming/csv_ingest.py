@@ -83,8 +83,7 @@ class CsvIngestion:
         not recorded, and the next run replays it.
         """
         runner.check_trigger(trigger)
-        runner.check_target_is_new(self.spark, self.checkpoint, self.folder)
-        self._target(self.schema()).register()
+        self.register()
         files = csv_files.stream_files(
             self.spark, self.landing, self.max_files_per_batch, self.long_file_bytes
         )
@@ -100,6 +99,11 @@ class CsvIngestion:
         query = runner.for_each_batch(files, handle, self.checkpoint, trigger)
         return IngestRun(self.spark, query, records)
 
+    def register(self) -> None:
+        """Make the table known to the catalog, with the columns that it has so far."""
+        runner.check_target_is_new(self.spark, self.checkpoint, self.folder)
+        self._target(self.schema()).register()
+
     def schema(self) -> StructType:
         """The remembered columns. A field's metadata has the ``header`` name it is read from."""
         versions = list(filter(str.isdigit, filesystem.list_names(self.spark, self._schemas)))

@@ -1,4 +1,4 @@
-"""Starting streams: triggers, checkpoints, the two kinds of sink, and progress reports."""
+"""Starting streams: triggers, checkpoints, the three kinds of sink, and progress reports."""
 
 import time
 from collections.abc import Callable, Mapping
@@ -10,7 +10,7 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.types import StructType
 
 from smeltline.operators.columns import conform
-from smeltline.session import default_settings, many_small_files
+from smeltline.session import changed_settings, default_settings, many_small_files
 from smeltline.sources import filesystem, tables
 
 AVAILABLE_NOW = "availableNow"
@@ -23,6 +23,7 @@ MAX_BYTES_PER_BATCH = 256 * 1024**3
 # By default Spark skips a file that was last changed a week before the newest one it has seen.
 MAX_FILE_AGE = "36500d"
 REPORTED_BATCHES = 10_000
+SMALL_STATE_PARTITIONS = 4
 
 _PROGRESS = pa.schema(
     {
@@ -94,25 +95,46 @@ def for_each_batch(
     handle: Callable[[DataFrame, int], None],
     checkpoint: str,
     trigger: str = AVAILABLE_NOW,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Call ``handle(rows, batch_id)`` for each micro-batch, with triggers as in `write_stream`.
 
     After a crash the last batch is handed over again, so ``handle`` must be safe to repeat.
     """
     check_trigger(trigger)
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
-    return _run(stream.sparkSession, writer, checkpoint, trigger)
+    return _run(stream.sparkSession, stream.writeStream.foreachBatch(handle), checkpoint, trigger)
+
+
+def write_aggregate(
+    totals: DataFrame, table: str, checkpoint: str, trigger: str = AVAILABLE_NOW
+) -> StreamingQuery:
+    """Replace ``table`` after each batch with the whole of a streaming aggregate of few groups."""
+    check_trigger(trigger)
+    spark = totals.sparkSession
+    tables.ensure_table(spark, table, totals.schema)
+
+    def store(current: DataFrame, batch_id: int) -> None:
+        tables.overwrite_table(current, table)
+        spark.catalog.refreshTable(tables.identifier(table))
+
+    writer = totals.writeStream.outputMode("complete").foreachBatch(store)
+    # Every partition of the state writes files in every batch, however little it holds.
+    few_partitions = {"spark.sql.shuffle.partitions": str(SMALL_STATE_PARTITIONS)}
+    return _run(spark, writer, checkpoint, trigger, few_partitions)
 
 
 def _run(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: str
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    checkpoint: str,
+    trigger: str,
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     reports = {"spark.sql.streaming.numRecentProgressUpdates": str(REPORTED_BATCHES)}
     keeps_running = trigger == PROCESSING_TIME
     writer = writer.trigger(**{trigger: TRIGGER_INTERVAL if keeps_running else True})
     with many_small_files(spark), default_settings(spark, reports):
-        query = writer.start(checkpointLocation=checkpoint)
+        with changed_settings(spark, settings or {}):
+            query = writer.start(checkpointLocation=checkpoint)
         if not keeps_running:
             query.awaitTermination()
     return query

@@ -1,5 +1,6 @@
 import os
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from smeltline.operators import ordering
 from smeltline.scratch import Workspace
-from smeltline.session import build_session
+from smeltline.session import build_session, changed_settings
 from tests.odd_rows import write_with_odd_rows
 
 
@@ -71,19 +72,8 @@ def work(spark: SparkSession) -> Workspace:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     """Changes session settings until the test ends."""
-    before: dict[str, str | None] = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as stack:
+        yield lambda settings: stack.enter_context(changed_settings(spark, settings))
 
 
 @pytest.fixture

@@ -18,12 +18,16 @@ MENU_HEADER = "menu_item_id,item_name,category,price\n"
 
 
 @pytest.fixture
-def run(spark, tmp_path):
+def house(spark, tmp_path):
+    return Lakehouse(spark, str(tmp_path / "storage"), f"test_{uuid.uuid4().hex}_")
+
+
+@pytest.fixture
+def run(spark, house, tmp_path):
     """Runs a command and returns its result, if any.
 
     The catalog then forgets the namespaces, as it would between two processes.
     """
-    house = Lakehouse(spark, str(tmp_path / "storage"), f"test_{uuid.uuid4().hex}_")
 
     def command(name, stored=True, **options):
         output = tmp_path / uuid.uuid4().hex
@@ -48,7 +52,7 @@ def test_from_landed_population_files_to_the_dashboard(run, tmp_path):
     assert_same_rows(of_people, [(None, 5.0), ("Aland", None), ("North", 5.0)])
 
 
-def test_from_order_lines_and_menus_to_revenue(run, tmp_path):
+def test_from_order_lines_and_menus_to_revenue(house, run, tmp_path):
     for day, price in [("2025-03-01", 2), ("2025-03-02", 3)]:
         menu = write_files(tmp_path / "menu", {"menu.csv": f"{MENU_HEADER}7,Tea,Drinks,{price}"})
         run("load-menu", landing=menu, merged_at=day)
@@ -65,11 +69,15 @@ def test_from_order_lines_and_menus_to_revenue(run, tmp_path):
     run("land-extract", stored=False, orders=orders, landing=landing, scenario="schema_change")
     run("ingest-orders", landing=landing, trigger="once")
     assert_same_rows(run("build-sales").select("revenue"), [(4.0,), (6.0,)])
+    for table in ("bronze.bronze_orders", "silver.slv_order_lines"):
+        codes = run("sql", statement=f"SELECT discount_code FROM {house.prefix}{table}")
+        assert_same_rows(codes, [(None,), ("PROMO10",)] * 3)
 
 
 def test_from_published_lines_to_silver_events(run, tmp_path):
     orders, topic = write_files(tmp_path / "orders", {"all.csv": ORDERS}), tmp_path / "topic"
     sender = {"stored": False, "orders": orders, "topic_folder": topic}
+    run("capture-raw", topic_folder=topic)
     run("publish-keyed", **sender)
     run("capture-raw", topic_folder=topic)
     run("publish-extract", **sender, scenario="schema_change")
