@@ -158,7 +158,7 @@ def collapse_into_versions(
     final one keeps its last state's ``valid_to``. ``is_first`` marks each key's first version.
     """
     keyed = states.where(dimension.has_key)
-    in_time = Ordering.of(keyed, dimension.keys, ["valid_from"])
+    in_time = Ordering.of(keyed, dimension.keys, ["valid_from"], ties_merge=True)
     neighbour = f"struct({quoted_list(dimension.tracked)}, valid_from)"
     rows = latest_per_key(keyed, [*dimension.keys, "valid_from"], precedence)
     rows = in_time.scan(rows, {"_before": previous(neighbour), "_after": following(neighbour)})

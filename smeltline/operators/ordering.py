@@ -74,11 +74,14 @@ class Ordering:
     has_large_tie: bool = False
 
     @classmethod
-    def of(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Ordering":
+    def of(
+        cls, df: DataFrame, keys: Sequence[str], order: Sequence[str], ties_merge: bool = False
+    ) -> "Ordering":
         """Choose slices from a sample of ``df``, whose size does not grow with the data.
 
         The ordering then serves any frame with these columns, so the sample is best taken from
-        a stored table and not from a costly result derived from it.
+        a stored table and not from a costly result derived from it. ``ties_merge`` says that
+        the rows which tie in ``df`` will be one row by then.
         """
         partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         rows, step = df.count(), SAMPLE_ROWS_PER_SLICE
@@ -88,7 +91,7 @@ class Ordering:
             return cls(tuple(keys), tuple(order))
 
         sample = df.sample(step / slice_rows, seed=0).select(*map(quoted, [*keys, *order]))
-        cuts, has_large_tie = _choose_cuts(sample, keys, step)
+        cuts, has_large_tie = _choose_cuts(sample, keys, step, ties_merge)
         return cls(tuple(keys), tuple(order), tuple(cuts), sample.schema, has_large_tie)
 
     def scan(self, df: DataFrame, scans: Mapping[str, Scan], is_stored: bool = False) -> DataFrame:
@@ -161,7 +164,9 @@ class Ordering:
         return shares_key(F.get(cuts, F.col("_slice") - 1)) | shares_key(F.get(cuts, "_slice"))
 
 
-def _choose_cuts(sample: DataFrame, keys: Sequence[str], step: int) -> tuple[list[str], bool]:
+def _choose_cuts(
+    sample: DataFrame, keys: Sequence[str], step: int, ties_merge: bool
+) -> tuple[list[str], bool]:
     """Every ``step``-th point of a large key, in order, and whether any point fills a step."""
     # The points are sorted as they will be read back, in case JSON cannot hold one exactly.
     point = F.from_json(F.to_json(F.struct("*"), _JSON_OPTIONS), sample.schema, _JSON_OPTIONS)
@@ -172,7 +177,8 @@ def _choose_cuts(sample: DataFrame, keys: Sequence[str], step: int) -> tuple[lis
     )
     cuts = F.expr(f"filter(points, (point, i) -> {is_cut})")
     has_tie = F.expr(f"size(filter(points, (point, i) -> point <=> {step_before})) > 0")
-    points = sample.select(F.sort_array(F.collect_list(point)).alias("points"))
+    gather = F.collect_set if ties_merge else F.collect_list
+    points = sample.select(F.sort_array(gather(point)).alias("points"))
     return points.select(F.transform(cuts, lambda c: F.to_json(c, _JSON_OPTIONS)), has_tie).first()
 
 

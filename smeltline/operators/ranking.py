@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltline.functions.names import quoted
-from smeltline.operators.ordering import Ordering
+from smeltline.operators.joins import enrich
+from smeltline.operators.ordering import Ordering, total_before
+from smeltline.scratch import materialize
 
 
 def _rows_before_slice(ordering: Ordering, df: DataFrame) -> tuple[Column, int]:
@@ -27,6 +29,11 @@ def nulls_last(*values: Column) -> Column:
     return F.struct(*(part.alias(f"part_{index}") for index, part in enumerate(parts)))
 
 
+def sort_stored(table: DataFrame, *columns: str) -> DataFrame:
+    """Sort a stored table. Rows that tie go by where they are stored, so tasks can share them."""
+    return table.orderBy(*map(quoted, columns), F.spark_partition_id())
+
+
 def with_rank(df: DataFrame, sort_key: Column, name: str, share_ties: bool = True) -> DataFrame:
     """Sort the whole frame by ``sort_key``, and number the rows from 1 in the column ``name``.
 
@@ -35,6 +42,13 @@ def with_rank(df: DataFrame, sort_key: Column, name: str, share_ties: bool = Tru
     """
     keyed = df.withColumn("_sort_key", sort_key)
     ordering = Ordering.of(keyed, [], ["_sort_key"])
+    if share_ties and ordering.has_large_tie:
+        counts = keyed.groupBy("_sort_key").agg(F.expr("count(*) AS _rows"))
+        ranks = ordering.scan(counts, {"_before": total_before("_rows")})
+        ranked = enrich(keyed, ranks, ["_sort_key"], match_nulls=True)
+        numbered = ranked.select(*map(quoted, df.columns), (F.col("_before") + 1).alias(name))
+        return sort_stored(materialize(numbered), name)
+
     before, _ = _rows_before_slice(ordering, keyed)
     within = Window.partitionBy("_slice").orderBy("_sort_key")
     # One shuffle by ranges of slices serves both the window and the final order.

@@ -115,15 +115,15 @@ def _join_by_range(facts: DataFrame, spans: DataFrame, key: str, at: str) -> Dat
 def _merge_by_time(facts: DataFrame, spans: DataFrame, key: str, at: str) -> DataFrame:
     """Sort facts among the changes of version, and give each fact the change before it."""
     changes = _winners_at_bounds(spans.distinct(), key).selectExpr(
-        quoted(key), f"since AS {quoted(at)}", "false AS _is_fact", "struct(version) AS _change"
-    )
-    timeline = materialize(
-        facts.withColumn("_is_fact", F.lit(True)).unionByName(changes, allowMissingColumns=True)
+        quoted(key), f"since AS {quoted(at)}", "struct(version) AS _change"
     )
+    # A change has no number and so comes first. The numbers let tasks share a busy instant.
+    numbered = facts.withColumn("_fact", F.hash(*map(quoted, facts.columns)))
+    timeline = materialize(numbered.unionByName(changes, allowMissingColumns=True))
     return (
-        Ordering.of(timeline, [key], [at, "_is_fact"])
+        Ordering.of(timeline, [key], [at, "_fact"])
         .scan(timeline, {"_last_change": previous("_change")}, is_stored=True)
-        .where("_is_fact")
+        .where("_fact IS NOT NULL")
         .select(*map(quoted, facts.columns), "_last_change.version")
     )
 

@@ -75,7 +75,7 @@ def history_faults(history: DataFrame) -> DataFrame:
         F.expr("count_if(is_current) AS current_rows"),
         F.expr("count_if(price IS NULL) AS null_prices"),
     )
-    in_time = Ordering.of(rows, MENU.keys, period)
+    in_time = Ordering.of(rows, MENU.keys, period, ties_merge=True)
     periods = in_time.scan(periods, {"before": previous("struct(is_open, valid_to)")})
     # The first row of a period follows the period before it; each further one follows its twin.
     gaps = "count_if(before.valid_to < valid_from) + sum(if(valid_to < valid_from, copies - 1, 0))"

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from smeltline.operators import history
 from smeltline.operators.aggregates import latest_per_key
 from smeltline.operators.columns import with_ingest_time
+from smeltline.operators.ranking import sort_stored
 from smeltline.plans.setup import MENU_TABLE, create_layers
 from smeltline.schemas import TIMESTAMP, columns
 from smeltline.scratch import materialize
@@ -65,8 +66,8 @@ def read_history(spark: SparkSession, table: str) -> DataFrame:
 
 
 def in_history_order(versions: DataFrame) -> DataFrame:
-    """Versions by item, then by time."""
-    return versions.orderBy(*MENU.keys, "valid_from")
+    """Stored versions by item, then by time."""
+    return sort_stored(versions, *MENU.keys, "valid_from")
 
 
 def merge_into_history(

@@ -237,14 +237,15 @@ WITH RECURSIVE listings AS (
     SELECT DISTINCT cca3, country_territory AS country FROM ({TRIMMED_CENSUS})
     WHERE cca3 <> '' AND country_territory <> ''
 ),
-reached(cca3, other) AS (
-    SELECT cca3, cca3 FROM listings
+named AS (SELECT cca3, min(cca3) OVER (PARTITION BY country) AS namesake FROM listings),
+links(cca3, linked) AS (SELECT cca3, namesake FROM named UNION SELECT namesake, cca3 FROM named),
+reached(origin, cca3) AS (
+    SELECT cca3, cca3 FROM links GROUP BY cca3 HAVING min(linked) >= cca3
     UNION
-    SELECT reached.cca3, b.cca3
-    FROM reached JOIN listings a ON a.cca3 = other JOIN listings b ON b.country = a.country
+    SELECT origin, linked FROM reached JOIN links USING (cca3) WHERE linked > origin
 )
 SELECT cca3, country, group_code, count(*) OVER (PARTITION BY group_code) AS group_size
-FROM listings JOIN (SELECT cca3, min(other) AS group_code FROM reached GROUP BY 1) USING (cca3)
+FROM listings JOIN (SELECT cca3, min(origin) AS group_code FROM reached GROUP BY 1) USING (cca3)
 """
 
 RAW_CENSUS = "SELECT * FROM population_rows"

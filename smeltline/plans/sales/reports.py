@@ -79,7 +79,7 @@ def price_changes(history: DataFrame) -> DataFrame:
     )
     prices = priced.groupBy("menu_item_id", "changed_at").agg(F.expr("max(price) AS new_price"))
     return (
-        Ordering.of(priced, ["menu_item_id"], ["changed_at"])
+        Ordering.of(priced, ["menu_item_id"], ["changed_at"], ties_merge=True)
         .scan(prices, {"old_price": previous("new_price")})
         .where("old_price != new_price")
         .select("menu_item_id", "changed_at", "old_price", "new_price")
@@ -93,7 +93,12 @@ def price_change_impact(history: DataFrame, orders: DataFrame, days: int = 14) -
     lines, and the running count of lines is read off at each mark.
     """
     reach = days * _MICROSECONDS_PER_DAY
-    on_timeline = ["item_id AS menu_item_id", "unix_micros(ordered_at) AS at", "1 AS lines"]
+    on_timeline = [
+        "item_id AS menu_item_id",
+        "unix_micros(ordered_at) AS at",
+        "1 AS lines",
+        "order_details_id",
+    ]
     raw = orders.where(IS_TIMED).selectExpr(*on_timeline)
     marks = (
         price_changes(history)
@@ -105,7 +110,7 @@ def price_change_impact(history: DataFrame, orders: DataFrame, days: int = 14) -
     changed_at = F.unix_micros("changed_at")
     observed = (changed_at - reach >= first) & (changed_at + reach <= last)
     return (
-        Ordering.of(raw, ["menu_item_id"], ["at", "lines"])
+        Ordering.of(raw, ["menu_item_id"], ["at", "lines", "order_details_id"])
         .scan(timeline, {"so_far": total_before("lines")})
         .where("side IS NOT NULL")
         .groupBy("menu_item_id", "changed_at", "old_price", "new_price")

@@ -46,17 +46,27 @@ def test_no_slice_holds_much_of_a_large_key(frame, rows, small_slices):
     assert max(Counter(rows_of(sliced.select("key", "_slice"))).values()) < len(rows) / 5
 
 
-def test_rows_come_in_order_and_ties_share_a_rank(frame, small_slices):
-    values = [None if n % 7 == 0 else 5 if n % 3 == 0 else n % 200 for n in range(1_500)]
+RANKED = {
+    "small ties": [n % 200 or None for n in range(1_500)],
+    "large ties": [None if n % 7 == 0 else 5 if n % 3 == 0 else n % 200 for n in range(1_500)],
+}
+
+
+@pytest.mark.parametrize("values", RANKED.values(), ids=RANKED)
+def test_rows_come_in_order_and_ties_share_a_rank(frame, small_slices, values):
     df = frame("value int", [(value,) for value in values])
     in_order = sorted(values, key=lambda value: (value is None, value))
     expected = [(value, in_order.index(value) + 1) for value in in_order]
     assert rows_of(with_rank(df, nulls_last(F.col("value")), "rank")) == expected
 
 
-@pytest.mark.parametrize(("count", "chunks"), [(0, 3), (5, 8), (8, 8), (1_000, 7), (1_000, 1)])
-def test_chunks_are_consecutive_and_even(frame, small_slices, count, chunks):
-    rows = [(3, "copy") if n % 3 == 0 else (n * 7 % 50 or None, str(n % 4)) for n in range(count)]
+@pytest.mark.parametrize(
+    ("count", "chunks", "copy_every"),
+    [(0, 3, 3), (5, 8, 3), (8, 8, 3), (1_000, 7, 3), (1_000, 1, 3), (1_000, 7, 200)],
+)
+def test_chunks_are_consecutive_and_even(frame, small_slices, count, chunks, copy_every):
+    rows = [(n * 7 % 50 or None, str(n % 4)) for n in range(count)]
+    rows[::copy_every] = [(3, "copy")] * len(rows[::copy_every])
     in_order = sorted(rows, key=lambda row: (row[0] is None, row))
     parts = np.array_split(np.arange(count), chunks)
     expected = [(*in_order[index], chunk) for chunk, part in enumerate(parts) for index in part]

@@ -39,6 +39,22 @@ def test_a_continuing_stream_is_handed_back_running(spark, work, stream):
     assert not spark.read.parquet(folder).isEmpty()
 
 
+def test_an_aggregate_is_stored_whole(spark, work, stream):
+    totals, table = stream.groupBy().sum("id").toDF("total"), work.table("totals")
+    runner.write_aggregate(totals, table, work.path("checkpoint"))
+    assert_same_rows(spark.table(table), [(3,)])
+
+
+def test_the_joins_of_a_batch_can_adapt_to_hot_keys(work, stream):
+    seen = set()
+
+    def handle(rows, batch_id):
+        seen.add(rows.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+
+    runner.for_each_batch(stream, handle, work.path("checkpoint"))
+    assert seen == {"true"}
+
+
 def test_an_unknown_trigger_creates_nothing(spark, work, stream):
     with pytest.raises(ValueError, match="Unknown trigger"):
         runner.write_stream(stream, work.path("checkpoint"), "hourly", table=work.table("ids"))

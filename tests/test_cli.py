@@ -69,9 +69,13 @@ def test_from_order_lines_and_menus_to_revenue(house, run, tmp_path):
     run("land-extract", stored=False, orders=orders, landing=landing, scenario="schema_change")
     run("ingest-orders", landing=landing, trigger="once")
     assert_same_rows(run("build-sales").select("revenue"), [(4.0,), (6.0,)])
-    for table in ("bronze.bronze_orders", "silver.slv_order_lines"):
+    for table, lines in [
+        ("bronze.bronze_orders", 3),
+        ("silver.slv_order_lines", 2),
+        ("silver.slv_order_lines_quarantine", 1),
+    ]:
         codes = run("sql", statement=f"SELECT discount_code FROM {house.prefix}{table}")
-        assert_same_rows(codes, [(None,), ("PROMO10",)] * 3)
+        assert_same_rows(codes, [(None,), ("PROMO10",)] * lines)
 
 
 def test_from_published_lines_to_silver_events(run, tmp_path):
