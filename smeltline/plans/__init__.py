@@ -1,5 +1,5 @@
 """The jobs and reports, one package per subject.
 
-In each package, ``queries`` runs the jobs over a folder of datasets and ``sql`` states the
-expected results in DuckDB SQL for the tests.
+In each package, ``queries`` runs the jobs over a folder of datasets, ``steps`` runs single steps
+of them, and ``sql`` states the expected results in DuckDB SQL for the tests.
 """

@@ -1,5 +1,6 @@
 """The menu job: landed CSV files to a bronze snapshot, and from there into the price history."""
 
+import logging
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from smeltline.sources import readers, tables
 from smeltline.sources.datasets import MENU_ITEM, MENU_VERSION
 from smeltline.streaming import runner
 
+logger = logging.getLogger(__name__)
+
 HISTORY_TABLE = "slv_menu_items"
 HISTORY = columns(MENU_VERSION, _processed_timestamp=TIMESTAMP)
 
@@ -108,10 +111,12 @@ def follow_menu_loads(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         merged_through = tables.table_stamp(spark, table)
-        new = batch if merged_through is None else batch.where(load_time > merged_through)
-        ((latest,),) = new.agg(F.max(load_time)).collect()
+        is_new = F.lit(True) if merged_through is None else load_time > merged_through
+        latest, skipped = batch.agg(F.max(F.when(is_new, load_time)), F.count_if(~is_new)).first()
+        if skipped:
+            logger.warning("%s: skipped %d rows of loads that are not new", table, skipped)
         if latest is not None:
-            versions = materialize(versions_of_loads(new))
+            versions = materialize(versions_of_loads(batch.where(is_new)))
             merged = history.merge_versions(read_history(spark, table), versions, MENU)
             tables.overwrite_table(merged, table, stamp=latest)
 

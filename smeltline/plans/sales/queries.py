@@ -10,7 +10,7 @@ from smeltline.scratch import Workspace, materialize
 from smeltline.sources.datasets import load, load_all
 from smeltline.sources.tables import overwrite_table
 
-# Models learn from what was ordered before this time, and are judged on the rest.
+# Models learn from what was ordered before this time, and are scored on the rest.
 HOLD_OUT_FROM = datetime(2025, 3, 24, tzinfo=UTC)
 
 

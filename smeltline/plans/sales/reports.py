@@ -105,12 +105,15 @@ def price_change_impact(history: DataFrame, orders: DataFrame, days: int = 14) -
         .selectExpr("*", "explode(array(-1, 0, 1)) AS side")
         .selectExpr("*", f"unix_micros(changed_at) + side * {reach}L AS at", "0 AS lines")
     )
-    timeline = timed_lines(orders).selectExpr(*on_timeline).unionByName(marks, True)
+    lines = timed_lines(orders).selectExpr(*on_timeline)
+    timeline = lines.unionByName(marks, allowMissingColumns=True)
+    starts = history.selectExpr("menu_item_id", "unix_micros(valid_from) AS at", "0 AS lines")
+    in_time = ["at", "lines", "order_details_id"]
     first, last = (raw.agg(bound("at")).scalar() for bound in (F.min, F.max))
     changed_at = F.unix_micros("changed_at")
     observed = (changed_at - reach >= first) & (changed_at + reach <= last)
     return (
-        Ordering.of(raw, ["menu_item_id"], ["at", "lines", "order_details_id"])
+        Ordering.of(raw.unionByName(starts, allowMissingColumns=True), ["menu_item_id"], in_time)
         .scan(timeline, {"so_far": total_before("lines")})
         .where("side IS NOT NULL")
         .groupBy("menu_item_id", "changed_at", "old_price", "new_price")

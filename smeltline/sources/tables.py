@@ -21,8 +21,8 @@ from smeltline.sources import filesystem
 
 _SIDES = (".a", ".b")
 _STAMP_FILE = "_stamp"
-# What Spark leaves in a folder after a batch write and after a streaming one.
-_WRITE_MARKERS = ("_SUCCESS", "_spark_metadata")
+# What a folder holds once a plain, a stamped or a streaming write has finished.
+_WRITE_MARKERS = ("_SUCCESS", _STAMP_FILE, "_spark_metadata")
 
 
 def identifier(name: str) -> str:
@@ -113,8 +113,11 @@ def overwrite_table(
 
     first_in_use = details and details["location"].endswith(_SIDES[0])
     folder = default_folder(spark, name) + _SIDES[1 if first_in_use else 0]
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.parquet(folder, partitionBy=list(partition_by) or None)
+    (
+        df.write.option("partitionOverwriteMode", "static")
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", stamp is None)
+        .parquet(folder, mode="overwrite", partitionBy=list(partition_by) or None)
+    )
     if stamp is not None:
         filesystem.write_new_text(spark, f"{folder}/{_STAMP_FILE}", str(stamp))
 

@@ -48,7 +48,7 @@ def data_dir(data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture(scope="session")
 def larger_data_dir(data_root: Path) -> str:
-    """Datasets with enough rows to judge a model or an estimate by."""
+    """Datasets with enough rows to measure the quality of a model or an estimate."""
     return str(data_root / "sf0.01")
 
 

@@ -1,9 +1,11 @@
+from unittest.mock import Mock
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from smeltline.schemas import INT, columns
-from smeltline.sources import tables
+from smeltline.sources import filesystem, tables
 from tests.comparing import assert_same_rows
 
 IDS = columns(id=INT)
@@ -30,6 +32,18 @@ def test_a_failed_write_leaves_rows_and_stamp_as_they_were(spark, frame, work):
     assert_same_rows(spark.table(f"{work.namespace}_next_session.kept"), [(1,)])
 
 
+def test_rows_never_take_effect_without_their_stamp(spark, frame, work, monkeypatch):
+    tables.overwrite_table(frame(IDS, [(1,)]), work.table("totals"), stamp=1)
+    monkeypatch.setattr(filesystem, "write_new_text", Mock(side_effect=InterruptedError))
+    with pytest.raises(InterruptedError):
+        tables.overwrite_table(frame(IDS, [(2,)]), work.table("totals"), stamp=2)
+
+    reopened = f"{work.namespace}_next_session"
+    tables.ensure_schema(spark, reopened, work.path("tables"))
+    assert_same_rows(spark.table(f"{reopened}.totals"), [(1,)])
+    assert tables.table_stamp(spark, f"{reopened}.totals") == 1
+
+
 def test_a_merged_schema_keeps_old_columns_and_their_types(frame, work):
     name = work.table("grown")
     tables.overwrite_table(frame("id bigint, old string", [(1, "gone")]), name)
