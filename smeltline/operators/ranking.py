@@ -17,6 +17,8 @@ from smeltline.scratch import materialize
 
 def _rows_before_slice(ordering: Ordering, df: DataFrame) -> tuple[Column, int]:
     """The number of rows in the slices before a row's own, and the number in all slices."""
+    if not ordering.cuts:
+        return F.lit(0).cast("bigint"), df.count()
     sizes = dict(ordering.with_slice(df).groupBy("_slice").count().collect())
     slices = range(len(ordering.cuts) + 1)
     starts = list(itertools.accumulate((sizes.get(index, 0) for index in slices), initial=0))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from smeltline.operators.aggregates import union_all
-from smeltline.operators.payloads import parse_json
 from smeltline.plans.events import audits, bronze, live, publish, silver
 from smeltline.plans.orders.export import SCENARIOS
 from smeltline.plans.setup import RAW_EVENTS_TABLE
@@ -40,8 +39,12 @@ def _publish_and_read(messages: DataFrame, schema: StructType) -> DataFrame:
     topic = FolderTopic(scratch_folder(spark))
     topic.publish(messages)
     held = topic.read(spark).selectExpr("string(key) AS msg_key", "string(value) AS payload")
-    field_count = F.size(F.json_object_keys("payload"))
-    return parse_json(held, "payload", schema).withColumn("field_count", field_count)
+    fields = F.col("fields")
+    return held.withColumn("fields", F.from_json("payload", "map<string, string>")).select(
+        *held.columns,
+        *(fields[field.name].cast(field.dataType).alias(field.name) for field in schema),
+        F.size(fields).alias("field_count"),
+    )
 
 
 def _follow(spark: SparkSession, data_dir: str, job: Callable, *topics: str) -> DataFrame:
