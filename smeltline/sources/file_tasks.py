@@ -27,7 +27,8 @@ class Folder:
         self._filesystem, self._root = fs.FileSystem.from_uri(uri)
 
     def open(self, relative_path: str) -> pa.NativeFile:
-        return self._filesystem.open_input_stream(self._locate(relative_path), compression=None)
+        """Open a file for reading at any position."""
+        return self._filesystem.open_input_file(self._locate(relative_path))
 
     @contextmanager
     def create(self, relative_path: str) -> Iterator[pa.NativeFile]:

@@ -44,6 +44,14 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     filesystem.mkdirs(hadoop_path)
 
 
+def claim_empty_folder(spark: SparkSession, folder: str) -> str:
+    """Make a folder for new files and return its full path. One that holds anything is refused."""
+    if list_names(spark, folder):
+        raise FileExistsError(f"{folder} is not empty")
+    make_folder(spark, folder)
+    return qualify(spark, folder)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a folder of a new name in ``parent``. It alone is removed when the application ends."""
     folder = f"{parent.rstrip('/')}/{prefix}{uuid.uuid4().hex}"
@@ -78,11 +86,16 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 def write_new_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file. Readers see all of it or nothing."""
+    write_new_bytes(spark, path, text.encode())
+
+
+def write_new_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. Readers see all of it or nothing."""
     folder, name = path.rsplit("/", 1)
     filesystem, draft = _resolve(spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
     stream = filesystem.create(draft)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     if not filesystem.rename(draft, _resolve(spark, path)[1]):
