@@ -6,7 +6,8 @@ loses nothing. Each folder is new, and is removed by the time its application en
 
 import tempfile
 import uuid
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -45,10 +46,19 @@ def materialize(df: DataFrame) -> DataFrame:
 
     This cuts the lineage and tells the planner the result's real size.
     """
-    spark = df.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    return _stored(df, f"{scratch_folder(df.sparkSession)}/rows")
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like :func:`materialize` whose results last only for a block."""
+    with passing_folder(spark) as folder:
+        yield lambda df: _stored(df, f"{folder}/{uuid.uuid4().hex}")
+
+
+def _stored(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def materialize_and_measure(df: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
