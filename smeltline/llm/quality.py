@@ -33,7 +33,7 @@ MAX_TRAINING_FEATURES = 4_000_000
 # A feature needs this many training documents to get a weight.
 _MIN_DOCUMENTS = 3
 # The L1 penalties on the weight of a feature's presence, and on that of its share of the words.
-_PENALTIES = (1.5, 0.15)
+_PENALTIES = (0.75, 0.15)
 _STEPS = 80
 _FEATURES = "struct<buckets: array<int>, shares: array<float>>"
 # Words that start with a capital, and words that repeat a phrase, also count in these buckets.

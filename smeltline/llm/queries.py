@@ -25,7 +25,7 @@ END_ID = 0
 EMBEDDING_SCALE = 1024
 NEIGHBOURS = 10
 SOURCE_WEIGHTS = (5, 2, 1)
-JUNK, TOXIC, CLEAN = GRADES = (0, 1, 2)
+TOXIC, JUNK, CLEAN = range(3)
 
 
 def is_held_out() -> Column:
@@ -71,11 +71,11 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def graded_ratings(labels: DataFrame) -> DataFrame:
-    """The two flags of a label as one ``grade``: junk, well-formed but toxic, or clean."""
+    """The two flags of a label as one ``grade``: toxic, harmless junk, or clean."""
     grade = (
-        F.when(F.col("quality") == 0, JUNK)
-        .when((F.col("quality") == 1) & (F.col("toxic") == 1), TOXIC)
-        .when((F.col("quality") == 1) & (F.col("toxic") == 0), CLEAN)
+        F.when(F.expr("toxic = 1"), TOXIC)
+        .when(F.expr("toxic = 0 AND quality = 0"), JUNK)
+        .when(F.expr("toxic = 0 AND quality = 1"), CLEAN)
     )
     return labels.select("doc_id", grade.alias("grade"))
 
