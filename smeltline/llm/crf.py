@@ -47,16 +47,21 @@ class Crf:
         label_count: int,
         *,
         min_count: int = 3,
+        margin: float = 2.0,
         l2: float = 0.05,
-        steps: int = 80,
+        steps: int = 70,
     ) -> "Crf":
-        """Maximise the likelihood of the labels. Values seen under ``min_count`` times are one."""
+        """Maximise the likelihood of the labels. Values seen under ``min_count`` times are one.
+
+        Each wrong label gets a head start of ``margin``, so a long wrong span has to lose by more
+        than a short one (Gimpel and Smith, "Softmax-Margin CRFs", 2010).
+        """
         counted = (np.unique(values, return_counts=True) for values in tokens.attributes)
         vocabularies = [pa.array(values[counts >= min_count]) for values, counts in counted]
         lattice = _Lattice(tokens, vocabularies)
         shape = len(_OFFSETS), lattice.value_count, label_count
         truth = np.eye(label_count)[labels[lattice.order]]
-        true_moves = np.zeros((label_count, label_count))
+        head_starts, true_moves = margin * (1 - truth), np.zeros((label_count, label_count))
         for earlier, later in lattice.moves:
             true_moves += truth[earlier].T @ truth[later]
 
@@ -66,7 +71,7 @@ class Crf:
 
         def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
             weights, transitions = unpack(parameters)
-            scores = lattice.scores(weights)
+            scores = lattice.scores(weights) + head_starts
             log_total, chances, moves = lattice.forward_backward(scores, transitions)
             loss = log_total - np.vdot(scores, truth) - np.vdot(transitions, true_moves)
             by_weight = lattice.spread_over_weights(chances - truth)

@@ -19,7 +19,9 @@ def minimise(
     """
 
     def penalised(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        loss, gradient = objective(weights)
+        # A step that is far too long may overflow. It then fails to lower the loss, and is halved.
+        with np.errstate(all="ignore"):
+            loss, gradient = objective(weights)
         return loss + np.sum(l1 * np.abs(weights)), gradient
 
     is_penalised = np.broadcast_to(l1, start.shape) > 0
@@ -35,7 +37,7 @@ def minimise(
             trial = point + length * direction
             trial[is_penalised & (np.sign(trial) != side)] = 0
             trial_loss, trial_gradient = penalised(trial)
-            if trial_loss < loss + 1e-4 * min(slope @ (trial - point), 0):
+            if -np.inf < trial_loss < loss + 1e-4 * min(slope @ (trial - point), 0):
                 break
         else:
             break

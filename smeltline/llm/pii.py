@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from smeltline.llm import tasks
@@ -90,9 +90,12 @@ class PiiTagger:
             if not is_matched[start:end].all():
                 text = np.searchsorted(words.text_bounds, start, "right") - 1
                 offset = int(words.text_bounds[text])
-                found[text].append(Span(self.kinds[label - 1], start - offset, end - offset, False))
+                span = Span(self.kinds[label - 1], start - offset, end - offset, by_pattern=False)
+                found[text].append(_with_opening_bracket(span, texts[text]))
         order = [*KINDS, *self.kinds]
-        return [sorted(spans, key=lambda s: (s.start, order.index(s.kind), s.end)) for spans in found]
+        for spans in found:
+            spans.sort(key=lambda span: (span.start, order.index(span.kind), span.end))
+        return found
 
 
 def train_pii_tagger(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> PiiTagger:
@@ -103,7 +106,10 @@ def train_pii_tagger(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) ->
     the tagger finds the patterns alone.
     """
     rows = labelled.select(tasks.whole_text("text").alias("text"), "spans").distinct()
-    sample = rows.orderBy(F.xxhash64("text", "spans")).limit(max_rows).collect()
+    return _fit(rows.orderBy(F.xxhash64("text", "spans")).limit(max_rows).collect())
+
+
+def _fit(sample: list[Row]) -> PiiTagger:
     words = _Words.of([row.text for row in sample])
     annotations = [
         (span.kind, offset + max(span.start, 0), offset + min(span.end, len(row.text)))
@@ -119,6 +125,13 @@ def train_pii_tagger(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) ->
     return PiiTagger(tuple(kinds), Crf.train(words.tokens, labels, len(kinds) + 1))
 
 
+def _with_opening_bracket(span: Span, text: str) -> Span:
+    """The span with the bracket before it, if it closes one, as an area code does."""
+    inside = text[span.start : span.end]
+    is_open = text.endswith("(", 0, span.start) and inside.count(")") > inside.count("(")
+    return span._replace(start=span.start - is_open)
+
+
 def _masked(text: str, spans: list[Span]) -> str:
     parts, position = [], 0
     for span in spans:

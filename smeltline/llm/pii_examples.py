@@ -33,7 +33,7 @@ _PERSONAL = (
     ("phone", "Tel.|phone|Telefon:|téléphone|teléfono|mobile:", "0ddd ddddddd|0d dd dd dd dd"),
     ("name", "Mr|Mr.|Mrs.|Ms.|Dr.|Prof.|Herr|Frau|Madame|Monsieur|Señor|Señora", "W|W W|W W-W"),
     ("name", "my name is|Name:|Dear|ich heiße|je m'appelle|me llamo|Regards,", "W W|W A. W|W"),
-    ("address", "|lives at|address:", "n W Street|n W Ave\\nue|n W Roa\\d|n W W La\\ne"),
+    ("address", "|lives at|address:", r"n W Street|n W \Ave\nue|n W Roa\d|n W W La\ne"),
     ("address", "wohnt in|Adresse:|habite|dirección:", "W Straße n|n rue W|Calle W n"),
     ("birth_date", "born on|born|DOB:|geboren am|née le|nacido el", "dddd-dd-dd|dd/dd/dddd"),
     ("id_number", "|SSN", "ddd-dd-dddd"),
@@ -48,6 +48,8 @@ _HARMLESS = (
     (None, "|costs|about|total:", "$n.dd|n,ddd|n%|n W|n.dd EUR|n W W"),
     (None, "|commit|checksum|count =|value =|id:", "hhhhhhhhhh|hhhhhhhh|n|w"),
     (None, "|the|in|is|this is|by|de|von|at|see|Title:", "W W|W W W|AAA W W W|W A. W|W-W"),
+    (None, "|the|It.|The|Chapter", "W. W|W. W. W|W, W W|W: W W|W W W W W W"),
+    (None, "It.|Is.|No.|Yes.|Are.|Et.|De.|Zu.|Die.|El.", "W|W w|W W"),
     (None, "dear|my name|a token|the password|born|call|secret|phone|passport|address|road", "w w"),
 )
 # Frequent words of English, French, German and Spanish.
@@ -59,15 +61,18 @@ _COMMON_WORDS = (
 ).split()
 
 
-def example_table(spark: SparkSession, lines: int = 3000, seed: int = 0) -> DataFrame:
+def example_table(spark: SparkSession, lines: int = 4000, seed: int = 0) -> DataFrame:
     """Lines of ``text`` with the ``spans`` of personal data in them. A seed fixes the lines."""
     draw = random.Random(seed)
     return spark.createDataFrame([_line(draw) for _ in range(lines)], SCHEMA)
 
 
 def _line(draw: random.Random) -> tuple[str, list[tuple[str, int, int]]]:
-    if draw.random() < 0.15:
-        return _prose(draw, 16), []
+    if draw.random() < 0.01:
+        # A long list of capitalised words, such as a menu or an index, is not one endless name.
+        return _filled(draw, " ".join("W" * draw.randint(20, 120))), []
+    if draw.random() < 0.25:
+        return _prose(draw, 24), []
     kind, announcements, masks = draw.choice(draw.choice([_PERSONAL, _HARMLESS]))
     value = _filled(draw, draw.choice(masks.split("|")))
     opening, closing = draw.choice([("", "")] * 6 + [("", "."), ("", ","), ('"', '"')])
@@ -91,12 +96,13 @@ def _prose(draw: random.Random, most_words: int, is_plain: bool = False) -> str:
     """Common and made-up words, now and then as a heading, shouted or strewn with symbols."""
     case = str.lower if is_plain else draw.choice([str.lower] * 6 + [str.title, str.upper])
     words = []
+    odds = draw.choice([(9, 1, 1, 1)] * 3 + [(9, 1, 12, 1), (1, 1, 1, 12)])
     for _ in range(draw.randint(0, most_words)):
-        is_common = draw.random() < 0.4
-        word = draw.choice(_COMMON_WORDS) if is_common else _some(draw, string.ascii_lowercase, 1, 18)
+        made_up = _some(draw, string.ascii_lowercase, 1, draw.choice([5, 9, 24]))
+        word = draw.choice(_COMMON_WORDS) if draw.random() < 0.4 else made_up
         word = word.title() if words and words[-1].endswith(".") else case(word)
         symbols = draw.choice(["", " "]) + draw.choice("!#$%&*-/:;?|") * draw.randint(1, 3)
-        words.append(word + draw.choice([""] * 9 + [".", ",", symbols]))
+        words.append(word + draw.choices(["", ",", ".", symbols], odds)[0])
     return " ".join(words)
 
 
