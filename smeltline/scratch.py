@@ -7,7 +7,8 @@ loses nothing. Each folder is new, and is removed by the time its application en
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -17,6 +18,7 @@ from smeltline.sources import filesystem
 from smeltline.sources.tables import ensure_schema
 
 _PREFIX = "smeltline-"
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,10 +34,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new, empty folder that lasts as long as the application."""
+    """Make a new, empty folder that lasts as long as the application or :func:`scratch_scope`."""
+    if scope := _scope.get():
+        return scope.enter_context(passing_folder(spark))
     return filesystem.make_temporary_folder(spark, shared_folder(spark), _PREFIX)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Let the scratch folders that are made within a block, at any depth, last only for it."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def passing_folder(spark: SparkSession) -> AbstractContextManager[str]:
     """A new, empty folder that lasts for a block, for files that are only on their way."""
     return filesystem.temporary_folder(spark, shared_folder(spark), _PREFIX)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from smeltline.scratch import passing_folder
-from smeltline.streaming.runner import finished_batches, stream_folder
+from smeltline.streaming.runner import stream_folder
 
 # A drill's four runs see what arrived before each of these times, and at last everything.
 # The repeated time makes the second run an idle one.
@@ -95,5 +95,11 @@ def _run_until_first_write(job: Callable[..., object]) -> None:
 
 def run_of_batch(batch: str, runs: Sequence[StreamingQuery]) -> Column:
     """Which of a checkpoint's runs, counted from 1, recorded the batch id in a column."""
-    firsts = itertools.accumulate((len(finished_batches(run)) for run in runs[:-1]), initial=0)
+    firsts = itertools.accumulate(map(_next_batch, runs[:-1]), max, initial=0)
     return F.expr(" + ".join(f"int({batch} >= {first})" for first in firsts))
+
+
+def _next_batch(run: StreamingQuery) -> int:
+    """The id that follows the last batch of an ended run. An idle report has that id already."""
+    report = run.lastProgress
+    return report.batchId + ("addBatch" in report.durationMs) if report else 0

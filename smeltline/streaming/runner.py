@@ -1,16 +1,14 @@
-"""Starting streams: triggers, checkpoints, the three kinds of sink, and progress reports."""
+"""Starting and stopping streams: triggers, checkpoints and the three kinds of sink."""
 
-import time
 from collections.abc import Callable, Mapping
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.types import StructType
 
 from smeltline.operators.columns import conform
-from smeltline.session import changed_settings, default_settings, many_small_files
+from smeltline.scratch import scratch_scope
+from smeltline.session import changed_settings, many_small_files
 from smeltline.sources import filesystem, tables
 
 AVAILABLE_NOW = "availableNow"
@@ -22,17 +20,8 @@ TRIGGER_INTERVAL = "10 seconds"
 MAX_BYTES_PER_BATCH = 256 * 1024**3
 # By default Spark skips a file that was last changed a week before the newest one it has seen.
 MAX_FILE_AGE = "36500d"
-REPORTED_BATCHES = 10_000
 SMALL_STATE_PARTITIONS = 4
 
-_PROGRESS = pa.schema(
-    {
-        "batch_id": pa.int64(),
-        "input_rows": pa.int64(),
-        "durations_ms": pa.map_(pa.string(), pa.int64()),
-    }
-)
-
 
 def stream_folder(
     spark: SparkSession, folder: str, schema: StructType, file_format: str = "parquet", **options
@@ -95,13 +84,21 @@ def for_each_batch(
     handle: Callable[[DataFrame, int], None],
     checkpoint: str,
     trigger: str = AVAILABLE_NOW,
+    name: str | None = None,
 ) -> StreamingQuery:
     """Call ``handle(rows, batch_id)`` for each micro-batch, with triggers as in `write_stream`.
 
     After a crash the last batch is handed over again, so ``handle`` must be safe to repeat.
+    What it puts into scratch space is removed when it returns.
     """
     check_trigger(trigger)
-    return _run(stream.sparkSession, stream.writeStream.foreachBatch(handle), checkpoint, trigger)
+
+    def in_own_scratch(rows: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            handle(rows, batch_id)
+
+    writer = stream.writeStream.queryName(name) if name else stream.writeStream
+    return _run(stream.sparkSession, writer.foreachBatch(in_own_scratch), checkpoint, trigger)
 
 
 def write_aggregate(
@@ -129,10 +126,9 @@ def _run(
     trigger: str,
     settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
-    reports = {"spark.sql.streaming.numRecentProgressUpdates": str(REPORTED_BATCHES)}
     keeps_running = trigger == PROCESSING_TIME
     writer = writer.trigger(**{trigger: TRIGGER_INTERVAL if keeps_running else True})
-    with many_small_files(spark), default_settings(spark, reports):
+    with many_small_files(spark):
         with changed_settings(spark, settings or {}):
             query = writer.start(checkpointLocation=checkpoint)
         if not keeps_running:
@@ -140,36 +136,15 @@ def _run(
     return query
 
 
-def stop_after_rows(query: StreamingQuery, rows: int, poll_seconds: float = 0.05) -> None:
-    """Stop a running query once its finished batches have read ``rows`` rows."""
+def stop_when_caught_up(query: StreamingQuery) -> None:
+    """Stop a running query as soon as a trigger finds nothing new, or raise what it failed with."""
     try:
-        while query.isActive and sum(p.numInputRows for p in query.recentProgress) < rows:
-            time.sleep(poll_seconds)
+        query.processAllAvailable()
     finally:
         query.stop()
-    if failure := query.exception():
-        raise failure
-
 
-def finished_batches(query: StreamingQuery) -> list[StreamingQueryProgress]:
-    """A query's progress reports, less those of triggers that found nothing to do."""
-    return [report for report in query.recentProgress if "addBatch" in report.durationMs]
 
-
-def batch_progress(
-    spark: SparkSession, query: StreamingQuery, input_rows: Mapping[int, int] | None = None
-) -> DataFrame:
-    """One row per batch that a query ran: ``batch_id``, ``input_rows`` and ``durations_ms``.
-
-    Spark counts the source's rows, once per scan. A job that scans twice, or whose source's rows
-    are whole files, passes its own ``input_rows`` per batch id.
-    """
-    reports = [
-        {
-            "batch_id": report.batchId,
-            "input_rows": report.numInputRows if input_rows is None else input_rows[report.batchId],
-            "durations_ms": list(report.durationMs.items()),
-        }
-        for report in finished_batches(query)
-    ]
-    return spark.createDataFrame(pa.Table.from_pylist(reports, _PROGRESS))
+def recorded_batches(spark: SparkSession, checkpoint: str) -> int:
+    """How many batches a checkpoint has seen through. None of them will be replayed."""
+    names = filter(str.isdigit, filesystem.list_names(spark, f"{checkpoint}/commits"))
+    return max(map(int, names), default=-1) + 1

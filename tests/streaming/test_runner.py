@@ -1,8 +1,14 @@
+from functools import partial
+from pathlib import Path
+
 import pytest
 
 from smeltline.schemas import INT, columns
+from smeltline.scratch import materialize, shared_folder
 from smeltline.sources import tables
 from smeltline.streaming import runner
+from smeltline.streaming.progress import ProgressLog
+from smeltline.streaming.replay import run_of_batch
 from tests.building import forget_last_batch
 from tests.comparing import assert_same_rows
 
@@ -24,19 +30,51 @@ def test_a_drained_backlog_is_stored_once(spark, work, stream, trigger, batches)
     table, checkpoint = work.table("ids"), work.path("checkpoint")
     query = runner.write_stream(stream, checkpoint, trigger, table=table)
     assert not query.isActive
-    assert_same_rows(runner.batch_progress(spark, query).drop("durations_ms"), batches)
+    assert [(report.batchId, report.numInputRows) for report in query.recentProgress] == batches
+    assert runner.recorded_batches(spark, checkpoint) == len(batches)
     forget_last_batch(checkpoint)
     runner.write_stream(stream, checkpoint, trigger, table=table)
     assert_same_rows(spark.table(table), [(1,), (2,)])
 
 
-def test_a_continuing_stream_is_handed_back_running(spark, work, stream):
+@pytest.fixture
+def short_memory(spark, frame, work, configure):
+    """Two more files, and so more batches than Spark keeps reports of."""
+    configure({"spark.sql.streaming.numRecentProgressUpdates": "2"})
+    for number in (3, 4):
+        frame(IDS, [(number,)]).coalesce(1).write.parquet(work.path("inbox"), mode="append")
+
+
+def test_a_continuing_stream_stops_after_its_last_row(
+    spark, work, stream, short_memory, monkeypatch
+):
+    monkeypatch.setattr(runner, "TRIGGER_INTERVAL", "10 milliseconds")
     folder = work.path("ids")
     query = runner.write_stream(stream, work.path("checkpoint"), "processingTime", folder=folder)
     assert query.isActive
-    runner.stop_after_rows(query, 1)
+    runner.stop_when_caught_up(query)
     assert not query.isActive
-    assert not spark.read.parquet(folder).isEmpty()
+    assert_same_rows(spark.read.parquet(folder), [(1,), (2,), (3,), (4,)])
+
+
+def test_all_batches_are_reported_and_assigned_to_their_run(spark, work, stream, short_memory):
+    start = partial(
+        runner.for_each_batch, stream, lambda rows, _: rows.count(), work.path("at"), "availableNow"
+    )
+    busy, idle = ProgressLog(spark, start), ProgressLog(spark, start)
+    assert_same_rows(busy.batches().drop("durations_ms"), [(batch, 1) for batch in range(4)])
+    assert_same_rows(idle.batches(), [])
+    runs = spark.range(5).select(run_of_batch("id", [busy.query, idle.query, idle.query]))
+    assert_same_rows(runs, [(1,)] * 4 + [(3,)])
+
+
+def test_no_scratch_folder_outlives_its_batch(spark, work, stream):
+    shared, counts = Path(shared_folder(spark)), []
+    before = set(shared.iterdir())
+    runner.for_each_batch(
+        stream, lambda rows, _: counts.append(materialize(rows).count()), work.path("checkpoint")
+    )
+    assert counts == [1, 1] and set(shared.iterdir()) == before
 
 
 def test_an_aggregate_is_stored_whole(spark, work, stream):
