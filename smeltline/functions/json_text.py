@@ -25,20 +25,17 @@ _STRICT = {
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 _NUMBER_TOKEN = r"(-?[0-9][0-9.eE+-]*+)"
 
-# Per kind of field: the pattern of its plain values, and the variant types that count.
+# Per kind of field: the pattern of its plain values, and the JSON types that count.
 # A string keeps its opening quote, which tells an empty string from an absent one.
 _FIELD_KINDS = {
-    IntegralType: (r"(-?(?:0|[1-9][0-9]{0,17}+))", "'BIGINT'"),
-    FractionalType: (
-        r"(-?(?:0|[1-9][0-9]{0,17}+)(?:\.[0-9]{1,18}+)?)",
-        "'BIGINT', 'DECIMAL', 'DOUBLE'",
-    ),
-    StringType: (r'("(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+)"', "'STRING'"),
-    BooleanType: ("(true|false)", "'BOOLEAN'"),
+    IntegralType: (r"(-?(?:0|[1-9][0-9]{0,17}+))", ["integer"]),
+    FractionalType: (r"(-?(?:0|[1-9][0-9]{0,17}+)(?:\.[0-9]{1,18}+)?)", ["integer", "float"]),
+    StringType: (r'("(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+)"', ["string"]),
+    BooleanType: ("(true|false)", ["boolean"]),
 }
 
 
-def _field_kind(data_type: DataType) -> tuple[str, str]:
+def _field_kind(data_type: DataType) -> tuple[str, list[str]]:
     for kind, description in _FIELD_KINDS.items():
         if isinstance(data_type, kind):
             return description
@@ -72,32 +69,24 @@ def plain_token_as(tokens: str, index: int, data_type: DataType) -> Column:
 
 
 def parse_document(text: Column, data_type: str) -> Column:
-    """Parse JSON text as ``data_type``. Unpack the result with :func:`document_value`.
+    """JSON text as ``data_type``; null unless it is exactly one complete value of that type.
 
     ``from_json`` stops after the first value and overlooks what follows it. The text is therefore
-    set in a frame whose end the parser reaches only if the text is complete.
+    set in a frame, once in an array and once in an object, so that a surplus bracket of either
+    kind breaks one of the two. The frame ends in the text's digest, which the text cannot hold, so
+    it cannot end the frame early either.
     """
-    framed = F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}'))
-    frame_type = f"values array<{data_type}>, complete boolean, damage string"
-    return F.from_json(framed, frame_type, _STRICT)
+    frame_type = f"values array<{data_type}>, digest string, damage string"
 
+    def parse(body: Column, digest: Column) -> Column:
+        parts = ['{"values":[', body, '],"again":', body, ',"digest":"', digest, '"}']
+        frames = F.filter(
+            F.array(F.from_json(F.concat(*map(F.lit, parts)), frame_type, _STRICT)),
+            lambda frame: (frame["digest"] == digest) & frame["damage"].isNull(),
+        )
+        return F.get(F.get(frames, 0)["values"], 0)
 
-def document_value(column: str) -> Column:
-    """The value of a parsed document; null unless it was exactly one value of the asked type."""
-    frame = quoted(column)
-    return F.expr(f"""CASE
-        WHEN {frame}.complete AND {frame}.damage IS NULL AND size({frame}.values) = 1
-        THEN {frame}.values[0]
-    END""")
-
-
-def variant_as(column: str, data_type: DataType) -> Column:
-    """A variant's value if JSON wrote it as that type, else null: ``"7"`` and 7.0 are not 7."""
-    value, (_, fitting) = quoted(column), _field_kind(data_type)
-    return F.expr(f"""CASE
-        WHEN substring_index(schema_of_variant({value}), '(', 1) IN ({fitting})
-        THEN try_cast({value} AS {data_type.simpleString()})
-    END""")
+    return F.get(F.transform(F.array(text), lambda body: parse(body, F.sha2(body, 256))), 0)
 
 
 def fields_as_written(text: Column, names: Sequence[str]) -> Column:
@@ -128,6 +117,20 @@ def marked_value_type(column: str) -> Column:
     END""")
 
 
+def marked_value_text(column: str) -> Column:
+    """Such a value without the marks: a string's content, or else JSON text."""
+    value = F.col(quoted(column))
+    unmarked = F.regexp_replace(value, f'"s{_STRING_TOKEN[1:]}', '"$1"')
+    return F.when(value.startswith("s"), F.substr(value, F.lit(2))).otherwise(unmarked)
+
+
+def marked_value_as(column: str, data_type: DataType) -> Column:
+    """Such a value if JSON wrote it as that type, else null: ``"7"`` and 7.0 are not 7."""
+    _, json_types = _field_kind(data_type)
+    text = F.substr(F.col(quoted(column)), F.lit(2 if isinstance(data_type, StringType) else 1))
+    return F.when(marked_value_type(column).isin(json_types), text.try_cast(data_type))
+
+
 def finite(column: str) -> Column:
     """A double, or null in place of NaN and the infinities, which JSON cannot express."""
     number = quoted(column)

@@ -7,7 +7,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 from smeltline.functions import json_text
 from smeltline.functions.names import quoted
 from smeltline.operators.columns import select_once
-from smeltline.schemas import DOUBLE
 
 
 def _utf8_text(column: str) -> Column:
@@ -24,34 +23,35 @@ def parse_json(
     ``lenient_text`` a text field takes any value as it was written.
     """
     text = _utf8_text(column)
-    as_variants = ", ".join(f"{quoted(name)}: variant" for name in schema.names)
+    marked = ", ".join(f"{quoted('s' + name)}: string" for name in schema.names)
     lenient = [f.name for f in schema if lenient_text and isinstance(f.dataType, StringType)]
     # Only the payloads that are not plain reach the parser.
     irregular = F.when(F.expr("_tokens[0] = ''"), text)
-    parsed = {"_document": json_text.parse_document(irregular, f"struct<{as_variants}>")}
+    parsed = {
+        "_object": json_text.parse_document(json_text.mark_strings(irregular), f"struct<{marked}>")
+    }
     if lenient:
         parsed["_written"] = json_text.fields_as_written(irregular, lenient)
-    variants = (
+    values = (
         df.withColumn("_tokens", json_text.split_plain_object(text, schema))
         .withColumns(parsed)
-        .withColumn("_object", json_text.document_value("_document"))
-        .select("*", "_object.*")
+        .withColumns({name: F.col("_object")[f"s{name}"] for name in schema.names})
     )
 
     def typed(index: int, field: StructField) -> Column:
         readings = [
             json_text.plain_token_as("_tokens", index, field.dataType),
-            json_text.variant_as(field.name, field.dataType),
+            json_text.marked_value_as(field.name, field.dataType),
         ]
         if field.name in lenient:
-            is_number = json_text.variant_as(field.name, DOUBLE).isNotNull()
-            other = F.col(quoted(field.name)).try_cast("string")
+            is_number = json_text.marked_value_type(field.name).isin("integer", "float")
+            other = json_text.marked_value_text(field.name)
             readings.append(F.when(is_number, F.col("_written")[field.name]).otherwise(other))
         return F.coalesce(*readings).alias(field.name)
 
     is_object = F.expr("_tokens[0] <=> '{' OR _object IS NOT NULL AS is_object")
     fields = [typed(index, field) for index, field in enumerate(schema)]
-    return select_once(variants, [is_object, *fields], keep=df.columns)
+    return select_once(values, [is_object, *fields], keep=df.columns)
 
 
 def explode_json_fields(df: DataFrame, column: str) -> DataFrame:
@@ -62,8 +62,8 @@ def explode_json_fields(df: DataFrame, column: str) -> DataFrame:
     """
     others = [name for name in df.columns if name != column]
     marked = json_text.mark_strings(_utf8_text(column))
-    parsed = df.withColumn("_document", json_text.parse_document(marked, "map<string, string>"))
-    objects = select_once(parsed, [json_text.document_value("_document").alias("_object")], others)
+    parsed = json_text.parse_document(marked, "map<string, string>")
+    objects = select_once(df, [parsed.alias("_object")], others)
     return (
         objects.selectExpr("*", "explode(array_distinct(map_keys(_object))) AS _key")
         .selectExpr("*", "_object[_key] AS _value")

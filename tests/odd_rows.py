@@ -27,6 +27,7 @@ _ORDER_FILES = {
     "odd/mistyped.csv": f"{_HEADER}\n900005,7.5,2025-02-30 10:00:00,n/a\n{2**64}, 8,2025,+1001\n",
     "odd/quoted.csv": f'{_HEADER},discount_code\n"900006",8,,1001," A, ""B"" "\n'
     '900007,8,,1001,""\n',
+    "odd/order_details.csv": f"{_HEADER}\n{BIG},1,,1001\n900001,1,,1001\n900008,1,,1001\n,1,,1\n",
     "odd/names.csv": "order_id,Order_Id,a.b c,order_id,_source_file\n9,10,1.5,11,x\n",
 }
 
@@ -55,6 +56,18 @@ _PAYLOADS = [
     event(BIG, ITEM, at(hours=11, microseconds=1), item_name='A "b"\n', price=1e2),
     event(-3, ITEM, at(-20), item_name=None, price=None, extra={"order_id": 1, "list": []}),
     b'\n{ "event_timestamp" : "2025-03-01T10:00:05Z", "item_id" : 1001, "Order_Id" : 1 }\n',
+    event(1, 1001, at()) + b'],"x":[1',
+    event(1, 1001, at()) + b'],"complete":true} junk',
+    event(1, 1001, at()) + b'},"x":{"y":1',
+    event(8, 1001, at(), discount_code="?").replace(b'"?"', b'{"a":1,"a":2}'),
+    event(str(BIG), f"00{ITEM}", at(hours=10), discount_code="OF THE COPY"),
+    event(-9.0, 1e3, 0, discount_code="MENDED"),
+    event(float(2**53), 1001, at()),
+    event(7.5, 1001, at()),
+    event(" 7", "-7", at()),
+    event(7, 1001, 10**10),
+    event(7, 1001, 1740787200.0),
+    event(7, 1001, "1740787200"),
 ]
 _MESSAGES = [
     (None, payload, "odd", 0, 2**40 + index**2, at(hours=13, microseconds=index % 2), 1)
@@ -136,6 +149,7 @@ ODD_ROWS = {
             "odd/object.json": '{"alpha3Code": "ODDFIL"}',
             "odd/cut.json": '[{"alpha3Code": "ODDFIL"}, {"alpha3',
             "odd/two.json": '[{"alpha3Code": "ODDFIL"}] [{"alpha3Code": "ODDFIL"}]',
+            "odd/reopened.json": '[{"alpha3Code": "ODDFIL"}]],"x":[1',
             "odd/sparse.json": '[{}, {"alpha3Code": "ODDFIL", "Name": 1, "name": "\\u00d6dd",'
             ' "currencies": [null, {"code": "ODD", "rate": 2}]}]',
         }

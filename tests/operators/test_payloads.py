@@ -15,8 +15,10 @@ USUAL = {
     "price": ["7.50", "3", "1e2", "0.1"],
     "paid": ["true", "false"],
 }
-MISTYPED = ["null", '"7"', "7.0", str(2**63), "[1]", '{"id": 1}']
+MISTYPED = ["null", '"7"', "7.0", str(2**63), "[1]", '{"id": 1}', '{"a": 1, "a": 2}']
 MALFORMED = ["007", "1.", "NaN", "'a'", '"\t"', r'"\x"', r'"\u12"']
+# What could close a document that the payload is set in, and open it again.
+TAILS = ['],"x":[1', '],"values":[{}', '],"digest":""} junk', ',"x":1', '},"x":{"y":1', ",{}"]
 
 
 def made_up_payload(chance: random.Random) -> str:
@@ -31,6 +33,7 @@ def made_up_payload(chance: random.Random) -> str:
     ]
     text = "{" + chance.choice([",", ", "]).join(members) + "}"
     spoilt = [text[:-1], text + "}", text[:-1] + ",}", text.replace(",", " ", 1), f"[{text}]"]
+    spoilt += [text + tail for tail in TAILS]
     return chance.choice(spoilt) if chance.random() < 0.2 else text
 
 
