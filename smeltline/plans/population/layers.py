@@ -44,9 +44,10 @@ def _replace(rows: DataFrame, namespace: str, table: str) -> DataFrame:
 
 def load_census(spark: SparkSession, folder: str, namespace: str) -> int:
     """Replace the raw census table with the CSV files in ``folder``; return its row count."""
+    tables.ensure_schema(spark, namespace)
     with many_small_files(spark):
-        table = _replace(readers.read_csv(spark, folder, CENSUS_ROW), namespace, CENSUS_TABLE)
-    count = table.count()
+        rows = readers.read_csv(spark, folder, CENSUS_ROW)
+        count = tables.overwrite_and_count(rows, f"{namespace}.{CENSUS_TABLE}")
     logger.info("%s: loaded %d rows", CENSUS_TABLE, count)
     return count
 
@@ -56,12 +57,13 @@ def load_directory(spark: SparkSession, folder: str, namespace: str) -> int:
 
     Files that are not one JSON array are listed in a table of their own.
     """
+    tables.ensure_schema(spark, namespace)
     with many_small_files(spark):
         records, rejected = readers.read_json_arrays(spark, folder, RESPONSE_FIELDS)
-        skipped = _replace(rejected, namespace, REJECTED_FILES_TABLE).count()
+        skipped = tables.overwrite_and_count(rejected, f"{namespace}.{REJECTED_FILES_TABLE}")
     if skipped:
         logger.warning("%d files are not a JSON array; see %s", skipped, REJECTED_FILES_TABLE)
-    count = _replace(records, namespace, DIRECTORY_TABLE).count()
+    count = tables.overwrite_and_count(records, f"{namespace}.{DIRECTORY_TABLE}")
     logger.info("%s: loaded %d rows", DIRECTORY_TABLE, count)
     return count
 

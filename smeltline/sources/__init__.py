@@ -1 +1,8 @@
 """Reading and writing files, tables and message topics."""
+
+from pyspark import cloudpickle
+
+from smeltline.sources import file_tasks
+
+# The task code travels with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(file_tasks)

@@ -1,4 +1,4 @@
-"""The part of writing named files that runs inside tasks.
+"""The part of listing and writing named files that runs inside tasks.
 
 Spark's writers choose their own file names. Where a name is part of the interface, tasks write
 through Arrow's file systems instead. A retried task simply writes its files again.
@@ -40,12 +40,39 @@ class Folder:
             yield stream
         self._filesystem.move(draft, path)
 
+    def entries(self, subfolder: str | None, recursive: bool) -> Iterator[tuple[str, fs.FileInfo]]:
+        """The relative path and the details of each file and folder that Spark would not hide."""
+        start = self._locate(subfolder) if subfolder else self._root
+        for info in self._filesystem.get_file_info(fs.FileSelector(start, recursive=recursive)):
+            if _is_visible(path := info.path[len(self._root) :].lstrip("/")):
+                yield path, info
+
     def _locate(self, relative_path: str) -> str:
-        if any(not part or part.startswith((".", "_")) for part in relative_path.split("/")):
+        if not _is_visible(relative_path):
             raise ValueError(f"{relative_path!r} leaves the folder or would be hidden from Spark")
         return f"{self._root}/{relative_path}"
 
 
+def _is_visible(relative_path: str) -> bool:
+    return all(part and not part.startswith((".", "_")) for part in relative_path.split("/"))
+
+
+def find_empty_files(
+    folder: str, recursive: bool, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Replace each ``file_path`` that ``is_folder`` by the folders and the empty files in it."""
+    root = Folder(folder)
+    for batch in batches:
+        yield batch.filter(pc.invert(batch["is_folder"]))
+        for subfolder in batch["file_path"].filter(batch["is_folder"]).to_pylist():
+            found = [
+                {"file_path": path, "is_folder": not info.is_file}
+                for path, info in root.entries(subfolder, recursive)
+                if not info.size
+            ]
+            yield pa.RecordBatch.from_pylist(found, batch.schema)
+
+
 def _file_count(count: int) -> pa.RecordBatch:
     return pa.record_batch({"files": pa.array([count], pa.int64())})
 

@@ -5,7 +5,6 @@ import io
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +13,6 @@ from smeltline.functions.names import quoted
 from smeltline.sources import file_tasks, filesystem
 from smeltline.sources.readers import list_files
 
-# The task code travels with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(file_tasks)
-
 
 def _run(task: Callable, rows: DataFrame) -> int:
     counts = rows.mapInArrow(task, "files bigint")
@@ -45,23 +41,24 @@ def header_line(names: Sequence[str]) -> str:
     return line.getvalue()
 
 
-def write_csv_files(df: DataFrame, folder: str, file_key: str, file_path: Column) -> int:
+def write_csv_files(
+    df: DataFrame, folder: str, file_key: str, file_path: Column, is_grouped: bool = False
+) -> int:
     """Write one headed CSV file per value of the column ``file_key``; return the file count.
 
     ``file_path`` computes the file's relative path from that value. The file holds the other
     columns, and replaces any file of its name. Rows are streamed, so a file need not fit memory,
     but one task writes it: for groups of uneven size, use :func:`write_csv_batches`.
+    ``is_grouped`` says that each file's rows already follow each other in one partition.
     """
     target = filesystem.qualify(df.sparkSession, folder)
     filesystem.make_folder(df.sparkSession, target)
     names = [name for name in df.columns if name != file_key]
     fields = [quoted(name) for name in names]
+    if not is_grouped:
+        df = df.repartition(file_key).sortWithinPartitions(file_key, *map(F.asc_nulls_last, fields))
     line = F.concat(format_record(fields), F.lit("\n"))
-    lines = (
-        df.repartition(file_key)
-        .sortWithinPartitions(file_key, *map(F.asc_nulls_last, fields))
-        .select(file_path.alias("file_path"), line.alias("line"))
-    )
+    lines = df.select(file_path.alias("file_path"), line.alias("line"))
     return _run(partial(file_tasks.write_lines, target, header_line(names)), lines)
 
 

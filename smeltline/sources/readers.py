@@ -1,6 +1,7 @@
 """Batch readers for folders of landed CSV and JSON files, nested to any depth."""
 
-import pyarrow as pa
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
@@ -9,9 +10,10 @@ from smeltline.functions import json_text
 from smeltline.functions.names import storable_name
 from smeltline.functions.parsing import inferred_type
 from smeltline.operators.columns import cast_columns
+from smeltline.operators.partitioning import cores
 from smeltline.schemas import STRING, columns, types_of
 from smeltline.scratch import scratch_folder
-from smeltline.sources import filesystem
+from smeltline.sources import file_tasks, filesystem
 
 
 def _nested(spark: SparkSession) -> DataFrameReader:
@@ -36,10 +38,20 @@ def with_file_lineage(
     return df.withColumn(name_column, name) if name_column else df
 
 
+def whole_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row for each file that is not empty, with its bytes as ``content``."""
+    return _nested(spark).format("binaryFile").load(folder)
+
+
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ``line`` of each text file, with the file's relative ``file_path``."""
+    lines = with_file_lineage(_nested(spark).text(folder), folder, "file_path")
+    return lines.withColumnRenamed("value", "line")
+
+
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The relative ``file_path`` of each file that is not empty. No file is opened."""
-    files = _nested(spark).format("binaryFile").load(folder)
-    return files.select(relative_path(spark, folder).alias("file_path"))
+    return whole_files(spark, folder).select(relative_path(spark, folder).alias("file_path"))
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
@@ -67,16 +79,15 @@ def read_json_arrays(
     cut-off download or an error page. Those give no rows at all. The schema comes from all
     objects, except that the ``expected`` fields are always there, with their declared types.
     """
-    documents = _nested(spark).format("binaryFile").load(folder)
+    documents = whole_files(spark, folder)
     text = F.ltrim(F.col("content").cast("string"), F.lit("\N{BYTE ORDER MARK}"))
     staging = f"{scratch_folder(spark)}/lines"
     # An array cannot be split between tasks, so its objects are first rewritten one to a line.
     (
         documents.select(
             relative_path(spark, folder).alias("file_path"),
-            json_text.parse_document(text, "array<string>").alias("document"),
+            json_text.parse_document(text, "array<string>").alias("elements"),
         )
-        .select("file_path", json_text.document_value("document").alias("elements"))
         .selectExpr(
             "if(elements IS NULL, 'rejected', 'object') AS kind",
             "explode(coalesce(filter(elements, e -> startswith(e, '{')), array(file_path))) value",
@@ -95,11 +106,18 @@ def read_json_arrays(
 
 
 def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Files of no bytes, which Spark lists but never scans."""
-    listed = _nested(spark).format("binaryFile").load(folder).inputFiles()
-    paths = spark.createDataFrame(pa.table({"uri": pa.array(listed, pa.string())}))
-    everything = paths.select(relative_path(spark, folder, "uri").alias("file_path"))
-    return everything.join(list_files(spark, folder), "file_path", "left_anti")
+    """Files of no bytes, which Spark never scans. Tasks share the subfolders to look in."""
+    find = partial(file_tasks.find_empty_files, filesystem.qualify(spark, folder))
+    entry = "file_path string, is_folder boolean"
+    return (
+        spark.range(0, 1, 1, 1)
+        .selectExpr("'' AS file_path", "true AS is_folder")
+        .mapInArrow(partial(find, False), entry)
+        .repartition(cores(spark), "file_path")
+        .mapInArrow(partial(find, True), entry)
+        .where("NOT is_folder")
+        .select("file_path")
+    )
 
 
 def _infer_json_schema(spark: SparkSession, folder: str) -> StructType:

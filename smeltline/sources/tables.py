@@ -8,11 +8,13 @@ has one writer at a time.
 """
 
 import json
+import uuid
 from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from smeltline.functions.names import quoted, quoted_list, string_literal
@@ -102,6 +104,9 @@ def overwrite_table(
     With ``schema="merge"`` the old columns keep their order and types, and are null where ``df``
     lacks them; new columns follow. ``stamp`` is stored with the rows, so that an incremental job
     can learn from :func:`table_stamp` how far the table has got.
+
+    Readers see the old rows or the new ones. Only if the table is partitioned, or loses or retypes
+    a column, is its name unknown between two catalog calls.
     """
     if schema not in ("replace", "merge"):
         raise ValueError(f"schema must be 'replace' or 'merge', not {schema!r}")
@@ -121,20 +126,32 @@ def overwrite_table(
     if stamp is not None:
         filesystem.write_new_text(spark, f"{folder}/{_STAMP_FILE}", str(stamp))
 
-    same_layout = (
-        details
-        and not (partition_by or details.get("partition_columns"))
-        and old_schema.simpleString() == df.schema.simpleString()
-    )
-    if same_layout:
+    old_columns = old_schema and StructType(df.schema.fields[: len(old_schema)])
+    if not details:
+        _create_table(spark, name, folder, df.schema, partition_by)
+    elif (
+        not (partition_by or details.get("partition_columns"))
+        and old_columns.simpleString() == old_schema.simpleString()
+    ):
+        if len(df.schema) > len(old_schema):
+            register_table(spark, name, folder, df.schema)
         spark.sql(f"ALTER TABLE {identifier(name)} SET LOCATION {string_literal(folder)}")
     else:
-        if details:
-            spark.sql(f"DROP TABLE {identifier(name)}")
-        _create_table(spark, name, folder, df.schema, partition_by)
+        # The catalog cannot change such a table in place, so a finished successor takes its name.
+        successor = f"{name}_{uuid.uuid4().hex}"
+        _create_table(spark, successor, folder, df.schema, partition_by)
+        spark.sql(f"DROP TABLE {identifier(name)}")
+        spark.sql(f"ALTER TABLE {identifier(successor)} RENAME TO {identifier(name)}")
     return spark.table(identifier(name))
 
 
+def overwrite_and_count(df: DataFrame, name: str) -> int:
+    """Replace all rows of a table, and return their number as counted during the write."""
+    written = Observation()
+    overwrite_table(df.observe(written, F.expr("count(*) AS rows")), name)
+    return written.get["rows"]
+
+
 def append_table(df: DataFrame, name: str) -> None:
     """Add rows to a table, matching columns by name. Columns that ``df`` lacks are null."""
     spark = df.sparkSession

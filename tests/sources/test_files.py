@@ -53,17 +53,19 @@ def test_no_file_lands_where_it_would_not_be_read(frame, tmp_path, path):
 
 
 def test_json_columns_come_from_all_records(spark, tmp_path):
-    # Made-up responses, two of them damaged.
+    # Made-up responses, three of them damaged.
     files = {
         "a.json": '\ufeff[{"code": 1, "area": {"km2": 5}},\n {"Code": "x"}]',
         "cut.json": '[{"code": "lost", "never": 1}, {"co',
         "empty.json": "",
+        "a b/deep/empty.json": "",
+        "a b/_SUCCESS": "",
     }
     folder = write_files(tmp_path, files)
     records, rejected = readers.read_json_arrays(spark, folder, columns(code=STRING, name=STRING))
     assert records.columns == ["code", "name", "Code_2", "area"]
     assert_same_rows(records, [("1", None, None, {"km2": 5}), (None, None, "x", None)])
-    assert_same_rows(rejected, [("cut.json",), ("empty.json",)])
+    assert_same_rows(rejected, [("cut.json",), ("empty.json",), ("a b/deep/empty.json",)])
 
 
 def test_an_empty_folder_gives_no_rows(spark, tmp_path):

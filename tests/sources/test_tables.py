@@ -54,6 +54,14 @@ def test_a_merged_schema_keeps_old_columns_and_their_types(frame, work):
     assert tables.overwrite_table(frame(IDS, []), name).dtypes == [("id", "int")]
 
 
+def test_a_table_that_gains_a_column_never_leaves_the_catalog(spark, frame, work):
+    name = work.table("grown")
+    tables.overwrite_table(frame(IDS, [(1,)]), name)
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('team' = 'kitchen')")
+    assert_same_rows(tables.overwrite_table(frame("id int, size int", [(2, 5)]), name), [(2, 5)])
+    assert_same_rows(spark.sql(f"SHOW TBLPROPERTIES {name} ('team')"), [("team", "kitchen")])
+
+
 def test_overwriting_an_external_table_spares_its_folder(spark, frame, work):
     name, folder = work.table("external"), work.path("elsewhere")
     frame(IDS, [(1,)]).write.parquet(folder)
