@@ -15,12 +15,10 @@ from smeltline.functions import csv_text
 from smeltline.functions.names import quoted, storable_name
 from smeltline.functions.parsing import inferred_type, parse_text
 from smeltline.operators.columns import select_once
-from smeltline.operators.partitioning import cores, spread
+from smeltline.operators.partitioning import spread
 from smeltline.schemas import STRING, columns
 
 LINES_PER_BLOCK = 5_000
-# A file beyond this size is long: its lines are shared between tasks.
-LONG_FILE_BYTES = 8 * 1024 * 1024
 MAX_COLUMNS = 2_000
 
 
@@ -38,14 +36,12 @@ def line_blocks(files: DataFrame) -> DataFrame:
     )
 
 
-def split_files(files: DataFrame, long_file_bytes: int = LONG_FILE_BYTES) -> DataFrame:
+def split_files(files: DataFrame) -> DataFrame:
     """Replace each file's ``content`` by its ``header`` and blocks of record ``lines``.
 
-    The blocks of long files are dealt out over the cluster. Short files stay where they are read.
+    Where there are too few files to occupy the cluster, their blocks are dealt out over it.
     """
-    is_long = F.octet_length("content") > long_file_bytes
-    short, long = (line_blocks(with_header(files.where(kind))) for kind in (~is_long, is_long))
-    return spread(short).union(long.repartition(cores(files.sparkSession)))
+    return spread(line_blocks(with_header(files)))
 
 
 def explode_lines(blocks: DataFrame, keep_empty: bool = False) -> DataFrame:
@@ -77,10 +73,21 @@ def add_header_fields(
 def header_positions(names: Sequence[str]) -> Column:
     """Where each of the names stands in ``header``, from 0; -1 if it is not there."""
     fields = csv_text.split_fields("header")
-    positions = F.transform(F.lit(list(names)), lambda name: F.array_position(fields, name) - 1)
+    positions = F.transform(_texts(names), lambda name: F.array_position(fields, name) - 1)
     return positions.cast("array<int>")
 
 
+def is_a_record(expected_names: Sequence[str]) -> Column:
+    """Whether ``header`` is really a record: it has a number, and none of the names expected."""
+    fields = csv_text.split_fields("header")
+    has_number = F.exists(fields, lambda field: field.rlike(r"^-?[0-9]+(\.[0-9]*)?$"))
+    return has_number & ~F.arrays_overlap(fields, _texts(expected_names)) & bool(expected_names)
+
+
+def _texts(names: Sequence[str]) -> Column:
+    return F.lit(list(names)).cast("array<string>")
+
+
 def bind_fields(
     records: DataFrame, schema: StructType, keep: Sequence[str], damaged: str | None = None
 ) -> DataFrame:
@@ -105,7 +112,7 @@ def bind_fields(
     )
     fields = [F.expr(f"{t}_typed AS {quoted(name)}") for t, name in zip(texts, schema.names)]
     if damaged:
-        bound = " + ".join(f"int({text}_typed IS NOT NULL)" for text in texts)
+        bound = " + ".join(f"int({text}_typed IS NOT NULL)" for text in texts) or "0"
         lost_a_field = f"size(array_remove(_fields, '')) > {bound}"
         fields.append(F.expr(f"if({lost_a_field}, line, NULL) AS {quoted(damaged)}"))
     return select_once(typed, fields, keep)

@@ -18,7 +18,7 @@ from smeltline.operators.columns import select_once
 from smeltline.operators.joins import enrich
 from smeltline.operators.partitioning import cached
 from smeltline.schemas import BIGINT, BINARY, STRING, TIMESTAMP, columns
-from smeltline.sources.readers import relative_path
+from smeltline.sources.readers import relative_path, whole_files
 from smeltline.streaming.runner import stream_folder
 
 _WHOLE_FILE = columns(path=STRING, modificationTime=TIMESTAMP, length=BIGINT, content=BINARY)
@@ -34,10 +34,19 @@ def stream_files(
     files = stream_folder(
         spark, folder, _WHOLE_FILE, "binaryFile", maxFilesPerTrigger=max_files_per_batch
     )
+    return _by_size(files, folder, long_file_bytes)
+
+
+def read_files(spark: SparkSession, folder: str, long_file_bytes: int) -> DataFrame:
+    """Like :func:`stream_files`, for all files that the folder holds now."""
+    return _by_size(whole_files(spark, folder), folder, long_file_bytes)
+
+
+def _by_size(files: DataFrame, folder: str, long_file_bytes: int) -> DataFrame:
     # Filters on these two columns prune the listing, so each file is opened by one side at most.
     size, name = F.col("_metadata.file_size"), F.col("_metadata.file_name")
     is_short = (size <= long_file_bytes) & ~name.rlike(_COMPRESSED)
-    listed = [relative_path(spark, folder).alias("file_path"), F.expr(_ARRIVAL)]
+    listed = [relative_path(files.sparkSession, folder).alias("file_path"), F.expr(_ARRIVAL)]
     short = files.where(is_short).select(*listed, F.col("content").cast("string"))
     return short.unionByName(files.where(~is_short).select(*listed), allowMissingColumns=True)
 
@@ -51,8 +60,8 @@ class FileBatch:
     long_files: DataFrame | None = None
     long_lines: DataFrame | None = None
 
-    def records(self, names: Sequence[str]) -> DataFrame:
-        """The record lines of the files that have any of ``names``, ready for binding.
+    def records(self, names: Sequence[str], of_all_files: bool = True) -> DataFrame:
+        """The record lines of all files, or of those that have any of ``names``, ready for binding.
 
         Each has its file's ``file_path``, ``file_name``, ``landed_at`` and ``header``, and the
         ``positions`` of the names in that header.
@@ -63,7 +72,8 @@ class FileBatch:
                 F.expr("substring_index(file_path, '/', -1) AS file_name"),
                 csv_records.header_positions(names).alias("positions"),
             ]
-            return select_once(files, details, files.columns).where("array_max(positions) >= 0")
+            detailed = select_once(files, details, files.columns)
+            return detailed if of_all_files else detailed.where("array_max(positions) >= 0")
 
         blocks = csv_records.line_blocks(located(self.short_files))
         short = csv_records.explode_lines(blocks).select(*_RECORD)
@@ -76,7 +86,7 @@ class FileBatch:
 
 @contextmanager
 def open_batch(batch: DataFrame, folder: str) -> Iterator[FileBatch]:
-    """Find the headers of a micro-batch's files, and keep them for the length of the block."""
+    """Find the headers of a batch of files, and keep them for the length of the block."""
     files = csv_records.with_header(batch)
     short_files = files.where("header IS NOT NULL")
     summaries = files.select(
@@ -86,7 +96,7 @@ def open_batch(batch: DataFrame, folder: str) -> Iterator[FileBatch]:
     with ExitStack() as stack:
         stack.enter_context(cached(summaries))
         headers = summaries.select("header").dropna()
-        # No more names than the batch has files, which Spark has listed already.
+        # Spark's line reader needs these names on the driver, which has listed them already.
         paths = [path for (path,) in summaries.select("long_path").dropna().collect()]
         if not paths:
             yield FileBatch(headers, short_files)

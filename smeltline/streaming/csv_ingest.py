@@ -10,6 +10,7 @@ import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,13 +19,19 @@ from pyspark.sql.types import DataType, StructType
 
 from smeltline.operators import csv_records
 from smeltline.operators.columns import with_ingest_time
+from smeltline.operators.joins import enrich
 from smeltline.schemas import STRING, TIMESTAMP, columns
+from smeltline.session import many_small_files
 from smeltline.sources import filesystem
 from smeltline.streaming import csv_files, runner
 from smeltline.streaming.batch_tables import BATCH, BatchTable
+from smeltline.streaming.progress import ProgressLog
 
 logger = logging.getLogger(__name__)
 
+# A file beyond this size is long: its lines are shared between tasks.
+LONG_FILE_BYTES = 8 * 1024 * 1024
+
 LINEAGE = columns(
     _ingest_timestamp=TIMESTAMP,
     _source_file=STRING,
@@ -45,13 +52,16 @@ _FROM_FILE = {
 class IngestRun:
     """One start of an ingestion: its query, and the records that each of its batches stored."""
 
-    spark: SparkSession
-    query: StreamingQuery
+    log: ProgressLog
     records: Mapping[int, int]
 
+    @property
+    def query(self) -> StreamingQuery:
+        return self.log.query
+
     def progress(self) -> DataFrame:
         """Batch id, input rows and durations of every batch so far."""
-        return runner.batch_progress(self.spark, self.query, self.records)
+        return self.log.batches(self.records)
 
 
 @dataclass(frozen=True)
@@ -59,8 +69,12 @@ class CsvIngestion:
     """Appends the CSV files under ``landing`` to the Parquet ``folder``, registered as ``table``.
 
     ``declared`` gives the types of known header names. Any other column gets the first type that
-    fits all its values in the batch that brings it, and keeps that type. A record with a field
-    that cannot be stored is also kept whole, in ``_damaged_record``.
+    fits its values in all files landed by then, however they fall into batches, and keeps that
+    type. A record with a field that cannot be stored is also kept whole, in ``_damaged_record``.
+    So are the records of a file that has lost its header, whose first line adds no columns.
+
+    A file counts as landed when it was last changed. Copying files resets that time, so
+    ``arrivals`` may list the true ``landed_at`` of each ``file_path``.
     """
 
     spark: SparkSession
@@ -70,7 +84,8 @@ class CsvIngestion:
     checkpoint: str
     declared: Mapping[str, DataType] = field(default_factory=dict)
     max_files_per_batch: int = 100_000
-    long_file_bytes: int = csv_records.LONG_FILE_BYTES
+    long_file_bytes: int = LONG_FILE_BYTES
+    arrivals: DataFrame | None = None
 
     def run(
         self,
@@ -96,13 +111,17 @@ class CsvIngestion:
             if after_write:
                 after_write(batch_id)
 
-        query = runner.for_each_batch(files, handle, self.checkpoint, trigger)
-        return IngestRun(self.spark, query, records)
+        start = partial(runner.for_each_batch, files, handle, self.checkpoint, trigger)
+        return IngestRun(ProgressLog(self.spark, start), records)
 
     def register(self) -> None:
         """Make the table known to the catalog, with the columns that it has so far."""
         runner.check_target_is_new(self.spark, self.checkpoint, self.folder)
-        self._target(self.schema()).register()
+        self.stored().register()
+
+    def stored(self) -> BatchTable:
+        """The table, with the columns that it has so far."""
+        return self._target(self.schema())
 
     def schema(self) -> StructType:
         """The remembered columns. A field's metadata has the ``header`` name it is read from."""
@@ -120,31 +139,41 @@ class CsvIngestion:
         return BatchTable(self.spark, self.folder, columns(LINEAGE, schema), self.table)
 
     def _ingest(self, batch: csv_files.FileBatch, batch_id: int) -> int:
-        names = csv_records.header_names(batch.headers)
-        if not names:
-            return 0
-        schema = self._evolve_schema(batch, names)
-        records = batch.records(csv_records.source_names(schema)).withColumnsRenamed(_FROM_FILE)
+        schema = self.schema()
+        if not schema or self._unseen_names(batch, schema):
+            schema = self._evolve_schema(schema)
+        records = batch.records(csv_records.source_names(schema))
+        if self.arrivals is not None:
+            listed = self.arrivals.groupBy("file_path").agg(F.expr("max(landed_at) AS listed_at"))
+            records = enrich(records, listed, ["file_path"])
+            records = records.withColumn("landed_at", F.coalesce("listed_at", "landed_at"))
         rows = csv_records.bind_fields(
-            records, schema, keep=list(_FROM_FILE.values()), damaged="_damaged_record"
+            records.withColumnsRenamed(_FROM_FILE),
+            schema,
+            keep=list(_FROM_FILE.values()),
+            damaged="_damaged_record",
         )
         rows = with_ingest_time(rows, "_ingest_timestamp", datetime.now(UTC))
         stored = Observation()
         self._target(schema).write(rows.observe(stored, F.expr("count(*) AS records")), batch_id)
         return stored.get["records"]
 
-    def _evolve_schema(self, batch: csv_files.FileBatch, names: list[str]) -> StructType:
-        """Add the unseen names as columns, and remember them before any row has them."""
-        schema = self.schema()
+    def _unseen_names(self, files: csv_files.FileBatch, schema: StructType) -> list[str]:
+        headers = files.headers.where(~csv_records.is_a_record(list(self.declared)))
         known = csv_records.source_names(schema)
-        unseen = [name for name in names if name not in known]
-        if not unseen:
-            return schema
-
-        types = dict(self.declared)
-        if undeclared := [name for name in unseen if name not in types]:
-            inferred = csv_records.infer_types(batch.records(undeclared), len(undeclared))
-            types.update(zip(undeclared, inferred))
+        return [name for name in csv_records.header_names(headers) if name not in known]
+
+    def _evolve_schema(self, schema: StructType) -> StructType:
+        """Add the unseen names of all landed files, and remember them before any row has them."""
+        with many_small_files(self.spark):
+            files = csv_files.read_files(self.spark, self.landing, self.long_file_bytes)
+            with csv_files.open_batch(files, self.landing) as landed:
+                if not (unseen := self._unseen_names(landed, schema)):
+                    return schema
+                types = dict(self.declared)
+                if undeclared := [name for name in unseen if name not in types]:
+                    records = landed.records(undeclared, of_all_files=False)
+                    types.update(zip(undeclared, csv_records.infer_types(records, len(undeclared))))
         schema = csv_records.add_header_fields(
             schema, {name: types[name] for name in unseen}, reserved=[*LINEAGE.names, BATCH]
         )

@@ -16,7 +16,7 @@ def test_fields_bind_by_the_name_in_their_own_file(frame):
 def test_a_long_file_is_shared_between_tasks(frame):
     records = [str(number) for number in range(4 * csv_records.LINES_PER_BLOCK + 1)]
     files = frame("content string", [("\n".join(["id", *records]),)])
-    lines = csv_records.explode_lines(csv_records.split_files(files, long_file_bytes=1_000))
+    lines = csv_records.explode_lines(csv_records.split_files(files))
     assert_same_rows(lines, [("id", record) for record in records])
     assert lines.select(F.spark_partition_id()).distinct().count() > 1
 

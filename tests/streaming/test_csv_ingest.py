@@ -5,10 +5,11 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from smeltline.operators.csv_records import MAX_COLUMNS
 from smeltline.schemas import BIGINT
 from smeltline.sources.tables import read_table
 from smeltline.streaming.csv_ingest import CsvIngestion
-from tests.building import write_files
+from tests.building import at, write_files
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -41,6 +42,41 @@ def test_columns_are_added_and_keep_their_first_type(ingestion):
     )
 
 
+@pytest.mark.parametrize("files_per_batch", [1, 100])
+def test_new_columns_are_typed_from_the_whole_backlog(ingestion, files_per_batch):
+    files = {"a.csv": "id,tip\n1,2\n", "b.csv": "id,tip\n2,2.5\n", "c.csv": "id,seat\n3,4\n"}
+    for age, name in enumerate(files):
+        write_files(ingestion.landing, {name: files[name]})
+        os.utime(f"{ingestion.landing}/{name}", (1e9 + age, 1e9 + age))
+    replace(ingestion, max_files_per_batch=files_per_batch).run()
+    assert ingestion.schema().simpleString() == "struct<id:bigint,seat:bigint,tip:double>"
+    assert_same_rows(
+        stored(ingestion, "id", "tip", "_damaged_record"),
+        [(1, 2.0, None), (2, 2.5, None), (3, None, None)],
+    )
+
+
+def test_files_without_a_header_are_set_aside_and_add_no_column(ingestion):
+    first_line = ",".join(map(str, range(MAX_COLUMNS + 1)))
+    write_files(ingestion.landing, {"headless.csv": f"{first_line}\n7,8\n"})
+    ingestion.run()
+    write_files(ingestion.landing, {"sound.csv": "id,2025\n1,2\n"})
+    ingestion.run()
+    assert ingestion.schema().names == ["id", "2025"]
+    assert_same_rows(
+        stored(ingestion, "id", "_source_header", "_damaged_record"),
+        [(None, first_line, "7,8"), (1, "id,2025", None)],
+    )
+
+
+def test_listed_arrivals_replace_modification_times(ingestion, frame):
+    write_files(ingestion.landing, {"listed.csv": "id\n1\n", "other.csv": "id\n2\n"})
+    os.utime(f"{ingestion.landing}/other.csv", (at(9).timestamp(),) * 2)
+    arrivals = frame("file_path string, landed_at timestamp", [("listed.csv", at(microseconds=1))])
+    replace(ingestion, arrivals=arrivals).run()
+    assert_same_rows(stored(ingestion, "id", "_landed_at"), [(1, at(microseconds=1)), (2, at(9))])
+
+
 def test_long_and_compressed_files_are_read_in_pieces(ingestion, configure):
     configure({"spark.sql.files.maxPartitionBytes": "1k", "spark.sql.files.openCostInBytes": "1"})
     records = "".join(f"é{number},{number}\r\n" for number in range(500))
