@@ -67,6 +67,17 @@ def select_once(df: DataFrame, columns: Sequence[Column], keep: Sequence[str] =
     return df.select(*map(quoted, keep), F.inline(F.array(F.struct(*columns))))
 
 
+def repeat_rows(df: DataFrame, count: str, block: int = 10_000) -> DataFrame:
+    """Each row as often as its positive ``count`` says, which then numbers the copies from 0.
+
+    They are made in blocks, so that no array is as long as the count.
+    """
+    last = f"{quoted(count)} - 1"
+    numbers = F.expr(f"sequence(_first, least(_first + {block - 1}, {last}))")
+    blocks = df.selectExpr("*", f"explode(sequence(0, {last}, {block})) AS _first")
+    return blocks.withColumn(count, F.explode(numbers)).drop("_first")
+
+
 def with_constants(df: DataFrame, **values: object) -> DataFrame:
     """Tag every row with the given values. A value of ``None`` adds no column."""
     return df.withColumns({name: F.lit(v) for name, v in values.items() if v is not None})

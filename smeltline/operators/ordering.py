@@ -75,16 +75,21 @@ class Ordering:
 
     @classmethod
     def of(
-        cls, df: DataFrame, keys: Sequence[str], order: Sequence[str], ties_merge: bool = False
+        cls,
+        df: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        ties_merge: bool = False,
+        rows: int | None = None,
     ) -> "Ordering":
         """Choose slices from a sample of ``df``, whose size does not grow with the data.
 
         The ordering then serves any frame with these columns, so the sample is best taken from
         a stored table and not from a costly result derived from it. ``ties_merge`` says that
-        the rows which tie in ``df`` will be one row by then.
+        the rows which tie in ``df`` will be one row by then. ``rows`` saves counting ``df``.
         """
         partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        rows, step = df.count(), SAMPLE_ROWS_PER_SLICE
+        rows, step = df.count() if rows is None else rows, SAMPLE_ROWS_PER_SLICE
         slices = min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
         slice_rows = max(rows / slices, MIN_SLICE_ROWS, step)
         if rows <= slice_rows:

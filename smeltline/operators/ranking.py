@@ -5,24 +5,29 @@ tells where each one starts.
 """
 
 import itertools
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltline.functions.names import quoted
+from smeltline.operators.columns import repeat_rows
 from smeltline.operators.joins import enrich
 from smeltline.operators.ordering import Ordering, total_before
 from smeltline.scratch import materialize
 
 
-def _rows_before_slice(ordering: Ordering, df: DataFrame) -> tuple[Column, int]:
-    """The number of rows in the slices before a row's own, and the number in all slices."""
+def _slice_starts(ordering: Ordering, df: DataFrame) -> list[int]:
+    """For each slice, the number of rows in the slices before it."""
     if not ordering.cuts:
-        return F.lit(0).cast("bigint"), df.count()
+        return [0]
     sizes = dict(ordering.with_slice(df).groupBy("_slice").count().collect())
-    slices = range(len(ordering.cuts) + 1)
-    starts = list(itertools.accumulate((sizes.get(index, 0) for index in slices), initial=0))
-    return F.expr(f"bigint(array({', '.join(map(str, starts))})[_slice])"), starts[-1]
+    earlier = (sizes.get(index, 0) for index in range(len(ordering.cuts)))
+    return list(itertools.accumulate(earlier, initial=0))
+
+
+def _of_slice(numbers: Sequence[int]) -> str:
+    return f"bigint(array({', '.join(map(str, numbers))})[_slice])"
 
 
 def nulls_last(*values: Column) -> Column:
@@ -51,7 +56,7 @@ def with_rank(df: DataFrame, sort_key: Column, name: str, share_ties: bool = Tru
         numbered = ranked.select(*map(quoted, df.columns), (F.col("_before") + 1).alias(name))
         return sort_stored(materialize(numbered), name)
 
-    before, _ = _rows_before_slice(ordering, keyed)
+    before = F.expr(_of_slice(_slice_starts(ordering, keyed)))
     within = Window.partitionBy("_slice").orderBy("_sort_key")
     # One shuffle by ranges of slices serves both the window and the final order.
     return (
@@ -63,21 +68,28 @@ def with_rank(df: DataFrame, sort_key: Column, name: str, share_ties: bool = Tru
     )
 
 
-def assign_chunks(df: DataFrame, chunks: int) -> DataFrame:
+def assign_chunks(df: DataFrame, chunks: int, rows: int | None = None) -> DataFrame:
     """Sort by all columns, nulls last, and cut the rows into consecutive chunks of even size.
 
-    Adds ``chunk``, counted from 0. The first ``rows mod chunks`` chunks are one row longer.
-    If some row has very many copies, copies travel as one counted row until they reach their
-    chunks, so they may fill many chunks without overloading a task.
+    Adds ``chunk``, counted from 0. The first ``rows mod chunks`` chunks are one row longer. The
+    rows of a chunk come in order and in one partition. Passing ``rows`` saves counting them.
+
+    There is one shuffle. Each task is responsible for a run of chunks, receives every slice that
+    reaches into it, and keeps its own part. If some row has very many copies, copies travel as one
+    counted row, so they may fill many chunks without overloading a task.
     """
     if chunks < 1:
         raise ValueError(f"chunks must be positive, not {chunks}")
+    rows = df.count() if rows is None else rows
     columns = [quoted(name) for name in df.columns]
     sort_key = nulls_last(*map(F.col, columns))
     keyed = df.withColumn("_sort_key", sort_key)
-    ordering = Ordering.of(keyed, [], ["_sort_key"])
-    before, total = _rows_before_slice(ordering, keyed)
-    size, longer = divmod(total, chunks)
+    ordering = Ordering.of(keyed, [], ["_sort_key"], rows=rows)
+    starts = _slice_starts(ordering, keyed)
+    slice_start, slice_end = _of_slice(starts), _of_slice([*starts[1:], rows])
+    size, longer = divmod(rows, chunks)
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_run = -(-chunks // min(partitions, len(starts)))
 
     def chunk_at(index: str) -> str:
         return f"greatest(({index}) div {size + 1}, ({index} - {longer}) div {max(size, 1)})"
@@ -85,31 +97,39 @@ def assign_chunks(df: DataFrame, chunks: int) -> DataFrame:
     def start_of(chunk: str) -> str:
         return f"({chunk}) * {size} + least({chunk}, {longer})"
 
+    copies = "1"
     if ordering.has_large_tie:
         counted = df.groupBy(*columns).agg(F.expr("count(*) AS _copies"))
-    else:
-        counted = df.withColumn("_copies", F.lit(1))
+        keyed, copies = counted.withColumn("_sort_key", sort_key), "_copies"
+    runs = ", ".join(f"{chunk_at(at)} div {per_run}" for at in (slice_start, f"{slice_end} - 1"))
     in_order = ", ".join(f"{column} NULLS LAST" for column in columns)
-    so_far = f"PARTITION BY _slice ORDER BY {in_order} ROWS UNBOUNDED PRECEDING"
-    end = before + F.expr(f"sum(_copies) OVER ({so_far})")
+    so_far = f"OVER (PARTITION BY _run ORDER BY {in_order} ROWS UNBOUNDED PRECEDING)"
+    numbered = (
+        ordering.with_slice(keyed)
+        .selectExpr("* EXCEPT (_sort_key)", f"explode(sequence({runs})::array<int>) AS _run")
+        .repartitionById(-(-chunks // per_run), "_run")
+        .selectExpr("*", f"first({slice_start}) {so_far} + sum({copies}) {so_far} AS _end")
+    )
+    if not ordering.has_large_tie:
+        chunked = numbered.selectExpr(*columns, f"int({chunk_at('_end - 1')}) AS chunk", "_run")
+        return chunked.where(f"chunk div {per_run} = _run").drop("_run")
+
+    first = f"greatest({chunk_at('_end - _copies')}, _run * {per_run})"
+    last = f"least({chunk_at('_end - 1')}, _run * {per_run} + {per_run - 1})"
+    share = f"least(_end, {start_of('chunk + 1')}) - greatest(_end - _copies, {start_of('chunk')})"
     shares = (
-        ordering.with_slice(counted.withColumn("_sort_key", sort_key))
-        .withColumn("_end", end)
-        .selectExpr(*columns, "_end - _copies AS _start", "_end")
-        .selectExpr("*", f"explode(sequence({chunk_at('_start')}, {chunk_at('_end - 1')})) chunk")
-        .selectExpr(
-            *columns,
-            "int(chunk) AS chunk",
-            f"least(_end, {start_of('chunk + 1')}) - greatest(_start, {start_of('chunk')}) _copies",
-        )
+        numbered.where(f"{first} <= {last}")
+        .selectExpr("*", f"explode(sequence({first}, {last})) AS chunk")
+        .selectExpr(*columns, "int(chunk) AS chunk", f"{share} AS _copies")
     )
-    return _repeat_rows(shares.repartition("chunk"), "_copies")
+    return repeat_rows(shares, "_copies").drop("_copies")
 
 
-def _repeat_rows(df: DataFrame, count: str, block: int = 10_000) -> DataFrame:
-    """Each row ``count`` times, made in blocks so that no array is as long as the count."""
+def chunk_sizes(df: DataFrame, chunks: int) -> DataFrame:
+    """The ``row_count`` of each ``chunk`` that :func:`assign_chunks` would fill."""
     return (
-        df.selectExpr("*", f"explode(sequence({count}, 1, -{block})) AS _left")
-        .selectExpr("*", f"explode(sequence(1, least(_left, {block}))) AS _copy")
-        .drop(count, "_left", "_copy")
+        df.selectExpr("count(*) AS rows")
+        .selectExpr("rows", f"explode(sequence(0, {chunks - 1:d})) AS chunk")
+        .selectExpr("chunk", f"rows div {chunks} + int(chunk < rows % {chunks}) AS row_count")
+        .where("row_count > 0")
     )

@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smeltline.plans.orders.export import EXPORTED_LINE, export_batches
+from smeltline.plans.orders.export import EXPORTED_LINE, export_batches, land_export
 from smeltline.schemas import STRING, columns, types_of
 from smeltline.sources import tables
-from smeltline.sources.landing import copy_new_files
 from smeltline.streaming.csv_ingest import CsvIngestion
 
 BRONZE_TABLE = "bronze_orders"
@@ -30,10 +29,11 @@ def run_order_batch_job(
     """Export the lines, land the files, ingest them, and return the registered bronze table.
 
     Landing starts only once the export is complete, and no path is landed or ingested twice.
+    If the lines have changed since they were landed, the job raises instead of leaving any out.
     """
     spark = orders.sparkSession
     export_batches(orders, staging)
-    copy_new_files(spark, staging, landing)
+    land_export(spark, staging, landing)
     ingestion = order_ingestion(spark, landing, namespace, checkpoint)
     ingestion.run()
     return tables.read_table(spark, ingestion.table)

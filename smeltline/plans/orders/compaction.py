@@ -7,11 +7,11 @@ from pyspark.sql.types import StructType
 from smeltline.functions.names import quoted
 from smeltline.functions.times import utc_date
 from smeltline.operators import csv_records
-from smeltline.operators.joins import enrich
+from smeltline.operators.joins import broadcast_if_small, enrich
 from smeltline.operators.partitioning import cores
 from smeltline.plans.orders.bronze import KNOWN_COLUMNS
-from smeltline.schemas import STRING, subset
-from smeltline.scratch import materialize_and_measure
+from smeltline.schemas import STRING
+from smeltline.scratch import passing_tables
 from smeltline.sources import tables
 
 ROWS_PER_FILE = 2_000_000
@@ -28,25 +28,22 @@ def _all_columns(files: DataFrame) -> StructType:
 def compact_by_date(files: DataFrame, table: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Replace ``table`` with every line of a file archive, in one folder per ``order_date``.
 
-    Lines are counted first, and each date gets as many files, and tasks, as its size calls for.
+    The files are parsed once. Each date then gets as many files, and tasks, as its size calls for.
     """
-    order_date = utc_date("ordered_at").alias("order_date")
-    times = csv_records.parse_files(files.select("content"), subset(KNOWN_COLUMNS, "ordered_at"))
-    sizes, expected = materialize_and_measure(
-        times.groupBy(order_date).agg(F.expr("count(*) AS _date_rows")),
-        F.expr("coalesce(sum(_date_rows), 0)"),
-    )
-    lines = csv_records.parse_files(files, _all_columns(files)).select("*", order_date)
-    file_number = F.pmod(
-        F.xxhash64(*map(quoted, lines.columns)), F.ceil(F.col("_date_rows") / rows_per_file)
-    )
-    writers = max(cores(files.sparkSession), expected // rows_per_file)
-    laid_out = (
-        enrich(lines, sizes, ["order_date"], match_nulls=True)
-        .repartition(writers, "order_date", file_number)
-        .drop("_date_rows")
-    )
-    stored = tables.overwrite_table(laid_out, table, partition_by=["order_date"])
+    spark, parsed = files.sparkSession, csv_records.parse_files(files, _all_columns(files))
+    with passing_tables(spark) as store:
+        lines = store(parsed.withColumn("order_date", utc_date("ordered_at")))
+        expected = lines.count()
+        sizes = broadcast_if_small(lines.groupBy("order_date").agg(F.expr("count(*) AS _date_rows")))
+        file_number = F.pmod(
+            F.xxhash64(*map(quoted, lines.columns)), F.ceil(F.col("_date_rows") / rows_per_file)
+        )
+        laid_out = (
+            enrich(lines, sizes, ["order_date"], match_nulls=True)
+            .repartition(max(cores(spark), expected // rows_per_file), "order_date", file_number)
+            .drop("_date_rows")
+        )
+        stored = tables.overwrite_table(laid_out, table, partition_by=["order_date"])
     if (found := stored.count()) != expected:
         raise RuntimeError(f"{table} holds {found} rows, but the files have {expected} lines.")
     return stored

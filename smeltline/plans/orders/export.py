@@ -74,14 +74,15 @@ def export_batches(
     """
     spark, total = orders.sparkSession, orders.count()
     is_rerun = bool(filesystem.list_names(spark, folder))
+    chunked, path = assign_chunks(orders, file_count, total), path_of_chunk(files_per_batch)
     tagged = with_constants(
-        assign_chunks(orders, file_count).withColumn("batch_id", batch_of_chunk(files_per_batch)),
+        chunked.withColumn("batch_id", batch_of_chunk(files_per_batch)),
         source_file=source_name,
         created_at=datetime.now(UTC).isoformat(" ", "microseconds"),
     )
-    written = landing.write_csv_files(tagged, folder, "chunk", path_of_chunk(files_per_batch))
+    written = landing.write_csv_files(tagged, folder, "chunk", path, is_grouped=True)
     if is_rerun:
-        current = spark.range(written).toDF("chunk").select(path_of_chunk(files_per_batch))
+        current = spark.range(written).toDF("chunk").select(path)
         is_chunk = F.col("file_path").rlike(_chunk_pattern())
         exported = readers.list_files(spark, folder).where(is_chunk)
         header = landing.header_line(tagged.drop("chunk").columns)
@@ -90,6 +91,30 @@ def export_batches(
     return total
 
 
+def land_export(spark: SparkSession, staging: str, folder: str) -> int:
+    """Copy the files of a finished export that are not yet landed; return how many there were.
+
+    A landed path is never ingested again. So an export is refused if it gives such a path other
+    records than it has, as happens once the source has changed. Only ``created_at`` may differ.
+    """
+    if filesystem.list_names(spark, folder):
+        staged, landed = (_contents(spark, side) for side in (staging, folder))
+        both = staged.join(landed.toDF("file_path", "landed"), "file_path")
+        if changed := both.where("content != landed").orderBy("file_path").first():
+            raise ValueError(
+                f"{changed.file_path} was landed with other records. Land this export in a new"
+                f" subfolder of {folder}."
+            )
+    return landing.copy_new_files(spark, staging, folder)
+
+
+def _contents(spark: SparkSession, folder: str) -> DataFrame:
+    """A checksum of each exported file's lines without their last field."""
+    checksum = "sum(CAST(xxhash64(regexp_replace(line, ',[^,]*$', '')) AS decimal(28))) AS content"
+    lines = readers.read_lines(spark, folder).where(F.col("file_path").rlike(_chunk_pattern()))
+    return lines.groupBy("file_path").agg(F.expr(checksum))
+
+
 def _as_regex(name_format: str) -> str:
     return re.sub(r"%0\dd", "([0-9]+)", re.escape(name_format))
 

@@ -8,7 +8,7 @@ from smeltline.functions.names import quoted
 from smeltline.functions.times import utc_date, week_start
 from smeltline.operators.columns import cast_columns, offset_ids, with_constants
 from smeltline.operators.csv_records import parse_files, source_names
-from smeltline.operators.ranking import assign_chunks
+from smeltline.operators.ranking import assign_chunks, chunk_sizes
 from smeltline.operators.sampling import sample_n
 from smeltline.plans.orders import export
 from smeltline.plans.orders.queries import ingest_at_once, ingest_in_stages
@@ -33,8 +33,8 @@ def lines_with_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that an export would write, and the rows of each."""
-    by_file = lines_with_chunks(spark, data_dir).groupBy(export.path_of_chunk().alias("file_path"))
-    return by_file.agg(F.expr("count(*) AS row_count"))
+    chunks = chunk_sizes(_orders(spark, data_dir), export.FILE_COUNT)
+    return chunks.select(export.path_of_chunk().alias("file_path"), "row_count")
 
 
 def weekly_files(spark: SparkSession, data_dir: str) -> DataFrame:

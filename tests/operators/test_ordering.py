@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from smeltline.operators.ordering import Ordering, following, previous, total_before
 from smeltline.operators.ranking import assign_chunks, nulls_last, with_rank
+from tests.building import plan_of
 from tests.comparing import assert_same_rows, rows_of
 
 SCHEMA = "key string, at int, value bigint"
@@ -73,6 +74,15 @@ def test_chunks_are_consecutive_and_even(frame, small_slices, count, chunks, cop
     assert_same_rows(assign_chunks(frame("id int, text string", rows), chunks), expected)
 
 
+def test_chunks_are_laid_out_by_one_shuffle(spark, small_slices):
+    chunked = assign_chunks(spark.range(0, 1000, 1, 3).selectExpr("id * 7 % 1000 AS id"), 30)
+    placed = chunked.selectExpr("id", "chunk", "spark_partition_id()")
+    rows = placed.collect()
+    assert [row.id for row in rows] == list(range(1000))
+    assert len({row[1:] for row in rows}) == 30 and len({row[2] for row in rows}) > 1
+    assert plan_of(placed).partition("== Initial Plan ==")[0].count("Exchange") == 1
+
+
 def test_there_must_be_a_chunk(frame):
     with pytest.raises(ValueError, match="positive"):
         assign_chunks(frame("id int", []), 0)
