@@ -26,6 +26,7 @@ def enrich(
     *,
     match_nulls: bool = False,
     condition: str | None = None,
+    follows_join: bool = False,
 ) -> DataFrame:
     """Add the other columns of ``right`` to the rows of ``left`` with equal keys.
 
@@ -36,6 +37,9 @@ def enrich(
     tasks. It can split only a join that has a shuffle of its own on both sides, which is not so
     when ``right`` was just grouped by the key. Null-safe equality hashes differently from a
     grouping, so comparing that way always gives the join its own shuffles.
+
+    Two joins in a row on the same keys would share a shuffle too, and neither could be split. Mark
+    the second with ``follows_join`` to have its rows dealt out anew.
     """
     pairs = _key_pairs(on)
     aliases = {name: f"_join_key_{index}" for index, name in enumerate(pairs.values())}
@@ -43,6 +47,11 @@ def enrich(
     if not match_nulls:
         right = right.where(" AND ".join(f"{alias} IS NOT NULL" for alias in aliases.values()))
     predicates = [f"{quoted(name)} <=> {aliases[other]}" for name, other in pairs.items()]
+    if follows_join:
+        # Equal keys have equal hashes, so this changes nothing but the partitioning.
+        name, other = next(iter(pairs.items()))
+        same_type = f"try_cast({aliases[other]} AS {left.schema[name].dataType.simpleString()})"
+        predicates.append(f"hash({quoted(name)}) = hash({same_type})")
     if condition:
         predicates.append(f"({condition})")
     return left.join(right, F.expr(" AND ".join(predicates)), how).drop(*aliases.values())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from smeltline.functions.names import quoted, quoted_list
 from smeltline.functions.times import time_cell
-from smeltline.operators.joins import enrich
+from smeltline.operators.joins import broadcast_if_small, enrich
 from smeltline.operators.ordering import Ordering, previous
 from smeltline.operators.partitioning import cores
 from smeltline.scratch import materialize
@@ -81,16 +81,18 @@ def join_as_of(
     if long_keys.isEmpty():
         return _join_by_range(facts, spans, key, at)
 
-    long_keys = materialize(long_keys)
+    long_keys = broadcast_if_small(long_keys)
 
     def with_history(how: str) -> list[DataFrame]:
         return [enrich(df, long_keys, [key], how) for df in (facts, spans)]
 
-    short = _join_by_range(*with_history("left_anti"), key, at)
+    short = _join_by_range(*with_history("left_anti"), key, at, follows_join=True)
     return short.unionByName(_merge_by_time(*with_history("left_semi"), key, at))
 
 
-def _join_by_range(facts: DataFrame, spans: DataFrame, key: str, at: str) -> DataFrame:
+def _join_by_range(
+    facts: DataFrame, spans: DataFrame, key: str, at: str, follows_join: bool = False
+) -> DataFrame:
     """Flatten each key's few spans into periods that do not overlap, and join the facts to them."""
     periods = (
         spans.groupBy(key)
@@ -109,7 +111,8 @@ def _join_by_range(facts: DataFrame, spans: DataFrame, key: str, at: str) -> Dat
         .where("version IS NOT NULL")
     )
     covers = f"_since <= {quoted(at)} AND (_until IS NULL OR {quoted(at)} < _until)"
-    return enrich(facts, periods, [key], condition=covers).drop("_since", "_until")
+    joined = enrich(facts, periods, [key], condition=covers, follows_join=follows_join)
+    return joined.drop("_since", "_until")
 
 
 def _merge_by_time(facts: DataFrame, spans: DataFrame, key: str, at: str) -> DataFrame:

@@ -14,7 +14,6 @@ logger = logging.getLogger(__name__)
 
 # An item's own orders outweigh general popularity once it has about this many.
 POPULARITY_WEIGHT = 10
-MIN_SHARED_ORDERS = 2
 
 
 def basket_members(orders: DataFrame) -> DataFrame:
@@ -65,9 +64,11 @@ def recommend(orders: DataFrame, k: int = 5) -> DataFrame:
     )
     both_ways = "stack(2, item_a, item_b, item_b, item_a) AS (item_a, item_b)"
     candidates = (
-        itemsets.frequent_pairs(baskets, MIN_SHARED_ORDERS)
+        itemsets.frequent_pairs(baskets, 2)
         .selectExpr(both_ways, "baskets AS shared")
-        .unionByName(fallbacks.where("item_a != item_b"))
+        .unionByName(_met_once(baskets, k))
+        .unionByName(fallbacks)
+        .where("item_a != item_b")
         .groupBy("item_a", "item_b")
         .agg(F.expr("max(shared) AS shared"))
     )
@@ -82,13 +83,24 @@ def recommend(orders: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
+def _met_once(baskets: itemsets.Baskets, k: int) -> DataFrame:
+    """The pairs that could be among an item's best ``k`` on the strength of one shared order.
+
+    Such partners rank by popularity alone, so only a basket's ``k + 1`` most popular items can.
+    """
+    members = enrich(baskets.members, baskets.items, ["item"])
+    leaders = top_k_per_group(members, ["basket"], [F.desc("baskets"), F.asc("item")], k + 1)
+    pairs = enrich(baskets.members, leaders.selectExpr("basket", "item AS item_b"), ["basket"])
+    return pairs.selectExpr("item AS item_a", "item_b", "1 AS shared")
+
+
 def hit_rate(suggestions: DataFrame, later_orders: DataFrame) -> float | None:
     """The share of ordered pairs of known items in later orders that were suggested.
 
     The pairs are counted from the baskets' sizes, and only the suggested ones are looked for.
     """
     members = found_in(basket_members(later_orders), suggestions, {"item": "item_id"})
-    suggested = enrich(members, suggestions, {"item": "item_id"}, "inner")
+    suggested = enrich(members, suggestions, {"item": "item_id"}, "inner", follows_join=True)
     in_same_basket = {"basket": "basket", "suggested_item_id": "item"}
     hits = enrich(suggested, members, in_same_basket, "left_semi")
     ((rate,),) = (

@@ -8,6 +8,7 @@ from smeltline.operators.joins import enrich
 from smeltline.operators.temporal import join_as_of
 
 FACT_TABLE = "gld_order_lines"
+SALES_TABLE = "gld_categorised_lines"
 REVENUE_TABLE = "gld_daily_category_revenue"
 
 BY_ITEM = {"item_id": "menu_item_id"}
@@ -32,15 +33,32 @@ def priced_lines(orders: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def category_revenue(priced: DataFrame, menu: DataFrame) -> DataFrame:
+def categorised_lines(orders: DataFrame, history: DataFrame, menu: DataFrame) -> DataFrame:
+    """Each distinct line that has an item and a time, with its name, price and ``category``.
+
+    The category goes with the versions, so the lines are joined only once. Each menu item gets a
+    version without a price that is older than all others, and so counts where none of them does.
+    """
+    categories = menu.select("menu_item_id", "category")
+    unpriced = categories.withColumn("valid_from", F.timestamp_micros(F.lit(-(2**60))))
+    versions = (
+        enrich(history, categories, ["menu_item_id"])
+        .unionByName(unpriced, allowMissingColumns=True)
+        .withColumnRenamed("menu_item_id", "item_id")
+    )
+    details = ["price", "item_name", "category"]
+    lines = join_as_of(timed_lines(orders), versions, "item_id", "ordered_at", details)
+    return lines.select(*orders.columns, "version.item_name", "version.price", "version.category")
+
+
+def category_revenue(lines: DataFrame) -> DataFrame:
     """Lines, orders and revenue per UTC date and category, with the revenue of the last 7 days.
 
-    ``priced`` is the fact table. Its lines without an item or a time are left out.
+    ``lines`` are those of :func:`categorised_lines`.
     """
     last_week = "PARTITION BY category ORDER BY order_date RANGE 6 PRECEDING"
     return (
-        enrich(priced.where(IS_TIMED), menu.select("menu_item_id", "category"), BY_ITEM)
-        .groupBy(utc_date("ordered_at").alias("order_date"), "category")
+        lines.groupBy(utc_date("ordered_at").alias("order_date"), "category")
         .agg(
             F.expr("count(*) AS line_count"),
             F.expr("count(DISTINCT order_id) AS order_count"),

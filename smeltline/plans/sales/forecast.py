@@ -11,10 +11,10 @@ from smeltline.operators.joins import enrich
 from smeltline.plans.sales.facts import BY_ITEM, timed_lines
 from smeltline.scratch import materialize
 
-TRAINING_DAYS = 70
 BASELINE_WEEKS = 4
 MIN_DAYS_FOR_TREND = 21
 SHARE_HALF_LIFE_DAYS = 28
+TREND_HALF_LIFE_DAYS = 365
 # A category's own weekday pattern counts for half once a weekday has this many of its lines.
 WEEKDAY_PRIOR_LINES = 2_000
 
@@ -31,14 +31,14 @@ def daily_demand(orders: DataFrame, menu: DataFrame) -> DataFrame:
 
 
 def forecast_demand(demand: DataFrame, first_day: date, days: int = 14) -> DataFrame:
-    """Predicted lines per category for ``days`` from ``first_day`` on, learnt from earlier days.
+    """Predicted lines per category for ``days`` from ``first_day`` on, from all earlier days.
 
     Total demand is a linear trend times a weekday factor. A category gets its recent share of
     that, adjusted for its own weekday pattern as far as its volume supports one. Pooling keeps
     small categories from chasing noise. The actual count and a same-weekday mean come along.
     """
     dated = materialize(demand.withColumn("day", F.datediff("order_date", F.lit(first_day))))
-    in_training = f"day BETWEEN -{TRAINING_DAYS} AND -1"
+    in_training = "day < 0"
     totals = sorted(dated.where(in_training).groupBy("day").sum("lines").collect())
     day, lines = np.array(totals, dtype=float).reshape(-1, 2).T
 
@@ -75,17 +75,18 @@ def forecast_demand(demand: DataFrame, first_day: date, days: int = 14) -> DataF
 
 
 def _project_total(day: np.ndarray, lines: np.ndarray, days: int) -> list[float]:
-    """Total demand on days 0 and later, from at most ``TRAINING_DAYS`` daily totals before."""
+    """Total demand on days 0 and later, from the total of each day before."""
     if not len(day):
         return [0.0] * days
     trend = np.polynomial.Polynomial([lines.mean()])
     weekday = (day % 7).astype(int)
+    recency = np.maximum(2 ** ((day - day.max()) / TREND_HALF_LIFE_DAYS), 1e-12)
     # Each of the two is fitted with the other taken out, and twice is enough for them to settle.
     for _ in range(2):
         level = np.bincount(weekday, np.maximum(trend(day), 1e-9), minlength=7)
         factor = np.bincount(weekday, lines, minlength=7) / np.maximum(level, 1e-9)
         if len(day) >= MIN_DAYS_FOR_TREND:
-            weights = np.sqrt(factor[weekday])
+            weights = np.sqrt(factor[weekday] * recency)
             trend = np.polynomial.Polynomial.fit(day, lines / factor[weekday], 1, w=weights)
     ahead = np.arange(days)
     return (np.maximum(trend(ahead), 0) * factor[ahead % 7]).tolist()

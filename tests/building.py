@@ -40,6 +40,11 @@ def plan_of(df: DataFrame) -> str:
     return text.getvalue()
 
 
+def split_joins(df: DataFrame) -> int:
+    """How many joins of a collected frame had a hot key shared between tasks."""
+    return plan_of(df).partition("== Initial Plan ==")[0].count("Join(skew=true)")
+
+
 def forget_last_batch(checkpoint: str) -> None:
     """Leave a checkpoint as a crash would between writing its last batch and recording it."""
     commits = Path(checkpoint, "commits")

@@ -15,6 +15,11 @@ from smeltline.session import build_session, changed_settings
 from tests.odd_rows import write_with_odd_rows
 
 
+def pytest_configure() -> None:
+    if not os.environ.get("TEST_DATA_DIR"):
+        raise pytest.UsageError("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
@@ -76,6 +81,21 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
         yield lambda settings: stack.enter_context(changed_settings(spark, settings))
 
 
+@pytest.fixture
+def small_skew(configure: Callable[[dict[str, str]], None]) -> None:
+    """A session without broadcasts or forced splitting, in which a few thousand rows are skew."""
+    configure(
+        {
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "32",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+
+
 @pytest.fixture
 def small_slices(monkeypatch: pytest.MonkeyPatch) -> None:
     """Makes a key of a few dozen rows count as too large for one task."""

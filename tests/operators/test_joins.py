@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from smeltline.operators.aggregates import arg_max, latest_per_key, with_group_totals
 from smeltline.operators.joins import broadcast_if_small, enrich, missing_from
-from tests.building import plan_of
+from tests.building import plan_of, split_joins
 from tests.comparing import assert_same_rows
 
 SCHEMA = "key int, value int"
@@ -27,21 +27,21 @@ def test_only_a_measured_small_side_is_broadcast(frame, configure, max_bytes, is
     assert_same_rows(joined, [(1, 10)])
 
 
-def test_a_hot_group_is_split_when_its_totals_are_attached(spark, configure):
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.shuffle.partitions": "32",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        }
-    )
+def test_a_hot_group_is_split_when_its_totals_are_attached(spark, small_skew):
     rows = spark.range(0, 30_000, 1, 8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
     joined = with_group_totals(rows, ["key"], F.expr("count(*) AS size"))
     assert {row.size for row in joined.collect()} == {1, 10_000}
     assert "skew=true" in plan_of(joined)
 
 
+def test_two_joins_on_one_hot_key_are_both_split(spark, small_skew):
+    rows = spark.range(0, 30_000, 1, 8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    first, second = (spark.range(9).selectExpr("int(id) AS key", f"id AS {name}") for name in "ab")
+    joined = enrich(enrich(rows, first, ["key"]), second, ["key"], follows_join=True)
+    assert sum(row.a == row.b == row.key for row in joined.collect()) == 10_006
+    assert split_joins(joined) == 2
+
+
 def test_latest_row_is_chosen_before_the_shuffle(spark):
     rows = spark.range(0, 100, 1, 4).selectExpr("id % 2 AS key", "nullif(id, 99) AS at")
     latest = latest_per_key(rows, ["key"], ["at"])
