@@ -6,20 +6,24 @@ in tables instead, and a batch reads back only the orders that it touches. No ex
 on how the messages fall into batches, and every job resumes from its checkpoint.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from smeltline.functions.times import utc_hour_start
-from smeltline.operators.joins import enrich, found_in, missing_from
+from smeltline.operators.joins import enrich, missing_from
 from smeltline.operators.ordering import Ordering
 from smeltline.operators.partitioning import cached
 from smeltline.operators.temporal import join_within, with_session_start
 from smeltline.plans.events.silver import EVENT_KEY, POSITION, enriched_events, slim_events
 from smeltline.plans.sales.facts import BY_ITEM
 from smeltline.schemas import BIGINT, TIMESTAMP, columns
-from smeltline.streaming.batch_tables import BatchTable, FoldedTable, RevisedTable, id_range
+from smeltline.streaming.batch_tables import FoldedTable
 from smeltline.streaming.runner import AVAILABLE_NOW, for_each_batch, write_aggregate, write_stream
+from smeltline.streaming.state_tables import StateTable
 
 LATE_AFTER = "INTERVAL 2 HOURS"
 SESSION_GAP_SECONDS = 30 * 60
@@ -37,6 +41,12 @@ _SESSION = columns(
 _MATCH = columns(order_id=BIGINT, item_id=BIGINT, event_ts=TIMESTAMP, priced_ts=TIMESTAMP)
 
 
+def _by_order(
+    stream: DataFrame, table: str, schema: StructType, checkpoint: str, keys: Sequence[str] = ()
+) -> StateTable:
+    return StateTable.named(stream.sparkSession, table, schema, "order_id", keys, checkpoint)
+
+
 def enrich_events(
     messages: DataFrame, menu: DataFrame, table: str, checkpoint: str, trigger: str = AVAILABLE_NOW
 ) -> StreamingQuery:
@@ -53,11 +63,11 @@ def drop_retries(
 ) -> StreamingQuery:
     """Append each enriched event once, however long after it a retry arrives."""
     priced = enriched_events(messages).select(*EVENT_KEY, "price")
-    target = BatchTable.named(messages.sparkSession, table, priced.schema, checkpoint)
+    target = _by_order(priced, table, priced.schema, checkpoint)
 
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            stored = target.read(before=batch_id).where(id_range(batch, "order_id"))
+            stored = target.lookup(batch, ["order_id"], before=batch_id)
             target.write(missing_from(batch.distinct(), stored, batch.columns), batch_id)
 
     return for_each_batch(priced, append_unseen, checkpoint, trigger)
@@ -154,16 +164,15 @@ def maintain_sessions(
     messages: DataFrame, table: str, checkpoint: str, trigger: str = AVAILABLE_NOW
 ) -> StreamingQuery:
     """Keep every order's sessions. A late event can extend a session or join two into one."""
-    spark, stream = messages.sparkSession, slim_events(messages).select(*EVENT_KEY)
-    seen = BatchTable.named(spark, f"{table}_events", stream.schema, checkpoint)
-    target = RevisedTable.named(spark, table, _SESSION, ["order_id"], checkpoint)
+    stream = slim_events(messages).select(*EVENT_KEY)
+    seen = _by_order(stream, f"{table}_events", stream.schema, checkpoint)
+    target = _by_order(stream, table, _SESSION, checkpoint, keys=["order_id"])
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         new = seen.write(batch, batch_id)
-        earlier = seen.read(before=batch_id).where(id_range(new, "order_id")).select(*EVENT_KEY)
-        touched = new.unionByName(found_in(earlier, new, ["order_id"]))
-        in_time = Ordering.of(new.unionByName(earlier), ["order_id"], ["event_ts", "item_id"])
-        target.upsert(_sessions(touched, in_time), batch_id)
+        with cached(new.union(seen.lookup(new, ["order_id"], before=batch_id))) as touched:
+            in_time = Ordering.of(touched, ["order_id"], ["event_ts", "item_id"])
+            target.write(_sessions(touched, in_time), batch_id)
 
     return for_each_batch(stream, revise, checkpoint, trigger)
 
@@ -175,19 +184,18 @@ def maintain_topic_matches(
 
     One without a partner has a null ``priced_ts`` until a partner arrives, however late.
     """
-    spark, line = slim.sparkSession, ["order_id", "item_id"]
+    line = ["order_id", "item_id"]
     stream = (
         slim_events(slim)
         .selectExpr(*EVENT_KEY, "true AS is_slim")
         .unionByName(enriched_events(enriched).selectExpr(*EVENT_KEY, "false AS is_slim"))
     )
-    seen = BatchTable.named(spark, f"{table}_events", stream.schema, checkpoint)
-    target = RevisedTable.named(spark, table, _MATCH, EVENT_KEY, checkpoint)
+    seen = _by_order(stream, f"{table}_events", stream.schema, checkpoint)
+    target = _by_order(stream, table, _MATCH, checkpoint, keys=EVENT_KEY)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         new = seen.write(batch, batch_id)
-        earlier = seen.read(before=batch_id).where(id_range(new, "order_id")).select(*new.columns)
-        touched = new.unionByName(found_in(earlier, new, line))
+        touched = new.union(seen.lookup(new, line, before=batch_id))
         pairs = join_within(
             touched.where("is_slim").select(*EVENT_KEY).distinct(),
             touched.where("NOT is_slim").selectExpr(*line, "event_ts AS priced_ts").distinct(),
@@ -195,6 +203,6 @@ def maintain_topic_matches(
             ("event_ts", "priced_ts"),
             MATCH_TOLERANCE_SECONDS,
         )
-        target.upsert(pairs, batch_id)
+        target.write(pairs, batch_id)
 
     return for_each_batch(stream, revise, checkpoint, trigger)

@@ -1,21 +1,22 @@
 """Tables that a micro-batch can write more than once without doubling a row."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from smeltline.functions.names import quoted, quoted_list
+from smeltline.functions.names import quoted
 from smeltline.operators.columns import no_rows
-from smeltline.operators.joins import found_in
 from smeltline.schemas import BIGINT, columns
-from smeltline.sources import tables
+from smeltline.sources import filesystem, tables
 from smeltline.streaming.runner import check_target_is_new
 
 BATCH = "_batch"
 
+_REWRITTEN = "_rewritten_batches"
+
 
 @dataclass(frozen=True)
 class BatchTable:
@@ -64,50 +65,46 @@ class BatchTable:
         rows = self.spark.read.schema(self.stored_schema).parquet(self.folder)
         return rows if before is None else rows.where(F.col(BATCH) < before)
 
-
-@dataclass(frozen=True)
-class RevisedTable:
-    """A table in which each batch replaces all rows of the keys that it writes.
-
-    The rows are stored in ``<name>_revisions``. The view ``name`` shows each key's latest ones.
-    """
-
-    name: str
-    keys: tuple[str, ...]
-    revisions: BatchTable
-
-    @classmethod
-    def named(
-        cls,
-        spark: SparkSession,
-        name: str,
-        schema: StructType,
-        keys: Sequence[str],
-        checkpoint: str,
-    ) -> "RevisedTable":
-        """The table that the stream with this checkpoint keeps, created if missing."""
-        revisions = BatchTable.named(spark, f"{name}_revisions", schema, checkpoint)
-        table = cls(name, tuple(keys), revisions)
-        if not tables.table_exists(spark, name):
-            spark.sql(f"""
-                CREATE VIEW {tables.identifier(name)} AS
-                SELECT {quoted_list(schema.names)}
-                FROM (SELECT *, {table._age} FROM {tables.identifier(table.revisions.name)})
-                WHERE _age = 1""")
-        return table
+    def delete(self, condition: Column) -> None:
+        """Remove the rows that meet a condition, rewriting only the batches that have some.
+
+        What those batches keep is first stored beside the table. If the job stops after that,
+        :meth:`finish_deleting` or the next deletion completes it.
+        """
+        self.finish_deleting()
+        rows = self.read()
+        batches = sorted(row[0] for row in rows.where(condition).select(BATCH).distinct().collect())
+        if not batches:
+            return
+        kept = rows.where(F.col(BATCH).isin(batches) & ~condition.eqNullSafe(True))
+        _overwrite(kept, self._rewrites, "static")
+        listing = " ".join(map(str, batches))
+        filesystem.write_new_text(self.spark, f"{self._rewrites}/{_REWRITTEN}", listing)
+        self.finish_deleting()
+
+    def finish_deleting(self) -> None:
+        """Put the batches that a deletion has prepared in place, if there are any."""
+        spark = self.spark
+        if not (listing := filesystem.read_text(spark, f"{self._rewrites}/{_REWRITTEN}")):
+            return
+        kept = spark.read.schema(self.stored_schema).parquet(self._rewrites)
+        _overwrite(kept, self.folder, "dynamic")
+        with_rows = set(filesystem.list_names(spark, self._rewrites))
+        for batch_id in map(int, listing.split()):
+            if f"{BATCH}={batch_id}" not in with_rows:
+                self.write(no_rows(spark, self.schema), batch_id)
+        _overwrite(no_rows(spark, self.stored_schema), self._rewrites, "static")
+        if self.name:
+            spark.catalog.refreshTable(tables.identifier(self.name))
 
     @property
-    def _age(self) -> str:
-        return f"rank() OVER (PARTITION BY {quoted_list(self.keys)} ORDER BY {BATCH} DESC) AS _age"
+    def _rewrites(self) -> str:
+        return f"{self.folder}.rewrites"
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store ``rows`` in place of the earlier rows of their keys; return them as read back."""
-        return self.revisions.write(rows, batch_id)
 
-    def lookup(self, wanted: DataFrame, within: Column, before: int) -> DataFrame:
-        """The rows that the keys of ``wanted``, all ``within`` a range, had before a batch."""
-        revisions = found_in(self.revisions.read(before).where(within), wanted, self.keys)
-        return revisions.selectExpr("*", self._age).where("_age = 1").drop("_age", BATCH)
+def _overwrite(rows: DataFrame, folder: str, partitions: str) -> None:
+    writer = rows.write.option("partitionOverwriteMode", partitions)
+    writer.parquet(folder, mode="overwrite", partitionBy=BATCH)
 
 
 @dataclass(frozen=True)
@@ -132,12 +129,3 @@ class FoldedTable:
         if tables.table_stamp(self.spark, self.name) == batch_id:
             return stored
         return tables.overwrite_table(update(stored), self.name, stamp=batch_id)
-
-
-def id_range(df: DataFrame, column: str) -> Column:
-    """A predicate for the range of ids in ``df``.
-
-    Ids grow with time, so as a filter on a stored table it skips most old row groups unread.
-    """
-    ((least, greatest),) = df.agg(F.min(column), F.max(column)).collect()
-    return F.col(column).between(least, greatest)
