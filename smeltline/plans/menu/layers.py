@@ -1,6 +1,5 @@
 """The menu job: landed CSV files to a bronze snapshot, and from there into the price history."""
 
-import logging
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from smeltline.operators import history
 from smeltline.operators.aggregates import latest_per_key
 from smeltline.operators.columns import with_ingest_time
+from smeltline.operators.joins import enrich, found_in, missing_from
 from smeltline.operators.ranking import sort_stored
 from smeltline.plans.setup import MENU_TABLE, create_layers
 from smeltline.schemas import TIMESTAMP, columns
@@ -18,8 +18,7 @@ from smeltline.session import many_small_files
 from smeltline.sources import readers, tables
 from smeltline.sources.datasets import MENU_ITEM, MENU_VERSION
 from smeltline.streaming import runner
-
-logger = logging.getLogger(__name__)
+from smeltline.streaming.batch_tables import BATCH, BatchTable
 
 HISTORY_TABLE = "slv_menu_items"
 HISTORY = columns(MENU_VERSION, _processed_timestamp=TIMESTAMP)
@@ -104,25 +103,44 @@ def follow_menu_loads(
 ) -> StreamingQuery:
     """Merge a stream of bronze rows into the history, each load at its own load time.
 
-    Loads must arrive whole and in order. A batch takes one merge however many loads it holds.
-    The table is stamped with its latest load, and loads up to that one are not merged again.
+    Rows may come in any order, and a load may be split over batches or come again: the history is
+    always the one that all rows so far would give at once. To that end ``<table>_loads`` keeps the
+    rows and ``<table>_start`` the history as the stream found it. An item that gets a late row is
+    merged anew from those two. No other job may write the table while the checkpoint is in use.
     """
-    spark, load_time = loads.sparkSession, F.unix_micros("_ingestion_timestamp")
+    spark, start_table = loads.sparkSession, f"{table}_start"
+    staged = BatchTable.named(spark, f"{table}_loads", loads.schema, checkpoint)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merged_through = tables.table_stamp(spark, table)
-        is_new = F.lit(True) if merged_through is None else load_time > merged_through
-        latest, skipped = batch.agg(F.max(F.when(is_new, load_time)), F.count_if(~is_new)).first()
-        if skipped:
-            logger.warning("%s: skipped %d rows of loads that are not new", table, skipped)
-        if latest is not None:
-            versions = materialize(versions_of_loads(batch.where(is_new)))
-            merged = history.merge_versions(read_history(spark, table), versions, MENU)
-            tables.overwrite_table(merged, table, stamp=latest)
+        stored, stamp = read_history(spark, table), tables.table_stamp(spark, table)
+        if stamp == batch_id:
+            return
+        if batch_id == 0:
+            tables.overwrite_table(stored, start_table)
+        elif stamp != batch_id - 1:
+            raise ValueError(f"{table} has been rewritten by another job since the last batch.")
+        rows = staged.write(batch, batch_id)
+        earlier = staged.read(before=batch_id).drop(BATCH)
+        if batch_id and not (late := _items_with_late_rows(rows, earlier)).isEmpty():
+            at_start = found_in(read_history(spark, start_table), late, MENU.keys)
+            stored = missing_from(stored, late, MENU.keys).unionByName(at_start)
+            rows = rows.unionByName(found_in(earlier, late, MENU.keys))
+        merged = history.merge_versions(stored, materialize(versions_of_loads(rows)), MENU)
+        tables.overwrite_table(merged, table, stamp=batch_id)
 
     return runner.for_each_batch(loads, merge, checkpoint, trigger)
 
 
+def _items_with_late_rows(rows: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The items with a row that was loaded no later than one of theirs that is already merged."""
+    oldest = rows.select(F.min(F.unix_micros("_ingestion_timestamp"))).first()[0]
+    recent = earlier.where(F.col("_ingestion_timestamp") >= F.timestamp_micros(F.lit(oldest)))
+    firsts = rows.groupBy(*MENU.keys).agg(F.expr("min(_ingestion_timestamp) AS _first"))
+    is_late = "_first <= _ingestion_timestamp"
+    overtaking = enrich(recent, firsts, MENU.keys, "left_semi", condition=is_late)
+    return materialize(overtaking.select(*MENU.keys).distinct())
+
+
 def rebuild_history(bronze: DataFrame, table: str) -> DataFrame:
     """Replace the history with the one that the stored loads spell out, and return it."""
     versions = versions_of_loads(bronze).withColumn("_processed_timestamp", F.col("valid_from"))

@@ -1,3 +1,5 @@
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from smeltline.operators.history import repair_history
@@ -103,6 +105,29 @@ def test_replayed_loads_change_nothing(spark, data_dir, work):
     assert_matches_sql(read_table(spark, table), expected.HISTORY_LOAD_BY_LOAD, data_dir)
 
 
+def test_loads_split_over_batches_in_any_order_give_the_same_history(spark, data_dir, work):
+    loads, table = queries.menu_loads(spark, data_dir), queries.copy_history(spark, data_dir, work)
+    loads.repartition(3).write.parquet(work.path("inbox"))
+    stream = stream_folder(spark, work.path("inbox"), loads.schema, maxFilesPerTrigger=1)
+    layers.follow_menu_loads(stream, table, work.path("checkpoint"))
+    forget_last_batch(work.path("checkpoint"))
+    sent_again = loads.where(F.col("_ingestion_timestamp") < at(40)).coalesce(1)
+    sent_again.write.parquet(work.path("inbox"), mode="append")
+    layers.follow_menu_loads(stream, table, work.path("checkpoint"))
+    assert_matches_sql(read_table(spark, table), expected.HISTORY_LOAD_BY_LOAD, data_dir)
+
+    overwrite_table(read_table(spark, table), table)
+    sent_again.write.parquet(work.path("inbox"), mode="append")
+    with pytest.raises(StreamingQueryException, match="rewritten by another job"):
+        layers.follow_menu_loads(stream, table, work.path("checkpoint"))
+
+
+def test_the_history_comes_by_item_and_then_by_time(spark, data_dir):
+    versions = rows_of(steps.history_in_order(spark, data_dir))
+    order = [(row[0] is not None, row[0], row[3]) for row in versions]
+    assert order == sorted(order)
+
+
 def test_categories_are_mostly_right_whatever_the_case_of_names(spark, larger_data_dir):
     menu = load(spark, larger_data_dir, "menu_items")
     predictions, accuracy = categories.predict_categories(menu)
