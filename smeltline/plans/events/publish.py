@@ -1,13 +1,17 @@
-"""Order lines as JSON messages. Every line that has an item becomes one, repeats too."""
+"""Order lines as JSON messages. Every line that has an item becomes one, repeats too.
 
-from datetime import datetime
+Consumers take messages with the same order, item and time for retries. So unless ``sent_at`` fixes
+one time for all, the messages of an item that was ordered twice get times of their own.
+"""
 
-from pyspark.sql import Column, DataFrame
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltline.functions.json_text import encode_json, finite
-from smeltline.functions.times import instant, iso_utc
-from smeltline.operators.columns import offset_ids
+from smeltline.functions.times import iso_utc
+from smeltline.operators.columns import offset_ids, repeat_rows
 from smeltline.operators.joins import enrich
 from smeltline.operators.sampling import sample_n
 from smeltline.plans.orders.export import scenario_named
@@ -18,24 +22,34 @@ SLIM_EVENT = columns(order_id=BIGINT, item_id=BIGINT, event_timestamp=STRING, di
 ENRICHED_EVENT = columns(
     order_id=BIGINT, item_id=BIGINT, item_name=STRING, price=DOUBLE, event_timestamp=STRING
 )
-
-
-def _send_time(sent_at: datetime | None) -> Column:
-    return iso_utc(instant(sent_at)).alias("event_timestamp")
+# Repeats are numbered in this many interleaved series, so that tasks can share a large order.
+_SERIES = 64
 
 
 def _with_item(orders: DataFrame) -> DataFrame:
     return orders.where("item_id IS NOT NULL").select("order_id", "item_id")
 
 
+def _timed(orders: DataFrame, sent_at: datetime | None) -> DataFrame:
+    """The lines to send, with their ``event_timestamp``. A retried task gives the same times."""
+    lines = _with_item(orders)
+    if sent_at:
+        return lines.withColumn("event_timestamp", iso_utc(F.lit(sent_at)))
+    in_series = lines.withColumn("series", F.spark_partition_id() % _SERIES)
+    numbered = repeat_rows(in_series.groupBy(*in_series.columns).count(), "count")
+    micros = F.unix_micros(F.lit(datetime.now(UTC))) + F.col("count") * _SERIES + F.col("series")
+    sent = iso_utc(F.timestamp_micros(micros)).alias("event_timestamp")
+    return numbered.select(*lines.columns, sent)
+
+
 def enriched_messages(
     orders: DataFrame, menu: DataFrame, sent_at: datetime | None = None
 ) -> DataFrame:
     """Unkeyed messages with the menu's name and price, written as JSON nulls where unknown."""
     details = menu.select("menu_item_id", "item_name", finite("price").alias("price"))
-    fields = ["order_id", "item_id", "item_name", "price", _send_time(sent_at)]
-    return enrich(_with_item(orders), details, {"item_id": "menu_item_id"}).select(
-        F.expr("binary(NULL) AS key"), encode_json(fields, keep_nulls=True).alias("value")
+    return enrich(_timed(orders, sent_at), details, {"item_id": "menu_item_id"}).select(
+        F.expr("binary(NULL) AS key"),
+        encode_json(ENRICHED_EVENT.names, keep_nulls=True).alias("value"),
     )
 
 
@@ -47,8 +61,8 @@ def keyed_messages(
 ) -> DataFrame:
     """Slim messages, keyed by the shifted order id. An unset or empty code is left out."""
     code = F.lit(discount_code or None).cast("string").alias("discount_code")
-    fields = ["order_id", "item_id", _send_time(sent_at), code]
-    return offset_ids(_with_item(orders), "order_id", id_offset).select(
+    fields = ["order_id", "item_id", "event_timestamp", code]
+    return offset_ids(_timed(orders, sent_at), "order_id", id_offset).select(
         F.expr("binary(string(order_id)) AS key"),
         encode_json(fields, keep_nulls=False).alias("value"),
     )

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from smeltline.lakehouse import Lakehouse
 from smeltline.operators.aggregates import union_all
+from smeltline.operators.ordering import Ordering, total_before
 from smeltline.plans.events import audits, bronze, live, publish, silver
 from smeltline.plans.orders.export import SCENARIOS
 from smeltline.plans.setup import RAW_EVENTS_TABLE
@@ -56,7 +58,7 @@ def _follow(spark: SparkSession, data_dir: str, job: Callable, *topics: str) ->
         [message_log(spark, data_dir, name).drop("key") for name in topics],
         arrival="timestamp",
     )
-    return read_table(spark, table).drop(BATCH)
+    return read_table(spark, table)
 
 
 def orders_publish_enriched(
@@ -134,7 +136,7 @@ def orders_events_raw(
     messages = message_stream(spark, data_dir)
     query = bronze.capture_raw(messages, work.namespace, work.path("checkpoint"), trigger)
     if trigger == runner.PROCESSING_TIME:
-        runner.stop_after_rows(query, message_log(spark, data_dir).count())
+        runner.stop_when_caught_up(query)
     return read_table(spark, work.table(RAW_EVENTS_TABLE))
 
 
@@ -222,7 +224,7 @@ def order_events_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     table = Workspace.create(spark).table(silver.SILVER_TABLE)
     stored, _ = silver.build_silver_events(message_log(spark, data_dir), table)
-    return stored
+    return stored.drop("topic")
 
 
 def order_events_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,7 +234,55 @@ def order_events_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     ``bad_timestamp`` that applies.
     """
     rejected = silver.rejected_messages(message_log(spark, data_dir))
-    return overwrite_table(rejected, Workspace.create(spark).table(silver.QUARANTINE_TABLE))
+    table = Workspace.create(spark).table(silver.QUARANTINE_TABLE)
+    return overwrite_table(rejected, table).drop("msg_ts")
+
+
+def _with_captured_messages(spark: SparkSession, data_dir: str) -> Lakehouse:
+    house = Lakehouse.in_scratch(spark)
+    checkpoint = house.checkpoint(RAW_EVENTS_TABLE)
+    bronze.capture_raw(message_stream(spark, data_dir), house.bronze, checkpoint)
+    return house
+
+
+def order_events_raw_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver events and the quarantine, after refining the stored raw messages.
+
+    ``destination`` tells the two tables apart. Every message is in one of them, so ``copies`` adds
+    up to the number of messages.
+    """
+    events, rejected = _with_captured_messages(spark, data_dir).refine_events()
+    place = [*silver.POSITION, "msg_ts"]
+    kept = events.selectExpr(
+        "'silver' AS destination", *place, *silver.EVENT_KEY, "discount_code", "copies"
+    )
+    set_aside = rejected.selectExpr("'quarantine' AS destination", "*", "1 AS copies")
+    return kept.unionByName(set_aside, allowMissingColumns=True)
+
+
+def order_events_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each quarantined message when mistyped ids and times are accepted.
+
+    An id may be a string of digits or a number like 7.0, and a time may be Unix seconds. A mended
+    message that repeats an event counts among its copies instead of doubling the sale.
+    """
+    house = _with_captured_messages(spark, data_dir)
+    house.refine_events()
+    return house.recover_events()
+
+
+def orders_publish_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver events after all order lines have been published, captured and refined.
+
+    Each line has a send time of its own, so an item ordered twice gives two events. ``event_no``
+    numbers those of one order and item.
+    """
+    topic, orders = FolderTopic(scratch_folder(spark)), load(spark, data_dir, "order_details")
+    events, _ = Lakehouse.in_scratch(spark).run_keyed_events(orders, topic)
+    in_time = Ordering.of(events, ["order_id", "item_id"], ["event_ts"])
+    return in_time.scan(events, {"earlier": total_before("1")}, is_stored=True).selectExpr(
+        "order_id", "item_id", "earlier + 1 AS event_no", "event_ts", "copies"
+    )
 
 
 def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,16 +6,19 @@ An event is a JSON object with an integer ``order_id`` and ``item_id`` and an RF
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from smeltline.functions.parsing import parse_rfc3339
 from smeltline.operators.columns import select_once
+from smeltline.operators.joins import enrich
 from smeltline.operators.partitioning import spread
 from smeltline.operators.payloads import parse_json
-from smeltline.plans.events.bronze import PAYLOAD_TEXT
+from smeltline.plans.events.bronze import PAYLOAD_TEXT, as_messages
 from smeltline.plans.events.publish import ENRICHED_EVENT, SLIM_EVENT
+from smeltline.schemas import STRING, columns
+from smeltline.scratch import materialize, passing_tables
 from smeltline.sources import tables
 
 logger = logging.getLogger(__name__)
@@ -34,6 +37,9 @@ _FAULT = """CASE
     WHEN event_ts IS NULL THEN 'bad_timestamp'
 END"""
 _IS_EVENT = " AND ".join(f"{name} IS NOT NULL" for name in EVENT_KEY)
+_AS_TEXT = columns(**dict.fromkeys(SLIM_EVENT.names, STRING))
+# The stamp of a silver table that also holds the events of mistyped messages.
+_RECOVERED = 1
 
 
 def _parse(messages: DataFrame, payload: StructType) -> DataFrame:
@@ -68,7 +74,24 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
     return (
         _parse(messages, SLIM_EVENT)
         .where(f"NOT ({_IS_EVENT})")
-        .selectExpr(*POSITION, f"{_FAULT} AS reason", f"{PAYLOAD_TEXT} AS raw_json")
+        .selectExpr(*POSITION, "msg_ts", f"{_FAULT} AS reason", f"{PAYLOAD_TEXT} AS raw_json")
+    )
+
+
+def _distinct(events: DataFrame, mended: DataFrame | None = None) -> DataFrame:
+    """Each event once, with all its ``copies`` and the details of its first sound message."""
+    if "copies" not in events.columns:
+        events = events.withColumn("copies", F.lit(1))
+    events = events.withColumn("is_mended", F.lit(False))
+    if mended is not None:
+        more = mended.where(_IS_EVENT).selectExpr("*", "1 AS copies", "true AS is_mended")
+        events = events.unionByName(more.select(*events.columns))
+    first = F.min(F.struct("is_mended", "msg_ts", *POSITION, "discount_code"))
+    details = [f"first.{name}" for name in ("discount_code", *POSITION, "msg_ts")]
+    return (
+        events.groupBy(*EVENT_KEY)
+        .agg(first.alias("first"), F.expr("sum(copies) AS copies"))
+        .select(*EVENT_KEY, *details, "copies")
     )
 
 
@@ -77,24 +100,86 @@ def build_silver_events(messages: DataFrame, table: str) -> tuple[DataFrame, int
 
     Each event has the details of its first message, and counts its ``copies``.
     """
-    distinct = (
-        slim_events(messages)
-        .groupBy(*EVENT_KEY)
-        .agg(
-            F.min(F.struct("msg_ts", *POSITION, "discount_code")).alias("first"),
-            F.expr("count(*) AS copies"),
-        )
-        .selectExpr(
-            *EVENT_KEY,
-            "first.discount_code",
-            "first.partition_no",
-            "first.msg_offset",
-            "first.msg_ts",
-            "copies",
-        )
-    )
-    kept = Observation()
+    kept, distinct = Observation(), _distinct(slim_events(messages))
     stored = tables.overwrite_table(distinct.observe(kept, F.expr("sum(copies) AS copies")), table)
     skipped = messages.count() - (kept.get["copies"] or 0)
     logger.info("%s: skipped %d messages that are no event", table, skipped)
     return stored, skipped
+
+
+def refine_raw_events(raw: DataFrame, namespace: str) -> tuple[DataFrame, DataFrame]:
+    """Rebuild the silver events and the quarantine from the raw table; return both as read back.
+
+    Once :func:`recover_events` has run in a namespace, mistyped messages are mended here too.
+    """
+    spark, messages = raw.sparkSession, as_messages(raw)
+    silver, quarantine = f"{namespace}.{SILVER_TABLE}", f"{namespace}.{QUARANTINE_TABLE}"
+    events, rejected = slim_events(messages), rejected_messages(messages)
+    if tables.table_stamp(spark, silver) != _RECOVERED:
+        stored = tables.overwrite_table(_distinct(events), silver)
+        return stored, tables.overwrite_table(rejected, quarantine)
+    with passing_tables(spark) as store:
+        mended = store(_mended(rejected))
+        stored = tables.overwrite_table(_distinct(events, mended), silver, stamp=_RECOVERED)
+        hopeless = mended.where(f"NOT ({_IS_EVENT})").select(*rejected.columns)
+        return stored, tables.overwrite_table(hopeless, quarantine)
+
+
+def recover_events(spark: SparkSession, namespace: str) -> DataFrame:
+    """Move the quarantined messages that were only mistyped into silver.
+
+    Returns each message that was in the quarantine with its ``outcome``: ``recovered`` as a new
+    event, counted as a ``duplicate`` of one, or still ``rejected``. Silver is changed first and
+    stamped, so a run that stops before it has cleared the quarantine adds nothing when repeated.
+    """
+    silver, quarantine = f"{namespace}.{SILVER_TABLE}", f"{namespace}.{QUARANTINE_TABLE}"
+    events, rejected = tables.read_table(spark, silver), tables.read_table(spark, quarantine)
+    mended = materialize(_mended(rejected))
+    if tables.table_stamp(spark, silver) != _RECOVERED:
+        events = tables.overwrite_table(_distinct(events, mended), silver, stamp=_RECOVERED)
+    tables.overwrite_table(mended.where(f"NOT ({_IS_EVENT})").select(*rejected.columns), quarantine)
+
+    place = F.struct("msg_ts", *POSITION)
+    firsts = events.select(*EVENT_KEY, place.alias("first"))
+    outcome = (
+        F.when(F.isnull("first"), "rejected")
+        .when(F.col("first") == place, "recovered")
+        .otherwise("duplicate")
+    )
+    event = [F.when(F.isnotnull("first"), F.col(name)).alias(name) for name in EVENT_KEY]
+    judged = enrich(mended, firsts, EVENT_KEY)
+    return judged.select(*POSITION, "reason", outcome.alias("outcome"), *event)
+
+
+def _mended(rejected: DataFrame) -> DataFrame:
+    """Add the event fields of quarantined messages, allowing for the usual mistakes of senders.
+
+    An id may be a string of digits or a number with a zero fraction, and a time may be Unix seconds.
+    """
+    written = parse_json(rejected, "raw_json", _AS_TEXT, lenient_text=True)
+    written = written.select(*rejected.columns, F.struct(*_AS_TEXT.names).alias("written"))
+    strings = parse_json(written, "raw_json", _AS_TEXT)
+
+    def number(name: str) -> Column:
+        return F.when(F.isnull(name), F.col("written")[name])
+
+    def integer(name: str) -> Column:
+        return F.when(number(name).rlike(r"^-?[0-9]+\z"), number(name).try_cast("bigint"))
+
+    def identifier(name: str) -> Column:
+        digits = F.when(F.col(name).rlike(r"^[0-9]+\z"), F.col(name).try_cast("bigint"))
+        exact = number(name).try_cast("decimal(38, 22)")
+        whole = exact.cast("bigint")
+        is_whole = (exact % 1 == 0) & (number(name).try_cast("double") == whole)
+        safe = F.when(is_whole & (F.abs(whole) < 2**53), whole)
+        return F.coalesce(integer(name), digits, safe).alias(name)
+
+    seconds = integer("event_timestamp")
+    in_seconds = F.when(seconds.between(0, 9_999_999_999), F.timestamp_seconds(seconds))
+    return strings.select(
+        *rejected.columns,
+        identifier("order_id"),
+        identifier("item_id"),
+        F.coalesce(parse_rfc3339("event_timestamp"), in_seconds).alias("event_ts"),
+        F.expr("nullif(discount_code, '') AS discount_code"),
+    )

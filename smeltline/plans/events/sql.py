@@ -58,6 +58,8 @@ FROM order_details WHERE item_id IS NOT NULL
 
 SLIM_PAYLOADS = f"SELECT msg_key, payload FROM ({KEYED_MESSAGES})"
 
+PUBLISHED_MESSAGES = f"SELECT 'orders' AS topic, * FROM ({SLIM_PAYLOADS})"
+
 DISCOUNTED_PAYLOADS = f"""
 SELECT (order_id + 200000)::VARCHAR AS msg_key,
     json_object('order_id', order_id + 200000, 'item_id', item_id,
@@ -121,6 +123,55 @@ SELECT topic, partition_no, msg_offset,
 FROM {_messages("order_messages")} WHERE reason IS NOT NULL
 """
 
+REFINED_MESSAGES = f"""
+SELECT 'silver' AS destination, topic, partition_no, msg_offset, msg_ts, order_id, item_id,
+    event_ts, discount_code, count(*) OVER (PARTITION BY order_id, item_id, event_ts) AS copies
+FROM {_SLIM}
+QUALIFY row_number() OVER (
+    PARTITION BY order_id, item_id, event_ts ORDER BY msg_ts, topic, partition_no, msg_offset) = 1
+UNION ALL BY NAME
+SELECT 'quarantine' AS destination, rejected.*, msg_ts, 1 AS copies
+FROM ({REJECTED_MESSAGES}) rejected JOIN order_messages USING (topic, partition_no, msg_offset)
+"""
+
+
+def _mended_id(key: str) -> str:
+    number = _typed(key, "DOUBLE", "DOUBLE")
+    digits = f"regexp_extract({_typed(key, 'VARCHAR', 'VARCHAR')}, '^[0-9]+$')"
+    whole = f"if({number} = floor({number}) AND abs({number}) < 2 ** 53, {number}, NULL)"
+    return f"coalesce({key}, try_cast({digits} AS BIGINT), try_cast({whole} AS BIGINT))"
+
+
+RECOVERY_OUTCOMES = f"""
+WITH mended AS (
+    SELECT topic, partition_no, msg_offset, msg_ts, reason,
+        {_typed("event_timestamp", "BIGINT", "BIGINT", "UBIGINT")} AS seconds,
+        {_mended_id("order_id")} AS o, {_mended_id("item_id")} AS i,
+        coalesce(event_ts, to_timestamp(if(seconds BETWEEN 0 AND 9999999999, seconds, NULL))) AS t
+    FROM {_messages("order_messages")}
+    JOIN ({REJECTED_MESSAGES}) USING (topic, partition_no, msg_offset)
+),
+judged AS (
+    SELECT mended.*, CASE
+        WHEN o IS NULL OR i IS NULL OR t IS NULL THEN 'rejected'
+        WHEN order_id IS NOT NULL OR row_number() OVER (
+            PARTITION BY o, i, t ORDER BY msg_ts, topic, partition_no, msg_offset) > 1
+            THEN 'duplicate'
+        ELSE 'recovered' END AS outcome
+    FROM mended LEFT JOIN {_DISTINCT_SLIM} ON o = order_id AND i = item_id AND t = event_ts
+)
+SELECT topic, partition_no, msg_offset, reason, outcome,
+    if(outcome = 'rejected', NULL, o) AS order_id, if(outcome = 'rejected', NULL, i) AS item_id,
+    if(outcome = 'rejected', NULL, t) AS event_ts
+FROM judged
+"""
+
+NUMBERED_SALES = """
+SELECT order_id, item_id, row_number() OVER (PARTITION BY order_id, item_id) AS event_no,
+    1::BIGINT AS copies
+FROM order_details WHERE item_id IS NOT NULL
+"""
+
 FIELD_DRIFT = f"""
 SELECT topic, field.key AS field_name,
     CASE field.type WHEN 'VARCHAR' THEN 'string' WHEN 'DOUBLE' THEN 'float'

@@ -53,16 +53,11 @@ def discounted_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_text(messages)
 
 
-def topic_of_all_lines(spark: SparkSession, data_dir: str) -> FolderTopic:
-    """A new topic to which every line has been published as a slim message."""
-    topic = FolderTopic(scratch_folder(spark))
-    topic.publish(publish.keyed_messages(load(spark, data_dir, "order_details"), sent_at=SEND_TIME))
-    return topic
-
-
 def published_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a topic holds after all lines are published to it."""
-    return as_text(topic_of_all_lines(spark, data_dir).read(spark))
+    topic = FolderTopic(scratch_folder(spark))
+    topic.publish(publish.keyed_messages(load(spark, data_dir, "order_details"), sent_at=SEND_TIME))
+    return as_text(topic.read(spark), "topic")
 
 
 def messages_as_text(spark: SparkSession, data_dir: str) -> DataFrame:

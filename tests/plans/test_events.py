@@ -5,13 +5,14 @@ from functools import partial
 
 import pytest
 
+from smeltline.lakehouse import Lakehouse
 from smeltline.plans.events import audits, bronze, live, publish, queries, silver, steps
 from smeltline.plans.events import sql as expected
 from smeltline.plans.orders.export import SCENARIOS
+from smeltline.sources import tables
 from smeltline.sources.datasets import MENU_ITEM, load
 from smeltline.sources.tables import read_table
 from smeltline.sources.topics import ENVELOPE, FolderTopic
-from smeltline.streaming.batch_tables import BATCH
 from tests.building import at, event, forget_last_batch
 from tests.comparing import assert_matches_sql, assert_same_rows, for_each_query, rows_of, sql_rows
 
@@ -28,6 +29,9 @@ ORDERS = "order_id bigint, item_id bigint"
     (queries.stream_trigger_modes, expected.MESSAGES_PER_TRIGGER),
     (queries.order_events_silver, expected.SILVER_EVENTS),
     (queries.order_events_quarantine, expected.REJECTED_MESSAGES),
+    (queries.order_events_raw_to_silver, expected.REFINED_MESSAGES),
+    (queries.order_events_recovery, expected.RECOVERY_OUTCOMES),
+    (queries.orders_publish_to_silver, expected.NUMBERED_SALES, "event_ts"),
     (queries.payload_field_drift, expected.FIELD_DRIFT),
     (queries.topic_offset_audit, expected.OFFSET_GAPS),
     (queries.order_events_reconcile, expected.EVENT_DISAGREEMENTS),
@@ -43,7 +47,7 @@ ORDERS = "order_id bigint, item_id bigint"
     (steps.order_times_as_text, expected.ORDER_TIMES_AS_TEXT),
     (steps.slim_payloads, expected.SLIM_PAYLOADS),
     (steps.discounted_payloads, expected.DISCOUNTED_PAYLOADS),
-    (steps.published_messages, expected.SLIM_PAYLOADS),
+    (steps.published_messages, expected.PUBLISHED_MESSAGES),
     (steps.messages_as_text, expected.MESSAGES_AS_TEXT),
     (steps.parsed_enriched_payloads, expected.PARSED_ENRICHED_PAYLOADS),
     (steps.capture_in_folder, expected.RAW_EVENTS),
@@ -116,6 +120,49 @@ def test_every_message_is_an_event_or_in_quarantine(spark, data_dir, work):
         assert skipped + sum(row[-1] for row in rows_of(stored)) == log.count()
 
 
+def test_an_item_ordered_twice_reaches_silver_twice_and_a_retry_does_not(spark, frame, work):
+    house, topic = Lakehouse.in_scratch(spark), FolderTopic(work.path("topic"))
+    lines = [(1, 7)] * 9 + [(2, 7)]
+    events, rejected = house.run_keyed_events(frame(ORDERS, [*lines, (1, None)]), topic)
+    sales = [row[:3] for row in rows_of(events)]
+    assert sorted(sale[:2] for sale in sales) == lines and rejected.isEmpty()
+
+    topic.publish(topic.read(spark))
+    for _ in range(2):
+        house.capture_raw(topic)
+        events, _ = house.refine_events()
+        assert_same_rows(events.select(*silver.EVENT_KEY, "copies"), [(*row, 2) for row in sales])
+
+
+def test_a_recovery_adds_each_message_once_however_often_it_runs(
+    spark, work, messages, monkeypatch
+):
+    mistyped = [event("1", 7, at(), discount_code="COPY"), event(2, 7.0, at(), discount_code="X")]
+    raw = bronze.raw_events(messages(*mistyped, event(1, 7, at()), event("2", 7, at()), b"{"))
+    silver.refine_raw_events(raw, work.namespace)
+    overwrite = tables.overwrite_table
+
+    def stop_before_the_quarantine(rows, name, **options):
+        if name.endswith(silver.QUARANTINE_TABLE):
+            raise InterruptedError
+        return overwrite(rows, name, **options)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(tables, "overwrite_table", stop_before_the_quarantine)
+        silver.recover_events(spark, work.namespace)
+
+    recover, refine = partial(silver.recover_events, spark), partial(silver.refine_raw_events, raw)
+    for job in (recover, recover, refine):
+        job(work.namespace)
+        events = read_table(spark, work.table(silver.SILVER_TABLE))
+        assert_same_rows(
+            events.select("order_id", "discount_code", "msg_offset", "copies"),
+            [(1, None, 2, 2), (2, "X", 1, 2)],
+        )
+        rejected = read_table(spark, work.table(silver.QUARANTINE_TABLE))
+        assert_same_rows(rejected.select("raw_json"), [("{",)])
+
+
 def test_bytes_that_are_not_text_are_quarantined(messages):
     # A made-up payload with one byte that UTF-8 does not allow.
     broken = event(1, 7, at(), note="?").replace(b"?", b"\xff")
@@ -162,7 +209,7 @@ def follow(spark, work):
         job(*streams, table=work.table("live"), checkpoint=work.path("checkpoint"))
         forget_last_batch(work.path("checkpoint"))
         job(*streams, table=work.table("live"), checkpoint=work.path("checkpoint"))
-        return read_table(spark, work.table("live")).drop(BATCH)
+        return read_table(spark, work.table("live"))
 
     return run
 
