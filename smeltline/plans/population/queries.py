@@ -9,6 +9,9 @@ from smeltline.scratch import Workspace, materialize
 from smeltline.sources.datasets import landed, load
 from smeltline.sources.tables import read_table
 
+# The whole world, one continent, and a choice that matches nothing.
+SELECTIONS = (reports.ALL, "Borlune", "Nowhere")
+
 
 def raw_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The census rows and the country directory, uncleaned."""
@@ -153,9 +156,7 @@ def report_population_by_country(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def report_dashboard_refresh(
-    spark: SparkSession,
-    data_dir: str,
-    selections: tuple[str, ...] = (reports.ALL, "Borlune", "Nowhere"),
+    spark: SparkSession, data_dir: str, selections: tuple[str, ...] = SELECTIONS
 ) -> DataFrame:
     """Counters, pie and bar chart for each of the selections.
 
@@ -165,6 +166,20 @@ def report_dashboard_refresh(
     return reports.dashboard(territories(spark, data_dir), selections)
 
 
+def report_datasets_from_gold(
+    spark: SparkSession, data_dir: str, selections: tuple[str, ...] = SELECTIONS
+) -> DataFrame:
+    """Every dashboard dataset for each of the selections, served from the stored gold table.
+
+    The raw rows are cleaned once; after that a change of selection reads nothing but gold. A column
+    that a dataset does not have is null.
+    """
+    work = Workspace.create(spark)
+    layers.build_silver(*raw_inputs(spark, data_dir), work.namespace)
+    layers.build_gold(spark, work.namespace)
+    return reports.serve_all(spark, work.table(layers.GOLD_TABLE), selections)
+
+
 def report_facet_counts(
     spark: SparkSession,
     data_dir: str,

@@ -4,16 +4,18 @@ A selection (``continent_filter``) is one exact continent, or ``'All'`` for ever
 bound as a value and never spliced into SQL, so any text is safe.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from smeltline.operators.aggregates import arg_max, top_k_per_group
-from smeltline.operators.columns import filter_optional
+from smeltline.operators.aggregates import arg_max, top_k_per_group, union_all
+from smeltline.operators.columns import conform, filter_optional
 from smeltline.operators.ranking import nulls_last, with_rank
 from smeltline.plans.population.layers import continent_totals
+from smeltline.schemas import BIGINT, DOUBLE, STRING, columns
 from smeltline.scratch import materialize
+from smeltline.sources.tables import read_table
 
 ALL = "All"
 
@@ -170,3 +172,66 @@ def dashboard(territories: DataFrame, continent_filter: str | Sequence[str] = AL
         ) AS (widget, label, value)""",
     )
     return figures.unionByName(charts).orderBy("continent_filter", "widget", F.desc("value"))
+
+
+def _ranked_top_countries(territories: DataFrame, continent_filter: str = ALL) -> DataFrame:
+    position = F.row_number().over(Window.orderBy(*_most_populous_first())).alias("position")
+    return top_countries(territories, continent_filter).select(position, "*")
+
+
+# What the dashboard draws from. The options are the same whatever is selected.
+DATASETS: dict[str, Callable[[DataFrame, str], DataFrame]] = {
+    "kpis": kpis,
+    "detail": country_detail,
+    "top": _ranked_top_countries,
+    "by_continent": by_continent,
+    "map": population_by_country,
+    "options": lambda territories, continent_filter: filter_options(territories),
+}
+_DATASET_ROW = columns(
+    continent_filter=STRING,
+    dataset=STRING,
+    position=BIGINT,
+    country=STRING,
+    continent=STRING,
+    capital=STRING,
+    region=STRING,
+    population=BIGINT,
+    density_km2=DOUBLE,
+    country_count=BIGINT,
+)
+_COMMON_NAMES = {
+    "population_2022": "population",
+    "world_total_population": "population",
+    "continent_total_population": "population",
+    "continent_num_countries": "country_count",
+    "most_populous_country": "country",
+    "avg_population_density": "density_km2",
+}
+
+
+def serve(
+    spark: SparkSession, gold_table: str, dataset: str, continent_filter: str = ALL
+) -> DataFrame:
+    """One of the ``DATASETS`` with its own columns, from the stored gold table alone."""
+    if dataset not in DATASETS:
+        raise ValueError(f"Unknown dataset {dataset!r}; choose from {', '.join(DATASETS)}.")
+    return DATASETS[dataset](read_table(spark, gold_table), continent_filter)
+
+
+def serve_all(
+    spark: SparkSession, gold_table: str, continent_filter: str | Sequence[str] = ALL
+) -> DataFrame:
+    """All datasets of one selection or several in common columns, with the options once."""
+    chosen = [continent_filter] if isinstance(continent_filter, str) else continent_filter
+
+    def labelled(dataset: str, selection: str | None) -> DataFrame:
+        rows = serve(spark, gold_table, dataset, ALL if selection is None else selection)
+        labels = {"continent_filter": F.lit(selection), "dataset": F.lit(dataset)}
+        return conform(rows.withColumnsRenamed(_COMMON_NAMES).withColumns(labels), _DATASET_ROW)
+
+    return union_all(
+        labelled(dataset, selection)
+        for dataset in DATASETS
+        for selection in ([None] if dataset == "options" else chosen)
+    )

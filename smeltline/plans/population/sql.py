@@ -309,3 +309,30 @@ SELECT cca3, country,
         AS coverage
 FROM silver
 """
+
+DASHBOARD_DATASETS = f"""{_LAYERS},
+chosen AS (SELECT unnest(['All', 'Borlune', 'Nowhere']) AS continent_filter),
+selected AS (SELECT *, population_2022 AS population FROM chosen JOIN gold ON {_SELECTS}),
+kpis AS (SELECT continent_filter, {_FIGURES} FROM chosen LEFT JOIN gold ON {_SELECTS} GROUP BY 1)
+SELECT continent_filter, 'detail' AS dataset,
+    rank() OVER (PARTITION BY continent_filter ORDER BY population DESC NULLS LAST) AS position,
+    country, continent, capital, region, population, density_km2
+FROM selected
+UNION ALL BY NAME
+SELECT continent_filter, 'top' AS dataset, country, continent, capital, region, population,
+    row_number() OVER (PARTITION BY continent_filter ORDER BY {_BY_SIZE}) AS position
+FROM selected QUALIFY position <= 10
+UNION ALL BY NAME
+SELECT continent_filter, 'map' AS dataset, country, sum(population)::BIGINT AS population
+FROM selected GROUP BY ALL
+UNION ALL BY NAME
+SELECT DISTINCT continent_filter, 'by_continent' AS dataset, continent,
+    continent_total_population AS population, continent_num_countries AS country_count
+FROM selected
+UNION ALL BY NAME
+SELECT continent_filter, 'kpis' AS dataset, continent, world_total_population AS population,
+    most_populous_country AS country, avg_population_density AS density_km2, country_count
+FROM kpis
+UNION ALL BY NAME
+SELECT 'options' AS dataset, * FROM ({FILTER_OPTIONS})
+"""

@@ -28,6 +28,7 @@ from tests.comparing import assert_matches_sql, assert_same_rows, for_each_query
     (queries.report_filter_options, expected.FILTER_OPTIONS),
     (queries.report_population_by_country, expected.POPULATION_BY_COUNTRY),
     (queries.report_dashboard_refresh, expected.DASHBOARD),
+    (queries.report_datasets_from_gold, expected.DASHBOARD_DATASETS),
     (queries.report_facet_counts, expected.FACET_COUNTS),
     (queries.population_row_counts, expected.STAGE_ROW_COUNTS),
     (queries.population_code_conflicts, expected.CODE_CONFLICTS),
@@ -117,6 +118,17 @@ def test_lists_come_in_order(spark, data_dir):
     assert bars == sorted(bars, key=lambda people: (people is None, -(people or 0)))
 
 
+def test_served_lists_come_by_position(spark, data_dir, work):
+    layers.build_silver(*queries.raw_inputs(spark, data_dir), work.namespace)
+    layers.build_gold(spark, work.namespace)
+    for dataset in ("detail", "top", "options"):
+        served = reports.serve(spark, work.table(layers.GOLD_TABLE), dataset)
+        positions = [row.position for row in served.collect()]
+        assert len(positions) > 1 and positions == sorted(positions)
+    with pytest.raises(ValueError, match="Unknown dataset"):
+        reports.serve(spark, work.table(layers.GOLD_TABLE), "pie")
+
+
 def test_a_selection_reaches_the_scan_of_gold(spark, data_dir):
     plan = plan_of(reports.top_countries(queries.population_gold(spark, data_dir), "Borlune"))
     assert "EqualTo(continent,Borlune)" in plan
