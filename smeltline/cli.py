@@ -14,9 +14,9 @@ from smeltline.lakehouse import Lakehouse
 from smeltline.operators.columns import cast_columns
 from smeltline.plans.events import publish
 from smeltline.plans.orders import export
-from smeltline.plans.population.reports import ALL
+from smeltline.plans.population.reports import ALL, DATASETS
 from smeltline.session import build_session
-from smeltline.sources import landing, readers
+from smeltline.sources import readers
 from smeltline.sources.datasets import MENU_ITEM, ORDER_LINE
 from smeltline.sources.topics import FolderTopic, KafkaTopic, Topic
 from smeltline.streaming.runner import AVAILABLE_NOW, TRIGGERS
@@ -26,15 +26,24 @@ SUBJECTS = ("population", "menu", "orders", "events", "sales")
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame | None]
 
+
+def _instant(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time.replace(tzinfo=time.tzinfo or UTC)
+
+
 _OPTIONS = {
     "storage": dict(required=True, help="folder of all tables and checkpoints"),
     "prefix": dict(default="", help="prefix of the namespaces, such as dev_"),
     "census": dict(required=True, help="folder of census CSV files"),
     "directory": dict(required=True, help="folder of country JSON responses"),
     "continent": dict(default=ALL, help="the dashboard's selection (default: %(default)s)"),
+    "dataset": dict(required=True, choices=list(DATASETS)),
+    "menu-landing": dict(required=True, help="landing folder of menu CSV files"),
+    "files": dict(required=True, help="regular expression for whole paths in the landing folder"),
     "landing": dict(required=True, help="landing folder of CSV files"),
     "staging": dict(required=True, help="folder that holds the files until all are written"),
-    "merged-at": dict(type=datetime.fromisoformat, help="ISO time, UTC unless zoned; default: now"),
+    "merged-at": dict(type=_instant, help="ISO time, UTC unless zoned; default: now"),
     "orders": dict(required=True, help="order lines: a .parquet path, or headed CSV"),
     "menu": dict(required=True, help="lookup menu: a .parquet path, or headed CSV"),
     "scenario": dict(choices=list(export.SCENARIOS), default="reload"),
@@ -115,18 +124,23 @@ def dashboard(spark: SparkSession, args: Arguments) -> DataFrame:
     return _lakehouse(spark, args).dashboard(args.continent)
 
 
+@_command(*_STORED, "dataset", "continent")
+def report(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Serve one of the dashboard's datasets from the stored gold table."""
+    return _lakehouse(spark, args).report(args.dataset, args.continent)
+
+
 @_command(*_STORED, "landing", "merged-at")
 def load_menu(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load the landed menu and merge it into the price history."""
-    merged_at = args.merged_at and args.merged_at.replace(tzinfo=args.merged_at.tzinfo or UTC)
-    return _lakehouse(spark, args).load_menu(args.landing, merged_at)
+    return _lakehouse(spark, args).load_menu(args.landing, args.merged_at)
 
 
 @_command("orders", "staging", "landing")
 def export_orders(spark: SparkSession, args: Arguments) -> None:
     """Split all order lines into batches of CSV files, and land those not yet landed."""
     export.export_batches(_read(spark, args.orders), args.staging, source_name=args.orders)
-    landing.copy_new_files(spark, args.staging, args.landing)
+    export.land_export(spark, args.staging, args.landing)
 
 
 @_command("orders", "landing", "scenario", "seed")
@@ -155,6 +169,18 @@ def build_sales(spark: SparkSession, args: Arguments) -> DataFrame:
     return _lakehouse(spark, args).build_sales()
 
 
+@_command(*_STORED, "landing", "menu-landing", "merged-at")
+def run_sales(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Take landed order and menu files through all layers to the daily revenue table."""
+    return _lakehouse(spark, args).run_sales(args.landing, args.menu_landing, args.merged_at)
+
+
+@_command(*_STORED, "files")
+def withdraw_files(spark: SparkSession, args: Arguments) -> None:
+    """Take wrongly delivered order files back out of bronze and silver."""
+    _lakehouse(spark, args).withdraw_order_files(lambda path: path.rlike(rf"\A(?:{args.files})\z"))
+
+
 @_command("orders", "menu", "lines", "seed", "topic-folder")
 def publish_enriched(spark: SparkSession, args: Arguments) -> None:
     """Publish order lines with the menu's names and prices."""
@@ -191,7 +217,21 @@ def capture_typed(spark: SparkSession, args: Arguments) -> None:
 @_command(*_STORED)
 def refine_events(spark: SparkSession, args: Arguments) -> DataFrame:
     """Rebuild the silver events and their quarantine from the raw bronze table."""
-    return _lakehouse(spark, args).refine_events()
+    events, _ = _lakehouse(spark, args).refine_events()
+    return events
+
+
+@_command(*_STORED)
+def recover_events(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Move messages whose ids or time were only mistyped from the quarantine to silver."""
+    return _lakehouse(spark, args).recover_events()
+
+
+@_command(*_STORED, "orders", "topic-folder")
+def run_events(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Publish order lines as slim messages, capture the topic and refine it to silver."""
+    events, _ = _lakehouse(spark, args).run_keyed_events(_read(spark, args.orders), _topic(args))
+    return events
 
 
 @_command(*_STORED, "statement")

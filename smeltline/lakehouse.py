@@ -1,26 +1,29 @@
 """The jobs wired together over one storage folder, each reading what the one before it stored."""
 
-from dataclasses import dataclass
+import uuid
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from smeltline.plans import setup
 from smeltline.plans.events import bronze as event_bronze
 from smeltline.plans.events import silver as event_silver
+from smeltline.plans.events.publish import keyed_messages
 from smeltline.plans.menu import layers as menu
 from smeltline.plans.orders import bronze as order_bronze
 from smeltline.plans.orders import silver as order_silver
 from smeltline.plans.population import layers as population
 from smeltline.plans.population import reports
 from smeltline.plans.sales import facts
-from smeltline.schemas import columns
+from smeltline.scratch import scratch_folder
 from smeltline.sources import filesystem, tables
 from smeltline.sources.datasets import ORDER_LINE
 from smeltline.sources.topics import Topic
-from smeltline.streaming.csv_ingest import LINEAGE, CsvIngestion, IngestRun
-from smeltline.streaming.runner import AVAILABLE_NOW, stream_folder
+from smeltline.streaming.csv_ingest import CsvIngestion, IngestRun
+from smeltline.streaming.runner import AVAILABLE_NOW
 
 
 @dataclass(frozen=True)
@@ -41,10 +44,15 @@ class Lakehouse:
         setup.create_layers(spark, house.bronze, house.silver, house.storage)
         for namespace in (house.gold, house.population):
             tables.ensure_schema(spark, namespace, f"{house.storage}/{namespace}")
-        house._order_ingestion(landing="").register()
-        order_silver.silver_tables(spark, house.silver, house.checkpoint(order_silver.SILVER_TABLE))
+        house._order_ingestion().register()
+        order_silver.silver_tables(spark, house.silver)
         return house
 
+    @classmethod
+    def in_scratch(cls, spark: SparkSession) -> "Lakehouse":
+        """A new, empty one in scratch space, for running jobs without touching real tables."""
+        return cls.open(spark, scratch_folder(spark), f"scratch_{uuid.uuid4().hex}_")
+
     @property
     def bronze(self) -> str:
         return f"{self.prefix}bronze"
@@ -77,27 +85,36 @@ class Lakehouse:
         gold = self.read(self.population, population.GOLD_TABLE)
         return reports.dashboard(gold, continent_filter)
 
+    def report(self, dataset: str, continent_filter: str = reports.ALL) -> DataFrame:
+        """One of the dashboard's datasets, as named in ``reports.DATASETS``."""
+        gold = f"{self.population}.{population.GOLD_TABLE}"
+        return reports.serve(self.spark, gold, dataset, continent_filter)
+
     def load_menu(self, landing: str, merged_at: datetime | None = None) -> DataFrame:
         """Load the landed menu and merge it into the price history, which is returned."""
         return menu.run_menu_job(self.spark, landing, self.bronze, self.silver, merged_at)
 
-    def ingest_orders(self, landing: str, trigger: str = AVAILABLE_NOW) -> IngestRun:
-        """Append the order files that are new in ``landing`` to the bronze table."""
-        return self._order_ingestion(landing).run(trigger)
+    def ingest_orders(
+        self, landing: str, trigger: str = AVAILABLE_NOW, arrivals: DataFrame | None = None
+    ) -> IngestRun:
+        """Append the order files that are new in ``landing`` to the bronze table.
+
+        ``arrivals`` may give each ``file_path`` a ``landed_at`` other than its modification time.
+        """
+        return replace(self._order_ingestion(landing), arrivals=arrivals).run(trigger)
 
-    def _order_ingestion(self, landing: str) -> CsvIngestion:
+    def _order_ingestion(self, landing: str = "") -> CsvIngestion:
         checkpoint = self.checkpoint(order_bronze.BRONZE_TABLE)
         return order_bronze.order_ingestion(self.spark, landing, self.bronze, checkpoint)
 
     def refine_orders(self) -> DataFrame:
-        """Upsert the newly ingested lines into the silver table, which is returned.
+        """Upsert the newly ingested lines into the silver table, which is returned."""
+        order_silver.refine_bronze(self._order_ingestion(), self.silver)
+        return self.read(self.silver, order_silver.SILVER_TABLE)
 
-        Run this after an ingestion has succeeded: a failed one will write its last batch again.
-        """
-        folder = tables.default_folder(self.spark, f"{self.bronze}.{order_bronze.BRONZE_TABLE}")
-        rows = stream_folder(self.spark, folder, columns(LINEAGE, order_silver.LINE_FIELDS))
-        checkpoint = self.checkpoint(order_silver.SILVER_TABLE)
-        order_silver.build_silver_lines(order_silver.lines_of_bronze(rows), self.silver, checkpoint)
+    def withdraw_order_files(self, is_selected: Callable[[Column], Column]) -> DataFrame:
+        """Take the files whose relative path is selected back out, and return the silver lines."""
+        order_silver.withdraw_files(self._order_ingestion(), self.silver, is_selected)
         return self.read(self.silver, order_silver.SILVER_TABLE)
 
     def build_sales(self) -> DataFrame:
@@ -105,12 +122,24 @@ class Lakehouse:
         lines = self.refine_orders().select(*ORDER_LINE.names)
         history = menu.read_history(self.spark, f"{self.silver}.{menu.HISTORY_TABLE}")
         items = menu.latest_updates(self.read(self.bronze, setup.MENU_TABLE))
-        priced = tables.overwrite_table(
-            facts.priced_lines(lines, history), f"{self.gold}.{facts.FACT_TABLE}"
+        sales = tables.overwrite_table(
+            facts.categorised_lines(lines, history, items), f"{self.gold}.{facts.SALES_TABLE}"
         )
-        revenue = facts.category_revenue(priced, items)
+        revenue = facts.category_revenue(sales)
         return tables.overwrite_table(revenue, f"{self.gold}.{facts.REVENUE_TABLE}")
 
+    def run_sales(
+        self,
+        order_landing: str,
+        menu_landing: str,
+        merged_at: datetime | None = None,
+        arrivals: DataFrame | None = None,
+    ) -> DataFrame:
+        """Take landed order and menu files through all layers; return the daily revenue table."""
+        self.ingest_orders(order_landing, arrivals=arrivals)
+        self.load_menu(menu_landing, merged_at)
+        return self.build_sales()
+
     def capture_raw(self, topic: Topic, trigger: str = AVAILABLE_NOW) -> StreamingQuery:
         """Append a topic's new messages, unparsed, to the raw bronze table."""
         messages, checkpoint = topic.subscribe(self.spark), self.checkpoint(setup.RAW_EVENTS_TABLE)
@@ -122,11 +151,17 @@ class Lakehouse:
         checkpoint = self.checkpoint(event_bronze.TYPED_EVENTS_TABLE)
         return event_bronze.capture_typed(messages, self.bronze, checkpoint, trigger)
 
-    def refine_events(self) -> DataFrame:
-        """Rebuild the silver events and their quarantine from the raw table; return the events."""
-        messages = event_bronze.as_messages(self.read(self.bronze, setup.RAW_EVENTS_TABLE))
-        rejected = event_silver.rejected_messages(messages)
-        tables.overwrite_table(rejected, f"{self.silver}.{event_silver.QUARANTINE_TABLE}")
-        table = f"{self.silver}.{event_silver.SILVER_TABLE}"
-        events, _ = event_silver.build_silver_events(messages, table)
-        return events
+    def refine_events(self) -> tuple[DataFrame, DataFrame]:
+        """Rebuild the silver events and their quarantine from the raw table, and return both."""
+        raw = self.read(self.bronze, setup.RAW_EVENTS_TABLE)
+        return event_silver.refine_raw_events(raw, self.silver)
+
+    def recover_events(self) -> DataFrame:
+        """Move mistyped messages from the quarantine to silver; return what became of each."""
+        return event_silver.recover_events(self.spark, self.silver)
+
+    def run_keyed_events(self, orders: DataFrame, topic: Topic) -> tuple[DataFrame, DataFrame]:
+        """Publish order lines, capture the topic and refine it; return events and quarantine."""
+        topic.publish(keyed_messages(orders))
+        self.capture_raw(topic)
+        return self.refine_events()

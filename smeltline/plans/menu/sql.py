@@ -33,7 +33,7 @@ QUALIFY row_number() OVER (
     PARTITION BY menu_item_id ORDER BY _ingestion_timestamp DESC, {_GREATEST_ROW}) = 1
 """
 
-_LATEST_LANDED = f"""
+LATEST_LANDED = f"""
 SELECT * FROM ({LANDED_ITEMS}) WHERE menu_item_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY menu_item_id ORDER BY {_GREATEST_ROW}) = 1
 """
@@ -68,7 +68,7 @@ FROM ({updates}) u ANTI JOIN ({history}) h ON {_IS_CURRENT_OF} AND {_SAME_PRICE}
 
 
 MERGED_HISTORY = _merged(LATEST_ROWS)
-HISTORY_FROM_FILES = _merged(_LATEST_LANDED)
+HISTORY_FROM_FILES = _merged(LATEST_LANDED)
 FIRST_HISTORY = _merged(LATEST_ROWS, f"{STORED_HISTORY} WHERE false")
 
 _NEXT_LOAD = "(SELECT loaded_at FROM loads WHERE load_no = (SELECT max(merged) + 1 FROM steps))"

@@ -11,7 +11,7 @@ from smeltline.operators.aggregates import union_all
 from smeltline.operators.columns import conform
 from smeltline.plans.orders import audits, bronze, compaction, export, silver
 from smeltline.schemas import columns, subset
-from smeltline.scratch import Workspace, passing_folder, scratch_folder
+from smeltline.scratch import Workspace, materialize, passing_folder, scratch_folder
 from smeltline.sources import readers
 from smeltline.sources.datasets import landed, load, stream
 from smeltline.sources.landing import land_files
@@ -19,7 +19,7 @@ from smeltline.sources.tables import read_table
 from smeltline.streaming import replay
 from smeltline.streaming.batch_tables import BATCH
 from smeltline.streaming.csv_ingest import LINEAGE, CsvIngestion, IngestRun
-from smeltline.streaming.runner import AVAILABLE_NOW
+from smeltline.streaming.runner import AVAILABLE_NOW, stop_when_caught_up
 
 _BRONZE_LINE = columns(
     bronze.KNOWN_COLUMNS, subset(LINEAGE, "_ingest_timestamp", "_source_file", "_source_path")
@@ -38,9 +38,7 @@ def ingest_at_once(
     """Land all order files and ingest them in one run, with any ``settings`` changed."""
     with landed(spark, data_dir, "order_files") as landing:
         ingestion = dataclasses.replace(_scratch_ingestion(spark, landing), **settings)
-        query = ingestion.run(trigger).query
-        query.processAllAvailable()
-        query.stop()
+        stop_when_caught_up(ingestion.run(trigger).query)
     return ingestion
 
 
@@ -190,6 +188,25 @@ def orders_silver_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, work.table(silver.SILVER_TABLE)).drop("landed_at")
 
 
+def order_files_rollback(
+    spark: SparkSession, data_dir: str, file_name: str = export.EXTRACT_FILE
+) -> DataFrame:
+    """What becomes of each silver line when all files of one name are withdrawn.
+
+    A line from such a file is ``restored`` to its newest version in the other files, or ``removed``
+    if they have none. Other lines are ``kept``, though they may now have fewer copies.
+    """
+    ingestion = ingest_at_once(spark, data_dir, arrivals=load(spark, data_dir, "order_files"))
+    work = Workspace.create(spark)
+    table = work.table(silver.SILVER_TABLE)
+    silver.refine_bronze(ingestion, work.namespace)
+    before = materialize(read_table(spark, table).select("order_details_id", "file_path"))
+    silver.withdraw_files(
+        ingestion, work.namespace, lambda path: F.substring_index(path, "/", -1) == file_name
+    )
+    return silver.rollback_report(before, read_table(spark, table))
+
+
 def stream_daily_totals_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily lines and list value, kept right while late files and corrections arrive.
 

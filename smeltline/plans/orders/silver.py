@@ -1,26 +1,30 @@
 """From landed order lines to one current version of each, and to daily totals over those.
 
-The jobs take a stream of lines with their ``file_path`` and ``landed_at``, as made by
-:func:`lines_of_archive` or :func:`lines_of_bronze`.
+Silver is kept either from a stream of lines with their ``file_path`` and ``landed_at``, as made by
+:func:`lines_of_archive`, or from the stored bronze table, from which files can also be withdrawn.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from smeltline.functions.times import utc_date
 from smeltline.operators.aggregates import union_all
-from smeltline.operators.columns import conform
+from smeltline.operators.columns import conform, no_rows
 from smeltline.operators.csv_records import parse_files
-from smeltline.operators.joins import enrich
+from smeltline.operators.joins import enrich, found_in, missing_from
 from smeltline.operators.partitioning import cached
 from smeltline.plans.sales.facts import BY_ITEM
 from smeltline.schemas import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP, columns
-from smeltline.scratch import materialize
+from smeltline.scratch import materialize, passing_tables
 from smeltline.sources import tables
 from smeltline.sources.datasets import ORDER_LINE
 from smeltline.streaming import runner
-from smeltline.streaming.batch_tables import BatchTable, FoldedTable, RevisedTable, id_range
+from smeltline.streaming.batch_tables import BATCH, BatchTable, FoldedTable
+from smeltline.streaming.csv_ingest import CsvIngestion
+from smeltline.streaming.state_tables import StateTable
 
 SILVER_TABLE = "slv_order_lines"
 QUARANTINE_TABLE = "slv_order_lines_quarantine"
@@ -44,7 +48,7 @@ def lines_of_archive(files: DataFrame) -> DataFrame:
 
 
 def lines_of_bronze(bronze: DataFrame) -> DataFrame:
-    """The lines of the bronze table, batch or stream."""
+    """The lines of the bronze table."""
     lineage = {"file_path": F.col("_source_path"), "landed_at": F.col("_landed_at")}
     return conform(bronze.withColumns(lineage), LANDED_LINE)
 
@@ -55,11 +59,6 @@ def _with_reason(lines: DataFrame) -> DataFrame:
     return lines.withColumn("reason", F.expr(f"CASE {checks} END"))
 
 
-def _stored_versions(table: RevisedTable, lines: DataFrame, batch_id: int) -> DataFrame:
-    """The rows that the ids of a batch's lines had before that batch."""
-    return table.lookup(lines, id_range(lines, _ID), before=batch_id)
-
-
 def _newest(lines: DataFrame, stored: DataFrame) -> DataFrame:
     """Each id's newest line, new or stored, with the number of its ``copies`` so far."""
     carried = [name for name in lines.columns if name not in (_ID, *_PRECEDENCE)]
@@ -73,14 +72,28 @@ def _newest(lines: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def silver_tables(
-    spark: SparkSession, namespace: str, checkpoint: str
-) -> tuple[RevisedTable, BatchTable]:
+    spark: SparkSession, namespace: str, checkpoint: str | None = None
+) -> tuple[StateTable, BatchTable]:
     """The tables of kept and of rejected lines, created if missing."""
     kept, rejected = columns(LANDED_LINE, copies=BIGINT), columns(LANDED_LINE, reason=STRING)
-    return (
-        RevisedTable.named(spark, f"{namespace}.{SILVER_TABLE}", kept, [_ID], checkpoint),
-        BatchTable.named(spark, f"{namespace}.{QUARANTINE_TABLE}", rejected, checkpoint),
-    )
+    silver = StateTable.named(spark, f"{namespace}.{SILVER_TABLE}", kept, _ID, [_ID], checkpoint)
+    name = f"{namespace}.{QUARANTINE_TABLE}"
+    quarantine = BatchTable(spark, tables.default_folder(spark, name), rejected, name)
+    quarantine.register()
+    return silver, quarantine
+
+
+def _store(
+    silver: StateTable,
+    quarantine: BatchTable,
+    lines: DataFrame,
+    batch_id: int,
+    position: int | None = None,
+) -> None:
+    quarantine.write(_with_reason(lines).where("reason IS NOT NULL"), batch_id)
+    valid = lines.dropna(subset=_REQUIRED)
+    newest = _newest(valid, silver.lookup(valid, [_ID], before=batch_id))
+    silver.write(newest, batch_id, position=position)
 
 
 def build_silver_lines(
@@ -94,11 +107,69 @@ def build_silver_lines(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            quarantine.write(batch.where("reason IS NOT NULL"), batch_id)
-            valid = batch.where("reason IS NULL").drop("reason")
-            silver.upsert(_newest(valid, _stored_versions(silver, valid, batch_id)), batch_id)
+            _store(silver, quarantine, batch, batch_id)
+
+    return runner.for_each_batch(lines, store, checkpoint, trigger)
+
+
+def refine_bronze(bronze: CsvIngestion, namespace: str) -> None:
+    """Like :func:`build_silver_lines`, from the batches that an ingestion has newly recorded.
 
-    return runner.for_each_batch(_with_reason(lines), store, checkpoint, trigger)
+    Silver stores how far it has read together with its rows, so a stopped run can be repeated.
+    """
+    silver, quarantine = silver_tables(bronze.spark, namespace)
+    stored = bronze.stored()
+    for table in (stored, quarantine):
+        table.finish_deleting()
+    last, position = silver.last_write()
+    start, end = position or 0, runner.recorded_batches(bronze.spark, bronze.checkpoint)
+    if start < end:
+        new = stored.read(before=end).where(F.col(BATCH) >= start)
+        _store(silver, quarantine, lines_of_bronze(new), last + 1, position=end)
+
+
+def withdraw_files(
+    bronze: CsvIngestion, namespace: str, is_selected: Callable[[Column], Column]
+) -> None:
+    """Take the files whose path is selected out of bronze, silver and the quarantine.
+
+    Silver then holds what the other files alone would give. The ingestion still remembers the
+    paths, so it does not read them again. Bronze tells what there is to undo and is changed last,
+    so a stopped run can be repeated.
+    """
+    refine_bronze(bronze, namespace)
+    silver, quarantine = silver_tables(bronze.spark, namespace)
+    stored, (last, position) = bronze.stored(), silver.last_write()
+    if not stored.read().where(F.col(BATCH) >= (position or 0)).isEmpty():
+        raise ValueError("Finish the last ingestion first: it would bring the files back.")
+
+    lines = lines_of_bronze(stored.read()).dropna(subset=_REQUIRED)
+    is_withdrawn = is_selected(F.col("file_path")).eqNullSafe(True)
+    with passing_tables(bronze.spark) as store:
+        ids = store(lines.where(is_withdrawn).select(_ID).distinct())
+        if not ids.isEmpty():
+            remaining = found_in(lines.where(~is_withdrawn), ids, [_ID])
+            restored = store(_newest(remaining, no_rows(bronze.spark, silver.schema)))
+            silver.write(restored, last + 1, missing_from(ids, restored, [_ID]), position)
+    quarantine.delete(is_withdrawn)
+    stored.delete(is_selected(F.col("_source_path")))
+
+
+def rollback_report(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Whether each line of the silver table ``before`` was kept, restored or removed."""
+    earlier = before.selectExpr(_ID, "file_path AS earlier_path")
+    return enrich(earlier, after, [_ID]).selectExpr(
+        _ID,
+        """CASE
+            WHEN file_path IS NULL THEN 'removed'
+            WHEN file_path = earlier_path THEN 'kept'
+            ELSE 'restored'
+        END AS action""",
+        *LINE_FIELDS.names[1:],
+        "file_path",
+        "nvl(copies, 0) AS copies",
+        "if(file_path = earlier_path, NULL, earlier_path) AS withdrawn_path",
+    )
 
 
 def maintain_daily_totals(
@@ -114,7 +185,7 @@ def maintain_daily_totals(
     state is a count of lines per day and price, so taking back leaves no floating-point residue.
     """
     spark = lines.sparkSession
-    counted = RevisedTable.named(spark, f"{table}_lines", _COUNTED_LINE, [_ID], checkpoint)
+    counted = StateTable.named(spark, f"{table}_lines", _COUNTED_LINE, _ID, [_ID], checkpoint)
     by_price = FoldedTable.named(spark, f"{table}_by_price", _LINES_AT_PRICE, checkpoint)
     tables.ensure_table(spark, table, DAILY_TOTAL)
     prices = menu.select("menu_item_id", "price")
@@ -124,8 +195,8 @@ def maintain_daily_totals(
         return rows.select(day, "price", F.lit(weight).alias("lines"))
 
     def recount(counts: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
-        before = materialize(_stored_versions(counted, batch, batch_id))
-        now = counted.upsert(_newest(enrich(batch, prices, BY_ITEM), before), batch_id)
+        before = materialize(counted.lookup(batch, [_ID], before=batch_id))
+        now = counted.write(_newest(enrich(batch, prices, BY_ITEM), before), batch_id)
         shares = [counts, weighted(before, -1), weighted(now, 1)]
         summed = union_all(shares).groupBy("order_date", "price").agg(F.expr("sum(lines) AS lines"))
         return summed.where("lines > 0")

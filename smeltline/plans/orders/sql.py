@@ -7,6 +7,18 @@ def _field(name: str) -> str:
     return f"fields[list_position(names, '{name}')]"
 
 
+def _newest(condition: str) -> str:
+    return f"""
+    SELECT *, count(*) OVER (PARTITION BY order_details_id) AS copies
+    FROM lines
+    WHERE order_details_id IS NOT NULL AND order_id IS NOT NULL AND item_id IS NOT NULL
+        AND {condition}
+    QUALIFY row_number() OVER (
+        PARTITION BY order_details_id
+        ORDER BY landed_at DESC, file_path DESC, order_id DESC, item_id DESC,
+            ordered_at DESC NULLS LAST, discount_code DESC NULLS LAST) = 1"""
+
+
 _LINES = f"""
 WITH {csv_records("order_files")},
 lines AS (
@@ -21,14 +33,7 @@ lines AS (
         file_path, landed_at
     FROM records
 ),
-newest AS (
-    SELECT *, count(*) OVER (PARTITION BY order_details_id) AS copies
-    FROM lines WHERE order_details_id IS NOT NULL AND order_id IS NOT NULL AND item_id IS NOT NULL
-    QUALIFY row_number() OVER (
-        PARTITION BY order_details_id
-        ORDER BY landed_at DESC, file_path DESC, order_id DESC, item_id DESC,
-            ordered_at DESC NULLS LAST, discount_code DESC NULLS LAST) = 1
-)"""
+newest AS ({_newest("true")})"""
 
 
 def run_of(arrival: str) -> str:
@@ -171,3 +176,14 @@ SELECT *,
     'batch=' || coalesce(date_trunc('week', ordered_at)::DATE::VARCHAR, 'unknown') AS batch_folder
 FROM order_details
 """
+
+LINES_AFTER_WITHDRAWING_EXTRACTS = f"""{_LINES},
+remaining AS ({_newest("parse_filename(file_path) != 'order_details.csv'")})
+SELECT order_details_id,
+    CASE WHEN parse_filename(newest.file_path) != 'order_details.csv' THEN 'kept'
+        WHEN remaining.copies IS NULL THEN 'removed' ELSE 'restored' END AS action,
+    remaining.order_id, remaining.ordered_at, remaining.item_id, remaining.discount_code,
+    remaining.file_path, coalesce(remaining.copies, 0) AS copies,
+    if(action = 'kept', NULL, newest.file_path) AS withdrawn_path
+FROM newest LEFT JOIN remaining USING (order_details_id)
+"""

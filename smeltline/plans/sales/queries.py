@@ -5,9 +5,12 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltline.lakehouse import Lakehouse
+from smeltline.plans.menu.layers import HISTORY_TABLE
+from smeltline.plans.menu.queries import MERGE_TIME, stored_versions
 from smeltline.plans.sales import baskets, facts, forecast, reports
 from smeltline.scratch import Workspace, materialize
-from smeltline.sources.datasets import load, load_all
+from smeltline.sources.datasets import landed, load, load_all
 from smeltline.sources.tables import overwrite_table
 
 # Models learn from what was ordered before this time, and are scored on the rest.
@@ -30,11 +33,28 @@ def daily_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     Lines count at the price that was valid when they were ordered. ``unpriced_lines`` tells how
     many had none and are missing from the revenue.
     """
-    lines = facts.priced_lines(*load_all(spark, data_dir, "order_details", "menu_versions"))
-    revenue = facts.category_revenue(lines, load(spark, data_dir, "menu_items"))
+    inputs = load_all(spark, data_dir, "order_details", "menu_versions", "menu_items")
+    revenue = facts.category_revenue(facts.categorised_lines(*inputs))
     return overwrite_table(revenue, Workspace.create(spark).table(facts.REVENUE_TABLE))
 
 
+def sales_files_to_revenue(
+    spark: SparkSession, data_dir: str, merged_at: datetime = MERGE_TIME
+) -> DataFrame:
+    """The daily revenue table after the whole sales job has run on the landed files.
+
+    Only the newest valid version of each line counts. Its price comes from the stored history with
+    the landed menu merged in, and its category from that menu.
+    """
+    house = Lakehouse.in_scratch(spark)
+    overwrite_table(stored_versions(spark, data_dir), f"{house.silver}.{HISTORY_TABLE}")
+    with (
+        landed(spark, data_dir, "order_files") as orders,
+        landed(spark, data_dir, "menu_files") as menu,
+    ):
+        return house.run_sales(orders, menu, merged_at, load(spark, data_dir, "order_files"))
+
+
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and value of every order.
 

@@ -1,5 +1,7 @@
 """What the sales queries must return, stated independently in DuckDB SQL."""
 
+from smeltline.plans.menu.sql import HISTORY_FROM_FILES, LATEST_LANDED
+from smeltline.plans.orders.sql import SILVER_LINES
 from smeltline.plans.sql import version_at
 
 _LINES = """
@@ -14,13 +16,15 @@ SELECT * EXCLUDE (version), version.item_name, version.price, version.valid_from
 FROM (SELECT *, {version_at("item_id", "ordered_at")} AS version FROM lines)
 """
 
-CATEGORY_REVENUE = f"""{_LINES},
+
+def _category_revenue(history: str, menu: str) -> str:
+    return f"""
 daily AS (
     SELECT ordered_at::DATE AS order_date, category, count(*) AS line_count,
         count(DISTINCT order_id) AS order_count, count(*) - count(version.price) AS unpriced_lines,
         coalesce(sum(version.price), 0) AS revenue
-    FROM (SELECT *, {version_at("item_id", "ordered_at")} AS version FROM timed)
-    LEFT JOIN menu_items ON item_id = menu_item_id GROUP BY 1, 2
+    FROM (SELECT *, {version_at("item_id", "ordered_at", history)} AS version FROM timed)
+    LEFT JOIN {menu} ON item_id = menu_item_id GROUP BY 1, 2
 )
 SELECT *, (
     SELECT sum(revenue) FROM daily other
@@ -29,6 +33,15 @@ SELECT *, (
 FROM daily
 """
 
+
+CATEGORY_REVENUE = f"{_LINES}, {_category_revenue('menu_versions', 'menu_items')}"
+
+REVENUE_FROM_FILES = f"""
+WITH timed AS MATERIALIZED (SELECT * FROM ({SILVER_LINES}) WHERE ordered_at IS NOT NULL),
+merged AS MATERIALIZED ({HISTORY_FROM_FILES}),
+{_category_revenue("merged", f"(SELECT menu_item_id, category FROM ({LATEST_LANDED}))")}
+"""
+
 ORDER_TOTALS = f"""{_LINES}
 SELECT order_id, min(ordered_at) AS ordered_at, count(*) AS line_count,
     count(DISTINCT item_id) AS item_count, count(*) - count(price) AS unpriced_lines,

@@ -50,11 +50,11 @@ def timestamp(text: str, separators: str = " T") -> str:
     return f"try_cast(nullif(regexp_extract({text}, '{pattern}'), '') AS TIMESTAMPTZ)"
 
 
-def version_at(item: str, at: str) -> str:
+def version_at(item: str, at: str, history: str = "menu_versions") -> str:
     """A subquery for the menu version that was valid for an item at a time, as a struct."""
     return f"""(
         SELECT {{valid_from: v.valid_from, price: v.price, item_name: v.item_name}}
-        FROM menu_versions v
+        FROM {history} v
         WHERE v.menu_item_id = {item}
             AND v.valid_from <= {at} AND (v.valid_to IS NULL OR {at} < v.valid_to)
         ORDER BY v.valid_from DESC, v.price DESC NULLS LAST, v.item_name DESC NULLS LAST

@@ -1,13 +1,16 @@
 from collections import Counter
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
+from smeltline.lakehouse import Lakehouse
 from smeltline.plans.orders import bronze, compaction, export, queries, silver, steps
 from smeltline.plans.orders import sql as expected
 from smeltline.sources.datasets import FILE_ARCHIVE, MENU_ITEM, ORDER_LINE, load
 from smeltline.sources.readers import read_csv
 from smeltline.sources.tables import read_table
+from smeltline.streaming.batch_tables import BatchTable
 from smeltline.streaming.runner import stream_folder
 from tests.building import at, forget_last_batch, write_files
 from tests.comparing import assert_matches_sql, assert_same_rows, for_each_query, rows_of, sql_rows
@@ -21,9 +24,9 @@ HEADER = "order_details_id,order_id,ordered_at,item_id\n"
     (queries.orders_export_and_ingest, expected.EXPORTED_FILE_SUMMARY),
     (queries.orders_file_restart, expected.FILES_PER_RUN),
     (queries.orders_schema_evolution, expected.COLUMN_ARRIVALS),
-    (queries.stream_progress_metrics, expected.RECORDS_PER_RUN, "batch_count", "duration_ms"),
     (queries.order_files_infer_types, expected.LAYOUT_TYPES),
     (queries.orders_silver_from_files, expected.SILVER_LINES),
+    (queries.order_files_rollback, expected.LINES_AFTER_WITHDRAWING_EXTRACTS),
     (queries.stream_daily_totals_from_files, expected.DAILY_TOTALS),
     (queries.orders_bronze_compaction, expected.DATE_LAYOUT),
     (queries.landing_file_audit, expected.FILE_AUDIT),
@@ -41,6 +44,13 @@ def test_result_matches_sql(spark, data_dir, query, sql, open_columns):
     assert_matches_sql(query(spark, data_dir), sql, data_dir, open_columns)
 
 
+def test_each_run_reports_its_records_batches_and_time(spark, data_dir):
+    runs = queries.stream_progress_metrics(spark, data_dir)
+    assert_matches_sql(runs, expected.RECORDS_PER_RUN, data_dir, ["batch_count", "duration_ms"])
+    for _, records, batches, milliseconds in rows_of(runs):
+        assert batches == (records > 0) == (milliseconds > 0)
+
+
 def lines(count):
     return [(index, index // 2, at(seconds=index / 3), index % 3 or None) for index in range(count)]
 
@@ -66,6 +76,16 @@ def test_the_batch_job_ingests_no_file_twice(frame, work):
         assert_same_rows(table.select(*ORDER_LINE.names), lines(7))
 
 
+def test_an_export_that_differs_from_the_landed_one_is_refused(spark, frame, work):
+    staging, landing = work.path("staging"), work.path("landing")
+    export.export_batches(frame(ORDER_LINE, lines(4)), staging, file_count=2)
+    assert export.land_export(spark, staging, landing) == 2
+    export.export_batches(frame(ORDER_LINE, lines(6)), staging, file_count=2)
+    with pytest.raises(ValueError, match="order_details_0000.csv was landed with other records"):
+        export.land_export(spark, staging, landing)
+    assert_same_rows(read_csv(spark, landing, ORDER_LINE), lines(4))
+
+
 def test_extracts_are_shifted_source_lines(spark, data_dir):
     source = Counter(rows_of(load(spark, data_dir, "order_details")))
     stored = rows_of(queries.orders_extract_and_ingest(spark, data_dir))
@@ -149,6 +169,32 @@ def test_silver_keeps_the_newest_line_through_replays(spark, work, deliver_with_
     )
 
 
+def test_withdrawn_files_stay_out_though_the_rollback_was_stopped(spark, tmp_path, monkeypatch):
+    house = Lakehouse.in_scratch(spark)
+    files = {"a.csv": f"{HEADER}1,1,,7\n,1,,7\n", "wrong.csv": f"{HEADER}1,1,,8\n2,1,,8\n3,1,,\n"}
+    landing = write_files(tmp_path, files)
+    house.ingest_orders(landing)
+    assert_same_rows(house.refine_orders().select("item_id", "copies"), [(8, 2), (8, 1)])
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(BatchTable, "delete", Mock(side_effect=InterruptedError))
+        house.withdraw_order_files(lambda path: path == "wrong.csv")
+    for _ in range(2):
+        house.withdraw_order_files(lambda path: path == "wrong.csv")
+    house.ingest_orders(write_files(landing, {"later.csv": f"{HEADER}4,1,,9\n"}))
+
+    kept = house.refine_orders().select("order_details_id", "item_id", "copies")
+    assert_same_rows(kept, [(1, 7, 1), (4, 9, 1)])
+    rejected = house.read(house.silver, silver.QUARANTINE_TABLE)
+    assert_same_rows(rejected.select("file_path"), [("a.csv",)])
+    raw = house.read(house.bronze, bronze.BRONZE_TABLE)
+    assert_same_rows(raw.select("_source_path"), [("a.csv",), ("a.csv",), ("later.csv",)])
+
+    forget_last_batch(house.checkpoint(bronze.BRONZE_TABLE).removeprefix("file:"))
+    house.ingest_orders(landing)
+    assert_same_rows(house.refine_orders().select("copies"), [(1,), (1,)])
+
+
 def test_a_correction_moves_its_share_to_another_day(spark, frame, work, deliver_with_crashes):
     menu, table = frame(MENU_ITEM, [(7, None, None, 0.1), (8, None, None, 0.7)]), work.table("days")
     deliver_with_crashes(

@@ -4,10 +4,10 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from smeltline.plans.sales import baskets, forecast, queries
+from smeltline.plans.sales import baskets, facts, forecast, queries
 from smeltline.plans.sales import sql as expected
-from smeltline.sources.datasets import load, load_all
-from tests.building import at
+from smeltline.sources.datasets import MENU_ITEM, MENU_VERSION, load, load_all
+from tests.building import at, split_joins
 from tests.comparing import assert_matches_sql, assert_same_rows, for_each_query, rows_of, sql_rows
 
 FIRST_DAY = queries.HOLD_OUT_FROM.date()
@@ -16,6 +16,7 @@ FIRST_DAY = queries.HOLD_OUT_FROM.date()
 @for_each_query(
     (queries.orders_priced_as_of, expected.PRICED_LINES),
     (queries.daily_category_revenue, expected.CATEGORY_REVENUE),
+    (queries.sales_files_to_revenue, expected.REVENUE_FROM_FILES),
     (queries.order_totals, expected.ORDER_TOTALS),
     (queries.top_items_per_category, expected.TOP_ITEMS_PER_CATEGORY),
     (queries.weekday_hour_demand, expected.WEEKDAY_HOUR_DEMAND),
@@ -27,6 +28,18 @@ def test_result_matches_sql(spark, data_dir, query, sql, open_columns):
     assert_matches_sql(query(spark, data_dir), sql, data_dir, open_columns)
 
 
+def test_a_hot_item_is_split_in_any_session(spark, frame, small_skew):
+    orders = spark.range(0, 30_000, 1, 8).select(
+        "id", F.expr("if(id % 3 = 0, 0, id) AS item_id"), F.lit(at(1)).alias("ordered_at")
+    )
+    history = frame(MENU_VERSION, [(0, "Tea", 2.0, at(), None, True)])
+    menu = frame(MENU_ITEM, [(0, "Tea", "Drinks", 2.0), (1, "No version", "Grill", 1.0)])
+    lines = facts.categorised_lines(orders, history, menu)
+    found = Counter((row.category, row.price) for row in lines.collect())
+    assert found == {("Drinks", 2.0): 10_000, ("Grill", None): 1, (None, None): 19_999}
+    assert split_joins(lines) == 1
+
+
 def test_distinct_estimates_are_close(spark, larger_data_dir):
     exact = {row[:2]: row[2:] for row in sql_rows(expected.EXACT_DISTINCT_ORDERS, larger_data_dir)}
     estimates = rows_of(queries.approx_distinct_orders(spark, larger_data_dir))
@@ -63,6 +76,24 @@ def test_suggestions_beat_the_best_sellers(spark, larger_data_dir):
     assert baskets.hit_rate(suggestions, held_out) == pytest.approx(hits / len(pairs))
 
 
+def test_suggestions_equal_a_scoring_of_all_pairs(spark, data_dir):
+    orders, by_order = load(spark, data_dir, "order_details").dropna(), defaultdict(set)
+    for _, order, _, item in rows_of(orders):
+        by_order[order].add(item)
+    counts = Counter(item for basket in by_order.values() for item in basket)
+    shared = Counter(p for basket in by_order.values() for p in itertools.permutations(basket, 2))
+
+    def best(item):
+        prior = baskets.POPULARITY_WEIGHT / len(by_order)
+        scored = [(-shared[item, other] - prior * counts[other], other) for other in counts]
+        return [other for _, other in sorted(scored) if other != item][:5]
+
+    assert_same_rows(
+        baskets.recommend(orders).drop("training_orders"),
+        [(item, place, other) for item in counts for place, other in enumerate(best(item), 1)],
+    )
+
+
 def test_few_items_give_few_suggestions(frame):
     orders = frame("order_id bigint, item_id bigint", [(1, 7), (1, 7), (2, 7), (3, 8), (3, None)])
     assert_same_rows(baskets.recommend(orders), [(7, 1, 8, 2), (8, 1, 7, 1)])
@@ -88,6 +119,16 @@ def test_forecast_does_not_see_the_held_out_days(spark, data_dir):
     )
 
 
+def test_the_first_week_of_a_long_history_moves_the_forecast(frame):
+    def predicted(first_week):
+        rows = [("Grill", at(-day).date(), first_week if day > 92 else 50) for day in range(100)]
+        demand = frame("category string, order_date date, lines bigint", rows)
+        return sum(row[4] for row in rows_of(forecast.forecast_demand(demand, at(1).date())))
+
+    assert predicted(50) == pytest.approx(14 * 50, rel=0.01)
+    assert predicted(100) < 0.95 * 14 * 50
+
+
 @pytest.mark.parametrize("day", [at(-400).date(), at().date()])
 def test_forecast_from_a_single_day_is_finite(frame, day):
     demand = frame("category string, order_date date, lines bigint", [("Grill", day, 3)])

@@ -50,6 +50,7 @@ def test_from_landed_population_files_to_the_dashboard(run, tmp_path):
     widgets = run("dashboard", continent="North")
     of_people = widgets.where("widget LIKE '%popul%'").select("label", "value")
     assert_same_rows(of_people, [(None, 5.0), ("Aland", None), ("North", 5.0)])
+    assert_same_rows(run("report", dataset="map", continent="North"), [("Aland", 5)])
 
 
 def test_from_order_lines_and_menus_to_revenue(house, run, tmp_path):
@@ -78,6 +79,17 @@ def test_from_order_lines_and_menus_to_revenue(house, run, tmp_path):
         assert_same_rows(codes, [(None,), ("PROMO10",)] * lines)
 
 
+def test_the_sales_job_can_be_repeated_and_a_file_withdrawn(run, tmp_path):
+    menu = write_files(tmp_path / "menu", {"menu.csv": f"{MENU_HEADER}7,Tea,Drinks,2"})
+    files = {"all.csv": ORDERS, "wrong.csv": ORDERS.replace("7.0", "8")}
+    job = {"landing": write_files(tmp_path / "orders", files), "menu_landing": menu}
+    for _ in range(2):
+        revenue = run("run-sales", **job, merged_at="2025-03-01")
+        assert_same_rows(revenue.select("category", "line_count"), [(None, 1)] * 2)
+    run("withdraw-files", files="wrong.*")
+    assert_same_rows(run("run-sales", **job).select("category", "revenue"), [("Drinks", 2.0)] * 2)
+
+
 def test_from_published_lines_to_silver_events(run, tmp_path):
     orders, topic = write_files(tmp_path / "orders", {"all.csv": ORDERS}), tmp_path / "topic"
     sender = {"stored": False, "orders": orders, "topic_folder": topic}
@@ -90,6 +102,8 @@ def test_from_published_lines_to_silver_events(run, tmp_path):
         run("refine-events").select("order_id", "discount_code"),
         [(1, None), (2, None), (200_001, "PROMO10"), (200_002, "PROMO10")],
     )
+    assert run("recover-events").isEmpty()
+    assert run("run-events", orders=orders, topic_folder=topic).count() == 6
 
 
 def test_a_sample_of_enriched_lines_is_published(spark, run, tmp_path):
