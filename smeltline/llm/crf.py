@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from smeltline.llm.characters import GOLDEN, bounds_of, members
-from smeltline.llm.optimise import minimise
+from smeltline.llm.optimise import dot, minimise
 
 REACH = 2
 
@@ -73,10 +73,10 @@ class Crf:
             weights, transitions = unpack(parameters)
             scores = lattice.scores(weights) + head_starts
             log_total, chances, moves = lattice.forward_backward(scores, transitions)
-            loss = log_total - np.vdot(scores, truth) - np.vdot(transitions, true_moves)
+            loss = log_total - dot(scores, truth) - dot(transitions, true_moves)
             by_weight = lattice.spread_over_weights(chances - truth)
             gradient = np.concatenate([(moves - true_moves).ravel(), by_weight.ravel()])
-            return loss + l2 * parameters @ parameters / 2, gradient + l2 * parameters
+            return loss + l2 * dot(parameters, parameters) / 2, gradient + l2 * parameters
 
         fitted = minimise(objective, np.zeros(label_count**2 + np.prod(shape)), steps)
         return cls(vocabularies, *unpack(fitted.astype(np.float32)))

@@ -8,6 +8,11 @@ import numpy as np
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 
+def dot(left: np.ndarray, right: np.ndarray) -> float:
+    """The sum of products, on one thread: waking the BLAS pool for each would cost far more."""
+    return np.einsum("i,i", left.ravel(), right.ravel())
+
+
 def minimise(
     objective: Objective, start: np.ndarray, steps: int, l1: np.ndarray | float = 0.0
 ) -> np.ndarray:
@@ -37,11 +42,11 @@ def minimise(
             trial = point + length * direction
             trial[is_penalised & (np.sign(trial) != side)] = 0
             trial_loss, trial_gradient = penalised(trial)
-            if -np.inf < trial_loss < loss + 1e-4 * min(slope @ (trial - point), 0):
+            if -np.inf < trial_loss < loss + 1e-4 * min(dot(slope, trial - point), 0):
                 break
         else:
             break
-        if (trial - point) @ (trial_gradient - gradient) > 0:
+        if dot(trial - point, trial_gradient - gradient) > 0:
             history.append((trial - point, trial_gradient - gradient))
         has_settled = loss - trial_loss < 1e-7 * abs(loss)
         point, loss, gradient = trial, trial_loss, trial_gradient
@@ -52,13 +57,13 @@ def minimise(
 
 def _inverse_curvature_times(slope: np.ndarray, history: deque) -> np.ndarray:
     if not history:
-        return slope / np.linalg.norm(slope)
+        return slope / np.sqrt(dot(slope, slope))
     result, shares = slope.copy(), []
     for move, change in reversed(history):
-        shares.append(move @ result / (move @ change))
+        shares.append(dot(move, result) / dot(move, change))
         result -= shares[-1] * change
     move, change = history[-1]
-    result *= move @ change / (change @ change)
+    result *= dot(move, change) / dot(change, change)
     for move, change in history:
-        result += (shares.pop() - change @ result / (move @ change)) * move
+        result += (shares.pop() - dot(change, result) / dot(move, change)) * move
     return result

@@ -28,7 +28,7 @@ from smeltline.scratch import materialize
 
 BUCKET_BITS = 22
 MAX_TRAINING_ROWS = 10_000
-MAX_TRAINING_FEATURES = 4_000_000
+MAX_TRAINING_FEATURES = 2_500_000
 
 # A feature needs this many training documents to get a weight.
 _MIN_DOCUMENTS = 3
