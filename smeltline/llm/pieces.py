@@ -6,7 +6,7 @@ word. A text may therefore be cut at such places, and its ids are those of its p
 
 import os
 from collections.abc import Callable, Sequence
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +44,7 @@ class PieceEncoder:
         data, bounds = flat_bytes(texts)
         cuts = _cuts(data, bounds)
         pieces = binaries(data, cuts).dictionary_encode()
-        packed = pa.array(self._packed_ids(pieces.dictionary.to_pylist()), pa.large_binary())
+        packed = pa.array(self._packed_ids(_as_list(pieces.dictionary)), pa.large_binary())
         ids, id_bounds = flat_bytes(packed.take(pieces.indices))
         text_bounds = id_bounds[np.searchsorted(cuts, bounds)] // ID_TYPE.itemsize
         return lists(ids.view(ID_TYPE), text_bounds)
@@ -56,9 +56,10 @@ class PieceEncoder:
             indexes = new[start : start + 4096]
             encoded = self._encode([pieces[index].decode() for index in indexes])
             flat = np.fromiter(chain.from_iterable(encoded), ID_TYPE)
-            results = binaries(flat, bounds_of(list(map(len, encoded)))).to_pylist()
+            results = _as_list(binaries(flat, bounds_of(list(map(len, encoded)))))
             if len(self._known) >= REMEMBERED_PIECES:
-                self._known.clear()
+                # Frequent words turn up early, so the older half is the one worth keeping.
+                self._known = dict(islice(self._known.items(), REMEMBERED_PIECES // 2))
             for index, ids in zip(indexes, results):
                 packed[index] = ids
                 if len(pieces[index]) <= REMEMBERED_PIECE_BYTES:
@@ -66,6 +67,11 @@ class PieceEncoder:
         return packed
 
 
+def _as_list(values: pa.Array) -> list[bytes]:
+    """Like ``to_pylist``, which makes a scalar of each value first and is far slower."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def _cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Places that no token spans: text bounds, a space before a word, a line feed after one."""
     is_cut = np.zeros(len(data) + 1, bool)

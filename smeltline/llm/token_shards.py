@@ -7,6 +7,7 @@ without it is not finished.
 
 import itertools
 import json
+import os
 from collections.abc import Iterator
 from functools import cached_property, partial
 
@@ -103,6 +104,8 @@ class _Encoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # Spark already runs one task on each core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
@@ -114,7 +117,8 @@ class _Encoder:
         return pieces.PieceEncoder(self._ids)
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [encoding.ids for encoding in encodings]
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         if self._splits_at_spaces:
