@@ -60,8 +60,8 @@ def _hits(
     for width, heavy in _bands(weights, np.arange(len(elements))):
         for height, owners in _bands(rank_limits, heavy):
             # How far the element reaches into the region, in cells.
-            reach_x = np.minimum((weights.take(owners) - (width - 1)) * (height / width), height)
-            reach_y = np.minimum((rank_limits.take(owners) - (height - 1)) * (width / height), width)
+            reach_x = _share_of_band(weights.take(owners), width) * height
+            reach_y = _share_of_band(rank_limits.take(owners), height) * width
             rows = np.ceil(reach_y).astype(np.int64)
             owner, x = members(np.ceil(reach_x).astype(np.int64) * rows)
             x, y = np.divmod(x, rows.take(owner)) if width > 1 else (x, np.zeros_like(x))
@@ -88,6 +88,10 @@ def _bands(extents: np.ndarray, among: np.ndarray) -> Iterator[tuple[int, np.nda
         length *= 2
 
 
+def _share_of_band(extents: np.ndarray, length: int) -> np.ndarray:
+    return np.minimum((extents - (length - 1)) / length, 1)
+
+
 def _dart_counts(cells: np.ndarray) -> np.ndarray:
     uniform, counts = cells.astype(np.uint32), np.zeros(len(cells), np.uint8)
     for step in _POISSON:

@@ -126,12 +126,13 @@ def train_language_model(
         .agg(F.sum("n").alias("n"))
         .toArrow()
     )
-    counts = np.zeros((_BUCKETS, len(names)))
-    counts[totals["bucket"].to_numpy(), totals["language"].to_numpy()] = totals["n"].to_numpy()
-    learned = np.flatnonzero(counts.any(axis=0))
-    shares = counts[:, learned] / counts.sum(axis=0)[learned]
-    logs = np.log((1 - _SMOOTHING) * shares + _SMOOTHING / _BUCKETS)
-    return LanguageModel(tuple(names[i] for i in learned), np.ascontiguousarray(logs, np.float32))
+    counts = np.zeros((len(names), _BUCKETS), np.float32)
+    counts[totals["language"].to_numpy(), totals["bucket"].to_numpy()] = totals["n"].to_numpy()
+    learned = {name: own for name, own in zip(names, counts) if own.any()}
+    logs = np.empty((_BUCKETS, len(learned)), np.float32)
+    for index, own in enumerate(learned.values()):
+        logs[:, index] = np.log((1 - _SMOOTHING) * own / own.sum() + _SMOOTHING / _BUCKETS)
+    return LanguageModel(tuple(learned), logs)
 
 
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -179,7 +180,7 @@ class _Spans:
     counts: np.ndarray
 
     def select(self, penalty: float) -> np.ndarray:
-        """The proportions within each text's language set, which is grown one language at a time."""
+        """The proportions within each text's language set, which grows one language at a time."""
         everything = np.ones((len(self.likelihoods), len(self.counts)), bool)
         free_proportions, free_fit = self._estimate(everything)
         first, *candidates = np.argsort(-free_proportions, axis=0, kind="stable")

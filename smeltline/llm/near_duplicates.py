@@ -120,14 +120,15 @@ def drop_near_duplicates(
     """
     classes = duplicate_classes(docs, rule, id_column=id_column, text_column=text_column)
     kept_ids = classes.where("doc_id = class_id").select(F.col("doc_id").alias("id"))
-    rows = docs.select(tasks.column(id_column).cast("bigint").alias("id"), F.struct("*").alias("row"))
+    identity = tasks.column(id_column).cast("bigint")
+    rows = docs.select(identity.alias("id"), F.struct("*").alias("row"))
     by_text = Window.partitionBy("id").orderBy(F.col("row")[text_column].desc())
     kept = (
         rows.withColumn("place", F.row_number().over(by_text))
         .where("place = 1")
         .join(kept_ids, "id", "left_semi")
     )
-    return kept.select("row.*").union(docs.where(tasks.column(id_column).isNull()))
+    return kept.select("row.*").union(docs.where(identity.isNull()))
 
 
 def _near_links(

@@ -26,6 +26,7 @@ EMBEDDING_SCALE = 1024
 NEIGHBOURS = 10
 SOURCE_WEIGHTS = (5, 2, 1)
 TOXIC, JUNK, CLEAN = range(3)
+MIN_CHANCE_OF_CLEAN = 0.5
 
 
 def is_held_out() -> Column:
@@ -84,21 +85,19 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's expected grade and chance of being clean, and whether that is likely."""
     docs = load(spark, data_dir, "documents")
     ratings = graded_ratings(load(spark, data_dir, "labels")).where(~is_held_out())
-    assessment = train_quality_model(docs, ratings).assess("text", CLEAN).alias("assessment")
-    return (
-        spread(docs)
-        .select("doc_id", is_held_out().alias("held_out"), assessment)
-        .selectExpr("doc_id", "held_out", "assessment.*", "assessment.tail_probability >= 0.5 AS keep")
-    )
+    model = train_quality_model(docs, ratings)
+    assessed = spread(docs).select("doc_id", model.assess("text", CLEAN).alias("found"))
+    keep = (F.col("found.tail_probability") >= MIN_CHANCE_OF_CLEAN).alias("keep")
+    return assessed.select("doc_id", keep, "found.*", is_held_out().alias("held_out"))
 
 
 def weighted_mix(docs: DataFrame, size: Column | str, quality: Column | str) -> DataFrame:
-    """The plan of a mix as large as ``docs``, with sources weighted 5, 2, 1, 5 and so on by name."""
+    """The plan of a mix as large as ``docs``, its sources weighing 5, 2, 1, 5 and so on."""
     return mixing.plan_mix(docs, mixing.cycled_weights(docs, SOURCE_WEIGHTS), size, quality)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document, repeats counted, the mix takes towards its source's target."""
+    """How many words of each document, repeats counted, the mix takes for its source."""
     measured = spread(load(spark, data_dir, "documents")).select(
         "doc_id",
         "source",
@@ -132,7 +131,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's pattern matches, counted and digested, and all its spans of personal data."""
 
     def listed(spans: str) -> Column:
-        return F.expr(f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')")
+        each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(each, ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter("matches", lambda span: span["kind"] == kind)).cast("bigint")
@@ -161,6 +161,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main language and mixture, by a model of the documents not held out."""
     docs = spread(load(spark, data_dir, "documents"))
     model = train_language_model(docs.where(~is_held_out()))
-    return docs.select(
-        "doc_id", is_held_out().alias("held_out"), model.identify("text").alias("found")
-    ).selectExpr("doc_id", "held_out", "found.lang AS lang_pred", "found.score", "found.proportions")
+    return docs.select("doc_id", model.identify("text").alias("found")).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        F.col("found.lang").alias("lang_pred"),
+        "found.score",
+        F.to_json("found.proportions").alias("proportions"),
+    )

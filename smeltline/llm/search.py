@@ -9,7 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -101,9 +101,10 @@ def _part_count(side: DataFrame, tile_rows: int) -> int:
     return max(1, -(-rows // tile_rows), -(-8 * rows * (width or 0) // TILE_BYTES))
 
 
-def _tiled(side: DataFrame, own: tuple[str, int], other: tuple[str, int]):
+def _tiled(side: DataFrame, own: tuple[str, int], other: tuple[str, int]) -> GroupedData:
     """Put each vector into one part of its own side, once for each part of the other side."""
     return side.select(
+        # Fresh names keep the two sides apart when both come from one table.
         F.col("id").alias("id"),
         F.col("vector").alias("vector"),
         F.pmod(F.xxhash64("id"), F.lit(own[1])).alias(own[0]),

@@ -15,7 +15,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from smeltline.functions.names import quoted
-from smeltline.scratch import scratch_folder
+from smeltline.scratch import shared_folder
 from smeltline.sources import filesystem
 
 # Working arrays take tens of bytes per character, so this much text keeps them near the CPU.
@@ -40,7 +40,8 @@ def prepare(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for name, source in _sources(resources.files(_LIBRARY), _LIBRARY):
             archive.writestr(name, source)
-    path = f"{scratch_folder(spark)}/{_LIBRARY}-{uuid.uuid4().hex}.zip"
+    folder = filesystem.make_temporary_folder(spark, shared_folder(spark), f"{_LIBRARY}-")
+    path = f"{folder}/{_LIBRARY}-{uuid.uuid4().hex}.zip"
     filesystem.write_new_bytes(spark, path, content.getvalue())
     spark.sparkContext.addPyFile(filesystem.qualify(spark, path).replace(" ", "%20"))
     _supplied_contexts.add(spark.sparkContext)

@@ -52,7 +52,7 @@ def write_token_shards(
 
     A null or empty text is the end id alone, and a long one runs over as many chunks as it needs.
     Every row is written, also a repeated one. Null ids come first, and equal ids in the order of
-    their texts. An empty table gives an empty manifest. Other columns are not read.
+    a hash of their texts. An empty table gives an empty manifest. Other columns are not read.
     """
     spark = docs.sparkSession
     tasks.prepare(spark)
@@ -68,9 +68,12 @@ def write_token_shards(
     rows = docs.select(
         tasks.column(id_column).cast("bigint").alias("doc_id"),
         tasks.whole_text(text_column).alias("text"),
+        F.spark_partition_id().alias("origin"),
     )
     shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    in_order = rows.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "text")
+    # The further keys let shards share an id, or even a row, that comes very often.
+    order = ["doc_id", F.xxhash64("text")]
+    in_order = rows.repartitionByRange(shards, *order, "origin").sortWithinPartitions(*order)
     write = partial(_write_shard, folder, layout, encoder, end_id)
     written = materialize(in_order.mapInArrow(write, "shard int, file string, n_tokens bigint"))
     by_shard = Ordering.of(written, [], ["shard"])

@@ -5,7 +5,7 @@ import io
 import itertools
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from operator import itemgetter
@@ -202,7 +202,9 @@ def _record_id(owner: object, detail: object) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{owner}/{detail}').urn}>"
 
 
-def _map_rows(df: DataFrame, transform, schema: pa.Schema) -> DataFrame:
+def _map_rows(
+    df: DataFrame, transform: Callable[[Iterator[dict]], Iterator[dict]], schema: pa.Schema
+) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return tasks.batches_of(transform(tasks.rows_in(batches)), schema)
 

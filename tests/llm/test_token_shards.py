@@ -3,6 +3,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -45,7 +46,8 @@ def test_the_stored_stream_is_that_of_the_whole_texts(spark, corpus_dir):
 
 
 def test_null_and_repeated_ids_with_bit_planes_and_another_tokenizer(spark, frame, tmp_path):
-    in_order = [(None, "no id"), (-1, None), (4, "A  b"), (4, "twice"), (4, "twice"), (9, "")]
+    tied = sorted(["A  b", "twice", "twice"], key=lambda t: xxhash.xxh64_intdigest(t, 42) ^ 2**63)
+    in_order = [(None, "no id"), (-1, None), *((4, text) for text in tied), (9, "")]
     docs = with_clashing_columns(frame("doc_id bigint, text string", in_order[::-1]))
     vocabulary, options = "word_bpe_49k.json", {"chunk_ids": 3, "plane_bits": 1, "shards": 3}
     write_token_shards(docs, str(tmp_path), vocabulary_path(vocabulary), 70_000, **options)
