@@ -7,6 +7,8 @@ stage is computed twice and a lost executor costs only its running tasks.
 A stage reads the columns of ``documents`` and drops any others. It returns no rows for none.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from smeltline.llm.queries import MULTILINGUAL_VOCABULARY, weighted_mix
 from smeltline.llm.tasks import whole_text
 from smeltline.operators.partitioning import spread
 from smeltline.scratch import materialize, passing_tables
+from smeltline.session import build_session
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 MIN_LANGUAGE_SCORE = 0.65
@@ -100,3 +103,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for stage in earlier:
             docs = store(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new Parquet folder for the token ids")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
