@@ -154,7 +154,7 @@ def recover_events(spark: SparkSession, namespace: str) -> DataFrame:
 def _mended(rejected: DataFrame) -> DataFrame:
     """Add the event fields of quarantined messages, allowing for the usual mistakes of senders.
 
-    An id may be a string of digits or a number with a zero fraction, and a time may be Unix seconds.
+    An id may be a string of digits or a number with a zero fraction, and a time Unix seconds.
     """
     written = parse_json(rejected, "raw_json", _AS_TEXT, lenient_text=True)
     written = written.select(*rejected.columns, F.struct(*_AS_TEXT.names).alias("written"))

@@ -34,12 +34,12 @@ def compact_by_date(files: DataFrame, table: str, rows_per_file: int = ROWS_PER_
     with passing_tables(spark) as store:
         lines = store(parsed.withColumn("order_date", utc_date("ordered_at")))
         expected = lines.count()
-        sizes = broadcast_if_small(lines.groupBy("order_date").agg(F.expr("count(*) AS _date_rows")))
+        sizes = lines.groupBy("order_date").agg(F.expr("count(*) AS _date_rows"))
         file_number = F.pmod(
             F.xxhash64(*map(quoted, lines.columns)), F.ceil(F.col("_date_rows") / rows_per_file)
         )
         laid_out = (
-            enrich(lines, sizes, ["order_date"], match_nulls=True)
+            enrich(lines, broadcast_if_small(sizes), ["order_date"], match_nulls=True)
             .repartition(max(cores(spark), expected // rows_per_file), "order_date", file_number)
             .drop("_date_rows")
         )

@@ -15,12 +15,15 @@ from smeltline.functions import csv_text
 from smeltline.functions.names import glob_literal
 from smeltline.operators import csv_records
 from smeltline.operators.columns import select_once
-from smeltline.operators.joins import enrich
+from smeltline.operators.joins import enrich, found_in
 from smeltline.operators.partitioning import cached
 from smeltline.schemas import BIGINT, BINARY, STRING, TIMESTAMP, columns
 from smeltline.sources.readers import relative_path, whole_files
 from smeltline.streaming.runner import stream_folder
 
+# The long files of a batch are opened by name. With more, the folder is read and then narrowed.
+MAX_NAMED_FILES = 100_000
+
 _WHOLE_FILE = columns(path=STRING, modificationTime=TIMESTAMP, length=BIGINT, content=BINARY)
 _COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst)$"
 _ARRIVAL = "_metadata.file_modification_time AS landed_at"
@@ -96,13 +99,19 @@ def open_batch(batch: DataFrame, folder: str) -> Iterator[FileBatch]:
     with ExitStack() as stack:
         stack.enter_context(cached(summaries))
         headers = summaries.select("header").dropna()
-        # Spark's line reader needs these names on the driver, which has listed them already.
-        paths = [path for (path,) in summaries.select("long_path").dropna().collect()]
-        if not paths:
+        long_paths = summaries.selectExpr("long_path AS file_path").dropna()
+        named = long_paths.orderBy("file_path").take(MAX_NAMED_FILES + 1)
+        if not named:
             yield FileBatch(headers, short_files)
             return
-        lines = _read_lines(batch.sparkSession, [f"{folder}/{glob_literal(p)}" for p in paths])
-        long_files = stack.enter_context(cached(_first_lines(lines, folder)))
+        if len(named) <= MAX_NAMED_FILES:
+            paths = [f"{folder}/{glob_literal(row.file_path)}" for row in named]
+            lines = _read_lines(batch.sparkSession, paths)
+            long_files = _first_lines(lines, folder)
+        else:
+            lines = _read_lines(batch.sparkSession, [folder])
+            long_files = found_in(_first_lines(lines, folder), long_paths, ["file_path"])
+        stack.enter_context(cached(long_files))
         headers = headers.union(long_files.select("header"))
         yield FileBatch(headers, short_files, long_files, lines.drop("landed_at"))
 
@@ -110,7 +119,7 @@ def open_batch(batch: DataFrame, folder: str) -> Iterator[FileBatch]:
 def _read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     # The files have fixed splits that are read in order, so a line has the same place every time.
     return (
-        spark.read.text(paths, lineSep="\n")
+        spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
         .where(csv_text.is_filled_line("value"))
         .select(
             csv_text.without_carriage_return("value").alias("line"),

@@ -35,8 +35,9 @@ _STAMP = "_stamp"
 class StateTable:
     """The view ``name`` over the stored rows in ``<name>_slots``.
 
-    Batches are numbered from 0 without gaps, and the last may be written again. With ``keys``,
-    which include the id, a batch replaces all rows of the keys that it writes. Without, it appends.
+    Batches are numbered from 0 without gaps, and the last may be written again. Ids are never null.
+    With ``keys``, which include the id, a batch replaces all rows of the keys that it writes.
+    Without, it appends.
     """
 
     spark: SparkSession
@@ -56,7 +57,7 @@ class StateTable:
         keys: Sequence[str] = (),
         checkpoint: str | None = None,
     ) -> "StateTable":
-        """The table, created if missing. With a ``checkpoint``, no other stream may have kept it."""
+        """The table, created if missing. A new ``checkpoint`` is refused if there are rows."""
         folder = tables.default_folder(spark, f"{name}_slots")
         table = cls(spark, name, folder, schema, id_column, tuple(keys))
         if checkpoint:
@@ -126,14 +127,18 @@ class StateTable:
     def _near(self, wanted: DataFrame) -> str:
         """A predicate for the buckets of the wanted ids, and for their range within each."""
         column = quoted(self.id_column)
-        ranges = wanted.groupBy(F.expr(self._bucket)).agg(F.min(column), F.max(column)).collect()
-        parts = [f"_bucket = {at} AND {column} BETWEEN {low} AND {high}" for at, low, high in ranges]
+        ranges = wanted.groupBy(F.expr(self._bucket)).agg(F.min(column), F.max(column))
+        parts = [
+            f"_bucket = {bucket} AND {column} BETWEEN {low} AND {high}"
+            for bucket, low, high in ranges.collect()
+        ]
         return " OR ".join(parts) or "false"
 
     def _read(self, slots: Sequence[int]) -> DataFrame:
         if not slots:
             return no_rows(self.spark, self._stored_schema)
-        return tables.read_table(self.spark, f"{self.name}_slots").where(F.col("_slot").isin(*slots))
+        stored = tables.read_table(self.spark, f"{self.name}_slots")
+        return stored.where(F.col("_slot").isin(*slots))
 
     def _merge_full_levels(self, batch_id: int) -> None:
         """Free the slots that a batch needs. They hold only batches that will not be replayed."""

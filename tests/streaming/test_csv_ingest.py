@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from smeltline.operators.csv_records import MAX_COLUMNS
 from smeltline.schemas import BIGINT
 from smeltline.sources.tables import read_table
+from smeltline.streaming import csv_files
 from smeltline.streaming.csv_ingest import CsvIngestion
 from tests.building import at, write_files
 from tests.comparing import assert_same_rows, rows_of
@@ -96,6 +97,14 @@ def test_long_and_compressed_files_are_read_in_pieces(ingestion, configure):
     assert ingestion.schema().names == ["id", "note"]
 
 
+def test_more_long_files_than_are_named_are_each_read_once(ingestion, monkeypatch):
+    monkeypatch.setattr(csv_files, "MAX_NAMED_FILES", 1)
+    for numbers in ([1], [2, 3]):
+        write_files(ingestion.landing, {f"{n}/long.csv": f"id\n{n}\n" for n in numbers})
+        replace(ingestion, long_file_bytes=1).run("once")
+    assert_same_rows(stored(ingestion, "id"), [(1,), (2,), (3,)])
+
+
 def test_a_batch_that_was_written_but_not_recorded_leaves_its_rows_once(ingestion):
     write_files(ingestion.landing, {"a.csv": "id,new\n1,x\n1,x\n"})
 
