@@ -12,7 +12,8 @@ from tests.comparing import assert_same_rows
 from tests.llm.texts import corpus_sql_rows, with_clashing_columns
 
 PAGES = "page_id bigint, url string, html string"
-MESSAGE = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n3;a=b\r\nabc\r\n2\r\nde\r\n0\r\n\r\n"
+HTTP_HEAD = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n"
+MESSAGE = HTTP_HEAD + b"3;a=b\r\nabc\r\n2\r\nde\r\n0\r\n\r\n"
 
 
 def segment(origin: str, number: int, block: bytes, total: int | None = None) -> bytes:

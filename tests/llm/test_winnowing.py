@@ -51,7 +51,7 @@ def test_a_passage_of_eight_words_is_always_found_and_one_of_four_never(frame):
 def test_likeness_runs_from_nothing_shared_to_equal(frame):
     text = prose(400)
     pairs = [(text, f" {text.upper()}\n"), (None, " "), (text, text[:1000]), (text, ""), ("a", "b")]
-    table = frame("a string, b string", pairs).select(winnow("a").alias("a"), winnow("b").alias("b"))
+    table = frame("a string, b string", pairs).withColumns({name: winnow(name) for name in "ab"})
     same_text = as_text(F.col("a")) == as_text(F.col("b"))
     assert rows_of(table.select(likeness(F.col("a"), F.col("b")), same_text)) == [
         (1.0, True),
