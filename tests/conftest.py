@@ -17,7 +17,7 @@ from tests.odd_rows import write_with_odd_rows
 
 def pytest_configure() -> None:
     if not os.environ.get("TEST_DATA_DIR"):
-        raise pytest.UsageError("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.")
+        raise pytest.UsageError("Set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1.")
 
 
 @pytest.fixture(scope="session")
