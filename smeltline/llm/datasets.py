@@ -1,15 +1,19 @@
 """The corpus datasets: one Parquet file or folder each, ``<data_dir>/<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from smeltline.operators.columns import conform
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "pages": "page_id bigint, url string, html string",
-    "embeddings": "vec_id bigint, embedding array<float>",
+    "embeddings": "vec_id bigint, embedding array<double>",
     "labels": "doc_id bigint, quality int, toxic int",
 }
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a dataset with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read the declared columns of a dataset, converted to their types. A missing one is null."""
+    stored = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return conform(stored, StructType.fromDDL(SCHEMAS[name]))

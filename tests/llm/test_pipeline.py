@@ -69,6 +69,11 @@ def test_small_sources_are_repeated_and_every_copy_is_encoded(results):
         queries.sharded_tokens,
         queries.nearest_embeddings,
         queries.document_quality,
+        queries.source_mix,
+        queries.bpe_round_trip,
+        queries.personal_data,
+        queries.near_duplicate_classes,
+        queries.document_languages,
     ],
 )
 def test_empty_tables_give_no_rows(spark, empty_dir, query):
