@@ -216,7 +216,7 @@ def capture_typed(spark: SparkSession, args: Arguments) -> None:
 
 @_command(*_STORED)
 def refine_events(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Rebuild the silver events and their quarantine from the raw bronze table."""
+    """Take newly captured raw messages into the silver events or their quarantine."""
     events, _ = _lakehouse(spark, args).refine_events()
     return events
 

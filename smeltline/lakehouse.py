@@ -46,6 +46,7 @@ class Lakehouse:
             tables.ensure_schema(spark, namespace, f"{house.storage}/{namespace}")
         house._order_ingestion().register()
         order_silver.silver_tables(spark, house.silver)
+        event_silver.silver_tables(spark, house.silver)
         return house
 
     @classmethod
@@ -152,9 +153,14 @@ class Lakehouse:
         return event_bronze.capture_typed(messages, self.bronze, checkpoint, trigger)
 
     def refine_events(self) -> tuple[DataFrame, DataFrame]:
-        """Rebuild the silver events and their quarantine from the raw table, and return both."""
-        raw = self.read(self.bronze, setup.RAW_EVENTS_TABLE)
-        return event_silver.refine_raw_events(raw, self.silver)
+        """Refine the newly captured messages; return the silver events and their quarantine."""
+        raw = f"{self.bronze}.{setup.RAW_EVENTS_TABLE}"
+        checkpoint = self.checkpoint(event_silver.SILVER_TABLE)
+        event_silver.refine_raw_events(self.spark, raw, self.silver, checkpoint)
+        return (
+            self.read(self.silver, event_silver.SILVER_TABLE),
+            self.read(self.silver, event_silver.QUARANTINE_TABLE),
+        )
 
     def recover_events(self) -> DataFrame:
         """Move mistyped messages from the quarantine to silver; return what became of each."""

@@ -256,7 +256,7 @@ def order_events_raw_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = events.selectExpr(
         "'silver' AS destination", *place, *silver.EVENT_KEY, "discount_code", "copies"
     )
-    set_aside = rejected.selectExpr("'quarantine' AS destination", "*", "1 AS copies")
+    set_aside = rejected.drop(BATCH).selectExpr("'quarantine' AS destination", "*", "1 AS copies")
     return kept.unionByName(set_aside, allowMissingColumns=True)
 
 

@@ -13,13 +13,16 @@ from pyspark.sql.types import StructType
 from smeltline.functions.parsing import parse_rfc3339
 from smeltline.operators.columns import select_once
 from smeltline.operators.joins import enrich
-from smeltline.operators.partitioning import spread
+from smeltline.operators.partitioning import cached, spread
 from smeltline.operators.payloads import parse_json
 from smeltline.plans.events.bronze import PAYLOAD_TEXT, as_messages
 from smeltline.plans.events.publish import ENRICHED_EVENT, SLIM_EVENT
-from smeltline.schemas import STRING, columns
-from smeltline.scratch import materialize, passing_tables
+from smeltline.schemas import BIGINT, INT, STRING, TIMESTAMP, columns
+from smeltline.scratch import materialize
 from smeltline.sources import tables
+from smeltline.streaming.batch_tables import BATCH, BatchTable
+from smeltline.streaming.runner import for_each_batch, stream_folder
+from smeltline.streaming.state_tables import StateTable
 
 logger = logging.getLogger(__name__)
 
@@ -38,8 +41,10 @@ _FAULT = """CASE
 END"""
 _IS_EVENT = " AND ".join(f"{name} IS NOT NULL" for name in EVENT_KEY)
 _AS_TEXT = columns(**dict.fromkeys(SLIM_EVENT.names, STRING))
-# The stamp of a silver table that also holds the events of mistyped messages.
-_RECOVERED = 1
+_PLACE = columns(topic=STRING, partition_no=INT, msg_offset=BIGINT, msg_ts=TIMESTAMP)
+_SALE = columns(order_id=BIGINT, item_id=BIGINT, event_ts=TIMESTAMP, discount_code=STRING)
+_EVENT = columns(_SALE, _PLACE, copies=BIGINT)
+_REJECTED = columns(_PLACE, reason=STRING, raw_json=STRING)
 
 
 def _parse(messages: DataFrame, payload: StructType) -> DataFrame:
@@ -51,8 +56,18 @@ def _parse(messages: DataFrame, payload: StructType) -> DataFrame:
     return select_once(fields, [event_ts], keep=fields.columns).drop("event_timestamp")
 
 
-def _events(messages: DataFrame, payload: StructType) -> DataFrame:
-    return _parse(messages, payload).where(_IS_EVENT).drop("value", "is_object")
+def _events(parsed: DataFrame) -> DataFrame:
+    return parsed.where(_IS_EVENT).drop("value", "is_object")
+
+
+def _slim_events(parsed: DataFrame) -> DataFrame:
+    return _events(parsed).withColumn("discount_code", F.expr("nullif(discount_code, '')"))
+
+
+def _rejected(parsed: DataFrame) -> DataFrame:
+    return parsed.where(f"NOT ({_IS_EVENT})").selectExpr(
+        *POSITION, "msg_ts", f"{_FAULT} AS reason", f"{PAYLOAD_TEXT} AS raw_json"
+    )
 
 
 def slim_events(messages: DataFrame) -> DataFrame:
@@ -60,22 +75,17 @@ def slim_events(messages: DataFrame) -> DataFrame:
 
     ``discount_code`` is null unless the payload has some text there.
     """
-    code = F.expr("nullif(discount_code, '')")
-    return _events(messages, SLIM_EVENT).withColumn("discount_code", code)
+    return _slim_events(_parse(messages, SLIM_EVENT))
 
 
 def enriched_events(messages: DataFrame) -> DataFrame:
     """Like :func:`slim_events`, with ``item_name`` and ``price`` where they are well typed."""
-    return _events(messages, ENRICHED_EVENT)
+    return _events(_parse(messages, ENRICHED_EVENT))
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
     """The messages that are no event, with the first ``reason`` why and their payload."""
-    return (
-        _parse(messages, SLIM_EVENT)
-        .where(f"NOT ({_IS_EVENT})")
-        .selectExpr(*POSITION, "msg_ts", f"{_FAULT} AS reason", f"{PAYLOAD_TEXT} AS raw_json")
-    )
+    return _rejected(_parse(messages, SLIM_EVENT))
 
 
 def _distinct(events: DataFrame, mended: DataFrame | None = None) -> DataFrame:
@@ -107,22 +117,47 @@ def build_silver_events(messages: DataFrame, table: str) -> tuple[DataFrame, int
     return stored, skipped
 
 
-def refine_raw_events(raw: DataFrame, namespace: str) -> tuple[DataFrame, DataFrame]:
-    """Rebuild the silver events and the quarantine from the raw table; return both as read back.
+def silver_tables(
+    spark: SparkSession, namespace: str, checkpoint: str | None = None
+) -> tuple[StateTable, BatchTable]:
+    """The tables of events and of rejected messages that refining keeps, created if missing."""
+    silver, quarantine = f"{namespace}.{SILVER_TABLE}", f"{namespace}.{QUARANTINE_TABLE}"
+    return (
+        StateTable.named(spark, silver, _EVENT, "order_id", EVENT_KEY, checkpoint),
+        BatchTable.named(spark, quarantine, _REJECTED, checkpoint),
+    )
+
+
+def _next_write(silver: StateTable) -> tuple[int, dict[str, int]]:
+    """The id of silver's next write, and how far it has taken in its two sources.
 
-    Once :func:`recover_events` has run in a namespace, mistyped messages are mended here too.
+    ``raw`` is the last batch of raw messages. ``recovered`` is the write that last emptied the
+    quarantine, whose batches are numbered like these writes.
     """
-    spark, messages = raw.sparkSession, as_messages(raw)
-    silver, quarantine = f"{namespace}.{SILVER_TABLE}", f"{namespace}.{QUARANTINE_TABLE}"
-    events, rejected = slim_events(messages), rejected_messages(messages)
-    if tables.table_stamp(spark, silver) != _RECOVERED:
-        stored = tables.overwrite_table(_distinct(events), silver)
-        return stored, tables.overwrite_table(rejected, quarantine)
-    with passing_tables(spark) as store:
-        mended = store(_mended(rejected))
-        stored = tables.overwrite_table(_distinct(events, mended), silver, stamp=_RECOVERED)
-        hopeless = mended.where(f"NOT ({_IS_EVENT})").select(*rejected.columns)
-        return stored, tables.overwrite_table(hopeless, quarantine)
+    last, position = silver.last_write()
+    return last + 1, position or {"raw": -1, "recovered": -1}
+
+
+def refine_raw_events(spark: SparkSession, raw_table: str, namespace: str, checkpoint: str) -> None:
+    """Take the rows that are new in the raw table into the silver events or the quarantine.
+
+    A retry counts among the copies of its event however late it comes.
+    """
+    silver, quarantine = silver_tables(spark, namespace, checkpoint)
+    schema = tables.read_table(spark, raw_table).schema
+    rows = stream_folder(spark, tables.table_folder(spark, raw_table), schema)
+
+    def store(raw: DataFrame, batch_id: int) -> None:
+        write, position = _next_write(silver)
+        if position["raw"] == batch_id:
+            return
+        with cached(_parse(as_messages(raw), SLIM_EVENT)) as parsed:
+            quarantine.write(_rejected(parsed), write)
+            new = _slim_events(parsed).withColumn("copies", F.lit(1)).select(*_EVENT.names)
+            events = _distinct(new.union(silver.lookup(new, EVENT_KEY, before=write)))
+            silver.write(events, write, position=position | {"raw": batch_id})
+
+    for_each_batch(rows, store, checkpoint)
 
 
 def recover_events(spark: SparkSession, namespace: str) -> DataFrame:
@@ -130,15 +165,22 @@ def recover_events(spark: SparkSession, namespace: str) -> DataFrame:
 
     Returns each message that was in the quarantine with its ``outcome``: ``recovered`` as a new
     event, counted as a ``duplicate`` of one, or still ``rejected``. Silver is changed first and
-    stamped, so a run that stops before it has cleared the quarantine adds nothing when repeated.
+    notes that, so a run that stops before it has cleared the quarantine adds nothing when repeated.
     """
-    silver, quarantine = f"{namespace}.{SILVER_TABLE}", f"{namespace}.{QUARANTINE_TABLE}"
-    events, rejected = tables.read_table(spark, silver), tables.read_table(spark, quarantine)
-    mended = materialize(_mended(rejected))
-    if tables.table_stamp(spark, silver) != _RECOVERED:
-        events = tables.overwrite_table(_distinct(events, mended), silver, stamp=_RECOVERED)
-    tables.overwrite_table(mended.where(f"NOT ({_IS_EVENT})").select(*rejected.columns), quarantine)
+    silver, quarantine = silver_tables(spark, namespace)
+    quarantine.finish_deleting()
+    mended, (write, position) = materialize(_mended(quarantine.read())), _next_write(silver)
+    new = mended.where(_IS_EVENT).where(F.col(BATCH) > position["recovered"])
+    if not new.isEmpty():
+        revised = _distinct(silver.lookup(new, EVENT_KEY, before=write), new)
+        silver.write(revised, write, position=position | {"recovered": write})
+    quarantine.delete(F.expr(_IS_EVENT), mended)
+
+    events = silver.lookup(mended.where(_IS_EVENT), EVENT_KEY, before=_next_write(silver)[0])
+    return materialize(_outcomes(mended, events))
+
 
+def _outcomes(mended: DataFrame, events: DataFrame) -> DataFrame:
     place = F.struct("msg_ts", *POSITION)
     firsts = events.select(*EVENT_KEY, place.alias("first"))
     outcome = (

@@ -76,11 +76,10 @@ def silver_tables(
 ) -> tuple[StateTable, BatchTable]:
     """The tables of kept and of rejected lines, created if missing."""
     kept, rejected = columns(LANDED_LINE, copies=BIGINT), columns(LANDED_LINE, reason=STRING)
-    silver = StateTable.named(spark, f"{namespace}.{SILVER_TABLE}", kept, _ID, [_ID], checkpoint)
-    name = f"{namespace}.{QUARANTINE_TABLE}"
-    quarantine = BatchTable(spark, tables.default_folder(spark, name), rejected, name)
-    quarantine.register()
-    return silver, quarantine
+    return (
+        StateTable.named(spark, f"{namespace}.{SILVER_TABLE}", kept, _ID, [_ID], checkpoint),
+        BatchTable.named(spark, f"{namespace}.{QUARANTINE_TABLE}", rejected, checkpoint),
+    )
 
 
 def _store(

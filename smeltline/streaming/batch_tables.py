@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from smeltline.functions.names import quoted
-from smeltline.operators.columns import no_rows
+from smeltline.operators.columns import conform, no_rows
 from smeltline.schemas import BIGINT, columns
 from smeltline.sources import filesystem, tables
 from smeltline.streaming.runner import check_target_is_new
@@ -34,11 +34,12 @@ class BatchTable:
 
     @classmethod
     def named(
-        cls, spark: SparkSession, name: str, schema: StructType, checkpoint: str
+        cls, spark: SparkSession, name: str, schema: StructType, checkpoint: str | None = None
     ) -> "BatchTable":
-        """The table that the stream with this checkpoint fills, created in its namespace."""
+        """The table, created in its namespace. A new ``checkpoint`` is refused if it has rows."""
         table = cls(spark, tables.default_folder(spark, name), schema, name)
-        check_target_is_new(spark, checkpoint, table.folder)
+        if checkpoint:
+            check_target_is_new(spark, checkpoint, table.folder)
         table.register()
         return table
 
@@ -65,19 +66,20 @@ class BatchTable:
         rows = self.spark.read.schema(self.stored_schema).parquet(self.folder)
         return rows if before is None else rows.where(F.col(BATCH) < before)
 
-    def delete(self, condition: Column) -> None:
+    def delete(self, condition: Column, rows: DataFrame | None = None) -> None:
         """Remove the rows that meet a condition, rewriting only the batches that have some.
 
-        What those batches keep is first stored beside the table. If the job stops after that,
+        ``rows`` may be those of :meth:`read` with further columns that the condition needs.
+        What the batches keep is first stored beside the table. If the job stops after that,
         :meth:`finish_deleting` or the next deletion completes it.
         """
         self.finish_deleting()
-        rows = self.read()
+        rows = self.read() if rows is None else rows
         batches = sorted(row[0] for row in rows.where(condition).select(BATCH).distinct().collect())
         if not batches:
             return
         kept = rows.where(F.col(BATCH).isin(batches) & ~condition.eqNullSafe(True))
-        _overwrite(kept, self._rewrites, "static")
+        _overwrite(conform(kept, self.stored_schema), self._rewrites, "static")
         listing = " ".join(map(str, batches))
         filesystem.write_new_text(self.spark, f"{self._rewrites}/{_REWRITTEN}", listing)
         self.finish_deleting()

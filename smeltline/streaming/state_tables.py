@@ -10,6 +10,7 @@ batches, and which slots count follows from a batch's id alone.
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,7 +71,7 @@ class StateTable:
             table._show(_slots_before(last) + ([own] if table._holds(own, last) else []))
         return table
 
-    def last_write(self) -> tuple[int, int | None]:
+    def last_write(self) -> tuple[int, Any]:
         """The id of the last batch that was stored in full, or -1, and its ``position``."""
         stamps = [stamp for slot, stamp in self._stamps().items() if slot < SLOTS_PER_LEVEL]
         return max(((stamp["batch"], stamp["position"]) for stamp in stamps), default=(-1, None))
@@ -80,12 +81,12 @@ class StateTable:
         rows: DataFrame,
         batch_id: int,
         removed: DataFrame | None = None,
-        position: int | None = None,
+        position: Any = None,
     ) -> DataFrame:
         """Make ``rows`` the content of a batch, and return them as read back.
 
-        ``removed`` lists keys that are to have no rows. ``position`` is stored with the batch, for
-        a job that keeps track of its source by itself.
+        ``removed`` lists keys that are to have no rows. ``position`` is stored with the batch as
+        JSON, for a job that keeps track of its sources by itself.
         """
         self._merge_full_levels(batch_id)
         changes = conform(rows, self.schema).withColumn("_removed", F.lit(False))
@@ -150,7 +151,7 @@ class StateTable:
             self._fill(target, self._latest(self._read(sorted(before - set(after)))), batch_id)
         self._show(after)
 
-    def _fill(self, slot: int, rows: DataFrame, batch_id: int, position: int | None = None) -> None:
+    def _fill(self, slot: int, rows: DataFrame, batch_id: int, position: Any = None) -> None:
         """Overwrite a slot that no reader uses. Its stamp is written last."""
         folder, table = f"{self.folder}/_slot={slot}", tables.identifier(f"{self.name}_slots")
 

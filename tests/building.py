@@ -47,7 +47,7 @@ def split_joins(df: DataFrame) -> int:
 
 def forget_last_batch(checkpoint: str) -> None:
     """Leave a checkpoint as a crash would between writing its last batch and recording it."""
-    commits = Path(checkpoint, "commits")
+    commits = Path(checkpoint.removeprefix("file:"), "commits")
     last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
     (commits / str(last)).unlink()
     (commits / f".{last}.crc").unlink(missing_ok=True)

@@ -2,6 +2,7 @@ import bisect
 import json
 from collections import Counter
 from functools import partial
+from unittest.mock import Mock
 
 import pytest
 
@@ -9,10 +10,10 @@ from smeltline.lakehouse import Lakehouse
 from smeltline.plans.events import audits, bronze, live, publish, queries, silver, steps
 from smeltline.plans.events import sql as expected
 from smeltline.plans.orders.export import SCENARIOS
-from smeltline.sources import tables
 from smeltline.sources.datasets import MENU_ITEM, load
 from smeltline.sources.tables import read_table
 from smeltline.sources.topics import ENVELOPE, FolderTopic
+from smeltline.streaming.batch_tables import BatchTable
 from tests.building import at, event, forget_last_batch
 from tests.comparing import assert_matches_sql, assert_same_rows, for_each_query, rows_of, sql_rows
 
@@ -138,29 +139,28 @@ def test_a_recovery_adds_each_message_once_however_often_it_runs(
     spark, work, messages, monkeypatch
 ):
     mistyped = [event("1", 7, at(), discount_code="COPY"), event(2, 7.0, at(), discount_code="X")]
-    raw = bronze.raw_events(messages(*mistyped, event(1, 7, at()), event("2", 7, at()), b"{"))
-    silver.refine_raw_events(raw, work.namespace)
-    overwrite = tables.overwrite_table
-
-    def stop_before_the_quarantine(rows, name, **options):
-        if name.endswith(silver.QUARANTINE_TABLE):
-            raise InterruptedError
-        return overwrite(rows, name, **options)
-
+    house, topic = Lakehouse.in_scratch(spark), FolderTopic(work.path("topic"))
+    topic.publish(messages(*mistyped, event(1, 7, at()), b"{"))
+    house.capture_raw(topic)
+    house.refine_events()
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(tables, "overwrite_table", stop_before_the_quarantine)
-        silver.recover_events(spark, work.namespace)
-
-    recover, refine = partial(silver.recover_events, spark), partial(silver.refine_raw_events, raw)
-    for job in (recover, recover, refine):
-        job(work.namespace)
-        events = read_table(spark, work.table(silver.SILVER_TABLE))
-        assert_same_rows(
-            events.select("order_id", "discount_code", "msg_offset", "copies"),
-            [(1, None, 2, 2), (2, "X", 1, 2)],
-        )
-        rejected = read_table(spark, work.table(silver.QUARANTINE_TABLE))
-        assert_same_rows(rejected.select("raw_json"), [("{",)])
+        patch.setattr(BatchTable, "delete", Mock(side_effect=InterruptedError))
+        house.recover_events()
+
+    forget_last_batch(house.checkpoint(silver.SILVER_TABLE))
+    topic.publish(messages(event("2", 7, at()), arrival=at(9)))
+    house.capture_raw(topic)
+    house.refine_events()
+    outcomes = house.recover_events().select("outcome")
+    assert_same_rows(outcomes, [("duplicate",), ("recovered",), ("rejected",), ("duplicate",)])
+    assert_same_rows(house.recover_events().select("outcome"), [("rejected",)])
+
+    events, rejected = house.refine_events()
+    assert_same_rows(
+        events.select("order_id", "discount_code", "msg_offset", "copies"),
+        [(1, None, 2, 2), (2, "X", 1, 2)],
+    )
+    assert_same_rows(rejected.select("raw_json"), [("{",)])
 
 
 def test_bytes_that_are_not_text_are_quarantined(messages):

@@ -190,7 +190,7 @@ def test_withdrawn_files_stay_out_though_the_rollback_was_stopped(spark, tmp_pat
     raw = house.read(house.bronze, bronze.BRONZE_TABLE)
     assert_same_rows(raw.select("_source_path"), [("a.csv",), ("a.csv",), ("later.csv",)])
 
-    forget_last_batch(house.checkpoint(bronze.BRONZE_TABLE).removeprefix("file:"))
+    forget_last_batch(house.checkpoint(bronze.BRONZE_TABLE))
     house.ingest_orders(landing)
     assert_same_rows(house.refine_orders().select("copies"), [(1,), (1,)])
 
