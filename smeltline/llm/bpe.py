@@ -66,16 +66,21 @@ class ByteBpe:
 
         return F.arrow_udf(decode, "binary")(tasks.column(ids))
 
+    def round_trip(self, text: Column | str, packed: bool = False) -> Column:
+        """A text's ``ids`` and the bytes ``decoded`` from them, with one Python worker per task.
 
-def packed(ids: Column | str) -> Column:
-    """A list of ids as little-endian 32-bit integers. A null list is empty."""
-    tasks.prepare(SparkSession.active())
+        ``packed`` ids are little-endian 32-bit integers instead of a list.
+        """
+        codec = self._codec
 
-    def pack(id_lists: pa.Array) -> pa.Array:
-        flat, bounds = _flat_ids(id_lists)
-        return tasks.binaries(flat.astype(pieces.ID_TYPE), bounds)
+        def both_ways(texts: pa.Array) -> pa.Array:
+            ids = codec.value.encode(texts)
+            decoded = codec.value.decode(ids)
+            ids = tasks.binaries(*_flat_ids(ids)) if packed else ids
+            return tasks.structs(ids=ids, decoded=decoded)
 
-    return F.arrow_udf(pack, "binary")(tasks.column(ids))
+        result_type = f"struct<ids: {'binary' if packed else 'array<int>'}, decoded: binary>"
+        return tasks.over_texts(text, both_ways, result_type, pieces.SLICE_BYTES)
 
 
 def serialise_model(ranks: Mapping[bytes, int]) -> bytes:

@@ -119,11 +119,12 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and digest of each document's token ids, and the digest of their decoding."""
     vocabulary = bpe.ByteBpe.from_rank_file(spark, vocabulary_path(MULTILINGUAL_VOCABULARY))
     docs = spread(load(spark, data_dir, "documents"))
-    return docs.select("doc_id", vocabulary.encode("text").alias("ids")).select(
+    found = vocabulary.round_trip("text", packed=True).alias("found")
+    return docs.select("doc_id", found).selectExpr(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(bpe.packed("ids"), 256).alias("ids_sha256"),
-        F.sha2(vocabulary.decode("ids"), 256).alias("decoded_sha256"),
+        "length(found.ids) div 4 AS n_tokens",
+        "sha2(found.ids, 256) AS ids_sha256",
+        "sha2(found.decoded, 256) AS decoded_sha256",
     )
 
 
