@@ -77,13 +77,14 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     ``round_trips`` says that decoding the ids gives the text again.
     """
     vocabulary = ByteBpe.from_rank_file(spark, vocabulary_path(MULTILINGUAL_VOCABULARY))
-    encoded = spread(docs.select(*COLUMNS)).withColumn("token_ids", vocabulary.encode("text"))
+    encoded = spread(docs.select(*COLUMNS)).withColumn("found", vocabulary.round_trip("text"))
     return encoded.withColumns(
         {
-            "n_tokens": F.size("token_ids").cast("bigint"),
-            "round_trips": vocabulary.decode("token_ids") == whole_text("text").cast("binary"),
+            "token_ids": F.col("found.ids"),
+            "n_tokens": F.size("found.ids").cast("bigint"),
+            "round_trips": F.col("found.decoded") == whole_text("text").cast("binary"),
         }
-    ).drop("text")
+    ).drop("text", "found")
 
 
 STAGES = [
