@@ -20,7 +20,7 @@ from smeltline.scratch import materialize
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 20_000
 SAMPLE_ROWS_PER_SLICE = 20
-# A key with fewer rows than this is not worth cutting.
+# Unless a caller says otherwise, a key with fewer rows than this is not worth cutting.
 MIN_SLICE_ROWS = 25_000
 
 _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -81,6 +81,7 @@ class Ordering:
         order: Sequence[str],
         ties_merge: bool = False,
         rows: int | None = None,
+        min_slice_rows: int | None = None,
     ) -> "Ordering":
         """Choose slices from a sample of ``df``, whose size does not grow with the data.
 
@@ -91,7 +92,7 @@ class Ordering:
         partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         rows, step = df.count() if rows is None else rows, SAMPLE_ROWS_PER_SLICE
         slices = min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
-        slice_rows = max(rows / slices, MIN_SLICE_ROWS, step)
+        slice_rows = max(rows / slices, min_slice_rows or MIN_SLICE_ROWS, step)
         if rows <= slice_rows:
             return cls(tuple(keys), tuple(order))
 
