@@ -20,6 +20,7 @@ from smeltline.operators.ordering import Ordering, total_before
 from smeltline.scratch import materialize
 
 MAX_EPOCHS = 3
+MIN_SLICE_KEYS = 200
 
 # Runs of characters that are neither parts of words, nor spaces, nor the punctuation of prose.
 _SYMBOLS = r"""[#$%&*+<=>@\\^_`{|}~]+|!!+"""
@@ -135,7 +136,7 @@ def _share(sources: DataFrame, budget: float) -> Column:
 
 def _cutoffs(keys: DataFrame, targets: DataFrame) -> DataFrame:
     """The key up to which each source's running size comes nearest to the rest of its target."""
-    ordering = Ordering.of(keys, ["source"], ["key"])
+    ordering = Ordering.of(keys, ["source"], ["key"], min_slice_rows=MIN_SLICE_KEYS)
     summed = ordering.scan(keys, {"size_before": total_before("size")}, is_stored=True)
     return (
         enrich(summed, targets, ["source"], match_nulls=True)

@@ -38,7 +38,7 @@ def test_each_source_comes_as_near_its_target_as_whole_documents_allow(spark, co
         assert miss <= max(doc.size for doc in docs) / 2
 
 
-def test_a_sliced_source_is_drawn_by_quality_as_an_unsliced_one_is(spark, frame, request):
+def test_a_sliced_source_is_drawn_by_quality_as_an_unsliced_one_is(spark, frame, monkeypatch):
     docs = spark.range(6000).selectExpr(
         "id AS doc_id", "'hot' AS source", "1 AS size", "1 + id % 2 * 3 AS quality"
     )
@@ -47,10 +47,10 @@ def test_a_sliced_source_is_drawn_by_quality_as_an_unsliced_one_is(spark, frame,
         plan = mixing.plan_mix(rows, frame(WEIGHTS, [("hot", 1)]), "size", "quality", budget=600)
         return sorted(doc_id for doc_id, *_ in rows_of(mixing.apply_mix(plan)))
 
-    whole = drawn(docs)
-    assert len(whole) == 600 and 0.72 < sum(doc_id % 2 for doc_id in whole) / 600 < 0.84
-    request.getfixturevalue("small_slices")
-    assert drawn(docs.repartition(3)) == whole
+    sliced = drawn(docs)
+    assert len(sliced) == 600 and 0.72 < sum(doc_id % 2 for doc_id in sliced) / 600 < 0.84
+    monkeypatch.setattr(mixing, "MIN_SLICE_KEYS", 6000)
+    assert drawn(docs.repartition(3)) == sliced
 
 
 def test_odd_rows_keep_their_columns_and_get_defined_copies(frame):
