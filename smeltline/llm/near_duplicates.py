@@ -152,9 +152,10 @@ def _near_links(
     )
     around = store(enrich(sharing, centres, ["bucket"]).where("id != centre"))
     classes = connected_components(_similar_to_centre(around, shingles, rule.threshold))
-    tiles = _tiles(around, classes, shingles, block_texts)
+    blocks = _blocks(store(_open_buckets(around, classes)), block_texts)
     rest = (
-        tiles.repartition("tile")
+        _tiles(blocks, shingles)
+        .repartition("tile")
         .sortWithinPartitions("tile")
         .mapInArrow(partial(_link_tiles, rule.threshold), "node bigint, component bigint")
     )
@@ -169,45 +170,58 @@ def _similar_to_centre(around: DataFrame, shingles: DataFrame, threshold: float)
     return pairs.where(similarity >= threshold).select("id", "centre")
 
 
-def _tiles(
-    around: DataFrame, classes: DataFrame, shingles: DataFrame, block_texts: int
-) -> DataFrame:
-    """The ``label`` and ``shingles`` of the texts that each ``tile`` has yet to compare."""
+def _open_buckets(around: DataFrame, classes: DataFrame) -> DataFrame:
+    """The members of mixed buckets, with their class as ``label`` and the centre's as ``pool``."""
     labelled = enrich(around, classes.toDF("id", "own_class"), ["id"])
     labelled = enrich(labelled, classes.toDF("centre", "centre_class"), ["centre"]).selectExpr(
-        "bucket",
+        "bucket", "id", "size", "nvl(own_class, id) AS label", "nvl(centre_class, centre) AS pool"
+    )
+    mixed = labelled.groupBy("bucket").agg(F.expr("min(label) < max(label) AS is_open"))
+    return enrich(labelled, mixed.where("is_open"), ["bucket"], "left_semi")
+
+
+def _blocks(waiting: DataFrame, block_texts: int) -> DataFrame:
+    """Each text's ``block`` in each of its groups, and how many blocks it has as ``partners``.
+
+    The same texts tend to meet in many bands. So all buckets of a pool form one group if that takes
+    fewer comparisons than a group for each. Texts outside the pool's class fill the first blocks.
+    """
+    group = ["pool", "by_bucket", "group"]
+    both_ways = waiting.selectExpr(
         "id",
-        "nvl(own_class, id) AS label",
-        "nvl(own_class, id) = nvl(centre_class, centre) AS is_settled",
+        "label",
+        "pool",
         f"greatest(size, {BLOCK_SHINGLES // block_texts}) AS load",
+        "posexplode(array(pool, bucket)) AS (by_bucket, group)",
+    ).distinct()
+    loads = both_ways.groupBy(*group).agg(
+        F.expr("sum(if(label = pool, 0, load)) AS open"),
+        F.expr("sum(if(label = pool, load, 0)) AS settled"),
     )
-    # The texts outside the centre's class fill the first blocks.
-    open_buckets = (
-        labelled.groupBy("bucket")
-        .agg(
-            F.expr("min(label) < max(label) AS is_open"),
-            F.expr("bit_xor(xxhash64(id)) AS membership"),
-            F.expr(f"ceil(sum(if(is_settled, 0, load)) / {BLOCK_SHINGLES}) AS open_blocks"),
-            F.expr(f"1 + sum(if(is_settled, load, 0)) div {BLOCK_SHINGLES} AS settled_blocks"),
-        )
-        .where("is_open")
-        # The same few texts often meet in many bands, and once is enough.
-        .groupBy("membership", "open_blocks", "settled_blocks")
-        .agg(F.min("bucket").alias("bucket"))
+    saving = "sum(if(by_bucket = 0, open, -open)::decimal(19) * (open + settled))"
+    cheaper = loads.groupBy("pool").agg(F.expr(f"int({saving} > 0) AS by_bucket"))
+    chosen = enrich(loads, cheaper, ["pool", "by_bucket"], "left_semi").selectExpr(
+        *group,
+        f"ceil(open / {BLOCK_SHINGLES}) AS open_blocks",
+        f"settled div {BLOCK_SHINGLES} + 1 AS settled_blocks",
     )
-    blocks = enrich(labelled, open_buckets, ["bucket"], "inner").selectExpr(
-        "bucket",
+    return enrich(both_ways, chosen, group, "inner").selectExpr(
         "id",
         "label",
-        """if(is_settled, open_blocks + pmod(xxhash64(id), settled_blocks),
+        "xxhash64(by_bucket, group) AS group",
+        """if(label = pool, open_blocks + pmod(xxhash64(id), settled_blocks),
               pmod(xxhash64(id), open_blocks)) AS block""",
-        "open_blocks + if(is_settled, 0, settled_blocks) AS partners",
+        "open_blocks + if(label = pool, 0, settled_blocks) AS partners",
     )
+
+
+def _tiles(blocks: DataFrame, shingles: DataFrame) -> DataFrame:
+    """The ``label`` and ``shingles`` of the texts in each ``tile``, which is a pair of blocks."""
     return (
         enrich(blocks, shingles, ["id"], "inner")
         .withColumn("partner", F.explode(F.expr("array_remove(sequence(0, partners - 1), block)")))
         .selectExpr(
-            "xxhash64(bucket, least(block, partner), greatest(block, partner)) AS tile",
+            "xxhash64(group, least(block, partner), greatest(block, partner)) AS tile",
             "label",
             "shingles",
         )
