@@ -29,6 +29,7 @@ _ORDERS = 4
 _BUCKET_BITS = 17
 _BUCKETS = 2**_BUCKET_BITS
 _WORDS_PER_SPAN = 4
+_SPANS_AT_ONCE = 2048
 # The share of each language's probability that is spread evenly, for n-grams it has not shown.
 _SMOOTHING = 0.01
 _EM_STEPS = 20
@@ -56,12 +57,13 @@ class LanguageModel:
         names of other columns need no care.
         """
         shared = SparkSession.active().sparkContext.broadcast(self)
-        slice_bytes = tasks.SLICE_BYTES // (1 + len(self.languages) // 32)
-        return tasks.over_texts(
-            text, lambda texts: shared.value.identify_texts(texts, penalty), _RESULT, slice_bytes
-        )
 
-    def identify_texts(self, texts: pa.Array, penalty: float = PENALTY) -> pa.Array:
+        def identify(texts: pa.Array) -> pa.Array:
+            return shared.value.identify_all(texts, penalty)
+
+        return tasks.over_texts(text, identify, _RESULT)
+
+    def identify_all(self, texts: pa.Array, penalty: float = PENALTY) -> pa.Array:
         """:meth:`identify` for texts at hand."""
         names = pa.array([*self.languages, UNDETERMINED])
         main = np.full(len(texts), len(self.languages))
@@ -82,16 +84,21 @@ class LanguageModel:
         word_starts = np.concatenate([[0], np.flatnonzero(letters[:-1] == 0) + 1])
         _, place = members(word_counts)
         starts = word_starts[place % _WORDS_PER_SPAN == 0]
-        by_letter = np.zeros((len(letters), len(self.languages)), np.float32)
-        for buckets in _grams(letters):
-            by_letter += self.log_probabilities.take(buckets, axis=0)
-        # The n-grams of a letter overlap, so they count as one observation together.
-        learned = np.add.reduceat(by_letter, starts).T / _ORDERS
+        cuts = np.arange(_SPANS_AT_ONCE, len(starts), _SPANS_AT_ONCE)
+        parts = map(self._log_likelihoods, np.split(letters, starts[cuts]), np.split(starts, cuts))
+        learned = np.concatenate(list(parts)).T
         unlearned = -np.log(_BUCKETS) * np.diff(starts, append=len(letters))
         logs = np.ascontiguousarray(np.vstack([learned, unlearned]))
         likelihoods = np.maximum(np.exp(logs - logs.max(axis=0)), _LEAST_LIKELIHOOD)
         return _Spans(likelihoods, -(-word_counts // _WORDS_PER_SPAN))
 
+    def _log_likelihoods(self, letters: np.ndarray, span_starts: np.ndarray) -> np.ndarray:
+        by_letter = np.zeros((len(letters), len(self.languages)), np.float32)
+        for buckets in _grams(letters):
+            by_letter += self.log_probabilities.take(buckets, axis=0)
+        # The n-grams of a letter overlap, so they count as one observation together.
+        return np.add.reduceat(by_letter, span_starts - span_starts[0]) / _ORDERS
+
 
 def train_language_model(
     docs: DataFrame,
