@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from smeltline.functions.parsing import parse_rfc3339
-from smeltline.operators.columns import select_once
+from smeltline.operators.columns import no_rows, select_once
 from smeltline.operators.joins import enrich
 from smeltline.operators.partitioning import cached, spread
 from smeltline.operators.payloads import parse_json
@@ -90,8 +90,6 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
 
 def _distinct(events: DataFrame, mended: DataFrame | None = None) -> DataFrame:
     """Each event once, with all its ``copies`` and the details of its first sound message."""
-    if "copies" not in events.columns:
-        events = events.withColumn("copies", F.lit(1))
     events = events.withColumn("is_mended", F.lit(False))
     if mended is not None:
         more = mended.where(_IS_EVENT).selectExpr("*", "1 AS copies", "true AS is_mended")
@@ -110,7 +108,7 @@ def build_silver_events(messages: DataFrame, table: str) -> tuple[DataFrame, int
 
     Each event has the details of its first message, and counts its ``copies``.
     """
-    kept, distinct = Observation(), _distinct(slim_events(messages))
+    kept, distinct = Observation(), _distinct(slim_events(messages).withColumn("copies", F.lit(1)))
     stored = tables.overwrite_table(distinct.observe(kept, F.expr("sum(copies) AS copies")), table)
     skipped = messages.count() - (kept.get["copies"] or 0)
     logger.info("%s: skipped %d messages that are no event", table, skipped)
@@ -168,8 +166,11 @@ def recover_events(spark: SparkSession, namespace: str) -> DataFrame:
     notes that, so a run that stops before it has cleared the quarantine adds nothing when repeated.
     """
     silver, quarantine = silver_tables(spark, namespace)
+    write, position = _next_write(silver)
     quarantine.finish_deleting()
-    mended, (write, position) = materialize(_mended(quarantine.read())), _next_write(silver)
+    # A refinement that was stopped may have left rows here, and will bring them again.
+    quarantine.write(no_rows(spark, _REJECTED), write)
+    mended = materialize(_mended(quarantine.read()))
     new = mended.where(_IS_EVENT).where(F.col(BATCH) > position["recovered"])
     if not new.isEmpty():
         revised = _distinct(silver.lookup(new, EVENT_KEY, before=write), new)

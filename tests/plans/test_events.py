@@ -5,6 +5,7 @@ from functools import partial
 from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from smeltline.lakehouse import Lakehouse
 from smeltline.plans.events import audits, bronze, live, publish, queries, silver, steps
@@ -14,6 +15,7 @@ from smeltline.sources.datasets import MENU_ITEM, load
 from smeltline.sources.tables import read_table
 from smeltline.sources.topics import ENVELOPE, FolderTopic
 from smeltline.streaming.batch_tables import BatchTable
+from smeltline.streaming.state_tables import StateTable
 from tests.building import at, event, forget_last_batch
 from tests.comparing import assert_matches_sql, assert_same_rows, for_each_query, rows_of, sql_rows
 
@@ -142,6 +144,11 @@ def test_a_recovery_adds_each_message_once_however_often_it_runs(
     house, topic = Lakehouse.in_scratch(spark), FolderTopic(work.path("topic"))
     topic.publish(messages(*mistyped, event(1, 7, at()), b"{"))
     house.capture_raw(topic)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(StateTable, "write", Mock(side_effect=InterruptedError))
+        house.refine_events()
+    assert house.recover_events().isEmpty()
+
     house.refine_events()
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(BatchTable, "delete", Mock(side_effect=InterruptedError))
