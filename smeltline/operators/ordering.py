@@ -82,6 +82,7 @@ class Ordering:
         ties_merge: bool = False,
         rows: int | None = None,
         min_slice_rows: int | None = None,
+        slices_per_partition: int = SLICES_PER_PARTITION,
     ) -> "Ordering":
         """Choose slices from a sample of ``df``, whose size does not grow with the data.
 
@@ -91,7 +92,7 @@ class Ordering:
         """
         partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         rows, step = df.count() if rows is None else rows, SAMPLE_ROWS_PER_SLICE
-        slices = min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
+        slices = min(slices_per_partition * partitions, MAX_SLICES)
         slice_rows = max(rows / slices, min_slice_rows or MIN_SLICE_ROWS, step)
         if rows <= slice_rows:
             return cls(tuple(keys), tuple(order))

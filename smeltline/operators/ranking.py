@@ -16,6 +16,9 @@ from smeltline.operators.joins import enrich
 from smeltline.operators.ordering import Ordering, total_before
 from smeltline.scratch import materialize
 
+# Two runs of chunks both receive the slice at their border, so about one row in this many.
+SLICES_PER_RUN = 8
+
 
 def _slice_starts(ordering: Ordering, df: DataFrame) -> list[int]:
     """For each slice, the number of rows in the slices before it."""
@@ -84,12 +87,14 @@ def assign_chunks(df: DataFrame, chunks: int, rows: int | None = None) -> DataFr
     columns = [quoted(name) for name in df.columns]
     sort_key = nulls_last(*map(F.col, columns))
     keyed = df.withColumn("_sort_key", sort_key)
-    ordering = Ordering.of(keyed, [], ["_sort_key"], rows=rows)
+    ordering = Ordering.of(
+        keyed, [], ["_sort_key"], rows=rows, min_slice_rows=1, slices_per_partition=SLICES_PER_RUN
+    )
     starts = _slice_starts(ordering, keyed)
     slice_start, slice_end = _of_slice(starts), _of_slice([*starts[1:], rows])
     size, longer = divmod(rows, chunks)
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    per_run = -(-chunks // min(partitions, len(starts)))
+    per_run = -(-chunks // min(partitions, -(-len(starts) // SLICES_PER_RUN)))
 
     def chunk_at(index: str) -> str:
         return f"greatest(({index}) div {size + 1}, ({index} - {longer}) div {max(size, 1)})"
