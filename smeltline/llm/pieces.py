@@ -10,13 +10,14 @@ from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from smeltline.llm.characters import bounds_of
 from smeltline.llm.tasks import binaries, flat_bytes, lists
 
 ID_TYPE = np.dtype("<i4")
 SLICE_BYTES = 2 * 1024 * 1024
-# Together these keep what a Python worker remembers under about 100 MB.
+# Together these keep what a Python worker remembers to some tens of megabytes.
 REMEMBERED_PIECES = 400_000
 REMEMBERED_PIECE_BYTES = 32
 
@@ -38,38 +39,42 @@ class PieceEncoder:
 
     def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]]):
         self._encode = encode
-        self._known: dict[bytes, bytes] = {}
+        self._pieces = self._packed_ids = pa.array([], pa.binary())
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         data, bounds = flat_bytes(texts)
         cuts = _cuts(data, bounds)
         pieces = binaries(data, cuts).dictionary_encode()
-        packed = pa.array(self._packed_ids(_as_list(pieces.dictionary)), pa.large_binary())
-        ids, id_bounds = flat_bytes(packed.take(pieces.indices))
+        ids, id_bounds = flat_bytes(self._look_up(pieces.dictionary).take(pieces.indices))
         text_bounds = id_bounds[np.searchsorted(cuts, bounds)] // ID_TYPE.itemsize
         return lists(ids.view(ID_TYPE), text_bounds)
 
-    def _packed_ids(self, pieces: list[bytes]) -> list[bytes]:
-        packed = list(map(self._known.get, pieces))
-        new = [index for index, ids in enumerate(packed) if ids is None]
-        for start in range(0, len(new), 4096):
-            indexes = new[start : start + 4096]
-            encoded = self._encode([pieces[index].decode() for index in indexes])
-            flat = np.fromiter(chain.from_iterable(encoded), ID_TYPE)
-            results = _as_list(binaries(flat, bounds_of(list(map(len, encoded)))))
-            if len(self._known) >= REMEMBERED_PIECES:
-                # Frequent words turn up early, so the older half is the one worth keeping.
-                self._known = dict(islice(self._known.items(), REMEMBERED_PIECES // 2))
-            for index, ids in zip(indexes, results):
-                packed[index] = ids
-                if len(pieces[index]) <= REMEMBERED_PIECE_BYTES:
-                    self._known[pieces[index]] = ids
-        return packed
-
-
-def _as_list(values: pa.Array) -> list[bytes]:
-    """Like ``to_pylist``, which makes a scalar of each value first and is far slower."""
-    return values.to_numpy(zero_copy_only=False).tolist()
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        """The packed ids of each piece."""
+        # Searching this way round builds the hash table of the smaller side.
+        places, known_at = pc.index_in(self._pieces, distinct), np.full(len(distinct), -1)
+        known_at[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        packed = self._packed_ids.take(pa.array(known_at, mask=known_at < 0))
+        new = distinct.filter(packed.is_null())
+        if not len(new):
+            return packed
+        parts = [self._encoded(new[start : start + 2048]) for start in range(0, len(new), 2048)]
+        new_ids = pa.concat_arrays(parts)
+        self._remember(new, new_ids)
+        return pc.replace_with_mask(packed, packed.is_null(), new_ids)
+
+    def _encoded(self, pieces: pa.Array) -> pa.Array:
+        encoded = self._encode(pieces.cast(pa.string()).to_numpy(zero_copy_only=False).tolist())
+        flat = np.fromiter(chain.from_iterable(encoded), ID_TYPE)
+        return binaries(flat, bounds_of(list(map(len, encoded))))
+
+    def _remember(self, pieces: pa.Array, packed_ids: pa.Array) -> None:
+        # Frequent words turn up early, so when there are too many the older ones stay.
+        is_full = len(self._pieces) + len(pieces) > REMEMBERED_PIECES
+        kept = slice(REMEMBERED_PIECES * 3 // 4 if is_full else None)
+        is_short = pc.less_equal(pc.binary_length(pieces), REMEMBERED_PIECE_BYTES)
+        self._pieces = pa.concat_arrays([self._pieces[kept], pieces.filter(is_short)])
+        self._packed_ids = pa.concat_arrays([self._packed_ids[kept], packed_ids.filter(is_short)])
 
 
 def _cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -8,7 +8,10 @@ prose, and do the same with harmless look-alikes.
 import random
 import string
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 SCHEMA = "text string, spans array<struct<kind: string, start: int, end: int>>"
 
@@ -64,7 +67,10 @@ _COMMON_WORDS = (
 def example_table(spark: SparkSession, lines: int = 4000, seed: int = 0) -> DataFrame:
     """Lines of ``text`` with the ``spans`` of personal data in them. A seed fixes the lines."""
     draw = random.Random(seed)
-    return spark.createDataFrame([_line(draw) for _ in range(lines)], SCHEMA)
+    schema = StructType.fromDDL(SCHEMA)
+    rows = [dict(zip(schema.names, _line(draw))) for _ in range(lines)]
+    # A plain list would start a pool of Python workers of its own on every executor.
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
 
 
 def _line(draw: random.Random) -> tuple[str, list[tuple[str, int, int]]]:

@@ -74,13 +74,26 @@ def over_texts(
     """The column that ``compute`` makes of a text column, one slice of whole texts at a time."""
     prepare(SparkSession.active())
 
-    def evaluate(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(part) for part in slices(texts, slice_bytes)])
+    def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release_memory()
+        for texts in batches:
+            yield pa.concat_arrays([compute(part) for part in slices(texts, slice_bytes)])
+        release_memory()
 
     # Without the mark, Spark would evaluate the function once more for a filter on its result.
     return F.arrow_udf(evaluate, result_type).asNondeterministic()(whole_text(text))
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    A Python worker serves one stage after another, and its allocators would keep the peak of each.
+    Arrow is moved to the C library's allocator, so that it and NumPy reuse each other's memory.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.set_memory_pool(pa.system_memory_pool())
+
+
 def slices(texts: pa.Array, slice_bytes: int) -> Iterator[pa.Array]:
     """Consecutive runs of whole texts, each at most one text larger than ``slice_bytes``."""
     # Even an empty text costs a row in every result.
