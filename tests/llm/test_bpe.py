@@ -3,15 +3,15 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tiktoken
 
-from smeltline.llm import queries
+from smeltline.llm import pieces, queries
 from smeltline.llm.bpe import SPLIT_PATTERN, ByteBpe, serialise_model
-from smeltline.llm.pieces import vocabulary_path
 from tests.comparing import assert_same_rows, rows_of
-from tests.llm.texts import applied, dataset
+from tests.llm.texts import applied, dataset, prose
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
 FRAGMENTS = [
@@ -23,7 +23,7 @@ FRAGMENTS = [
 
 @pytest.fixture(scope="module")
 def path():
-    return vocabulary_path(queries.MULTILINGUAL_VOCABULARY)
+    return pieces.vocabulary_path(queries.MULTILINGUAL_VOCABULARY)
 
 
 @pytest.fixture(scope="module")
@@ -51,6 +51,14 @@ def test_any_mix_of_spaces_and_scripts_is_split_as_tiktoken_does(spark, frame, p
     assert found == list(map(plain.encode_ordinary, texts))
 
 
+def test_forgetting_pieces_changes_no_ids(plain, monkeypatch):
+    monkeypatch.setattr(pieces, "REMEMBERED_PIECES", 40)
+    encode = pieces.PieceEncoder(lambda words: list(map(plain.encode_ordinary, words)))
+    for seed in (0, 0, 1, 2, 0, 2):
+        texts = [prose(30, seed), "", "long" * 20]
+        assert encode(pa.array(texts)).to_pylist() == list(map(plain.encode_ordinary, texts))
+
+
 def test_ties_merge_leftmost_and_a_ranked_word_is_one_token(spark, frame):
     vocabulary = ByteBpe(spark, BYTES | {b"aa": 256, b"xyz": 257})
     found = applied(frame, vocabulary.encode, ["aaa", "xyz", "xyzz", None])
