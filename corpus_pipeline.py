@@ -27,11 +27,11 @@ from smeltline.scratch import materialize, passing_tables
 from smeltline.session import build_session
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
-MIN_LANGUAGE_SCORE = 0.65
+MAJORITY = 0.5
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are clearly in one main language, and set ``lang`` to it.
+    """Keep the documents that are mostly in one known language, and set ``lang`` to it.
 
     The model learns from those that already have a ``lang``; if none has, none is kept. A null
     text or one without letters goes. Every other row is judged on its whole text alone, whatever
@@ -40,7 +40,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     docs = spread(docs.select(*COLUMNS))
     return (
         docs.withColumn("found", train_language_model(docs).identify("text"))
-        .where(F.col("found.score") >= MIN_LANGUAGE_SCORE)
+        .where(F.col("found.score") > MAJORITY)
         .withColumn("lang", F.col("found.lang"))
         .drop("found")
     )
