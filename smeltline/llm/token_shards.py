@@ -49,7 +49,8 @@ def write_token_shards(
     ``tokenizer_path`` is a JSON file of the tokenizers library. The name of a special token in a
     text is ordinary text. ``plane_bits`` is 8 for byte planes or 1 for bit planes. ``shards``
     defaults to the session's shuffle partitions; the one shuffle deals ranges of ids to them.
-    ``folder`` must be new or empty. A retried task replaces its own shard.
+    ``folder`` must be new or empty. A retried task replaces its own shard. ``docs`` is read once
+    more to choose the ranges, so it should be a stored table.
 
     A null or empty text is the end id alone, and a long one runs over as many chunks as it needs.
     Every row is written, also a repeated one. Null ids come first, and equal ids in the order of
