@@ -116,13 +116,15 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row of each class, with all its columns: that of the smallest id.
 
-    Of several rows with that id, one with the greatest text stays. Rows without an id all stay.
+    Of several rows with that id, one with the longest text stays. Rows without an id all stay.
     """
     classes = duplicate_classes(docs, rule, id_column=id_column, text_column=text_column)
     kept_ids = classes.where("doc_id = class_id").select(F.col("doc_id").alias("id"))
     identity = tasks.column(id_column).cast("bigint")
     rows = docs.select(identity.alias("id"), F.struct("*").alias("row"))
-    by_text = Window.partitionBy("id").orderBy(F.col("row")[text_column].desc())
+    # Ordering by the text itself would send it through the shuffle a second time.
+    text = F.col("row")[text_column]
+    by_text = Window.partitionBy("id").orderBy(F.octet_length(text).desc(), F.xxhash64(text))
     kept = (
         rows.withColumn("place", F.row_number().over(by_text))
         .where("place = 1")

@@ -60,7 +60,7 @@ def test_no_link_is_lost_in_a_crowd_that_is_cut_into_tiles(frame):
 
 def test_one_row_of_each_class_stays_with_all_its_columns(frame):
     text = prose(100)
-    rows = [(5, text), (5, text), (7, f"{text.upper()} more"), (8, None), (9, ""), (3, "a b")]
+    rows = [(5, text), (5, text), (7, f"{text.upper()} more"), (8, None), (9, ""), (3, "z")]
     rows += [(3, "c d"), (4, "C  D"), (None, text), (None, text)]
     docs = with_clashing_columns(frame(DOCS, rows))
     kept = drop_near_duplicates(docs)
