@@ -54,19 +54,19 @@ def likeness(left: Column, right: Column) -> Column:
 def matches(left: Column, right: Column) -> Column:
     """Where two texts agree: an array of ``position`` in the left one and ``other_position``.
 
-    Each entry of ``left`` whose hash is in ``right`` is paired with its first place there.
+    Each entry of ``left`` whose hash is in ``right`` is paired with its first place there. That
+    is found by binary search, so very long texts can be compared.
     """
 
-    def locate(others: Column) -> Column:
+    def locate(by_hash: Column) -> Column:
         def pair(entry: Column) -> Column:
-            other = F.get(right, (F.array_position(others, entry["hash"]) - 1).cast("int"))
-            return F.struct(
-                entry["position"].alias("position"), other["position"].alias("other_position")
-            )
+            other = _first_position(by_hash, entry["hash"])
+            return F.struct(entry["position"].alias("position"), other.alias("other_position"))
 
         return F.transform(left, pair)
 
-    return F.filter(_using(right["hash"], locate), lambda pair: pair["other_position"].isNotNull())
+    pairs = _using(F.sort_array(right), locate)
+    return F.filter(pairs, lambda pair: pair["other_position"].isNotNull())
 
 
 def as_text(fingerprint: Column) -> Column:
@@ -83,6 +83,21 @@ def _using(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), 0)
 
 
+def _first_position(by_hash: Column, wanted: Column) -> Column:
+    """The lowest position of a hash in a fingerprint that is sorted by hash; null if absent."""
+
+    def advance(smaller: Column, step: Column) -> Column:
+        is_smaller = F.get(by_hash, smaller + step - 1)["hash"] < wanted
+        return F.when(is_smaller, smaller + step).otherwise(smaller)
+
+    def position(smaller: Column) -> Column:
+        entry = F.get(by_hash, smaller)
+        return F.when(entry["hash"] == wanted, entry["position"])
+
+    steps = F.lit([2**power for power in reversed(range(31))])
+    return F.aggregate(steps, F.lit(0), advance, position)
+
+
 def _starts(values: Column, length: int) -> Column:
     """Each index at which ``length`` values in a row begin."""
     return F.sequence(F.lit(0), F.size(values) - length)

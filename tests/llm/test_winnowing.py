@@ -48,6 +48,19 @@ def test_a_passage_of_eight_words_is_always_found_and_one_of_four_never(frame):
         assert all(10 <= pair["position"] == pair["other_position"] - 7 <= 13 for pair in found)
 
 
+def test_matches_name_the_first_place_in_texts_of_any_length(frame):
+    long = prose(200_000)
+    pairs = [(long, f"so {long} {long}"), ("la " * 20, "la " * 30), (None, "a"), ("a", "")]
+    table = frame("a string, b string", pairs).withColumns({name: winnow(name) for name in "ab"})
+    for row in table.withColumn("found", matches(F.col("a"), F.col("b"))).toArrow().to_pylist():
+        first = {entry["hash"]: entry["position"] for entry in reversed(row["b"])}
+        assert row["found"] == [
+            {"position": entry["position"], "other_position": first[entry["hash"]]}
+            for entry in row["a"]
+            if entry["hash"] in first
+        ]
+
+
 def test_likeness_runs_from_nothing_shared_to_equal(frame):
     text = prose(400)
     pairs = [(text, f" {text.upper()}\n"), (None, " "), (text, text[:1000]), (text, ""), ("a", "b")]
