@@ -58,6 +58,7 @@ def _by_size(files: DataFrame, folder: str, long_file_bytes: int) -> DataFrame:
 class FileBatch:
     """One micro-batch of :func:`stream_files`. ``headers`` has those of its files with records."""
 
+    paths: DataFrame
     headers: DataFrame
     short_files: DataFrame
     long_files: DataFrame | None = None
@@ -89,20 +90,21 @@ class FileBatch:
 
 @contextmanager
 def open_batch(batch: DataFrame, folder: str) -> Iterator[FileBatch]:
-    """Find the headers of a batch of files, and keep them for the length of the block."""
-    files = csv_records.with_header(batch)
-    short_files = files.where("header IS NOT NULL")
-    summaries = files.select(
-        F.when(csv_text.has_records("content"), F.col("header")).alias("header"),
-        F.expr("if(content IS NULL, file_path, NULL) AS long_path"),
+    """Find the headers of a batch of files.
+
+    The short files are opened once, and kept on the executors for the length of the block.
+    """
+    files = csv_records.with_header(batch).withColumns(
+        {"has_records": csv_text.has_records("content"), "is_long": F.isnull("content")}
     )
     with ExitStack() as stack:
-        stack.enter_context(cached(summaries))
-        headers = summaries.select("header").dropna()
-        long_paths = summaries.selectExpr("long_path AS file_path").dropna()
+        stack.enter_context(cached(files))
+        all_paths, short_files = files.select("file_path"), files.where("header IS NOT NULL")
+        headers = short_files.where("has_records").select("header")
+        long_paths = files.where("is_long").select("file_path")
         named = long_paths.orderBy("file_path").take(MAX_NAMED_FILES + 1)
         if not named:
-            yield FileBatch(headers, short_files)
+            yield FileBatch(all_paths, headers, short_files)
             return
         if len(named) <= MAX_NAMED_FILES:
             paths = [f"{folder}/{glob_literal(row.file_path)}" for row in named]
@@ -113,7 +115,7 @@ def open_batch(batch: DataFrame, folder: str) -> Iterator[FileBatch]:
             long_files = found_in(_first_lines(lines, folder), long_paths, ["file_path"])
         stack.enter_context(cached(long_files))
         headers = headers.union(long_files.select("header"))
-        yield FileBatch(headers, short_files, long_files, lines.drop("landed_at"))
+        yield FileBatch(all_paths, headers, short_files, long_files, lines.drop("landed_at"))
 
 
 def _read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:

@@ -7,7 +7,8 @@ stopping the stream. No record is shuffled on its way from the file to the table
 
 import json
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import partial
@@ -141,7 +142,7 @@ class CsvIngestion:
     def _ingest(self, batch: csv_files.FileBatch, batch_id: int) -> int:
         schema = self.schema()
         if not schema or self._unseen_names(batch, schema):
-            schema = self._evolve_schema(schema)
+            schema = self._evolve_schema(schema, batch)
         records = batch.records(csv_records.source_names(schema))
         if self.arrivals is not None:
             listed = self.arrivals.groupBy("file_path").agg(F.expr("max(landed_at) AS listed_at"))
@@ -163,17 +164,26 @@ class CsvIngestion:
         known = csv_records.source_names(schema)
         return [name for name in csv_records.header_names(headers) if name not in known]
 
-    def _evolve_schema(self, schema: StructType) -> StructType:
-        """Add the unseen names of all landed files, and remember them before any row has them."""
+    @contextmanager
+    def _all_landed(self, batch: csv_files.FileBatch) -> Iterator[csv_files.FileBatch]:
+        """The files of the whole folder. If the batch has them all, none is opened again."""
         with many_small_files(self.spark):
             files = csv_files.read_files(self.spark, self.landing, self.long_file_bytes)
-            with csv_files.open_batch(files, self.landing) as landed:
-                if not (unseen := self._unseen_names(landed, schema)):
-                    return schema
-                types = dict(self.declared)
-                if undeclared := [name for name in unseen if name not in types]:
-                    records = landed.records(undeclared, of_all_files=False)
-                    types.update(zip(undeclared, csv_records.infer_types(records, len(undeclared))))
+            if files.select("file_path").join(batch.paths, "file_path", "left_anti").count():
+                with csv_files.open_batch(files, self.landing) as landed:
+                    yield landed
+            else:
+                yield batch
+
+    def _evolve_schema(self, schema: StructType, batch: csv_files.FileBatch) -> StructType:
+        """Add the unseen names of all landed files, and remember them before any row has them."""
+        with self._all_landed(batch) as landed:
+            if not (unseen := self._unseen_names(landed, schema)):
+                return schema
+            types = dict(self.declared)
+            if undeclared := [name for name in unseen if name not in types]:
+                records = landed.records(undeclared, of_all_files=False)
+                types.update(zip(undeclared, csv_records.infer_types(records, len(undeclared))))
         schema = csv_records.add_header_fields(
             schema, {name: types[name] for name in unseen}, reserved=[*LINEAGE.names, BATCH]
         )

@@ -1,5 +1,6 @@
 import gzip
 import os
+from contextlib import contextmanager
 from dataclasses import replace
 
 import pytest
@@ -57,6 +58,22 @@ def test_new_columns_are_typed_from_the_whole_backlog(ingestion, files_per_batch
     )
 
 
+def test_short_files_are_opened_once(ingestion, monkeypatch):
+    open_batch = csv_files.open_batch
+
+    @contextmanager
+    def open_and_change(batch, folder):
+        with open_batch(batch, folder) as opened:
+            write_files(folder, {"a.csv": "id,tap\n9,odd\n"})
+            yield opened
+
+    monkeypatch.setattr(csv_files, "open_batch", open_and_change)
+    write_files(ingestion.landing, {"a.csv": "id,tip\n1,2.5\n"})
+    ingestion.run()
+    assert ingestion.schema().simpleString() == "struct<id:bigint,tip:double>"
+    assert_same_rows(stored(ingestion, "id", "tip"), [(1, 2.5)])
+
+
 def test_files_without_a_header_are_set_aside_and_add_no_column(ingestion):
     first_line = ",".join(map(str, range(MAX_COLUMNS + 1)))
     write_files(ingestion.landing, {"headless.csv": f"{first_line}\n7,8\n"})
