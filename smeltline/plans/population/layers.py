@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from smeltline.operators.columns import trim_strings, with_first_field
 from smeltline.operators.joins import broadcast_if_small, enrich
 from smeltline.schemas import STRING, columns
-from smeltline.session import many_small_files
+from smeltline.session import many_small_files, side_by_side
 from smeltline.sources import readers, tables
 from smeltline.sources.datasets import CENSUS_ROW, CURRENCIES
 
@@ -146,8 +146,13 @@ def run_population_job(
     spark: SparkSession, census_folder: str, directory_folder: str, namespace: str
 ) -> DataFrame:
     """Rebuild every layer from the landed files, each from the stored one below; return gold."""
-    load_census(spark, census_folder, namespace)
-    load_directory(spark, directory_folder, namespace)
+    tables.ensure_schema(spark, namespace)
+    with many_small_files(spark):
+        side_by_side(
+            spark,
+            lambda: load_census(spark, census_folder, namespace),
+            lambda: load_directory(spark, directory_folder, namespace),
+        )
     build_silver(
         tables.read_table(spark, f"{namespace}.{CENSUS_TABLE}"),
         directory_records(tables.read_table(spark, f"{namespace}.{DIRECTORY_TABLE}")),

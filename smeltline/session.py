@@ -1,8 +1,11 @@
-"""Spark session settings."""
+"""Spark session settings, and steps that share a session."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -66,3 +69,15 @@ def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
         "spark.sql.files.maxPartitionBytes": "32m",
     }
     return default_settings(spark, settings)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once, so that each can use the cores that the others leave idle.
+
+    Returns their results, or raises the first one's error, once all have ended. They run in the
+    caller's job group. Settings are shared, so any that a step changes must be set around the call.
+    """
+    targets = [inheritable_thread_target(spark)(step) for step in steps]
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(copy_context().run, target) for target in targets]
+    return [step.result() for step in running]
