@@ -3,7 +3,8 @@
 A token is described by a few 64-bit attributes. Its score for a label adds up a weight for each
 attribute of the tokens within ``REACH`` places, and each pair of adjacent labels has a weight too.
 Training and decoding go through all sequences in step, so that the loop is over places and NumPy
-works across the sequences.
+works across the sequences. Decoding first cuts them at the tokens whose label is beyond doubt, so
+one very long sequence does not make that loop long.
 """
 
 from dataclasses import dataclass
@@ -13,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from smeltline.llm.characters import GOLDEN, bounds_of, members
+from smeltline.llm.characters import GOLDEN, bounds_of, changes, members
 from smeltline.llm.optimise import dot, minimise
 
 REACH = 2
@@ -58,8 +59,9 @@ class Crf:
         """
         counted = (np.unique(values, return_counts=True) for values in tokens.attributes)
         vocabularies = [pa.array(values[counts >= min_count]) for values, counts in counted]
-        lattice = _Lattice(tokens, vocabularies)
-        shape = len(_OFFSETS), lattice.value_count, label_count
+        lattice = _Lattice(tokens.lengths)
+        contexts = _Contexts(tokens, vocabularies, lattice.order)
+        shape = len(_OFFSETS), contexts.value_count, label_count
         truth = np.eye(label_count)[labels[lattice.order]]
         head_starts, true_moves = margin * (1 - truth), np.zeros((label_count, label_count))
         for earlier, later in lattice.moves:
@@ -71,10 +73,10 @@ class Crf:
 
         def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
             weights, transitions = unpack(parameters)
-            scores = lattice.scores(weights) + head_starts
+            scores = contexts.scores(weights) + head_starts
             log_total, chances, moves = lattice.forward_backward(scores, transitions)
             loss = log_total - dot(scores, truth) - dot(transitions, true_moves)
-            by_weight = lattice.spread_over_weights(chances - truth)
+            by_weight = contexts.spread_over_weights(chances - truth)
             gradient = np.concatenate([(moves - true_moves).ravel(), by_weight.ravel()])
             return loss + l2 * dot(parameters, parameters) / 2, gradient + l2 * parameters
 
@@ -83,43 +85,65 @@ class Crf:
 
     def token_scores(self, tokens: Tokens) -> np.ndarray:
         """Each token's score for each label, before transitions."""
-        lattice = _Lattice(tokens, self.vocabularies)
-        return lattice.scores(self.weights)[np.argsort(lattice.order)]
+        return _Contexts(tokens, self.vocabularies).scores(self.weights)
 
     def decode(self, tokens: Tokens) -> np.ndarray:
         """Each token's label on the best path through its sequence. Ties go to lower labels."""
-        lattice = _Lattice(tokens, self.vocabularies)
         # Measured against label 0, the sums stay small enough for 32 bits on any length.
-        scores = lattice.scores(self.weights - self.weights[..., :1])
-        labels = np.empty(len(scores), np.intp)
-        labels[lattice.order] = lattice.viterbi(scores, self.transitions - self.transitions[0, 0])
+        scores = _Contexts(tokens, self.vocabularies).scores(self.weights - self.weights[..., :1])
+        transitions = self.transitions - self.transitions[0, 0]
+        is_edge = np.zeros(len(scores) + 1, bool)
+        is_edge[bounds_of(tokens.lengths)] = True
+        doubtful = _doubtful(scores, transitions, is_edge)
+        is_first = (np.diff(doubtful, prepend=-2) > 1) | is_edge[doubtful]
+
+        # A stretch of doubtful tokens has label 0 on either side, unless its sequence ends there.
+        own_scores = scores[doubtful]
+        own_scores[is_first & ~is_edge[doubtful]] += transitions[0]
+        own_scores[np.roll(is_first, -1) & ~is_edge[doubtful + 1]] += transitions[:, 0]
+        lattice = _Lattice(np.diff(np.flatnonzero(is_first), append=len(doubtful)))
+        labels = np.zeros(len(scores), np.intp)
+        labels[doubtful[lattice.order]] = lattice.viterbi(own_scores[lattice.order], transitions)
         return labels
 
 
-class _Lattice:
-    """Tokens arranged by place: all first tokens, then all second ones, longest sequence first."""
+def _doubtful(scores: np.ndarray, transitions: np.ndarray, is_edge: np.ndarray) -> np.ndarray:
+    """The tokens of all stretches that might score above 0, which is what label 0 gives them.
+
+    Each token is credited with its best label and the best way into it. That bounds the score of
+    any stretch by a difference of prefix sums.
+    """
+    if len(transitions) == 1:
+        return np.empty(0, np.intp)
+    by_label = np.ascontiguousarray(scores[:, 1:].T)
+
+    def credit(way_in: np.ndarray) -> np.ndarray:
+        return (by_label + way_in[:, None]).max(axis=0)
+
+    opening = np.where(is_edge[:-1], by_label.max(axis=0), credit(transitions[0, 1:]))
+    sums = np.cumsum(credit(transitions[1:, 1:].max(axis=0)), dtype=np.float64)
+    closing = np.where(is_edge[1:], 0, transitions[1:, 0].max())
+    best_start = np.maximum.accumulate(opening - sums)
+    best_end = np.maximum.accumulate((sums + closing)[::-1])[::-1]
+    return np.flatnonzero(best_start + best_end > 0)
 
-    def __init__(self, tokens: Tokens, vocabularies: list[pa.Array]):
-        lengths = tokens.lengths
-        widths = np.cumsum(np.bincount(lengths)[:0:-1])[::-1]
-        place, rank = members(widths)
-        sequence = np.argsort(-lengths, kind="stable").take(rank)
-        self.order = bounds_of(lengths).take(sequence) + place
-        # For each step, the tokens that have a successor, and those successors.
-        self.moves = [
-            (slice(before, before + end - start), slice(start, end))
-            for (before, start), (_, end) in pairwise(pairwise(bounds_of(widths).tolist()))
-        ]
 
+class _Contexts:
+    """The attribute values around each token, with the tokens in the given ``order``."""
+
+    def __init__(
+        self, tokens: Tokens, vocabularies: list[pa.Array], order: np.ndarray | slice = slice(None)
+    ):
         # Tokens with the same known values are of one type, whose weights are added up once.
         types, self._values, self.value_count = _types(tokens.attributes, vocabularies)
-        padded = np.full(len(types) + REACH * (len(lengths) + 1), len(self._values) - 1)
-        positions = self.order + REACH * (sequence + 1)
-        padded[positions] = types.take(self.order)
-        self._neighbours = [padded.take(positions + offset) for offset in _OFFSETS]
+        padded = np.full(len(types) + REACH * (len(tokens.lengths) + 1), len(self._values) - 1)
+        sequence, _ = members(tokens.lengths)
+        positions = np.arange(len(types)) + REACH * (sequence + 1)
+        padded[positions] = types
+        self._neighbours = [padded.take(positions[order] + offset) for offset in _OFFSETS]
 
     def scores(self, weights: np.ndarray) -> np.ndarray:
-        scores = np.zeros((len(self.order), weights.shape[-1]), weights.dtype)
+        scores = np.zeros((len(self._neighbours[0]), weights.shape[-1]), weights.dtype)
         for by_type, neighbours in zip(weights[:, self._values].sum(axis=2), self._neighbours):
             scores += by_type.take(neighbours, axis=0)
         return scores
@@ -134,6 +158,21 @@ class _Lattice:
                 by_weight[offset, :, label] = np.bincount(values, by_type, self.value_count)
         return by_weight
 
+
+class _Lattice:
+    """Tokens arranged by place: all first tokens, then all second ones, longest sequence first."""
+
+    def __init__(self, lengths: np.ndarray):
+        widths = np.cumsum(np.bincount(lengths)[:0:-1])[::-1]
+        place, rank = members(widths)
+        sequence = np.argsort(-lengths, kind="stable").take(rank)
+        self.order = bounds_of(lengths).take(sequence) + place
+        # For each step, the tokens that have a successor, and those successors.
+        self.moves = [
+            (slice(before, before + end - start), slice(start, end))
+            for (before, start), (_, end) in pairwise(pairwise(bounds_of(widths).tolist()))
+        ]
+
     def forward_backward(
         self, scores: np.ndarray, transitions: np.ndarray
     ) -> tuple[float, np.ndarray, np.ndarray]:

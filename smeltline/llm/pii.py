@@ -29,7 +29,7 @@ from smeltline.llm.pii_patterns import KINDS, Span, find_patterns
 
 MAX_TRAINING_ROWS = 20_000
 
-# Decoding loops over the places of the longest line, so it pays to have many lines at once.
+# Weights are added up once per slice for each type of word, so it pays to have many lines at once.
 _SLICE_BYTES = 768 * 1024
 _SPANS = "array<struct<kind: string, start: int, end: int, by_pattern: boolean>>"
 _ARROW_SPANS = pa.list_(

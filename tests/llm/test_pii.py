@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from smeltline.llm import queries
+from smeltline.llm import crf, queries
 from smeltline.llm.crf import Crf, Tokens
 from smeltline.llm.pii import train_pii_tagger
 from smeltline.llm.pii_examples import SCHEMA, example_table
@@ -79,6 +79,13 @@ def test_prose_without_personal_data_is_left_alone(tagger, larger_data_dir):
     assert sum(map(bool, tagger.find(texts))) <= 0.005 * len(texts)
 
 
+def test_a_very_long_line_is_decoded_in_short_stretches(tagger, monkeypatch):
+    lattice, longest = crf._Lattice, []
+    monkeypatch.setattr(crf, "_Lattice", lambda sizes: longest.append(max(sizes)) or lattice(sizes))
+    (spans,) = tagger.find(["so it goes on and on, please call (415) 555-0132 or not " * 20_000])
+    assert [span.kind for span in spans] == ["phone"] * 20_000 and max(longest) < 12
+
+
 def test_masking_replaces_spans_and_nothing_else(frame, tagger):
     cases = {
         "🍜 a.b@c.org, 10.0.0.1 or 10.0.0.256": "🍜 [EMAIL], [IP] or 10.0.0.256",
@@ -99,11 +106,14 @@ def test_without_usable_labels_the_patterns_remain(frame, rows):
     assert applied(frame, untrained.spans, [None, " ", "Dr. a@b.c"]) == [[], [], [email]]
 
 
-def test_decoding_finds_the_best_of_all_paths():
-    chance, lengths = np.random.default_rng(0), np.array([3, 1, 6, 2, 6, 4])
+@pytest.mark.parametrize("lead_of_zero", [0, 0.5, 1, 10])
+@pytest.mark.parametrize("seed", range(5))
+def test_decoding_finds_the_best_of_all_paths(seed, lead_of_zero):
+    chance, lengths = np.random.default_rng(seed), np.array([3, 1, 6, 2, 6, 4])
     tokens = Tokens(list(chance.integers(0, 4, (2, lengths.sum()), np.uint64)), lengths)
     trained = Crf.train(tokens, chance.integers(0, 3, lengths.sum()), 3, steps=1)
     weights = [chance.normal(size=part.shape) for part in (trained.weights, trained.transitions)]
+    weights[0][..., 0] += lead_of_zero
     field = Crf(trained.vocabularies, weights[0], 3 * weights[1])
 
     def best_path(scores):
