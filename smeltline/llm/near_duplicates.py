@@ -37,6 +37,7 @@ from smeltline.llm.characters import (
     scrambled,
     span_hashes,
 )
+from smeltline.operators.aggregates import union_all
 from smeltline.operators.graph import connected_components
 from smeltline.operators.joins import broadcast_if_small, enrich
 from smeltline.scratch import materialize, passing_tables
@@ -187,27 +188,38 @@ def _blocks(waiting: DataFrame, block_texts: int) -> DataFrame:
 
     The same texts tend to meet in many bands. So all buckets of a pool form one group if that takes
     fewer comparisons than a group for each. Texts outside the pool's class fill the first blocks.
+    The choice is made from sums, so the texts are laid out only in the way that was chosen.
     """
-    group = ["pool", "by_bucket", "group"]
-    both_ways = waiting.selectExpr(
-        "id",
-        "label",
-        "pool",
-        f"greatest(size, {BLOCK_SHINGLES // block_texts}) AS load",
-        "posexplode(array(pool, bucket)) AS (by_bucket, group)",
-    ).distinct()
-    loads = both_ways.groupBy(*group).agg(
-        F.expr("sum(if(label = pool, 0, load)) AS open"),
-        F.expr("sum(if(label = pool, load, 0)) AS settled"),
+    in_buckets = waiting.selectExpr(
+        "id", "label", "pool", "bucket", f"greatest(size, {BLOCK_SHINGLES // block_texts}) AS load"
+    )
+    ways = [
+        in_buckets.drop("bucket").distinct().withColumn("group", F.col("pool")),
+        in_buckets.withColumnRenamed("bucket", "group"),
+    ]
+    loads = union_all(
+        texts.groupBy("pool", "group").agg(
+            F.lit(by_bucket).alias("by_bucket"),
+            F.expr("sum(if(label = pool, 0, load)) AS open"),
+            F.expr("sum(if(label = pool, load, 0)) AS settled"),
+        )
+        for by_bucket, texts in enumerate(ways)
     )
     saving = "sum(if(by_bucket = 0, open, -open)::decimal(19) * (open + settled))"
     cheaper = loads.groupBy("pool").agg(F.expr(f"int({saving} > 0) AS by_bucket"))
-    chosen = enrich(loads, cheaper, ["pool", "by_bucket"], "left_semi").selectExpr(
-        *group,
-        f"ceil(open / {BLOCK_SHINGLES}) AS open_blocks",
-        f"settled div {BLOCK_SHINGLES} + 1 AS settled_blocks",
+    chosen = materialize(
+        enrich(loads, cheaper, ["pool", "by_bucket"], "left_semi").selectExpr(
+            "by_bucket",
+            "group",
+            f"ceil(open / {BLOCK_SHINGLES}) AS open_blocks",
+            f"settled div {BLOCK_SHINGLES} + 1 AS settled_blocks",
+        )
+    )
+    laid_out = union_all(
+        enrich(texts, chosen.where(F.col("by_bucket") == by_bucket), ["group"], "inner")
+        for by_bucket, texts in enumerate(ways)
     )
-    return enrich(both_ways, chosen, group, "inner").selectExpr(
+    return laid_out.distinct().selectExpr(
         "id",
         "label",
         "xxhash64(by_bucket, group) AS group",

@@ -5,9 +5,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from smeltline.llm import darts, queries
+from smeltline.llm import darts, near_duplicates, queries
 from smeltline.llm.characters import scrambled
 from smeltline.llm.near_duplicates import Resemblance, drop_near_duplicates, duplicate_classes
+from tests.building import plan_of
 from tests.comparing import assert_same_rows
 from tests.llm.texts import dataset, prose, with_clashing_columns, words
 
@@ -58,6 +59,19 @@ def test_no_link_is_lost_in_a_crowd_that_is_cut_into_tiles(frame):
     assert_same_rows(found, expected.items())
 
 
+def test_a_crowd_is_laid_out_once_and_its_bucket_rows_are_not_multiplied(spark):
+    crowd = spark.range(50 * 32).selectExpr(
+        "id div 50 AS bucket",
+        "id % 50 AS id",
+        "100 AS size",
+        "if(id % 50 < 45, 0, id % 50) AS label",
+        "0L AS pool",
+    )
+    blocks = near_duplicates._blocks(crowd, block_texts=16)
+    assert_same_rows(blocks.select("id"), [(number,) for number in range(50)])
+    assert "Generate" not in plan_of(blocks)
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(frame):
     text = prose(100)
     rows = [(5, text), (5, text), (7, f"{text.upper()} more"), (8, None), (9, ""), (3, "z")]
