@@ -5,7 +5,7 @@ A long or compressed one is read by Spark's line reader, so it need not fit one
 """
 
 from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,7 @@ from smeltline.operators.columns import select_once
 from smeltline.operators.joins import enrich, found_in
 from smeltline.operators.partitioning import cached
 from smeltline.schemas import BIGINT, BINARY, STRING, TIMESTAMP, columns
+from smeltline.session import default_settings
 from smeltline.sources.readers import relative_path, whole_files
 from smeltline.streaming.runner import stream_folder
 
@@ -30,13 +31,20 @@ _ARRIVAL = "_metadata.file_modification_time AS landed_at"
 _RECORD = ["file_path", "file_name", "landed_at", "header", "positions", "line"]
 
 
+def short_listings(spark: SparkSession) -> AbstractContextManager[None]:
+    """Default settings under which a listing does not tell the driver where each block lies."""
+    return default_settings(spark, {"spark.sql.sources.ignoreDataLocality": "true"})
+
+
 def stream_files(
     spark: SparkSession, folder: str, max_files_per_batch: int, long_file_bytes: int
 ) -> DataFrame:
-    """Each new file's relative ``file_path``, ``landed_at`` and, if it is short, ``content``."""
-    files = stream_folder(
-        spark, folder, _WHOLE_FILE, "binaryFile", maxFilesPerTrigger=max_files_per_batch
-    )
+    """Each new file's relative ``file_path``, ``landed_at`` and, if it is short, ``content``.
+
+    A batch is either full or has all files that were waiting.
+    """
+    limits = {"maxFilesPerTrigger": max_files_per_batch, "maxCachedFiles": 0}
+    files = stream_folder(spark, folder, _WHOLE_FILE, "binaryFile", **limits)
     return _by_size(files, folder, long_file_bytes)
 
 

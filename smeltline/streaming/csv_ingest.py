@@ -8,10 +8,10 @@ stopping the stream. No record is shuffled on its way from the file to the table
 import json
 import logging
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -100,20 +100,21 @@ class CsvIngestion:
         """
         runner.check_trigger(trigger)
         self.register()
-        files = csv_files.stream_files(
-            self.spark, self.landing, self.max_files_per_batch, self.long_file_bytes
-        )
+        first_new = runner.recorded_batches(self.spark, self.checkpoint)
+        if runner.has_chosen_files(self.spark, self.checkpoint, first_new):
+            first_new += 1
         records: dict[int, int] = {}
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             with csv_files.open_batch(batch, self.landing) as opened:
-                records[batch_id] = self._ingest(opened, batch_id)
+                records[batch_id] = self._ingest(opened, batch_id, is_replay=batch_id < first_new)
             logger.info("%s: batch %d stored %d records", self.table, batch_id, records[batch_id])
             if after_write:
                 after_write(batch_id)
 
-        start = partial(runner.for_each_batch, files, handle, self.checkpoint, trigger)
-        return IngestRun(ProgressLog(self.spark, start), records)
+        with csv_files.short_listings(self.spark):
+            start = partial(runner.for_each_batch, self._files, handle, self.checkpoint, trigger)
+            return IngestRun(ProgressLog(self.spark, start), records)
 
     def register(self) -> None:
         """Make the table known to the catalog, with the columns that it has so far."""
@@ -132,6 +133,13 @@ class CsvIngestion:
         text = filesystem.read_text(self.spark, f"{self._schemas}/{max(versions, key=int)}")
         return StructType.fromJson(json.loads(text))
 
+    @cached_property
+    def _files(self) -> DataFrame:
+        """The stream of all runs. Spark lists the whole folder each time that one is defined."""
+        return csv_files.stream_files(
+            self.spark, self.landing, self.max_files_per_batch, self.long_file_bytes
+        )
+
     @property
     def _schemas(self) -> str:
         return f"{self.checkpoint}/schemas"
@@ -139,10 +147,13 @@ class CsvIngestion:
     def _target(self, schema: StructType) -> BatchTable:
         return BatchTable(self.spark, self.folder, columns(LINEAGE, schema), self.table)
 
-    def _ingest(self, batch: csv_files.FileBatch, batch_id: int) -> int:
+    def _ingest(self, batch: csv_files.FileBatch, batch_id: int, is_replay: bool) -> int:
         schema = self.schema()
         if not schema or self._unseen_names(batch, schema):
-            schema = self._evolve_schema(schema, batch)
+            # Ingested files have no unseen names, so only those still waiting can affect a type.
+            is_all = not is_replay and self._took_whole_backlog(batch_id)
+            with nullcontext(batch) if is_all else self._all_landed(batch) as landed:
+                schema = self._evolve_schema(schema, landed)
         records = batch.records(csv_records.source_names(schema))
         if self.arrivals is not None:
             listed = self.arrivals.groupBy("file_path").agg(F.expr("max(landed_at) AS listed_at"))
@@ -164,6 +175,10 @@ class CsvIngestion:
         known = csv_records.source_names(schema)
         return [name for name in csv_records.header_names(headers) if name not in known]
 
+    def _took_whole_backlog(self, batch_id: int) -> bool:
+        files = runner.count_chosen_files(self.spark, self.checkpoint, batch_id)
+        return 0 < files < self.max_files_per_batch
+
     @contextmanager
     def _all_landed(self, batch: csv_files.FileBatch) -> Iterator[csv_files.FileBatch]:
         """The files of the whole folder. If the batch has them all, none is opened again."""
@@ -175,15 +190,14 @@ class CsvIngestion:
             else:
                 yield batch
 
-    def _evolve_schema(self, schema: StructType, batch: csv_files.FileBatch) -> StructType:
-        """Add the unseen names of all landed files, and remember them before any row has them."""
-        with self._all_landed(batch) as landed:
-            if not (unseen := self._unseen_names(landed, schema)):
-                return schema
-            types = dict(self.declared)
-            if undeclared := [name for name in unseen if name not in types]:
-                records = landed.records(undeclared, of_all_files=False)
-                types.update(zip(undeclared, csv_records.infer_types(records, len(undeclared))))
+    def _evolve_schema(self, schema: StructType, landed: csv_files.FileBatch) -> StructType:
+        """Add the unseen names of the landed files, and remember them before any row has them."""
+        if not (unseen := self._unseen_names(landed, schema)):
+            return schema
+        types = dict(self.declared)
+        if undeclared := [name for name in unseen if name not in types]:
+            records = landed.records(undeclared, of_all_files=False)
+            types.update(zip(undeclared, csv_records.infer_types(records, len(undeclared))))
         schema = csv_records.add_header_fields(
             schema, {name: types[name] for name in unseen}, reserved=[*LINEAGE.names, BATCH]
         )

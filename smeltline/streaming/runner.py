@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from smeltline.functions.names import glob_literal
 from smeltline.operators.columns import conform
 from smeltline.scratch import scratch_scope
 from smeltline.session import changed_settings, many_small_files
@@ -148,3 +149,20 @@ def recorded_batches(spark: SparkSession, checkpoint: str) -> int:
     """How many batches a checkpoint has seen through. None of them will be replayed."""
     names = filter(str.isdigit, filesystem.list_names(spark, f"{checkpoint}/commits"))
     return max(map(int, names), default=-1) + 1
+
+
+def has_chosen_files(spark: SparkSession, checkpoint: str, batch_id: int) -> bool:
+    """Whether the checkpoint of a stream of one folder has a list of this batch's files alone."""
+    return filesystem.exists(spark, _file_list(checkpoint, batch_id))
+
+
+def count_chosen_files(spark: SparkSession, checkpoint: str, batch_id: int) -> int:
+    """How many files that list names, empty ones included; 0 if there is no such list."""
+    if not has_chosen_files(spark, checkpoint, batch_id):
+        return 0
+    entries = spark.read.text(glob_literal(_file_list(checkpoint, batch_id)))
+    return entries.where("startswith(value, '{')").count()
+
+
+def _file_list(checkpoint: str, batch_id: int) -> str:
+    return f"{checkpoint}/sources/0/{batch_id}"

@@ -10,6 +10,7 @@ from smeltline.plans.orders import sql as expected
 from smeltline.sources.datasets import FILE_ARCHIVE, MENU_ITEM, ORDER_LINE, load
 from smeltline.sources.readers import read_csv
 from smeltline.sources.tables import read_table
+from smeltline.streaming import csv_files
 from smeltline.streaming.batch_tables import BatchTable
 from smeltline.streaming.runner import stream_folder
 from tests.building import at, forget_last_batch, write_files
@@ -55,6 +56,27 @@ def lines(count):
     return [(index, index // 2, at(seconds=index / 3), index % 3 or None) for index in range(count)]
 
 
+@pytest.mark.parametrize(
+    ("query", "row_count"),
+    [
+        (queries.orders_file_restart, 3),
+    ],
+)
+def test_restarts_and_new_columns_add_no_listing_of_the_folder(
+    spark, frame, tmp_path, monkeypatch, query, row_count
+):
+    files = [
+        ("1/a.csv", at(-30), "order_id\n1\n"),
+        ("2/a.csv", at(), "order_id,discount_code\n2,TEN\n"),
+        ("3/a.csv", at(30), "order_id,seat\n3,4\n"),
+    ]
+    frame(FILE_ARCHIVE, files).write.parquet(f"{tmp_path}/order_files.parquet")
+    for name in ("stream_files", "read_files"):
+        monkeypatch.setattr(csv_files, name, Mock(wraps=getattr(csv_files, name)))
+    assert query(spark, str(tmp_path)).count() == row_count
+    assert (csv_files.stream_files.call_count, csv_files.read_files.call_count) == (1, 0)
+
+
 def test_a_smaller_export_leaves_nothing_of_the_earlier_one(spark, frame, tmp_path):
     folder = write_files(tmp_path, {"batch_001/other.csv": HEADER})
     layout = {"file_count": 6, "files_per_batch": 4}

@@ -2,6 +2,7 @@ import gzip
 import os
 from contextlib import contextmanager
 from dataclasses import replace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -58,6 +59,25 @@ def test_new_columns_are_typed_from_the_whole_backlog(ingestion, files_per_batch
     )
 
 
+def test_empty_files_in_a_full_batch_do_not_hide_the_backlog(ingestion):
+    files = {"a.csv": "", "b.csv": "id,tip\n1,2\n", "c.csv": "id,tip\n2,2.5\n"}
+    for age, name in enumerate(files):
+        write_files(ingestion.landing, {name: files[name]})
+        os.utime(f"{ingestion.landing}/{name}", (1e9 + age, 1e9 + age))
+    replace(ingestion, max_files_per_batch=2).run()
+    assert_same_rows(stored(ingestion, "id", "tip"), [(1, 2.0), (2, 2.5)])
+
+
+def test_a_replayed_batch_is_typed_with_the_files_that_landed_since(ingestion, monkeypatch):
+    write_files(ingestion.landing, {"a.csv": "id,tip\n1,2\n"})
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(csv_files, "open_batch", Mock(side_effect=InterruptedError))
+        ingestion.run()
+    write_files(ingestion.landing, {"b.csv": "id,tip\n2,2.5\n"})
+    ingestion.run()
+    assert_same_rows(stored(ingestion, "id", "tip"), [(1, 2.0), (2, 2.5)])
+
+
 def test_short_files_are_opened_once(ingestion, monkeypatch):
     open_batch = csv_files.open_batch
 
