@@ -10,12 +10,15 @@ from pyspark.sql.types import StructType
 from smeltline.functions.names import quoted
 from smeltline.operators.columns import conform, no_rows
 from smeltline.schemas import BIGINT, columns
+from smeltline.session import default_settings
 from smeltline.sources import filesystem, tables
 from smeltline.streaming.runner import check_target_is_new
 
 BATCH = "_batch"
 
 _REWRITTEN = "_rewritten_batches"
+# Twice the number of files that Spark by default gives to one task of a scan.
+_OPEN_BATCHES_PER_TASK = 64
 
 
 @dataclass(frozen=True)
@@ -105,8 +108,15 @@ class BatchTable:
 
 
 def _overwrite(rows: DataFrame, folder: str, partitions: str) -> None:
+    """Stream the rows into a file per batch and task.
+
+    With only one file open, a task would first sort all its rows by batch. Lineage takes almost no
+    room in Parquet, so in memory those rows are many times the size of the split that held them.
+    """
     writer = rows.write.option("partitionOverwriteMode", partitions)
-    writer.parquet(folder, mode="overwrite", partitionBy=BATCH)
+    unsorted = {"spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_BATCHES_PER_TASK)}
+    with default_settings(rows.sparkSession, unsorted):
+        writer.parquet(folder, mode="overwrite", partitionBy=BATCH)
 
 
 @dataclass(frozen=True)

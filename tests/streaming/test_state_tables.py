@@ -2,6 +2,7 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from smeltline.schemas import BIGINT, INT, columns
@@ -58,3 +59,20 @@ def test_a_stopped_deletion_is_completed(spark, frame, work, monkeypatch):
         table.delete(F.col("value") == 1)
     table.finish_deleting()
     assert_same_rows(tables.read_table(spark, table.name), [(2, None, 0), (4, 0, 2)])
+
+
+def test_a_deletion_does_not_sort_the_rows_that_it_keeps(spark, frame, work, monkeypatch):
+    table = BatchTable.named(spark, work.table("rows"), ROW)
+    for batch in range(2):
+        table.write(frame(ROW, [(batch, 0), (batch, 1)]), batch)
+    plans, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer, *args, **options):
+        alike = f"EXPLAIN INSERT INTO {table.name} SELECT id, 0, id % 2 FROM range(4)"
+        plans.append(spark.sql(alike).first().plan)
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    table.delete(F.col("value") == 1)
+    assert plans and all("WriteFiles" in plan and "Sort" not in plan for plan in plans)
+    assert_same_rows(tables.read_table(spark, table.name), [(0, 0, 0), (1, 0, 1)])
