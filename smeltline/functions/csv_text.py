@@ -40,7 +40,9 @@ def _without_byte_order_mark(column: str) -> str:
 def filled_lines(column: str) -> Column:
     """The non-blank lines of a whole file's text, cut at LF and without a byte order mark."""
     body = _without_byte_order_mark(column)
-    return F.expr(rf"filter(split({body}, '\n'), line -> line RLIKE r'{_NOT_BLANK}')")
+    # Nearly every line shows by its first byte that it is filled, without being decoded.
+    is_filled = f"line >= '!' OR line RLIKE r'{_NOT_BLANK}'"
+    return F.expr(rf"filter(split({body}, '\n'), line -> {is_filled})")
 
 
 def header_of(column: str) -> Column:

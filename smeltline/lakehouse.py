@@ -18,10 +18,12 @@ from smeltline.plans.orders import silver as order_silver
 from smeltline.plans.population import layers as population
 from smeltline.plans.population import reports
 from smeltline.plans.sales import facts
-from smeltline.scratch import scratch_folder
+from smeltline.scratch import passing_tables, scratch_folder
+from smeltline.session import compact_timestamps, many_small_files, side_by_side
 from smeltline.sources import filesystem, tables
 from smeltline.sources.datasets import ORDER_LINE
 from smeltline.sources.topics import Topic
+from smeltline.streaming.csv_files import short_listings
 from smeltline.streaming.csv_ingest import CsvIngestion, IngestRun
 from smeltline.streaming.runner import AVAILABLE_NOW
 
@@ -122,10 +124,10 @@ class Lakehouse:
         """Bring the silver lines up to date and price them; return the daily revenue table."""
         lines = self.refine_orders().select(*ORDER_LINE.names)
         history = menu.read_history(self.spark, f"{self.silver}.{menu.HISTORY_TABLE}")
-        items = menu.latest_updates(self.read(self.bronze, setup.MENU_TABLE))
-        sales = tables.overwrite_table(
-            facts.categorised_lines(lines, history, items), f"{self.gold}.{facts.SALES_TABLE}"
-        )
+        with passing_tables(self.spark) as store:
+            items = store(menu.latest_updates(self.read(self.bronze, setup.MENU_TABLE)))
+            priced = facts.categorised_lines(lines, history, items, are_distinct=True)
+            sales = tables.overwrite_table(priced, f"{self.gold}.{facts.SALES_TABLE}")
         revenue = facts.category_revenue(sales)
         return tables.overwrite_table(revenue, f"{self.gold}.{facts.REVENUE_TABLE}")
 
@@ -136,10 +138,20 @@ class Lakehouse:
         merged_at: datetime | None = None,
         arrivals: DataFrame | None = None,
     ) -> DataFrame:
-        """Take landed order and menu files through all layers; return the daily revenue table."""
-        self.ingest_orders(order_landing, arrivals=arrivals)
-        self.load_menu(menu_landing, merged_at)
-        return self.build_sales()
+        """Take landed order and menu files through all layers; return the daily revenue table.
+
+        Orders and menu meet only in gold, so they go through bronze and silver side by side.
+        """
+
+        def load_orders() -> None:
+            self.ingest_orders(order_landing, arrivals=arrivals)
+            self.refine_orders()
+
+        spark = self.spark
+        with compact_timestamps(spark):
+            with many_small_files(spark), short_listings(spark):
+                side_by_side(spark, load_orders, lambda: self.load_menu(menu_landing, merged_at))
+            return self.build_sales()
 
     def capture_raw(self, topic: Topic, trigger: str = AVAILABLE_NOW) -> StreamingQuery:
         """Append a topic's new messages, unparsed, to the raw bronze table."""

@@ -15,9 +15,13 @@ BY_ITEM = {"item_id": "menu_item_id"}
 IS_TIMED = "item_id IS NOT NULL AND ordered_at IS NOT NULL"
 
 
-def timed_lines(orders: DataFrame) -> DataFrame:
-    """The distinct order lines that have an item and a time."""
-    return orders.where(IS_TIMED).distinct()
+def timed_lines(orders: DataFrame, are_distinct: bool = False) -> DataFrame:
+    """The distinct order lines that have an item and a time.
+
+    ``are_distinct`` says that no line is there twice, which saves shuffling them all.
+    """
+    timed = orders.where(IS_TIMED)
+    return timed if are_distinct else timed.distinct()
 
 
 def with_menu_version(rows: DataFrame, history: DataFrame, at: str) -> DataFrame:
@@ -33,7 +37,9 @@ def priced_lines(orders: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def categorised_lines(orders: DataFrame, history: DataFrame, menu: DataFrame) -> DataFrame:
+def categorised_lines(
+    orders: DataFrame, history: DataFrame, menu: DataFrame, are_distinct: bool = False
+) -> DataFrame:
     """Each distinct line that has an item and a time, with its name, price and ``category``.
 
     The category goes with the versions, so the lines are joined only once. Each menu item gets a
@@ -47,7 +53,8 @@ def categorised_lines(orders: DataFrame, history: DataFrame, menu: DataFrame) ->
         .withColumnRenamed("menu_item_id", "item_id")
     )
     details = ["price", "item_name", "category"]
-    lines = join_as_of(timed_lines(orders), versions, "item_id", "ordered_at", details)
+    timed = timed_lines(orders, are_distinct)
+    lines = join_as_of(timed, versions, "item_id", "ordered_at", details)
     return lines.select(*orders.columns, "version.item_name", "version.price", "version.category")
 
 

@@ -6,7 +6,7 @@ A long or compressed one is read by Spark's line reader, so it need not fit one
 
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, ExitStack, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from smeltline.functions import csv_text
 from smeltline.functions.names import glob_literal
 from smeltline.operators import csv_records
 from smeltline.operators.columns import select_once
-from smeltline.operators.joins import enrich, found_in
+from smeltline.operators.joins import broadcast_if_small, enrich, found_in
 from smeltline.operators.partitioning import cached
 from smeltline.schemas import BIGINT, BINARY, STRING, TIMESTAMP, columns
 from smeltline.session import default_settings
@@ -72,6 +72,22 @@ class FileBatch:
     long_files: DataFrame | None = None
     long_lines: DataFrame | None = None
 
+    def with_arrivals(self, arrivals: DataFrame) -> "FileBatch":
+        """The batch with the latest ``landed_at`` that ``arrivals`` lists for a ``file_path``.
+
+        Files get their time before they are cut into records, so no record goes through a join.
+        """
+        own = found_in(arrivals.select("file_path", "landed_at"), self.paths, ["file_path"])
+        latest = own.groupBy("file_path").agg(F.expr("max(landed_at) AS listed_at"))
+        listed = broadcast_if_small(latest)
+
+        def timed(files: DataFrame) -> DataFrame:
+            joined = enrich(files, listed, ["file_path"])
+            return joined.withColumn("landed_at", F.coalesce("listed_at", "landed_at"))
+
+        long_files = None if self.long_files is None else timed(self.long_files)
+        return replace(self, short_files=timed(self.short_files), long_files=long_files)
+
     def records(self, names: Sequence[str], of_all_files: bool = True) -> DataFrame:
         """The record lines of all files, or of those that have any of ``names``, ready for binding.
 

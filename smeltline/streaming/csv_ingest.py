@@ -154,11 +154,9 @@ class CsvIngestion:
             is_all = not is_replay and self._took_whole_backlog(batch_id)
             with nullcontext(batch) if is_all else self._all_landed(batch) as landed:
                 schema = self._evolve_schema(schema, landed)
-        records = batch.records(csv_records.source_names(schema))
         if self.arrivals is not None:
-            listed = self.arrivals.groupBy("file_path").agg(F.expr("max(landed_at) AS listed_at"))
-            records = enrich(records, listed, ["file_path"])
-            records = records.withColumn("landed_at", F.coalesce("listed_at", "landed_at"))
+            batch = batch.with_arrivals(self.arrivals)
+        records = batch.records(csv_records.source_names(schema))
         rows = csv_records.bind_fields(
             records.withColumnsRenamed(_FROM_FILE),
             schema,

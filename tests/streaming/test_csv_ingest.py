@@ -11,8 +11,9 @@ from smeltline.operators.csv_records import MAX_COLUMNS
 from smeltline.schemas import BIGINT
 from smeltline.sources.tables import read_table
 from smeltline.streaming import csv_files
+from smeltline.streaming.batch_tables import BatchTable
 from smeltline.streaming.csv_ingest import CsvIngestion
-from tests.building import at, write_files
+from tests.building import at, plan_of, write_files
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -115,6 +116,31 @@ def test_listed_arrivals_replace_modification_times(ingestion, frame):
     assert_same_rows(stored(ingestion, "id", "_landed_at"), [(1, at(microseconds=1)), (2, at(9))])
 
 
+def test_no_record_is_shuffled_to_meet_its_arrival(ingestion, frame, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plans, write = [], BatchTable.write
+
+    def explain_and_write(table, rows, batch_id):
+        plans.append(plan_of(rows))
+        return write(table, rows, batch_id)
+
+    monkeypatch.setattr(BatchTable, "write", explain_and_write)
+    write_files(ingestion.landing, {"a.csv": "id\n1\n2\n"})
+    arrivals = frame("file_path string, landed_at timestamp", [("a.csv", at(1)), ("a.csv", at(2))])
+    replace(ingestion, arrivals=arrivals).run()
+    assert plans and not any("hashpartitioning" in plan for plan in plans)
+    assert_same_rows(stored(ingestion, "id", "_landed_at"), [(1, at(2)), (2, at(2))])
+
+
+@pytest.mark.parametrize(("listed", "landed_at"), [("long.csv", at(1)), ("absent.csv", at(9))])
+def test_a_long_file_gets_its_arrival_if_it_is_listed(ingestion, frame, listed, landed_at):
+    write_files(ingestion.landing, {"long.csv": "id\n1\n"})
+    os.utime(f"{ingestion.landing}/long.csv", (at(9).timestamp(),) * 2)
+    arrivals = frame("file_path string, landed_at timestamp", [(listed, at(1))])
+    replace(ingestion, arrivals=arrivals, long_file_bytes=1).run()
+    assert_same_rows(stored(ingestion, "id", "_landed_at"), [(1, landed_at)])
+
+
 def test_long_and_compressed_files_are_read_in_pieces(ingestion, configure):
     configure({"spark.sql.files.maxPartitionBytes": "1k", "spark.sql.files.openCostInBytes": "1"})
     records = "".join(f"é{number},{number}\r\n" for number in range(500))
