@@ -60,6 +60,7 @@ def lines(count):
     ("query", "row_count"),
     [
         (queries.orders_file_restart, 3),
+        (queries.orders_schema_evolution, 3),
     ],
 )
 def test_restarts_and_new_columns_add_no_listing_of_the_folder(
