@@ -61,6 +61,7 @@ def lines(count):
     [
         (queries.orders_file_restart, 3),
         (queries.orders_schema_evolution, 3),
+        (steps.evolved_columns, 3),
     ],
 )
 def test_restarts_and_new_columns_add_no_listing_of_the_folder(
