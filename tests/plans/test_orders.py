@@ -62,6 +62,7 @@ def lines(count):
         (queries.orders_file_restart, 3),
         (queries.orders_schema_evolution, 3),
         (steps.evolved_columns, 3),
+        (queries.stream_progress_metrics, 4),
     ],
 )
 def test_restarts_and_new_columns_add_no_listing_of_the_folder(
