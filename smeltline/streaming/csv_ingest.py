@@ -8,7 +8,7 @@ stopping the stream. No record is shuffled on its way from the file to the table
 import json
 import logging
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager, nullcontext
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import cached_property, partial
@@ -149,11 +149,15 @@ class CsvIngestion:
 
     def _ingest(self, batch: csv_files.FileBatch, batch_id: int, is_replay: bool) -> int:
         schema = self.schema()
-        if not schema or self._unseen_names(batch, schema):
-            # Ingested files have no unseen names, so only those still waiting can affect a type.
-            is_all = not is_replay and self._took_whole_backlog(batch_id)
-            with nullcontext(batch) if is_all else self._all_landed(batch) as landed:
-                schema = self._evolve_schema(schema, landed)
+        if unseen := self._unseen_names(batch, schema):
+            # Ingested files have no unseen names, so only those still waiting can affect a type,
+            # and only one that is not declared.
+            are_declared = all(name in self.declared for name in unseen)
+            if are_declared or (not is_replay and self._took_whole_backlog(batch_id)):
+                schema = self._evolve_schema(schema, unseen, batch)
+            else:
+                with self._all_landed(batch) as landed:
+                    schema = self._evolve_schema(schema, self._unseen_names(landed, schema), landed)
         if self.arrivals is not None:
             batch = batch.with_arrivals(self.arrivals)
         records = batch.records(csv_records.source_names(schema))
@@ -188,9 +192,11 @@ class CsvIngestion:
             else:
                 yield batch
 
-    def _evolve_schema(self, schema: StructType, landed: csv_files.FileBatch) -> StructType:
+    def _evolve_schema(
+        self, schema: StructType, unseen: list[str], landed: csv_files.FileBatch
+    ) -> StructType:
         """Add the unseen names of the landed files, and remember them before any row has them."""
-        if not (unseen := self._unseen_names(landed, schema)):
+        if not unseen:
             return schema
         types = dict(self.declared)
         if undeclared := [name for name in unseen if name not in types]:

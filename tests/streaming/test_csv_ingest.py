@@ -27,6 +27,12 @@ def stored(ingestion, *names):
     return read_table(ingestion.spark, ingestion.table).select(*names)
 
 
+def land_in_order(ingestion, files, first_second=1e9):
+    for age, name in enumerate(files):
+        write_files(ingestion.landing, {name: files[name]})
+        os.utime(f"{ingestion.landing}/{name}", (first_second + age,) * 2)
+
+
 def test_columns_are_added_and_keep_their_first_type(ingestion):
     for name, content in {
         "1/a.csv": "id\n1.0\n",
@@ -60,6 +66,21 @@ def test_new_columns_are_typed_from_the_whole_backlog(ingestion, files_per_batch
     )
 
 
+def test_full_batches_add_declared_columns_without_listing_the_folder(ingestion, monkeypatch):
+    monkeypatch.setattr(csv_files, "read_files", Mock(wraps=csv_files.read_files))
+    land_in_order(ingestion, {"a.csv": "id\n", "b.csv": "id\n1\n", "c.csv": "seat,id\n4,2\n"})
+    replace(ingestion, declared={"id": BIGINT, "seat": BIGINT}, max_files_per_batch=1).run()
+    assert_same_rows(stored(ingestion, "id", "seat"), [(1, None), (2, 4)])
+    assert csv_files.read_files.call_count == 0
+
+
+def test_a_column_that_comes_in_a_later_batch_is_typed_from_the_rest(ingestion):
+    files = {"a.csv": "id\n1\n", "b.csv": "id,tip\n2,2\n", "c.csv": "id,tip\n3,2.5\n"}
+    land_in_order(ingestion, files)
+    replace(ingestion, max_files_per_batch=1).run()
+    assert_same_rows(stored(ingestion, "id", "tip"), [(1, None), (2, 2.0), (3, 2.5)])
+
+
 def test_empty_files_in_a_full_batch_do_not_hide_the_backlog(ingestion):
     files = {"a.csv": "", "b.csv": "id,tip\n1,2\n", "c.csv": "id,tip\n2,2.5\n"}
     for age, name in enumerate(files):
