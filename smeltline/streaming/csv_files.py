@@ -41,16 +41,24 @@ def stream_files(
 ) -> DataFrame:
     """Each new file's relative ``file_path``, ``landed_at`` and, if it is short, ``content``.
 
-    A batch is either full or has all files that were waiting.
+    A batch either has all files that were waiting, or is full of the oldest of them.
     """
     limits = {"maxFilesPerTrigger": max_files_per_batch, "maxCachedFiles": 0}
     files = stream_folder(spark, folder, _WHOLE_FILE, "binaryFile", **limits)
     return _by_size(files, folder, long_file_bytes)
 
 
-def read_files(spark: SparkSession, folder: str, long_file_bytes: int) -> DataFrame:
-    """Like :func:`stream_files`, for all files that the folder holds now."""
-    return _by_size(whole_files(spark, folder), folder, long_file_bytes)
+def read_files(
+    spark: SparkSession, folder: str, long_file_bytes: int, changed_since: int | None = None
+) -> DataFrame:
+    """Like :func:`stream_files`, for all files that the folder holds now.
+
+    With ``changed_since``, in milliseconds since 1970, older files are left out and not opened.
+    """
+    files = whole_files(spark, folder)
+    if changed_since is not None:
+        files = files.where(F.unix_millis("_metadata.file_modification_time") >= changed_since)
+    return _by_size(files, folder, long_file_bytes)
 
 
 def _by_size(files: DataFrame, folder: str, long_file_bytes: int) -> DataFrame:
@@ -72,6 +80,10 @@ class FileBatch:
     long_files: DataFrame | None = None
     long_lines: DataFrame | None = None
 
+    def oldest_change(self) -> int | None:
+        """When the oldest of its files last changed, in milliseconds since 1970."""
+        return self.paths.agg(F.min(F.unix_millis("landed_at"))).first()[0]
+
     def with_arrivals(self, arrivals: DataFrame) -> "FileBatch":
         """The batch with the latest ``landed_at`` that ``arrivals`` lists for a ``file_path``.
 
@@ -123,7 +135,8 @@ def open_batch(batch: DataFrame, folder: str) -> Iterator[FileBatch]:
     )
     with ExitStack() as stack:
         stack.enter_context(cached(files))
-        all_paths, short_files = files.select("file_path"), files.where("header IS NOT NULL")
+        all_paths = files.select("file_path", "landed_at")
+        short_files = files.where("header IS NOT NULL")
         headers = short_files.where("has_records").select("header")
         long_paths = files.where("is_long").select("file_path")
         named = long_paths.orderBy("file_path").take(MAX_NAMED_FILES + 1)

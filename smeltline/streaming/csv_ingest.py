@@ -8,7 +8,7 @@ stopping the stream. No record is shuffled on its way from the file to the table
 import json
 import logging
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import cached_property, partial
@@ -153,11 +153,11 @@ class CsvIngestion:
             # Ingested files have no unseen names, so only those still waiting can affect a type,
             # and only one that is not declared.
             are_declared = all(name in self.declared for name in unseen)
-            if are_declared or (not is_replay and self._took_whole_backlog(batch_id)):
-                schema = self._evolve_schema(schema, unseen, batch)
-            else:
-                with self._all_landed(batch) as landed:
-                    schema = self._evolve_schema(schema, self._unseen_names(landed, schema), landed)
+            with (
+                nullcontext(batch) if are_declared else self._backlog(batch, batch_id, is_replay)
+            ) as landed:
+                names = unseen if landed is batch else self._unseen_names(landed, schema)
+                schema = self._evolve_schema(schema, names, landed)
         if self.arrivals is not None:
             batch = batch.with_arrivals(self.arrivals)
         records = batch.records(csv_records.source_names(schema))
@@ -177,15 +177,19 @@ class CsvIngestion:
         known = csv_records.source_names(schema)
         return [name for name in csv_records.header_names(headers) if name not in known]
 
-    def _took_whole_backlog(self, batch_id: int) -> bool:
-        files = runner.count_chosen_files(self.spark, self.checkpoint, batch_id)
-        return 0 < files < self.max_files_per_batch
-
     @contextmanager
-    def _all_landed(self, batch: csv_files.FileBatch) -> Iterator[csv_files.FileBatch]:
-        """The files of the whole folder. If the batch has them all, none is opened again."""
+    def _backlog(
+        self, batch: csv_files.FileBatch, batch_id: int, is_replay: bool
+    ) -> Iterator[csv_files.FileBatch]:
+        """At least all files not yet ingested. If the batch has them all, none is opened again."""
+        taken = 0 if is_replay else runner.count_chosen_files(self.spark, self.checkpoint, batch_id)
+        if 0 < taken < self.max_files_per_batch:
+            yield batch
+            return
+        # No waiting file is older than a batch just taken. Before a replay, older ones may land.
+        since = batch.oldest_change() if taken else None
         with many_small_files(self.spark):
-            files = csv_files.read_files(self.spark, self.landing, self.long_file_bytes)
+            files = csv_files.read_files(self.spark, self.landing, self.long_file_bytes, since)
             if files.select("file_path").join(batch.paths, "file_path", "left_anti").count():
                 with csv_files.open_batch(files, self.landing) as landed:
                     yield landed

@@ -100,6 +100,33 @@ def test_a_replayed_batch_is_typed_with_the_files_that_landed_since(ingestion, m
     assert_same_rows(stored(ingestion, "id", "tip"), [(1, 2.0), (2, 2.5)])
 
 
+def test_typing_a_backlog_does_not_read_older_files_again(ingestion, monkeypatch):
+    land_in_order(ingestion, {"ingested.csv": "id\n1\n"})
+    ingestion.run()
+    paths, open_batch = set(), csv_files.open_batch
+
+    def note_and_open(batch, folder):
+        paths.update(path for (path,) in rows_of(batch.select("file_path")))
+        return open_batch(batch, folder)
+
+    monkeypatch.setattr(csv_files, "open_batch", note_and_open)
+    land_in_order(ingestion, {"a.csv": "id,tip\n2,2\n", "b.csv": "id,tip\n3,2.5\n"}, 1.1e9)
+    replace(ingestion, max_files_per_batch=1).run()
+    assert_same_rows(stored(ingestion, "id", "tip"), [(1, None), (2, 2.0), (3, 2.5)])
+    assert paths == {"a.csv", "b.csv"}
+
+
+def test_a_replayed_batch_is_typed_with_older_files_that_landed_since(ingestion, monkeypatch):
+    ingestion = replace(ingestion, max_files_per_batch=1)
+    write_files(ingestion.landing, {"a.csv": "id,tip\n1,2\n"})
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(csv_files, "open_batch", Mock(side_effect=InterruptedError))
+        ingestion.run()
+    land_in_order(ingestion, {"restored.csv": "id,tip\n2,2.5\n"})
+    ingestion.run()
+    assert_same_rows(stored(ingestion, "id", "tip"), [(1, 2.0), (2, 2.5)])
+
+
 def test_short_files_are_opened_once(ingestion, monkeypatch):
     open_batch = csv_files.open_batch
 
