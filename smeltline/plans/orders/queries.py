@@ -49,6 +49,7 @@ def ingest_in_stages(
     files = load(spark, data_dir, "order_files")
     with passing_folder(spark) as landing:
         ingestion, deliver = _scratch_ingestion(spark, landing), partial(land_files, folder=landing)
+        ingestion.define_stream()
         return ingestion, replay.drill(files, "landed_at", deliver, ingestion.run, interrupt)
 
 

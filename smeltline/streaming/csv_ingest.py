@@ -116,6 +116,11 @@ class CsvIngestion:
             start = partial(runner.for_each_batch, self._files, handle, self.checkpoint, trigger)
             return IngestRun(ProgressLog(self.spark, start), records)
 
+    def define_stream(self) -> DataFrame:
+        """Define the stream ahead of the first run. Before files land, there is nothing to list."""
+        with csv_files.short_listings(self.spark):
+            return self._files
+
     def register(self) -> None:
         """Make the table known to the catalog, with the columns that it has so far."""
         runner.check_target_is_new(self.spark, self.checkpoint, self.folder)

@@ -7,6 +7,7 @@ import pytest
 from smeltline.lakehouse import Lakehouse
 from smeltline.plans.orders import bronze, compaction, export, queries, silver, steps
 from smeltline.plans.orders import sql as expected
+from smeltline.sources import filesystem
 from smeltline.sources.datasets import FILE_ARCHIVE, MENU_ITEM, ORDER_LINE, load
 from smeltline.sources.readers import read_csv
 from smeltline.sources.tables import read_table
@@ -80,6 +81,23 @@ def test_restarts_and_new_columns_add_no_listing_of_the_folder(
     assert (csv_files.stream_files.call_count, csv_files.read_files.call_count) == (1, 0)
 
 
+def test_staged_runs_define_their_stream_while_there_is_nothing_to_list(
+    spark, frame, tmp_path, monkeypatch
+):
+    listed, stream_files = [], csv_files.stream_files
+
+    def list_and_define(spark, folder, *limits):
+        listed.append(filesystem.list_names(spark, folder))
+        return stream_files(spark, folder, *limits)
+
+    monkeypatch.setattr(csv_files, "stream_files", list_and_define)
+    files = [("1/a.csv", at(-30), "order_id\n1\n2\n")]
+    frame(FILE_ARCHIVE, files).write.parquet(f"{tmp_path}/order_files.parquet")
+    runs = queries.stream_progress_metrics(spark, str(tmp_path))
+    assert_same_rows(runs.select("run_no", "input_rows"), [(1, 2), (2, 0), (3, 0), (4, 0)])
+    assert listed == [[]]
+
+
 def test_a_smaller_export_leaves_nothing_of_the_earlier_one(spark, frame, tmp_path):
     folder = write_files(tmp_path, {"batch_001/other.csv": HEADER})
     layout = {"file_count": 6, "files_per_batch": 4}
