@@ -27,6 +27,7 @@ def enrich(
     match_nulls: bool = False,
     condition: str | None = None,
     follows_join: bool = False,
+    are_unique: bool = False,
 ) -> DataFrame:
     """Add the other columns of ``right`` to the rows of ``left`` with equal keys.
 
@@ -40,13 +41,17 @@ def enrich(
 
     Two joins in a row on the same keys would share a shuffle too, and neither could be split. Mark
     the second with ``follows_join`` to have its rows dealt out anew.
+
+    ``are_unique`` says that neither side repeats a key. Then there is nothing to split, and a side
+    that was just grouped by the key is not shuffled again, unless nulls are to match.
     """
     pairs = _key_pairs(on)
     aliases = {name: f"_join_key_{index}" for index, name in enumerate(pairs.values())}
     right = right.withColumnsRenamed(aliases)
     if not match_nulls:
         right = right.where(" AND ".join(f"{alias} IS NOT NULL" for alias in aliases.values()))
-    predicates = [f"{quoted(name)} <=> {aliases[other]}" for name, other in pairs.items()]
+    equals = "=" if are_unique and not match_nulls else "<=>"
+    predicates = [f"{quoted(name)} {equals} {aliases[other]}" for name, other in pairs.items()]
     if follows_join:
         # Equal keys have equal hashes, so this changes nothing but the partitioning.
         name, other = next(iter(pairs.items()))

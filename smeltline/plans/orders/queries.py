@@ -197,15 +197,19 @@ def order_files_rollback(
     A line from such a file is ``restored`` to its newest version in the other files, or ``removed``
     if they have none. Other lines are ``kept``, though they may now have fewer copies.
     """
+
+    def is_selected(path: Column) -> Column:
+        # Parquet can test the ending by itself, and so skips row groups without such a path.
+        return path.endswith(file_name) & (F.substring_index(path, "/", -1) == file_name)
+
     ingestion = ingest_at_once(spark, data_dir, arrivals=load(spark, data_dir, "order_files"))
     work = Workspace.create(spark)
     table = work.table(silver.SILVER_TABLE)
     silver.refine_bronze(ingestion, work.namespace)
-    before = materialize(read_table(spark, table).select("order_details_id", "file_path"))
-    silver.withdraw_files(
-        ingestion, work.namespace, lambda path: F.substring_index(path, "/", -1) == file_name
-    )
-    return silver.rollback_report(before, read_table(spark, table))
+    before = read_table(spark, table).select("order_details_id", "file_path")
+    withdrawn = materialize(before.where(is_selected(F.col("file_path"))))
+    silver.withdraw_files(ingestion, work.namespace, is_selected)
+    return silver.rollback_report(withdrawn, read_table(spark, table))
 
 
 def stream_daily_totals_from_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from smeltline.operators.csv_records import parse_files
 from smeltline.operators.joins import enrich, found_in, missing_from
 from smeltline.operators.partitioning import cached
 from smeltline.plans.sales.facts import BY_ITEM
-from smeltline.schemas import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP, columns
+from smeltline.schemas import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP, columns, subset
 from smeltline.scratch import materialize, passing_tables
 from smeltline.sources import tables
 from smeltline.sources.datasets import ORDER_LINE
@@ -38,6 +38,7 @@ _LINES_AT_PRICE = columns(order_date=DATE, price=DOUBLE, lines=BIGINT)
 
 _ID = "order_details_id"
 _REQUIRED = (_ID, "order_id", "item_id")
+_WITHDRAWN_LINE = columns(subset(LINE_FIELDS, *_REQUIRED), **{BATCH: BIGINT})
 # Of the versions of a line, the greatest by these columns counts.
 _PRECEDENCE = ["landed_at", "file_path", "order_id", "item_id", "ordered_at", "discount_code"]
 
@@ -144,30 +145,37 @@ def withdraw_files(
 
     lines = lines_of_bronze(stored.read()).dropna(subset=_REQUIRED)
     is_withdrawn = is_selected(F.col("file_path")).eqNullSafe(True)
+    in_selected_file = is_selected(F.col("_source_path"))
     with passing_tables(bronze.spark) as store:
-        ids = store(lines.where(is_withdrawn).select(_ID).distinct())
+        withdrawn = store(conform(stored.read().where(in_selected_file), _WITHDRAWN_LINE))
+        ids = withdrawn.dropna(subset=_REQUIRED).select(_ID)
         if not ids.isEmpty():
             remaining = found_in(lines.where(~is_withdrawn), ids, [_ID])
             restored = store(_newest(remaining, no_rows(bronze.spark, silver.schema)))
-            silver.write(restored, last + 1, missing_from(ids, restored, [_ID]), position)
-    quarantine.delete(is_withdrawn)
-    stored.delete(is_selected(F.col("_source_path")))
+            removed = missing_from(ids.distinct(), restored, [_ID])
+            silver.write(restored, last + 1, removed, position)
+        quarantine.delete(is_withdrawn)
+        stored.delete(in_selected_file, found=withdrawn)
 
 
-def rollback_report(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Whether each line of the silver table ``before`` was kept, restored or removed."""
-    earlier = before.selectExpr(_ID, "file_path AS earlier_path")
-    return enrich(earlier, after, [_ID]).selectExpr(
-        _ID,
+def rollback_report(withdrawn: DataFrame, after: DataFrame) -> DataFrame:
+    """Whether each line that silver held before a rollback was kept, restored or removed.
+
+    ``withdrawn`` has those of the lines that came from the withdrawn files. A rollback adds no id,
+    so every other line of the silver table ``after`` it was there before.
+    """
+    earlier = withdrawn.selectExpr(_ID, f"{_ID} AS withdrawn_id", "file_path AS withdrawn_path")
+    return enrich(after, earlier, [_ID], "full", are_unique=True).selectExpr(
+        f"nvl({_ID}, withdrawn_id) AS {_ID}",
         """CASE
             WHEN file_path IS NULL THEN 'removed'
-            WHEN file_path = earlier_path THEN 'kept'
+            WHEN withdrawn_path IS NULL THEN 'kept'
             ELSE 'restored'
         END AS action""",
         *LINE_FIELDS.names[1:],
         "file_path",
         "nvl(copies, 0) AS copies",
-        "if(file_path = earlier_path, NULL, earlier_path) AS withdrawn_path",
+        "withdrawn_path",
     )
 
 

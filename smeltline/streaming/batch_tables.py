@@ -69,16 +69,20 @@ class BatchTable:
         rows = self.spark.read.schema(self.stored_schema).parquet(self.folder)
         return rows if before is None else rows.where(F.col(BATCH) < before)
 
-    def delete(self, condition: Column, rows: DataFrame | None = None) -> None:
+    def delete(
+        self, condition: Column, rows: DataFrame | None = None, found: DataFrame | None = None
+    ) -> None:
         """Remove the rows that meet a condition, rewriting only the batches that have some.
 
         ``rows`` may be those of :meth:`read` with further columns that the condition needs.
+        ``found`` may have the batch id of every row that meets it, which saves looking for them.
         What the batches keep is first stored beside the table. If the job stops after that,
         :meth:`finish_deleting` or the next deletion completes it.
         """
         self.finish_deleting()
         rows = self.read() if rows is None else rows
-        batches = sorted(row[0] for row in rows.where(condition).select(BATCH).distinct().collect())
+        found = rows.where(condition) if found is None else found
+        batches = sorted(row[0] for row in found.select(BATCH).distinct().collect())
         if not batches:
             return
         kept = rows.where(F.col(BATCH).isin(batches) & ~condition.eqNullSafe(True))

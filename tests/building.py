@@ -3,11 +3,12 @@
 import contextlib
 import io
 import json
-from collections.abc import Mapping
+import uuid
+from collections.abc import Callable, Mapping
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 START = datetime(2025, 3, 1, tzinfo=UTC)
 
@@ -45,6 +46,22 @@ def split_joins(df: DataFrame) -> int:
     return plan_of(df).partition("== Initial Plan ==")[0].count("Join(skew=true)")
 
 
+def rows_read(spark: SparkSession, step: Callable[[], object]) -> int:
+    """Run a step, and return how many rows its scans gave in all."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        step()
+    finally:
+        context.removeJobTag(tag)
+    in_jvm, tracker = context._jsc.sc(), context.statusTracker()
+    in_jvm.listenerBus().waitUntilEmpty()
+    jobs = in_jvm.statusTracker().getJobIdsForTag(tag)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    known = filter(tracker.getStageInfo, stages)
+    return sum(in_jvm.statusStore().lastStageAttempt(stage).inputRecords() for stage in known)
+
+
 def forget_last_batch(checkpoint: str) -> None:
     """Leave a checkpoint as a crash would between writing its last batch and recording it."""
     commits = Path(checkpoint.removeprefix("file:"), "commits")

@@ -14,7 +14,7 @@ from smeltline.sources.tables import read_table
 from smeltline.streaming import csv_files
 from smeltline.streaming.batch_tables import BatchTable
 from smeltline.streaming.runner import stream_folder
-from tests.building import at, forget_last_batch, write_files
+from tests.building import at, forget_last_batch, plan_of, rows_read, write_files
 from tests.comparing import assert_matches_sql, assert_same_rows, for_each_query, rows_of, sql_rows
 
 HEADER = "order_details_id,order_id,ordered_at,item_id\n"
@@ -238,6 +238,51 @@ def test_withdrawn_files_stay_out_though_the_rollback_was_stopped(spark, tmp_pat
     assert_same_rows(house.refine_orders().select("copies"), [(1,), (1,)])
 
 
+def test_a_rollback_looks_for_the_withdrawn_rows_once(spark, tmp_path):
+    house, count = Lakehouse.in_scratch(spark), 1_000
+    records = "".join(f"{index},1,,7\n" for index in range(count))
+    house.ingest_orders(write_files(tmp_path, {"a.csv": HEADER + records}))
+    house.ingest_orders(write_files(tmp_path, {"wrong/1.csv": f"{HEADER}1,1,,8\n"}))
+    house.ingest_orders(write_files(tmp_path, {"wrong/rejected.csv": f"{HEADER},1,,8\n"}))
+    house.refine_orders()
+
+    read = rows_read(spark, lambda: house.withdraw_order_files(lambda path: path.rlike("^wrong/")))
+
+    # One pass finds the withdrawn rows, and another the versions to restore.
+    assert count < read < 3 * count
+    raw = house.read(house.bronze, bronze.BRONZE_TABLE)
+    assert_same_rows(raw.select("_source_path"), [("a.csv",)] * count)
+
+
+def test_the_rollback_report_shuffles_silver_once(spark, frame, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    # The repeated and incomplete records are made up for the test.
+    extract = f"{HEADER}1,1,,8\n2,1,,7\n3,1,,8\n3,1,,8\n4,1,,8\n5,,,8\n,1,,8\n6,1,,8\n"
+    files = [
+        ("a.csv", at(1), f"{HEADER}1,1,,7\n1,1,,7\n2,1,,7\n4,1,,\n5,1,,7\n"),
+        ("b/order_details.csv", at(2), extract),
+        ("c/late_order_details.csv", at(3), f"{HEADER}6,1,,9\n"),
+        ("d/order_details.csv", at(3), ""),
+        ("order_details.csv", at(3), f"{HEADER}7,1,,8\n"),
+    ]
+    frame(FILE_ARCHIVE, files).write.parquet(f"{tmp_path}/order_files.parquet")
+
+    report = queries.order_files_rollback(spark, str(tmp_path))
+
+    gone = ("removed", None, None, None, None, None, 0)
+    assert sorted(map(tuple, report.collect())) == [
+        (1, "restored", 1, None, 7, None, "a.csv", 2, "b/order_details.csv"),
+        (2, "restored", 1, None, 7, None, "a.csv", 1, "b/order_details.csv"),
+        (3, *gone, "b/order_details.csv"),
+        (4, *gone, "b/order_details.csv"),
+        (5, "kept", 1, None, 7, None, "a.csv", 1, None),
+        (6, "kept", 1, None, 9, None, "c/late_order_details.csv", 1, None),
+        (7, *gone, "order_details.csv"),
+    ]
+    # The other shuffle is that of the withdrawn lines.
+    assert plan_of(report).partition("== Initial Plan ==")[0].count("Exchange") == 2
+
+
 def test_a_correction_moves_its_share_to_another_day(spark, frame, work, deliver_with_crashes):
     menu, table = frame(MENU_ITEM, [(7, None, None, 0.1), (8, None, None, 0.7)]), work.table("days")
     deliver_with_crashes(
