@@ -63,6 +63,7 @@ def join_as_of(
     at: str,
     values: Sequence[str],
     max_short_history: int = MAX_SHORT_HISTORY,
+    derived_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``version``, a struct of ``valid_from`` and ``values``, to each fact.
 
@@ -73,11 +74,17 @@ def join_as_of(
     A key with few versions is matched by a range condition in an ordinary join. For a long
     history that would compare every fact with every version, so there facts and versions are
     merged in time order instead.
+
+    Telling the two apart takes a count per key. If ``versions`` is ``derived_from`` a stored
+    history with about as many spans per key, that is counted, to save computing them for it.
+    The result is the same whichever way a key takes.
     """
-    spans = versions.where(
-        f"{quoted(key)} IS NOT NULL AND (valid_to IS NULL OR valid_to > valid_from)"
-    ).selectExpr(quoted(key), "valid_to", f"struct(valid_from, {quoted_list(values)}) AS version")
-    long_keys = spans.groupBy(key).count().where(F.col("count") > max_short_history).select(key)
+    is_span = f"{quoted(key)} IS NOT NULL AND (valid_to IS NULL OR valid_to > valid_from)"
+    spans = versions.where(is_span).selectExpr(
+        quoted(key), "valid_to", f"struct(valid_from, {quoted_list(values)}) AS version"
+    )
+    counted = spans if derived_from is None else derived_from.where(is_span)
+    long_keys = counted.groupBy(key).count().where(F.col("count") > max_short_history).select(key)
     if long_keys.isEmpty():
         return _join_by_range(facts, spans, key, at)
 

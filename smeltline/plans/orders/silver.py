@@ -90,7 +90,9 @@ def _store(
     batch_id: int,
     position: int | None = None,
 ) -> None:
-    quarantine.write(_with_reason(lines).where("reason IS NOT NULL"), batch_id)
+    # Unlike a filter on the reason, null tests let Parquet skip the pages of complete lines.
+    rejected = lines.where(" OR ".join(f"{name} IS NULL" for name in _REQUIRED))
+    quarantine.write(_with_reason(rejected), batch_id)
     valid = lines.dropna(subset=_REQUIRED)
     newest = _newest(valid, silver.lookup(valid, [_ID], before=batch_id))
     silver.write(newest, batch_id, position=position)

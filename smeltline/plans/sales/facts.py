@@ -54,7 +54,8 @@ def categorised_lines(
     )
     details = ["price", "item_name", "category"]
     timed = timed_lines(orders, are_distinct)
-    lines = join_as_of(timed, versions, "item_id", "ordered_at", details)
+    stored = history.withColumnRenamed("menu_item_id", "item_id")
+    lines = join_as_of(timed, versions, "item_id", "ordered_at", details, derived_from=stored)
     return lines.select(*orders.columns, "version.item_name", "version.price", "version.category")
 
 

@@ -212,6 +212,31 @@ def test_silver_keeps_the_newest_line_through_replays(spark, work, deliver_with_
     )
 
 
+def test_complete_lines_are_not_read_for_the_quarantine(spark, tmp_path):
+    house, count = Lakehouse.in_scratch(spark), 1_000
+    records = "".join(f"{index},1,,7\n" for index in range(count))
+    house.ingest_orders(write_files(tmp_path, {"a.csv": HEADER + records}))
+    # The incomplete records are made up for the test.
+    house.ingest_orders(write_files(tmp_path, {"b.csv": f"{HEADER},,,\n1,,,\n2,1,,\n2,1,,\n"}))
+
+    assert count < rows_read(spark, house.refine_orders) < 2 * count
+
+    rejected = house.read(house.silver, silver.QUARANTINE_TABLE)
+    assert_same_rows(
+        rejected.select("order_details_id", "reason"),
+        [(None, "no_order_details_id"), (1, "no_order_id"), (2, "no_item_id"), (2, "no_item_id")],
+    )
+
+
+def test_lines_stored_before_a_required_column_came_are_rejected(spark, tmp_path):
+    house = Lakehouse.in_scratch(spark)
+    house.ingest_orders(write_files(tmp_path, {"a.csv": "order_details_id,order_id\n1,1\n"}))
+    house.ingest_orders(write_files(tmp_path, {"b.csv": f"{HEADER}2,1,,7\n"}))
+    assert_same_rows(house.refine_orders().select("order_details_id"), [(2,)])
+    rejected = house.read(house.silver, silver.QUARANTINE_TABLE)
+    assert_same_rows(rejected.select("order_details_id", "reason"), [(1, "no_item_id")])
+
+
 def test_withdrawn_files_stay_out_though_the_rollback_was_stopped(spark, tmp_path, monkeypatch):
     house = Lakehouse.in_scratch(spark)
     files = {"a.csv": f"{HEADER}1,1,,7\n,1,,7\n", "wrong.csv": f"{HEADER}1,1,,8\n2,1,,8\n3,1,,\n"}

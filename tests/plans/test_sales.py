@@ -4,10 +4,12 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from smeltline.operators.temporal import MAX_SHORT_HISTORY
 from smeltline.plans.sales import baskets, facts, forecast, queries
 from smeltline.plans.sales import sql as expected
-from smeltline.sources.datasets import MENU_ITEM, MENU_VERSION, load, load_all
-from tests.building import at, split_joins
+from smeltline.scratch import materialize
+from smeltline.sources.datasets import MENU_ITEM, MENU_VERSION, ORDER_LINE, load, load_all
+from tests.building import at, rows_read, split_joins
 from tests.comparing import assert_matches_sql, assert_same_rows, for_each_query, rows_of, sql_rows
 
 FIRST_DAY = queries.HOLD_OUT_FROM.date()
@@ -40,6 +42,30 @@ def test_a_hot_item_is_split_in_any_session(spark, frame, small_skew):
     assert split_joins(lines) == 1
 
 
+@pytest.mark.parametrize("days", [3, 2 * MAX_SHORT_HISTORY])
+def test_odd_rows_are_priced_alike_for_short_and_long_histories(frame, days):
+    # The repeated, keyless and reversed rows are made up for the test.
+    versions = [(1, "Tea", float(day), at(day), at(day + 1), False) for day in [1, *range(days)]]
+    versions += [(None, "No id", 9.0, at(), None, True), (2, "Pie", 9.0, at(5), at(), False)]
+    versions += [(3, None, 4.0, at(), None, True)]
+    menu = [(1, "Tea", "Drinks", 1.0)] * 2 + [(2, "Pie", "Oven", 1.0), (None, None, "Grill", 1.0)]
+    orders = [(item or 0, 1, at(1), item) for item in (1, 1, 2, 3, 4, None)] + [(5, 1, None, 1)]
+    lines = facts.categorised_lines(
+        frame(ORDER_LINE, orders), frame(MENU_VERSION, versions), frame(MENU_ITEM, menu)
+    )
+    assert_same_rows(
+        lines.select("item_id", "price", "category"),
+        [(1, 1.0, "Drinks"), (2, None, "Oven"), (3, 4.0, None), (4, None, None)],
+    )
+
+
+def test_looking_for_long_histories_does_not_read_the_menu(spark, frame):
+    history = materialize(frame(MENU_VERSION, [(0, "Tea", 2.0, at(), None, True)]))
+    menu = materialize(frame(MENU_ITEM, [(item, "Tea", "Drinks", 2.0) for item in range(10)]))
+    orders = frame(ORDER_LINE, [])
+    assert rows_read(spark, lambda: facts.categorised_lines(orders, history, menu)) == 1
+
+
 def test_distinct_estimates_are_close(spark, larger_data_dir):
     exact = {row[:2]: row[2:] for row in sql_rows(expected.EXACT_DISTINCT_ORDERS, larger_data_dir)}
     estimates = rows_of(queries.approx_distinct_orders(spark, larger_data_dir))
