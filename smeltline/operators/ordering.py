Cut an export by the quantiles of its leading id (orders_export_and_ingest)

Symptom: The export scanned the order lines four times: to count them, to sample them, to size the slices and to sort them.
Evidence: The count served only the sampling rate and a total that the slice sizes also give. The sample and the sizes read and compared whole rows, although the line id alone tells the slices apart.
Fix: Take the cuts from the quantiles of a leading integer column, which need no count, and the total from the exact slice sizes, so chunks stay exact. If one id would fill a slice, whole rows are sampled as before. assign_chunks now takes these Slices in place of a row count.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 640 -> 871 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 11.95 -> 11.61 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 4582 -> 2977 s, shuffle 1.80 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 31.52 -> 29.69 GB, longest task 39 -> 12 s, peak JVM execution memory of a task 109 -> 109 MB; with hot keys, at 1 GB of input CPU 1018 -> 727 s, shuffle 0.32 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 11.67 -> 11.50 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -20,6 +20,8 @@ from smeltline.scratch import materialize
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 20_000
 SAMPLE_ROWS_PER_SLICE = 20
+# Each task sends a sketch that grows with the number of quantiles. For more, a sample is smaller.
+MAX_QUANTILES = 2_500
 # Unless a caller says otherwise, a key with fewer rows than this is not worth cutting.
 MIN_SLICE_ROWS = 25_000
 
@@ -83,21 +85,29 @@ class Ordering:
         rows: int | None = None,
         min_slice_rows: int | None = None,
         slices_per_partition: int = SLICES_PER_PARTITION,
+        by_quantiles: bool = False,
     ) -> "Ordering":
         """Choose slices from a sample of ``df``, whose size does not grow with the data.
 
         The ordering then serves any frame with these columns, so the sample is best taken from
         a stored table and not from a costly result derived from it. ``ties_merge`` says that
         the rows which tie in ``df`` will be one row by then. ``rows`` saves counting ``df``.
+
+        ``by_quantiles`` suits an order of one numeric column, without keys. Its quantiles then
+        stand in for the sample, and need no count.
         """
         partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        rows, step = df.count() if rows is None else rows, SAMPLE_ROWS_PER_SLICE
         slices = min(slices_per_partition * partitions, MAX_SLICES)
-        slice_rows = max(rows / slices, min_slice_rows or MIN_SLICE_ROWS, step)
-        if rows <= slice_rows:
-            return cls(tuple(keys), tuple(order))
+        if by_quantiles and slices <= MAX_QUANTILES:
+            (column,) = *keys, *order
+            sample, step = _quantiles(df.coalesce(partitions), column, slices), 1
+        else:
+            rows, step = df.count() if rows is None else rows, SAMPLE_ROWS_PER_SLICE
+            slice_rows = max(rows / slices, min_slice_rows or MIN_SLICE_ROWS, step)
+            if rows <= slice_rows:
+                return cls(tuple(keys), tuple(order))
+            sample = df.sample(step / slice_rows, seed=0).select(*map(quoted, [*keys, *order]))
 
-        sample = df.sample(step / slice_rows, seed=0).select(*map(quoted, [*keys, *order]))
         cuts, has_large_tie = _choose_cuts(sample, keys, step, ties_merge)
         return cls(tuple(keys), tuple(order), tuple(cuts), sample.schema, has_large_tie)
 
@@ -171,6 +181,13 @@ class Ordering:
         return shares_key(F.get(cuts, F.col("_slice") - 1)) | shares_key(F.get(cuts, "_slice"))
 
 
+def _quantiles(df: DataFrame, column: str, slices: int) -> DataFrame:
+    """The value at which each of that many even slices starts, to within a quarter of a slice."""
+    shares = [index / slices for index in range(slices)]
+    starts = F.percentile_approx(quoted(column), shares, accuracy=4 * slices)
+    return df.select(F.explode(starts).alias(column))
+
+
 def _choose_cuts(
     sample: DataFrame, keys: Sequence[str], step: int, ties_merge: bool
 ) -> tuple[list[str], bool]:

@@ -6,9 +6,12 @@ tells where each one starts.
 
 import itertools
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from smeltline.functions.names import quoted
 from smeltline.operators.columns import repeat_rows
@@ -19,13 +22,15 @@ from smeltline.scratch import materialize
 # Two runs of chunks both receive the slice at their border, so about one row in this many.
 SLICES_PER_RUN = 8
 
+_LARGEST_BIGINT = 2**63 - 1
+
 
 def _slice_starts(ordering: Ordering, df: DataFrame) -> list[int]:
-    """For each slice, the number of rows in the slices before it."""
+    """For each slice, the number of rows in the slices before it. With cuts, the total follows."""
     if not ordering.cuts:
         return [0]
     sizes = dict(ordering.with_slice(df).groupBy("_slice").count().collect())
-    earlier = (sizes.get(index, 0) for index in range(len(ordering.cuts)))
+    earlier = (sizes.get(index, 0) for index in range(len(ordering.cuts) + 1))
     return list(itertools.accumulate(earlier, initial=0))
 
 
@@ -71,11 +76,53 @@ def with_rank(df: DataFrame, sort_key: Column, name: str, share_ties: bool = Tru
     )
 
 
-def assign_chunks(df: DataFrame, chunks: int, rows: int | None = None) -> DataFrame:
+@dataclass(frozen=True)
+class Slices:
+    """A frame cut along the order of all its columns, nulls last, with exact counts of its rows."""
+
+    sort_key: Column
+    ordering: Ordering
+    starts: Sequence[int]
+    rows: int
+
+    @classmethod
+    def of(cls, df: DataFrame) -> "Slices":
+        sort_key, ordering = _choose_slices(df)
+        keyed = df.withColumn("_sort_key", sort_key)
+        *starts, rows = _slice_starts(ordering, keyed) if ordering.cuts else (0, df.count())
+        return cls(sort_key, ordering, starts, rows)
+
+
+def _choose_slices(df: DataFrame) -> tuple[Column, Ordering]:
+    """A sort key that never falls along the order of all columns, and even cuts of it.
+
+    A leading integer, such as an id, is enough, and is far cheaper to read and compare than a
+    whole row. Only if one of its values would fill a slice are the other columns needed.
+    """
+    cut = partial(
+        Ordering.of,
+        keys=[],
+        order=["_sort_key"],
+        min_slice_rows=1,
+        slices_per_partition=SLICES_PER_RUN,
+    )
+    values = [F.col(quoted(name)) for name in df.columns]
+    whole_row, rows = nulls_last(*values), None
+    if isinstance(df.schema[0].dataType, IntegralType):
+        leading, seen = F.coalesce(values[0], F.lit(_LARGEST_BIGINT)), Observation()
+        keys = df.select(leading.alias("_sort_key")).observe(seen, F.expr("count(*) AS rows"))
+        ordering = cut(keys, by_quantiles=True)
+        if not ordering.has_large_tie:
+            return leading, ordering
+        rows = seen.get["rows"]
+    return whole_row, cut(df.withColumn("_sort_key", whole_row), rows=rows)
+
+
+def assign_chunks(df: DataFrame, chunks: int, slices: Slices | None = None) -> DataFrame:
     """Sort by all columns, nulls last, and cut the rows into consecutive chunks of even size.
 
     Adds ``chunk``, counted from 0. The first ``rows mod chunks`` chunks are one row longer. The
-    rows of a chunk come in order and in one partition. Passing ``rows`` saves counting them.
+    rows of a chunk come in order and in one partition. Passing ``slices`` saves finding them.
 
     There is one shuffle. Each task is responsible for a run of chunks, receives every slice that
     reaches into it, and keeps its own part. If some row has very many copies, copies travel as one
@@ -83,14 +130,10 @@ def assign_chunks(df: DataFrame, chunks: int, rows: int | None = None) -> DataFr
     """
     if chunks < 1:
         raise ValueError(f"chunks must be positive, not {chunks}")
-    rows = df.count() if rows is None else rows
+    slices = slices or Slices.of(df)
+    sort_key, ordering, starts, rows = slices.sort_key, slices.ordering, slices.starts, slices.rows
     columns = [quoted(name) for name in df.columns]
-    sort_key = nulls_last(*map(F.col, columns))
     keyed = df.withColumn("_sort_key", sort_key)
-    ordering = Ordering.of(
-        keyed, [], ["_sort_key"], rows=rows, min_slice_rows=1, slices_per_partition=SLICES_PER_RUN
-    )
-    starts = _slice_starts(ordering, keyed)
     slice_start, slice_end = _of_slice(starts), _of_slice([*starts[1:], rows])
     size, longer = divmod(rows, chunks)
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltline.operators.columns import offset_ids, with_constants
-from smeltline.operators.ranking import assign_chunks
+from smeltline.operators.ranking import Slices, assign_chunks
 from smeltline.operators.sampling import sample_n
 from smeltline.schemas import INT, STRING, TIMESTAMP, columns
 from smeltline.sources import filesystem, landing, readers
@@ -72,9 +72,9 @@ def export_batches(
     A rerun replaces the files. If it needs fewer of them, the rest are left with just a header,
     so no line of an earlier export survives.
     """
-    spark, total = orders.sparkSession, orders.count()
+    spark, slices = orders.sparkSession, Slices.of(orders)
     is_rerun = bool(filesystem.list_names(spark, folder))
-    chunked, path = assign_chunks(orders, file_count, total), path_of_chunk(files_per_batch)
+    chunked, path = assign_chunks(orders, file_count, slices), path_of_chunk(files_per_batch)
     tagged = with_constants(
         chunked.withColumn("batch_id", batch_of_chunk(files_per_batch)),
         source_file=source_name,
@@ -87,8 +87,8 @@ def export_batches(
         exported = readers.list_files(spark, folder).where(is_chunk)
         header = landing.header_line(tagged.drop("chunk").columns)
         landing.land_files(with_constants(exported.subtract(current), content=header), folder)
-    logger.info("Exported %d order lines in %d files", total, written)
-    return total
+    logger.info("Exported %d order lines in %d files", slices.rows, written)
+    return slices.rows
 
 
 def land_export(spark: SparkSession, staging: str, folder: str) -> int:

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from smeltline.operators.ordering import Ordering, following, previous, total_before
-from smeltline.operators.ranking import assign_chunks, nulls_last, with_rank
-from tests.building import plan_of
+from smeltline.operators.ranking import Slices, assign_chunks, nulls_last, with_rank
+from smeltline.scratch import materialize
+from tests.building import plan_of, rows_read
 from tests.comparing import assert_same_rows, rows_of
 
 SCHEMA = "key string, at int, value bigint"
@@ -83,6 +84,41 @@ def test_chunks_are_laid_out_by_one_shuffle(spark, small_slices):
     assert plan_of(placed).partition("== Initial Plan ==")[0].count("Exchange") == 1
 
 
+IDS = {
+    "repeated": [n * 7 % 400 for n in range(1_000)],
+    "far apart": [*(n % 3 * 2**40 + n for n in range(1_000)), -(2**63), 2**63 - 1, None, None],
+    "beyond a double": [2**55 + n for n in range(1_000)],
+    "one hot": [n if n % 5 else 500 for n in range(1_000)],
+    "many nulls": [n if n % 5 else None for n in range(1_000)],
+}
+
+
+@pytest.mark.parametrize("max_quantiles", [0, 100])
+@pytest.mark.parametrize("ids", IDS.values(), ids=IDS)
+def test_odd_ids_give_exact_chunks_from_small_slices(frame, monkeypatch, ids, max_quantiles):
+    monkeypatch.setattr("smeltline.operators.ordering.MAX_QUANTILES", max_quantiles)
+    rows = [(number, index % 101 or None) for index, number in enumerate(ids)]
+    in_order = sorted(rows, key=lambda row: [(value is None, value) for value in row])
+    parts = np.array_split(np.arange(len(rows)), 333)
+    expected = [(*in_order[index], chunk) for chunk, part in enumerate(parts) for index in part]
+    df = frame("id bigint, value int", rows)
+    slices = Slices.of(df)
+    assert max(np.diff([*slices.starts, slices.rows])) < len(rows) / 10
+    assert_same_rows(assign_chunks(df, 333, slices), expected)
+
+
+def test_chunks_need_no_leading_number(frame):
+    rows = [(f"{n:03d}", -n) for n in range(200)]
+    expected = [(*row, index // 50) for index, row in enumerate(rows)]
+    assert_same_rows(assign_chunks(frame("text string, id int", rows[::-1]), 4), expected)
+
+
+@pytest.mark.parametrize(("ids", "passes"), [("id", 3), ("if(id % 5 = 0, 0, id)", 4)])
+def test_chunking_makes_no_pass_just_to_count(spark, ids, passes):
+    stored = materialize(spark.range(0, 1000, 1, 3).selectExpr(f"{ids} AS id", "id AS value"))
+    assert rows_read(spark, lambda: assign_chunks(stored, 30).collect()) == passes * 1000
+
+
 def test_there_must_be_a_chunk(frame):
     with pytest.raises(ValueError, match="positive"):
         assign_chunks(frame("id int", []), 0)

@@ -110,6 +110,11 @@ def test_a_smaller_export_leaves_nothing_of_the_earlier_one(spark, frame, tmp_pa
     assert (tmp_path / "batch_001/other.csv").read_text() == HEADER
 
 
+def test_no_lines_give_no_files(frame, tmp_path):
+    assert export.export_batches(frame(ORDER_LINE, []), str(tmp_path)) == 0
+    assert not list(tmp_path.iterdir())
+
+
 def test_the_batch_job_ingests_no_file_twice(frame, work):
     folders = work.path("staging"), work.path("landing")
     for _ in range(2):
