Land many small files per task (orders_export_and_ingest)

Symptom: Copying the exported files to the landing folder took about a fifth of the job's task time.
Evidence: The copy ran 250 Python tasks for 1,000 small files, 7 of 35 task seconds, because Spark by default weighs each file as 4 MB.
Fix: List and copy under the small-file settings that the ingestion already uses. Tasks still grow in number with the files and their bytes, and stream one file at a time.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 640 -> 871 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 11.95 -> 11.61 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 4582 -> 2977 s, shuffle 1.80 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 31.52 -> 29.69 GB, longest task 39 -> 12 s, peak JVM execution memory of a task 109 -> 109 MB; with hot keys, at 1 GB of input CPU 1018 -> 727 s, shuffle 0.32 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 11.67 -> 11.50 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from smeltline.functions.csv_text import WRITE_OPTIONS, format_record
 from smeltline.functions.names import quoted
+from smeltline.session import many_small_files
 from smeltline.sources import file_tasks, filesystem
 from smeltline.sources.readers import list_files
 
@@ -30,8 +31,10 @@ def copy_new_files(spark: SparkSession, source: str, target: str) -> int:
     """Copy the files under ``source`` that ``target`` lacks; return how many there were."""
     filesystem.make_folder(spark, target)
     folders = [filesystem.qualify(spark, folder) for folder in (source, target)]
-    missing = list_files(spark, source).join(list_files(spark, target), "file_path", "left_anti")
-    return _run(partial(file_tasks.copy_contents, *folders), missing)
+    with many_small_files(spark):
+        offered, present = list_files(spark, source), list_files(spark, target)
+        missing = offered.join(present, "file_path", "left_anti")
+        return _run(partial(file_tasks.copy_contents, *folders), missing)
 
 
 def header_line(names: Sequence[str]) -> str:

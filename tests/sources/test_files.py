@@ -72,3 +72,17 @@ def test_an_empty_folder_gives_no_rows(spark, tmp_path):
     assert_same_rows(readers.read_csv(spark, str(tmp_path), SCHEMA), [])
     for part in readers.read_json_arrays(spark, str(tmp_path), SCHEMA):
         assert_same_rows(part, [])
+
+
+def test_a_task_copies_many_small_files(spark, tmp_path, configure, monkeypatch):
+    configure({"spark.sql.files.maxPartitionBytes": "8m"})
+    staged = write_files(tmp_path / "staged", {f"{index}.csv": "id\n" for index in range(40)})
+    tasks, run = [], landing._run
+
+    def count_and_run(task, rows):
+        tasks.append(rows.rdd.getNumPartitions())
+        return run(task, rows)
+
+    monkeypatch.setattr(landing, "_run", count_and_run)
+    assert landing.copy_new_files(spark, staged, str(tmp_path / "landed")) == 40
+    assert 1 < tasks[0] <= spark.sparkContext.defaultParallelism
